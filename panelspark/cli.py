@@ -8,11 +8,12 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark import queries
 from panelspark.errors import PanelError
-from panelspark.plans.dashboard import build_dashboard, ingest_boundary_files, ingest_panel_files
+from panelspark.plans.dashboard import build_dashboard, ingest_boundary_files, ingest_panel_csv, ingest_panel_files
 from panelspark.plans.prepare import prepare_panel
 from panelspark.plans.release import GAP_TREATMENTS, INCOMPLETE_TREATMENTS, Options, Release
 from panelspark.plans.segment import segment_regions
@@ -20,7 +21,6 @@ from panelspark.plans.shapes import Collections, FeatureTable, Shapes
 from panelspark.session import session_builder
 from panelspark.sources.csv_delivery import as_panel
 from panelspark.sources.folders import Folder
-from panelspark.sources.panel_csv import read_panel_csv
 from panelspark.sources.tables import read_delivery
 
 
@@ -31,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("panelspark").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except PanelError as error:
+    except (PanelError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -95,7 +95,7 @@ def _panel(release: Release, arguments: argparse.Namespace) -> DataFrame:
         return spark.read.parquet(path)
     if arguments.panel_format == "delivery":
         return as_panel(ingest_panel_files(release, read_delivery(spark, path)))
-    return read_panel_csv(spark, path, multiline=arguments.panel_format == "csv")
+    return ingest_panel_csv(release, path, multiline=arguments.panel_format == "csv")
 
 
 def _shapes(release: Release, arguments: argparse.Namespace) -> Shapes:

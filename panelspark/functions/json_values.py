@@ -1,36 +1,56 @@
-"""Free-form JSON as variants, which keep every member, its type, and an absent member apart from a null one."""
+"""Free-form JSON.
+
+It is read as variants, which keep every member, its type, and an absent member apart from a null one.
+It is written from *fragments*: the text of zero or more members, without the braces around them.
+"""
 
 import json
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Everything up to the end of the next number like 7.0 that stands outside a string.
-_UP_TO_WHOLE_FLOAT = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^".]++|\.(?!0++(?![0-9eE])))*+\.0++)(?![0-9eE])'
+_WHOLE_FLOAT_END = r"\.0++(?![0-9eE])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_WHOLE_FLOAT = rf'\G((?:{_STRING}|[^".]++|(?!{_WHOLE_FLOAT_END})\.)*+{_WHOLE_FLOAT_END})'
 
 
-def parse_strictly(text: Column) -> Column:
-    """Parse a text that must be exactly one JSON value. Anything else gives null.
+def with_parsed_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add ``text`` parsed as a variant, or null unless it is exactly one JSON value.
 
-    Spark ignores whatever follows the first value, so the text is parsed as the first element of an
-    array whose second element, the text's own hash, must come out right. Spark would also turn 7.0
-    into the integer 7; spelling it 7.0e0 keeps it a float.
+    Three habits of Spark's parser are undone. It refuses an object that repeats a name, unless a
+    session setting, which is switched on here, lets the last one count. It turns 7.0 into the integer
+    7, so such numbers are spelled 7.0e0. And it ignores whatever follows the first value, so the text
+    goes into an array whose second element, the text's own hash, must come out right.
     """
-    seal = F.xxhash64(text)
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spelled, is_whole, parsed = F.col("_spelled"), F.col("_is_whole"), F.col(name)
+    seal = F.xxhash64(spelled)
+    sealed = F.concat(F.lit("["), spelled, F.lit(","), seal.cast("string"), F.lit("]"))
+    unsealed = F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, F.try_variant_get(parsed, "$[0]", "variant"))
     floats_kept = F.regexp_replace(text, _UP_TO_WHOLE_FLOAT, "$1e0")
-    pair = F.try_parse_json(F.concat(F.lit("["), floats_kept, F.lit(","), seal.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant"))
+    return (
+        rows.withColumn("_spelled", F.when(text.rlike(_WHOLE_FLOAT_END), floats_kept).otherwise(text))
+        .withColumn("_is_whole", is_flat_object(spelled))
+        .withColumn(name, F.try_parse_json(F.when(is_whole, spelled).otherwise(sealed)))
+        .withColumn(name, F.when(is_whole, parsed).otherwise(unsealed))
+        .drop("_spelled", "_is_whole")
+    )
+
+
+def is_flat_object(text: Column) -> Column:
+    """Whether the text opens an object and ends at its first closing brace, so that nothing can follow the object."""
+    return text.startswith("{") & (F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1)
 
 
-def member(value: Column, path: str) -> Column:
-    """The member at a dotted path: SQL null if it is absent, a variant null if it is ``null``."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+def member(value: Column, path: str, kind: str = "variant") -> Column:
+    """The member at a dotted path, or null if it is absent. As a variant, a JSON ``null`` is not null."""
+    return F.try_variant_get(value, f"$.{path}", kind)
 
 
 def members(value: Column) -> Column:
-    """An object's members as a map of variants. Anything but an object counts as empty."""
-    kind = "map<string,variant>"
-    return F.coalesce(F.try_variant_get(value, "$", kind), F.create_map().cast(kind))
+    """An object's members as a map of variants. Anything but an object gives null."""
+    return F.try_variant_get(value, "$", "map<string,variant>")
 
 
 def is_object(value: Column) -> Column:
@@ -39,38 +59,51 @@ def is_object(value: Column) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """One of ``string``, ``number``, ``boolean``, ``null``, ``array`` and ``object``."""
-    schema = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(schema.isin("string", "boolean", "array", "object"), schema)
-        .when(schema == "void", "null")
-        .when(schema.isNotNull(), "number")
-    )
+    """One of ``string``, ``number``, ``boolean``, ``null``, ``array`` and ``object``, for a variant that is there."""
+    names = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'ARRAY', 'array', 'OBJECT', 'object')")
+    return F.coalesce(names[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
 
 
-def name_text(value: Column) -> Column:
-    """A string as it is and an integer as its digits. Any other value is no name and gives null."""
-    return F.when(F.schema_of_variant(value).rlike(r"^(?:STRING|BIGINT|DECIMAL\(\d+,0\))$"), value.cast("string"))
+def name_at(value: Column, path: str) -> Column:
+    """A member as a name: a string as it is, an integer as its digits, and null for anything else."""
+    is_name = F.schema_of_variant(member(value, path)).rlike(r"^(?:STRING|BIGINT|DECIMAL\(\d+,0\))$")
+    return F.when(is_name, member(value, path, "string"))
 
 
-def overwrite_members(value: Column, updates: dict[str, Column]) -> Column:
-    """The JSON text of an object with ``updates`` set and all its other members kept."""
-    kept = F.map_filter(members(value), lambda name, _: ~name.isin(*updates))
-    added = F.create_map(*(part for name, new in updates.items() for part in (F.lit(name), new.cast("variant"))))
-    return F.to_json(F.map_concat(kept, added))
+def object_text(*fragments: Column) -> Column:
+    """The text of the object that holds the fragments. Null and empty ones add nothing."""
+    return F.concat(F.lit("{"), F.concat_ws(",", F.array_remove(F.array(*fragments), "")), F.lit("}"))
 
 
-def without_member(value: Column, name: str) -> Column:
-    """The JSON text of an object less one member."""
-    return F.to_json(F.map_filter(members(value), lambda other, _: other != name))
+def array_text(element_texts: Column) -> Column:
+    """The text of an array, from the texts of its elements."""
+    return F.concat(F.lit("["), F.array_join(element_texts, ",", "null"), F.lit("]"))
 
 
-def append_member(object_text: Column, name: str, value_text: Column) -> Column:
-    """Add a member, given as JSON text, to the compact text of an object that lacks it."""
-    opened = F.regexp_replace(F.regexp_replace(object_text, r"\}\z", ","), r"^\{,\z", "{")
-    return F.concat(opened, F.lit(f"{json.dumps(name)}:"), value_text, F.lit("}"))
+def fragment(value: Column) -> Column:
+    """The fragment of a struct or map, with nulls written out."""
+    # Compact JSON holds no line break, so one marks the end. Cutting by length would build the text twice.
+    marked = F.concat(F.to_json(value, {"ignoreNullFields": "false"}), F.lit("\n"))
+    return F.substr(F.substring_index(marked, "}\n", 1), F.lit(2))
 
 
-def array_text(element_texts: Column) -> Column:
-    """The JSON text of an array, from the JSON texts of its elements."""
-    return F.concat(F.lit("["), F.array_join(element_texts, ",", "null"), F.lit("]"))
+def fields(values: Mapping[str, Column]) -> Column:
+    """The fragment of some named values."""
+    return fragment(F.struct(*(value.alias(name) for name, value in values.items())))
+
+
+def number_fields(values: Mapping[str, Column], missing_token: str | None) -> Column:
+    """The fragment of numbers or arrays of numbers, with ``missing_token`` (null for ``None``) where one is missing."""
+    if missing_token is None:
+        return fields(values)
+    return F.replace(fields(values), F.lit("null"), F.lit(json.dumps(missing_token, ensure_ascii=False)))
+
+
+def raw_field(name: str, value_text: Column) -> Column:
+    """The fragment of one member whose value is JSON text already."""
+    return F.concat(F.lit(f"{json.dumps(name)}:"), value_text)
+
+
+def other_members(value: Column, names: Iterable[str]) -> Column:
+    """The fragment of an object's members except ``names``. Anything but an object has none."""
+    return fragment(F.map_filter(members(value), lambda name, _: ~name.isin(*names)))

@@ -37,6 +37,6 @@ class Legend:
         """Label and colour under their column names."""
         return {LABEL: self.label(rank), COLOR: self.color(rank)}
 
-    def color_map(self, tiers: int) -> dict[str, str]:
+    def color_map(self) -> dict[str, str]:
         """The colour of each tier's label, best first, without ``No Data``."""
-        return {f"{self.prefix} {rank}": color for rank, color in enumerate(self.palette[:tiers], start=1)}
+        return {f"{self.prefix} {rank}": color for rank, color in enumerate(self.palette, start=1)}

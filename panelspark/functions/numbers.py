@@ -1,4 +1,4 @@
-"""Reading, rounding and writing of figures. Inside the library a missing figure is always null."""
+"""Reading and rounding of figures. Inside the library a missing figure is always null."""
 
 import math
 
@@ -46,10 +46,3 @@ def round_display(value: Column) -> Column:
     cents = F.rint(F.when(on_half, scaled + F.signum(error) * 0.5).otherwise(scaled))
     # From 2**46 on, neighbouring doubles lie more than a cent apart.
     return F.when(F.abs(value) < float(2**46), cents / 100).otherwise(value)
-
-
-def number_or_token(value: Column, token: str | None) -> Column:
-    """A value that ``to_json`` writes as a number or, where it is missing, as ``token`` (null for ``None``)."""
-    if token is None:
-        return value
-    return F.coalesce(value.cast("variant"), F.lit(token).cast("variant"))

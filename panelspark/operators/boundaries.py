@@ -8,9 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.columns import COLOR, FIGURES, KEY, LABEL, NAME
-from panelspark.functions.json_values import json_type, member, members, name_text
+from panelspark.functions.json_values import (
+    fields,
+    json_type,
+    member,
+    members,
+    name_at,
+    object_text,
+    other_members,
+    with_parsed_json,
+)
 from panelspark.functions.names import clean_name
-from panelspark.operators.frames import require_columns, with_parsed_json
+from panelspark.operators.frames import require_columns
 
 # The properties that publishing the map takes from a region's profile.
 PUBLISHED_PROPERTIES = (LABEL, COLOR, *FIGURES, NAME)
@@ -22,36 +31,39 @@ def with_properties(features: DataFrame) -> DataFrame:
     return with_parsed_json(features, "properties", F.col("properties_json"))
 
 
-def cleaned_names(properties: Column) -> dict[str, Column]:
-    """``name_clean`` and ``alt_name_clean``. The name stands in for an absent ``alt_name``, not for a null one."""
-    name = member(properties, "name")
-    return {
-        "name_clean": clean_name(name_text(name)),
-        "alt_name_clean": clean_name(name_text(F.coalesce(member(properties, "alt_name"), name))),
-    }
-
-
 def with_feature_names(features: DataFrame) -> DataFrame:
     """Add ``properties``, both cleaned names, and the ``lookup_key`` under which the map finds the region.
 
-    The cleaned names are always computed afresh. The lookup key trusts a stored ``name_clean``
-    property, even a null one, and ``key_differs`` marks the features where the two disagree.
+    ``name_clean`` and ``alt_name_clean`` are always computed afresh. The name stands in for an absent
+    ``alt_name``, but not for a null one. The lookup key trusts a stored ``name_clean`` property, even
+    a null one, and ``key_differs`` marks the features where the two disagree.
     """
-    properties = F.col("properties")
-    stored = member(properties, "name_clean")
+    properties, name_clean = F.col("properties"), F.col("name_clean")
+
+    def if_present(name: str, value: Column) -> Column:
+        return F.when(member(properties, name).isNull(), name_clean).otherwise(value)
+
     return (
         with_properties(features)
-        .withColumns(cleaned_names(properties))
-        .withColumn("lookup_key", F.when(stored.isNull(), F.col("name_clean")).otherwise(name_text(stored)))
-        .withColumn("key_differs", ~F.col("lookup_key").eqNullSafe(F.col("name_clean")))
+        .withColumns({"name_clean": name_at(properties, "name"), "alt_name_clean": name_at(properties, "alt_name")})
+        .withColumn("name_clean", clean_name(name_clean))
+        .withColumn("alt_name_clean", if_present("alt_name", clean_name(F.col("alt_name_clean"))))
+        .withColumn("lookup_key", if_present("name_clean", name_at(properties, "name_clean")))
+        .withColumn("key_differs", ~F.col("lookup_key").eqNullSafe(name_clean))
     )
 
 
+def store_clean_names(features: DataFrame) -> DataFrame:
+    """Set ``name_clean`` and ``alt_name_clean`` in each feature's ``properties_json``, overwriting stored values."""
+    names = {name: F.col(name) for name in ("name_clean", "alt_name_clean")}
+    renewed = object_text(other_members(F.col("properties"), names), fields(names))
+    return with_feature_names(features).withColumn("properties_json", renewed).select(features.columns)
+
+
 def feature_keys(features: DataFrame) -> DataFrame:
     """One row per feature with its key, which is the empty string if the feature has no usable name."""
-    key = clean_name(F.col("name"))
-    named = with_properties(features).select(name_text(member(F.col("properties"), "name")).alias("name"))
-    return named.select(F.coalesce(key, F.lit("")).alias(KEY))
+    named = with_properties(features).select(name_at(F.col("properties"), "name").alias("name"))
+    return named.select(F.coalesce(clean_name(F.col("name")), F.lit("")).alias(KEY))
 
 
 def boundary_keys(features: DataFrame) -> DataFrame:

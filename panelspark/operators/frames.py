@@ -10,7 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelspark.errors import MissingColumnsError, PanelError
-from panelspark.functions.json_values import parse_strictly
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
@@ -56,16 +55,6 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def with_parsed_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``text`` parsed as a variant, or null if it is not JSON.
-
-    Of a name that an object repeats, the last counts. Spark offers that only as a session setting,
-    which is therefore switched on here.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn(name, parse_strictly(text))
-
-
 def stack(rows: DataFrame, keep: Sequence[str], label: str, cases: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     """One row per input row and case, holding the case's name under ``label`` and then its columns."""
     records = (

@@ -108,7 +108,7 @@ class Clustering:
 class PointBlocks:
     """Standardised points, packed into matrices and cached for as long as the ``with`` block lasts.
 
-    The cache rests on the checkpoint that ``standardize`` made, so a lost executor costs one re-read.
+    The cache rests on the checkpointed points, so a lost executor costs one re-read.
     """
 
     def __init__(self, scaled: Standardized):

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from panelspark.columns import FEATURES
 from panelspark.operators.frames import collect_bounded, with_constants
-from panelspark.session import checkpoint
 
 # The most groups that are scaled and clustered at once. Each has a few numbers collected and broadcast.
 MAX_GROUPS = 1024
@@ -76,10 +75,9 @@ def group_column(by: str | None) -> Column:
 def standardize(rows: DataFrame, features: Sequence[str] = FEATURES, by: str | None = None) -> Standardized:
     """Take z-scores by mean and population deviation, within each non-null value of ``by`` if given.
 
-    Incomplete rows influence nothing, and a constant feature gives 0. The rows are checkpointed,
-    since whatever comes next reads them again.
+    Incomplete rows influence nothing, and a constant feature gives 0. This reads the rows, and
+    whatever comes next reads them again, so they should be a checkpoint.
     """
-    rows = checkpoint(rows)
     summary = (
         rows.where(is_complete(features))
         .groupBy(group_column(by))

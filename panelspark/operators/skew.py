@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from panelspark.session import checkpoint
+from panelspark.session import checkpoint, parallel_tasks
 
 BLOCK = "_block"
 
@@ -31,7 +31,7 @@ _DEFAULT_BROADCAST_BYTES = 16 * 2**20
 # data, the probe holds about _MAX_SHARES * _PROBES_PER_SHARE narrow rows at the most.
 _MAX_SHARES = 8192
 _PROBES_PER_SHARE = 64
-_BLOCKS_PER_SHARE = 4
+_BLOCKS_PER_SHARE = 16
 
 
 @dataclass(frozen=True)
@@ -112,8 +112,8 @@ def _probe(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> tuple
     """The hashes of the heavy groups, and as JSON the order values that cut their rows into even blocks."""
     spark = rows.sparkSession
     total = rows.count()
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    share = max(total / min(2 * tasks, _MAX_SHARES), _setting(spark, HEAVY_ROWS_SETTING, _DEFAULT_HEAVY_ROWS))
+    shares = min(2 * parallel_tasks(spark), _MAX_SHARES)
+    share = max(total / shares, _setting(spark, HEAVY_ROWS_SETTING, _DEFAULT_HEAVY_ROWS))
     if total <= share:
         return set(), []
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from panelspark.columns import KEY
 from panelspark.operators.frames import union_all
 from panelspark.operators.skew import Lookup
-from panelspark.session import checkpoint
+from panelspark.session import checkpoint, parallel_tasks
 
 MAX_EDITS = 2
 _SEGMENTS = 5
@@ -77,9 +77,8 @@ def _buckets(names: DataFrame, growths: tuple[int, ...]) -> DataFrame:
         for first, second in combinations(range(_SEGMENTS), 2)
         for first_growth, second_growth in product(growths, repeat=2)
     )
-    tasks = max(names.rdd.getNumPartitions(), names.sparkSession.sparkContext.defaultParallelism)
     spans = (
-        names.repartition(tasks, "name")
+        names.repartition(parallel_tasks(names.sparkSession), "name")
         .selectExpr("*", f"inline(array({choices})) AS (first, second, first_growth, second_growth)")
         .selectExpr("*", "length(open) - first_growth - second_growth AS size")
         .selectExpr(

@@ -13,7 +13,7 @@ from panelspark.functions.labels import Legend
 from panelspark.operators import kmeans
 from panelspark.operators.frames import collect_bounded, local_table, require_columns, with_constants
 from panelspark.operators.kmeans import PointBlocks, Start
-from panelspark.operators.scaling import Moments, standardize
+from panelspark.operators.scaling import Moments, Standardized
 from panelspark.operators.tiers import DEFAULT_TIERING, Tiering, label_tiers
 
 SCALES = tuple(f"{name}_scale" for name in FEATURES)
@@ -98,9 +98,8 @@ class TierModel:
         )
 
 
-def train_model(profiles: DataFrame, tiering: Tiering = DEFAULT_TIERING) -> tuple[TierModel, list[int]]:
+def train_model(scaled: Standardized, tiering: Tiering = DEFAULT_TIERING) -> tuple[TierModel, list[int]]:
     """Fit a model whose ids count from 0, best tier first. Also gives each centre's number of members."""
-    scaled = standardize(profiles)
     best = kmeans.only_fit(kmeans.fit(scaled, tiering.kmeans), tiering.kmeans.k)
     moments = scaled.moments[None]
     best_first = np.argsort(TierModel.from_standardized(best.means, moments).ranks)
@@ -108,14 +107,13 @@ def train_model(profiles: DataFrame, tiering: Tiering = DEFAULT_TIERING) -> tupl
 
 
 def refit_model(
-    profiles: DataFrame, model: TierModel, tiering: Tiering = DEFAULT_TIERING
+    scaled: Standardized, model: TierModel, tiering: Tiering = DEFAULT_TIERING
 ) -> tuple[TierModel, DataFrame]:
     """Iterate from the model's centres until no profile moves. Clusters keep their ids, and nothing is random.
 
     Gives the new model and the complete profiles, each with its first assignment in
     ``start_cluster_raw``, its last in ``cluster_raw``, its tier and its ``distance`` to the final centre.
     """
-    scaled = standardize(profiles)
     if not scaled.moments:
         raise TooFewPointsError("no complete profile to refit the model on")
     moments, axes = scaled.moments[None], scaled.axes

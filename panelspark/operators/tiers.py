@@ -44,7 +44,7 @@ DEFAULT_TIERING = Tiering()
 
 def fit_tiers(rows: DataFrame, tiering: Tiering = DEFAULT_TIERING) -> DataFrame:
     """Add ``cluster_raw``, ``cluster`` and ``cluster_color``. Fewer than k distinct complete rows are an error."""
-    scaled = standardize(rows, tiering.features)
+    scaled = standardize(checkpoint(rows), tiering.features)
     best = kmeans.only_fit(kmeans.fit(scaled, tiering.kmeans), tiering.kmeans.k)
     return label_tiers(scaled, {None: best.centres}, tiering).drop(*scaled.axes)
 
@@ -55,24 +55,27 @@ def fit_tiers_by(
     """Scale, fit and rank within each non-null value of ``by``. A group with too few points gets ``No Data``.
 
     All groups share each pass over the points, so a group of any size is spread over all tasks.
-    If there are more than ``groups_at_once``, they are dealt into several such fits.
+    If there are more than ``groups_at_once``, they take turns in several such fits.
     """
-    rows = checkpoint(rows)
-    fits = max(1, math.ceil(rows.select(by).distinct().count() / groups_at_once))
 
-    def fit_share(share: int) -> DataFrame:
-        scaled = standardize(rows.where(F.pmod(F.xxhash64(by), F.lit(fits)) == share), tiering.features, by)
+    def fit_together(groups: DataFrame) -> DataFrame:
+        scaled = standardize(groups, tiering.features, by)
         centres = {group: best.centres for group, best in kmeans.fit(scaled, tiering.kmeans).items()}
         return label_tiers(scaled, centres, tiering).drop(*scaled.axes)
 
-    return union_all(fit_share(share) for share in range(fits))
+    rows = checkpoint(rows)
+    turns = math.ceil(rows.select(by).distinct().count() / groups_at_once)
+    if turns <= 1:
+        return fit_together(rows)
+    turn = F.pmod(F.xxhash64(by), F.lit(turns))
+    return union_all(fit_together(rows.where(turn == number)) for number in range(turns))
 
 
 def fit_tiers_on_sample(
     rows: DataFrame, share: float = 0.1, at_least: int = 1000, tiering: Tiering = DEFAULT_TIERING
 ) -> DataFrame:
     """Fit the centres on a random ``share`` of the complete rows, marked ``in_sample``, and tier all rows by them."""
-    scaled = standardize(rows, tiering.features)
+    scaled = standardize(checkpoint(rows), tiering.features)
     total = sum(moments.count for moments in scaled.moments.values())
     aim = min(total, max(round(total * share), at_least))
     drawn = kmeans.uniform_draw(tiering.kmeans.seed, "sample") * total < aim

@@ -1,9 +1,12 @@
 """The stored panel, and the stored profiles that follow it, kept current from batches of revisions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.columns import KEY, LINE, PROFILE
+from panelspark.columns import KEY, LINE, NAME, PROFILE
+from panelspark.operators.frames import union_all
 from panelspark.operators.matching import keep_matched_regions, keyed
 from panelspark.operators.profiles import profile_regions
 from panelspark.operators.revisions import (
@@ -56,12 +59,15 @@ class PanelStore:
 
 
 class RevisedRegions:
-    """The matched regions that a set of revisions touches, before and after. No other region is profiled."""
+    """The matched regions that a set of revisions touches, before and after. No other region is profiled.
+
+    The keys of any further tables in ``also`` count as touched too.
+    """
 
-    def __init__(self, panel: DataFrame, revisions: DataFrame, keys: DataFrame):
+    def __init__(self, panel: DataFrame, revisions: DataFrame, keys: DataFrame, *also: DataFrame):
         self._panel, self._winners = panel, checkpoint(winning_revisions(revisions))
         withdrawn = panel.join(self._winners, LINE, "left_semi")
-        self._touched = touched_keys(keyed(withdrawn), keyed(live_rows(self._winners)), keys)
+        self._touched = touched_keys(keys, keyed(withdrawn), keyed(live_rows(self._winners)), *also)
 
     @property
     def before(self) -> DataFrame:
@@ -74,25 +80,32 @@ class RevisedRegions:
         return profile_keys(keyed(apply_revisions(self._panel, self._winners)), self._touched)
 
 
-def touched_keys(withdrawn: DataFrame, added: DataFrame, keys: DataFrame) -> Lookup:
-    """Those of ``keys`` that lose or gain a row. A row that moves touches both its old key and its new one."""
-    return Lookup(keep_matched_regions(withdrawn.select(KEY).union(added.select(KEY)).distinct(), keys), [KEY])
+def touched_keys(keys: DataFrame, *changed_rows: DataFrame) -> Lookup:
+    """Those of ``keys`` that occur in any of the tables of withdrawn and added rows."""
+    return Lookup(keep_matched_regions(union_all(rows.select(KEY) for rows in changed_rows).distinct(), keys), [KEY])
 
 
-def profile_keys(rows: DataFrame, keys: Lookup) -> DataFrame:
+def profile_keys(rows: DataFrame, keys: Lookup, labels: Sequence[str] = (NAME,)) -> DataFrame:
     """One row per key with its profile. For a key without rows, ``panel_rows`` is null like all else."""
-    return keys.table.join(profile_regions(keys.join(rows, [LINE])), KEY, "left")
+    return keys.table.join(profile_regions(keys.join(rows, [LINE]), labels=labels), KEY, "left")
 
 
-def refresh_profiles(folder: Folder, panel: DataFrame, revisions: DataFrame, keys: DataFrame, version: int = 1) -> DataFrame:
+def refresh_profiles(
+    folder: Folder, panel: DataFrame, revisions: DataFrame, keys: DataFrame, version: int = 1
+) -> DataFrame:
     """Bring the stored profiles of ``panel`` up to date with all ``revisions`` so far, and give the table.
 
     The first call stores the profiles of the unrevised panel. The version then holds only the touched
     keys: their new profiles, marked ``refreshed``, or their removal if they have no rows left.
     """
-    table = UpsertTable(folder, [KEY])
-    initial = keep_matched_regions(profile_regions(keyed(panel)), keys)
-    table.replace(0, initial.select(*PROFILE, "panel_rows", F.lit(False).alias("refreshed")))
-    revised = RevisedRegions(panel, revisions, keys).after.select(*PROFILE, "panel_rows", F.lit(True).alias("refreshed"))
-    table.upsert(version, revised, removed=F.col("panel_rows").isNull())
+
+    def stored(profiles: DataFrame, refreshed: bool) -> DataFrame:
+        return profiles.select(*PROFILE, "panel_rows", F.lit(refreshed).alias("refreshed"))
+
+    table, keys = UpsertTable(folder, [KEY]), checkpoint(keys)
+    table.replace(0, stored(keep_matched_regions(profile_regions(keyed(panel)), keys), refreshed=False))
+
+    # An upsert that won in an earlier version may have lost since, and its key must then lose the row again.
+    revised = RevisedRegions(panel, revisions, keys, table.read(version - 1).where("refreshed"))
+    table.upsert(version, stored(revised.after, refreshed=True), removed=F.col("panel_rows").isNull())
     return table.read()

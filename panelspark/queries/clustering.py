@@ -9,7 +9,6 @@ from panelspark.operators.kmeans import KMeans
 from panelspark.operators.matching import keep_matched_regions, keyed
 from panelspark.operators.profiles import profile_regions
 from panelspark.operators.revisions import apply_revisions, winning_revisions
-from panelspark.operators.scaling import standardize
 from panelspark.operators.tier_model import SCALES, TierModel, refit_model, train_model
 from panelspark.queries.inputs import Inputs
 from panelspark.session import checkpoint
@@ -23,12 +22,13 @@ def region_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted tiers: size, colour, average features and the score that ranks them."""
-    return tiers.describe_tiers(tiers.fit_tiers(_features(Inputs(spark, data_dir))))
+    return tiers.describe_tiers(tiers.fit_tiers(Inputs(spark, data_dir).profiles.select(KEY, *FEATURES)))
 
 
 def approx_tiers_sampled_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tiers of all regions from centres fitted on a tenth of them, for when iterating on all takes too long."""
-    return tiers.fit_tiers_on_sample(_features(Inputs(spark, data_dir))).select(KEY, "in_sample", LABEL, COLOR)
+    regions = Inputs(spark, data_dir).profiles.select(KEY, *FEATURES)
+    return tiers.fit_tiers_on_sample(regions).select(KEY, "in_sample", LABEL, COLOR)
 
 
 def tiers_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,18 +55,18 @@ def trajectory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_restart_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the tiers depend on luck: the cost of each of ten starts and its agreement with the one kept."""
-    return tier_quality.compare_starts(standardize(_features(Inputs(spark, data_dir))), KMeans())
+    return tier_quality.compare_starts(Inputs(spark, data_dir).scaled, KMeans())
 
 
 def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether four tiers is the right number, by cost and silhouette for two to ten clusters."""
-    return tier_quality.compare_cluster_counts(standardize(_features(Inputs(spark, data_dir))), range(2, 11), KMeans())
+    return tier_quality.compare_cluster_counts(Inputs(spark, data_dir).scaled, range(2, 11), KMeans())
 
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit from the saved centres and store the new model, so that clusters keep their identity between releases."""
     inputs = Inputs(spark, data_dir)
-    model, assignments = refit_model(_features(inputs), inputs.model)
+    model, assignments = refit_model(inputs.scaled, inputs.model)
     Folder.fresh(spark, "warm-start").publish_table("tier_model", model.to_table(spark))
     return assignments.select(KEY, CLUSTER_ID, "start_cluster_raw", LABEL, "distance")
 
@@ -74,7 +74,7 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def tier_model_fit_and_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a model on the panel, then load it to tier the revised panel. One row per tier, with both sizes."""
     inputs, folder = Inputs(spark, data_dir), Folder.fresh(spark, "tier-model")
-    trained, sizes = train_model(_features(inputs))
+    trained, sizes = train_model(inputs.scaled)
     model = TierModel.from_table(folder.publish_table("tier_model", trained.to_table(spark)))
 
     revised = keyed(apply_revisions(inputs.panel, winning_revisions(inputs.revisions)))
@@ -91,7 +91,3 @@ def tier_model_fit_and_apply(spark: SparkSession, data_dir: str) -> DataFrame:
             F.zeroifnull("count").alias("applied_regions"),
         )
     )
-
-
-def _features(inputs: Inputs) -> DataFrame:
-    return inputs.profiles.select(KEY, *FEATURES)

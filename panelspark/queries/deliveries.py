@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.columns import REQUIRED
-from panelspark.operators.boundaries import cleaned_names
+from panelspark.operators.boundaries import store_clean_names
 from panelspark.plans.dashboard import ingest_boundary_files, ingest_panel_files
 from panelspark.plans.release import Release
 from panelspark.sources import csv_delivery, geojson
@@ -27,13 +27,14 @@ def boundary_geojson_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store GeoJSON collections as one table of features, losing no member and setting unusable input aside."""
     parts = ingest_boundary_files(Release(Folder.fresh(spark, "ingest")), Tables(spark, data_dir).boundary_files)
     return parts.where("part = 'feature'").select(
-        *geojson.FEATURE_ID, "name", "alt_name", "has_alt_name", "geometry_type", F.col("json").alias("feature_json")
+        *geojson.FEATURE_ID, "name", "alt_name", "has_alt_name", "geometry_type", geojson.part_text().alias("feature_json")
     )
 
 
 def boundary_collections_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each GeoJSON collection again as a whole document, with cleaned names added and all else intact."""
-    rewritten = geojson.rewrite_properties(Tables(spark, data_dir).boundary_files, cleaned_names)
+    parts = geojson.split_collections(Tables(spark, data_dir).boundary_files)
+    rewritten = geojson.assemble_collections(store_clean_names(parts))
     stored = Folder.fresh(spark, "collections").publish_table("boundary_files", rewritten)
     return geojson.count_features(stored).select(
         "file_id", "usable", "features", "named_features", F.col("file_text").alias("output_text")

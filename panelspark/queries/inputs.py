@@ -4,13 +4,15 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from panelspark.columns import MEASURES, PROVINCE
+from panelspark.columns import FEATURES, KEY, MEASURES, PROVINCE
 from panelspark.operators.boundaries import boundary_keys
 from panelspark.operators.matching import keep_matched_regions, keep_matched_rows, key_ledger, keyed
 from panelspark.operators.profiles import profile_regions
+from panelspark.operators.scaling import Standardized, standardize
 from panelspark.operators.series import in_series
 from panelspark.operators.tier_model import TierModel
 from panelspark.operators.yearly import yearly_values
+from panelspark.session import checkpoint
 from panelspark.sources.tables import Tables
 
 
@@ -57,6 +59,11 @@ class Inputs(Tables):
         """The profiles with the key's first known province in place of its name."""
         return keep_matched_regions(profile_regions(self.rows, labels=[PROVINCE]), self.keys)
 
+    @cached_property
+    def scaled(self) -> Standardized:
+        """The profiles' features, standardised."""
+        return standardize(checkpoint(self.profiles.select(KEY, *FEATURES)))
+
     @cached_property
     def model(self) -> TierModel:
         """The saved tier model."""

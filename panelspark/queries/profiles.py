@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.columns import FEATURES, FIGURES, KEY, NAME, PROFILE
+from panelspark.columns import FIGURES, KEY, NAME, PROFILE
 from panelspark.operators import profiles
 from panelspark.operators.matching import keep_matched_regions
-from panelspark.operators.scaling import principal_components, standardize
+from panelspark.operators.scaling import principal_components
 from panelspark.queries.inputs import Inputs
 
 
@@ -28,11 +28,11 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four clustering features of all complete profiles as z-scores."""
-    scaled = standardize(Inputs(spark, data_dir).profiles.select(KEY, *FEATURES))
+    scaled = Inputs(spark, data_dir).scaled
     return scaled.points.select(KEY, *scaled.axes)
 
 
 def profile_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four features projected onto two axes, to plot the regions and see how well the tiers separate."""
-    scaled = standardize(Inputs(spark, data_dir).profiles.select(KEY, *FEATURES))
+    scaled = Inputs(spark, data_dir).scaled
     return principal_components(scaled).select(KEY, "pc1", "pc2", "pc1_share", "pc2_share")

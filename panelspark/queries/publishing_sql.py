@@ -25,6 +25,6 @@ SELECT (SELECT count(*) FROM profiles) AS total_wilayah, max(tahun) AS latest_ye
        (SELECT coalesce(list(cluster ORDER BY regions DESC, cluster), []) FROM sizes) AS clusters,
        (SELECT coalesce(list(regions ORDER BY regions DESC), []) FROM sizes) AS cluster_counts,
        (SELECT coalesce(list(DISTINCT tahun ORDER BY tahun), []) FROM matched) AS years,
-       (SELECT list(cluster_color ORDER BY tier_rank) FROM centres WHERE tier_rank <= 4) AS colors
+       ['#22c55e', '#3b82f6', '#f59e0b', '#ef4444'] AS colors
 FROM matched WHERE tahun = (SELECT max(tahun) FROM matched)
 """

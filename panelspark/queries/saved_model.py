@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.columns import CLUSTER_ID, COLOR, FEATURES, KEY, LABEL, NAME
+from panelspark.columns import CLUSTER_ID, COLOR, KEY, LABEL, NAME
 from panelspark.operators import tier_changes, tier_quality
 from panelspark.operators.matching import keep_matched_regions
 from panelspark.operators.profiles import running_features
-from panelspark.operators.scaling import standardize
 from panelspark.queries.inputs import Inputs
 
 
@@ -42,4 +41,4 @@ def tier_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def tier_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How clearly each region belongs to its tier rather than to the next best one."""
     inputs = Inputs(spark, data_dir)
-    return tier_quality.silhouettes(standardize(inputs.profiles.select(KEY, *FEATURES)), inputs.model)
+    return tier_quality.silhouettes(inputs.scaled, inputs.model)

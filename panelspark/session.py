@@ -15,11 +15,17 @@ def session_builder() -> SparkSession.Builder:
         SparkSession.builder.appName("panelspark")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording the Python call site of every expression makes building a plan four times slower.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
+def parallel_tasks(spark: SparkSession) -> int:
+    """How many tasks a stage should have to occupy the cluster."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
 

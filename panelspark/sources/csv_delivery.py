@@ -12,7 +12,7 @@ from panelspark.columns import CLEAN_NAME, GEO_NAME, KEY, LINE, MEASURES, NAME,
 from panelspark.functions.numbers import GAP_TOKEN, to_number, to_year
 from panelspark.operators.frames import union_all, with_column_once
 from panelspark.operators.skew import salted_join
-from panelspark.session import checkpoint
+from panelspark.session import checkpoint, parallel_tasks
 from panelspark.sources.panel_csv import NULL_TOKENS
 
 LINE_ID = ("file_id", "line_no")
@@ -119,15 +119,13 @@ def _data_lines(headed: DataFrame) -> DataFrame:
                 )) AS (start, run)""",
         )
     )
-    spark = headed.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     named = F.transform(
         "header",
         lambda name, at: F.struct(
             name.alias("name"), at.alias("at"), (F.array_position("header", name) <= at).alias("repeated")
         ),
     )
-    bound = runs.repartition(tasks, "file_id", "start").withColumns(
+    bound = runs.repartition(parallel_tasks(runs.sparkSession), "file_id", "start").withColumns(
         {
             "width": F.size("header"),
             "places": F.array(*((F.array_position("header", name) - 1).cast("int") for name in REQUIRED)),

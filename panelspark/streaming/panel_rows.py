@@ -15,6 +15,7 @@ from panelspark.operators.series import in_series
 from panelspark.operators.skew import Lookup
 from panelspark.operators.tier_model import TierModel
 from panelspark.operators.tiers import DEFAULT_TIERING, Tiering, label_tiers
+from panelspark.session import checkpoint
 from panelspark.sources.folders import Folder
 from panelspark.sources.stored_tables import AppendTable, UpsertTable
 from panelspark.streaming.job import StatefulJob, StreamJob
@@ -55,7 +56,7 @@ class OnlineTierStream(ProfileStream):
         super().apply(batch, version)
         if self.models.has(version):
             return
-        scaled = standardize(self.profiles.read(version))
+        scaled = standardize(checkpoint(self.profiles.read(version)))
         if not scaled.moments:
             return
         moments, settings = scaled.moments[None], self.tiering.kmeans
@@ -76,7 +77,7 @@ class OnlineTierStream(ProfileStream):
     def result(self) -> DataFrame:
         if not self.models.exists():
             raise TooFewPointsError(f"fewer than {self.tiering.kmeans.k} distinct complete feature vectors so far")
-        scaled = standardize(self.profiles.read())
+        scaled = standardize(checkpoint(self.profiles.read()))
         centres = scaled.moments[None].standardize(TierModel.from_table(self.models.read()).centres)
         return label_tiers(scaled, {None: centres}, self.tiering).drop(*scaled.axes)
 

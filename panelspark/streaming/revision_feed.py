@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.columns import COLOR, KEY, LABEL, LINE, MEASURES, NAME, YEAR
+from panelspark.columns import COLOR, KEY, LABEL, LINE, MEASURES, YEAR
 from panelspark.operators import exact_sums
 from panelspark.operators.matching import keep_matched_regions, keyed
 from panelspark.operators.profiles import profile_regions
@@ -39,7 +39,7 @@ class RevisionStream(StreamJob):
 class _RevisedPanelStream(RevisionStream):
     """Merges the feed into a narrow copy of the panel, whose names are cleaned once, on the way in."""
 
-    _KEPT = (LINE, KEY, NAME, YEAR, *MEASURES)
+    _KEPT = (LINE, KEY, YEAR, *MEASURES)
 
     def __init__(self, folder: Folder, panel: DataFrame, keys: DataFrame):
         super().__init__(folder)
@@ -88,19 +88,20 @@ class TierScoringStream(_RevisedPanelStream):
         self.model = model
         self.tiers = UpsertTable(folder / "tiers", [KEY])
         self.log = AppendTable(folder / "tier_changes")
-        initial = keep_matched_regions(profile_regions(self.store.rows(0)), self.keys.table)
+        initial = keep_matched_regions(profile_regions(self.store.rows(0), labels=()), self.keys.table)
         self.tiers.replace(0, model.score(initial).select(KEY, LABEL, COLOR, "distance"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         super().apply(batch, version)
-        touched = touched_keys(self.store.withdrawn(version), self.store.added(version), self.keys.table)
-        scored = self.model.score(profile_keys(self.store.rows(version), touched))
+        touched = touched_keys(self.keys.table, self.store.withdrawn(version), self.store.added(version))
+        scored = self.model.score(profile_keys(self.store.rows(version), touched, labels=()))
         tier = F.when(F.col("panel_rows").isNotNull(), F.col(LABEL)).alias(LABEL)
-        self.tiers.upsert(version, scored.select(KEY, tier, COLOR, "distance"), removed=F.col(LABEL).isNull())
+        previous = touched.join(self.tiers.read(version - 1), [KEY]).select(KEY, F.col(LABEL).alias("previous_cluster"))
+        compared = checkpoint(scored.select(KEY, tier, COLOR, "distance").join(previous, KEY, "left"))
 
-        before, after = (touched.join(self.tiers.read(at).select(KEY, LABEL), [KEY]) for at in (version - 1, version))
-        compared = before.withColumnRenamed(LABEL, "previous_cluster").join(after, KEY, "full")
-        self.log.append(version, compared.where(~F.col(LABEL).eqNullSafe(F.col("previous_cluster"))))
+        self.tiers.upsert(version, compared.drop("previous_cluster"), removed=F.col(LABEL).isNull())
+        changed = compared.where(~F.col(LABEL).eqNullSafe(F.col("previous_cluster")))
+        self.log.append(version, changed.select(KEY, "previous_cluster", LABEL))
 
     def result(self) -> DataFrame:
         initial = self.tiers.read(0).select(KEY, F.col(LABEL).alias("initial_cluster"))

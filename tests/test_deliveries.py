@@ -2,10 +2,10 @@
 
 import json
 
+from panelspark.operators.boundaries import store_clean_names
 from panelspark.queries import deliveries, streams
 from panelspark.sources import csv_delivery, geojson
 from panelspark.sources.tables import Tables, read_delivery, write_delivery_files
-from panelspark.operators.boundaries import cleaned_names
 from tests.support import plain
 from tests.support.checks import assert_same_rows, input_rows, records
 
@@ -93,7 +93,7 @@ def test_envelopes_and_unusable_input_are_kept(spark):
     # The broken documents are made up for the test.
     files = delivery(spark, '{"name":"peta","features":[null,{"id":1}],"crs":null}', '{"features":[', "{}", "")
     assert_same_rows(
-        geojson.split_collections(files).select("file_id", "feature_index", "part", "reason", "json"),
+        geojson.split_collections(files).select("file_id", "feature_index", "part", "reason", geojson.part_text()),
         [
             (1, 0, "envelope", None, '{"crs":null,"name":"peta"}'),
             (1, 1, "quarantined", "not_an_object", "null"),
@@ -124,8 +124,11 @@ def test_collections_rewrite(spark, data_dir):
 
 
 def test_rewriting_again_changes_nothing(spark, awkward_dir):
-    once = geojson.rewrite_properties(Tables(spark, awkward_dir).boundary_files, cleaned_names)
-    assert_same_rows(geojson.rewrite_properties(once, cleaned_names), records(once))
+    def rewrite(files):
+        return geojson.assemble_collections(store_clean_names(geojson.split_collections(files)))
+
+    once = rewrite(Tables(spark, awkward_dir).boundary_files)
+    assert_same_rows(rewrite(once), records(once))
 
 
 def test_a_delivery_can_be_written_as_files_and_read_again(spark, tmp_path):

@@ -155,6 +155,7 @@ def test_worked_example_with_gaps_kept_in_two_steps(command, tmp_path):
         "matched_keys": 6,
         "unmatched_keys": 1,
         "matched_rows": 18,
+        "matched_features": 7,
         "first_unmatched_keys": ["ETA"],
         "missing_before": {"ipm": 7, "kemiskinan": 3},
     }
@@ -192,7 +193,7 @@ def test_a_refused_run_names_its_stage_and_publishes_no_dataset(command, tmp_pat
     (tmp_path / "panel.csv").write_text(panel)
     assert command("build", *options) == 1
     assert f"error: stage 'segment' failed: {message}" in capsys.readouterr().err
-    assert sorted(path.name for path in (tmp_path / "out").glob("[a-z]*")) == ["boundary_parts", "dataset_processed"]
+    assert sorted(path.name for path in (tmp_path / "out").glob("[a-z]*")) == ["boundary_parts", "dataset_processed", "panel_lines"]
 
 
 def test_a_strict_refusal_is_recorded_and_leaves_the_first_stage_untouched(spark, awkward_dir, folder):
