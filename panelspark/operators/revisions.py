@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelspark.columns import LINE, MEASURES, REQUIRED, YEAR
 from panelspark.functions.numbers import finite
+from panelspark.operators.frames import stack
 from panelspark.operators.skew import split_groups
 from panelspark.session import checkpoint
 
@@ -68,6 +69,26 @@ def apply_revisions(panel: DataFrame, winners: DataFrame) -> DataFrame:
     return live_rows(untouched.unionByName(winners, allowMissingColumns=True))
 
 
+def revision_sizes(panel: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per year first reported and measure, how the winning revisions have changed the panel's figures.
+
+    Figures are ``supplied`` where there was a gap, ``withdrawn`` or ``corrected``. A ``mean_correction``
+    far from 0 shows that first reports are biased.
+    """
+    final = winners.select(LINE, *(F.col(name).alias(f"{name}_final") for name in MEASURES))
+    cases = {name: {"first": F.col(name), "final": F.col(f"{name}_final")} for name in MEASURES}
+    pairs = stack(original_versions(panel).join(final, LINE), [YEAR], "measure", cases)
+    correction = F.nullif(F.col("final") - F.col("first"), F.lit(0.0))
+    return pairs.groupBy(YEAR, "measure").agg(
+        F.count("*").alias("revised_rows"),
+        F.expr("count_if(first IS NULL AND final IS NOT NULL)").alias("supplied"),
+        F.expr("count_if(first IS NOT NULL AND final IS NULL)").alias("withdrawn"),
+        F.count(correction).alias("corrected"),
+        F.avg(correction).alias("mean_correction"),
+        F.avg(F.abs(correction)).alias("mean_abs_correction"),
+    )
+
+
 def version_history(panel: DataFrame, revisions: DataFrame) -> DataFrame:
     """Every version of every row, valid from its issue until the next event. A delete only ends a version."""
     columns = [LINE, *VERSION, "deleted", *REQUIRED]

@@ -14,6 +14,13 @@ def tiers_over_time(running: DataFrame, model: TierModel) -> DataFrame:
     return tiers.withColumn("moved", F.expr(f"(previous_cluster != {LABEL}) IS TRUE"))
 
 
+def tier_transitions(history: DataFrame) -> DataFrame:
+    """From ``tiers_over_time``, how many regions went from each tier to each tier in a year, and their ``share``."""
+    origin = [YEAR, "previous_cluster"]
+    moves = history.where("previous_cluster IS NOT NULL").groupBy(*origin, LABEL).agg(F.count("*").alias("regions"))
+    return moves.withColumn("share", F.col("regions") / F.sum("regions").over(Window.partitionBy(*origin)))
+
+
 def tier_mix(tiered: DataFrame) -> DataFrame:
     """The number and share of each province's regions in each tier. No province is the empty string."""
     counts = tiered.groupBy(F.coalesce(PROVINCE, F.lit("")).alias(PROVINCE), LABEL).agg(F.count("*").alias("regions"))

@@ -148,6 +148,24 @@ def correlate_measures(yearly: DataFrame) -> DataFrame:
     )
 
 
+def inequality(yearly: DataFrame) -> DataFrame:
+    """How unequal the regions are per year and measure, by coefficient of ``variation`` and Gini coefficient.
+
+    A figure exceeds those below it and falls short of those above it, so the sum of all pairwise
+    differences that Gini needs follows from the ranks alone.
+    """
+    mean = "sum(ties * figure) / sum(ties)"
+    variance = f"greatest(sum(ties * figure * figure) / sum(ties) - pow({mean}, 2), 0)"
+    differences = "sum(ties * figure * (2 * below + ties - total))"
+    counted = tally(_figures(yearly), [YEAR, "measure"], "figure")
+    return counted.groupBy(YEAR, "measure").agg(
+        F.sum("ties").alias("regions"),
+        F.expr(mean).alias("mean"),
+        F.expr(f"try_divide(sqrt({variance}), {mean})").alias("variation"),
+        F.expr(f"try_divide({differences}, pow(sum(ties), 2) * {mean})").alias("gini"),
+    )
+
+
 def forecast(yearly: DataFrame) -> DataFrame:
     """Each key's least-squares line per measure, and its value in the year after the panel's last."""
     yearly = checkpoint(yearly.select(KEY, YEAR, *MEASURES))

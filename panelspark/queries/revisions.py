@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.columns import PROFILE
-from panelspark.operators.revisions import version_history
+from panelspark.operators.revisions import revision_sizes, version_history, winning_revisions
 from panelspark.operators.tier_changes import compare_releases
 from panelspark.plans.panel_store import PanelStore, RevisedRegions, refresh_profiles
 from panelspark.queries.inputs import Inputs
@@ -26,6 +26,12 @@ def panel_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Folder.fresh(spark, "history").publish_table("versions", version_history(inputs.panel, inputs.revisions))
 
 
+def revision_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far first reports get revised, per year and measure, to judge how far to trust new figures."""
+    inputs = Inputs(spark, data_dir)
+    return revision_sizes(inputs.panel, winning_revisions(inputs.revisions))
+
+
 def profile_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the profiles and bring them up to date with the revisions, rewriting only the regions they touch."""
     inputs = Inputs(spark, data_dir)

@@ -15,6 +15,20 @@ SELECT src_order, row_number() OVER (PARTITION BY src_order ORDER BY issued_at N
 FROM events WHERE change_kind IS DISTINCT FROM 'delete'
 """
 
+REVISION_SIZE_REPORT = f"""{COMMON}
+SELECT tahun, measure, count(*) AS revised_rows,
+       count(later) FILTER (earlier IS NULL) AS supplied, count(earlier) FILTER (later IS NULL) AS withdrawn,
+       count(*) FILTER (later != earlier) AS corrected,
+       avg(later - earlier) FILTER (later != earlier) AS mean_correction,
+       avg(abs(later - earlier)) FILTER (later != earlier) AS mean_abs_correction
+FROM (
+    SELECT k.tahun, unnest(['ipm', 'kemiskinan']) AS measure,
+           unnest([k.ipm, k.kemiskinan]) AS earlier, unnest([m.ipm, m.kemiskinan]) AS later
+    FROM keyed k SEMI JOIN winners USING (src_order) LEFT JOIN merged m USING (src_order)
+)
+GROUP BY 1, 2
+"""
+
 PROFILE_INCREMENTAL_REFRESH = f"""{COMMON},
 touched AS (
     SELECT geo_name_clean FROM keyed SEMI JOIN winners USING (src_order)

@@ -26,6 +26,11 @@ def tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return tier_changes.tiers_over_time(keep_matched_regions(running_features(inputs.rows), inputs.keys), inputs.model)
 
 
+def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many regions stayed in each tier or moved to each other one, year by year, to show how mobile they are."""
+    return tier_changes.tier_transitions(tier_history(spark, data_dir))
+
+
 def tier_mix_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each province's regions divide among the tiers."""
     inputs = Inputs(spark, data_dir)

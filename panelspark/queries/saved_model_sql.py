@@ -35,6 +35,12 @@ SELECT geo_name_clean, tahun, ipm_mean, kemiskinan_mean, ipm_trend, kemiskinan_t
 FROM tiers
 """
 
+TIER_TRANSITIONS = f"""
+SELECT tahun, previous_cluster, cluster, count(*) AS regions,
+       count(*) / sum(count(*)) OVER (PARTITION BY tahun, previous_cluster) AS share
+FROM ({TIER_HISTORY}) WHERE previous_cluster IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 TIER_MIX_BY_PROVINCE = f"""{COMMON}
 SELECT provinsi, cluster, count(*) AS regions, count(*) / sum(count(*)) OVER (PARTITION BY provinsi) AS province_share
 FROM (SELECT geo_name_clean, coalesce(arg_min(provinsi, series_pos), '') AS provinsi FROM matched GROUP BY 1)

@@ -31,6 +31,11 @@ def measure_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly.correlate_measures(Inputs(spark, data_dir).yearly)
 
 
+def regional_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unequal the regions are in each year on both measures, to see whether they are drawing together."""
+    return yearly.inequality(Inputs(spark, data_dir).yearly)
+
+
 def region_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's yearly slope, and its figures projected to the coming year."""
     return yearly.forecast(Inputs(spark, data_dir).yearly)

@@ -46,6 +46,13 @@ SELECT tahun, count(ipm) AS regions,
 FROM (SELECT DISTINCT tahun FROM yearly) LEFT JOIN pairs USING (tahun) GROUP BY 1
 """
 
+REGIONAL_INEQUALITY = f"""{COMMON}
+SELECT tahun, measure, count(*) AS regions, avg(figure) AS mean, stddev_pop(figure) / nullif(mean, 0) AS variation,
+       2 * sum(place * figure) / nullif(regions * sum(figure), 0) - (regions + 1) / regions AS gini
+FROM (SELECT *, row_number() OVER (PARTITION BY tahun, measure ORDER BY figure) AS place FROM figures)
+GROUP BY 1, 2
+"""
+
 REGION_TREND_FORECAST = f"""{COMMON},
 lines AS (
     SELECT geo_name_clean, measure, count(*)::INT AS years_used,
