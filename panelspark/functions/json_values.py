@@ -60,7 +60,7 @@ def is_object(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """One of ``string``, ``number``, ``boolean``, ``null``, ``array`` and ``object``, for a variant that is there."""
-    names = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'ARRAY', 'array', 'OBJECT', 'object')")
+    names = F.str_to_map(F.lit("STRING:string,BOOLEAN:boolean,VOID:null,ARRAY:array,OBJECT:object"))
     return F.coalesce(names[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
 
 

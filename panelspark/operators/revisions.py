@@ -115,7 +115,8 @@ def version_history(panel: DataFrame, revisions: DataFrame) -> DataFrame:
         }
     )
     is_current = F.col("valid_to").isNull().alias("is_current")
-    return live_rows(timeline).select(LINE, "version_no", "revision_id", *REQUIRED, "valid_from", "valid_to", is_current)
+    versions = live_rows(timeline)
+    return versions.select(LINE, "version_no", "revision_id", *REQUIRED, "valid_from", "valid_to", is_current)
 
 
 def as_of(history: DataFrame, moment: Column) -> DataFrame:

@@ -30,7 +30,8 @@ def tier_mix(tiered: DataFrame) -> DataFrame:
 def compare_releases(before: DataFrame, after: DataFrame, model: TierModel) -> DataFrame:
     """The keys that were ``added`` or ``removed`` between two tables of profiles, or whose tier or figures changed."""
     compared = [LABEL, *(f"{name}_latest" for name in MEASURES)]
-    sides = _side(model.score(before), compared, "before").join(_side(model.score(after), compared, "after"), KEY, "full")
+    old, new = _side(model.score(before), compared, "before"), _side(model.score(after), compared, "after")
+    sides = old.join(new, KEY, "full")
     tier_changed, *figure_changed = (~F.col(f"{name}_before").eqNullSafe(F.col(f"{name}_after")) for name in compared)
     outcome = (
         F.when(F.col(f"{LABEL}_before").isNull(), "added")
@@ -47,7 +48,8 @@ def compare_gap_treatments(kept: DataFrame, imputed: DataFrame, model: TierModel
     compared = [*(f"{name}_mean" for name in MEASURES), LABEL]
     missing = sum(F.col("panel_rows") - F.col(f"{name}_values") for name in MEASURES)
     with_gaps = model.score(kept.withColumn("missing_cells", missing).where("missing_cells > 0"))
-    sides = _side(with_gaps, compared, "kept", "missing_cells").join(_side(model.score(imputed), compared, "imputed"), KEY)
+    filled = _side(model.score(imputed), compared, "imputed")
+    sides = _side(with_gaps, compared, "kept", "missing_cells").join(filled, KEY)
     return sides.select(
         KEY,
         "missing_cells",

@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.columns import CLUSTER_ID, COLOR, FEATURES, KEY, LABEL, MEASURES, PROFILE, PROVINCE, TIERED_PROFILE, YEAR
+from panelspark.columns import (
+    CLUSTER_ID,
+    COLOR,
+    FEATURES,
+    KEY,
+    LABEL,
+    MEASURES,
+    PROFILE,
+    PROVINCE,
+    TIERED_PROFILE,
+    YEAR,
+)
 from panelspark.operators import tier_quality, tiers, yearly
 from panelspark.operators.kmeans import KMeans
 from panelspark.operators.matching import keep_matched_regions, keyed

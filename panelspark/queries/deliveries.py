@@ -27,7 +27,12 @@ def boundary_geojson_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store GeoJSON collections as one table of features, losing no member and setting unusable input aside."""
     parts = ingest_boundary_files(Release(Folder.fresh(spark, "ingest")), Tables(spark, data_dir).boundary_files)
     return parts.where("part = 'feature'").select(
-        *geojson.FEATURE_ID, "name", "alt_name", "has_alt_name", "geometry_type", geojson.part_text().alias("feature_json")
+        *geojson.FEATURE_ID,
+        "name",
+        "alt_name",
+        "has_alt_name",
+        "geometry_type",
+        geojson.part_text().alias("feature_json"),
     )
 
 

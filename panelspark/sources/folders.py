@@ -43,7 +43,8 @@ class Folder:
     def names(self) -> list[str]:
         """The complete entries, sorted."""
         here = self._hadoop_path(self.path)
-        found = (status.getPath().getName() for status in self._files.listStatus(here)) if self._files.exists(here) else ()
+        entries = self._files.listStatus(here) if self._files.exists(here) else ()
+        found = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     @contextmanager

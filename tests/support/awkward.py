@@ -56,7 +56,10 @@ ODD_NAMES = [
     "\N{FULLWIDTH LATIN CAPITAL LETTER Z}ona",
     "Panjang " * 30,
 ]
-SHAPELESS_NAMES = [None, "", " \t", "Tanpa Bentuk", "Cirakk", "Dmuok", "X", "Lama Satu", "Lama Ganda", "Ria", "Panjang " * 29]
+SHAPELESS_NAMES = [
+    *(None, "", " \t", "Tanpa Bentuk"),
+    *("Cirakk", "Dmuok", "X", "Lama Satu", "Lama Ganda", "Ria", "Panjang " * 29),
+]
 ODD_PROPERTIES = [
     None,
     "",
@@ -131,7 +134,7 @@ ODD_COLLECTIONS = [
     '{"features": []} {"features": []}',
     '{"features": [{"luas": NaN}]}',
     '{"features": []}',
-    '{"features": 1, "features": [null, 7.0, "{}", [{}], {}, {"properties": null}, {"properties": [1], "geometry": 3}]}',
+    '{"features":1,"features":[null, 7.0, "{}", [{}], {}, {"properties":null}, {"properties":[1],"geometry":3}]}',
     '{"features": [{"geometry": {"type": 5}, "properties": {"name": 123456789012345678901234567890}}], "n": "\\u00e9"}',
 ]
 
@@ -209,11 +212,12 @@ def _revisions(chance: random.Random, lines: list[int], values: list[tuple]) ->
         )
         for _ in range(200)
     ]
-    changes += [(lines[7], "upsert", ("Bak", "Bak", None, 1.0, 1.0)), (-5000, "upsert", ("Baru", "Tanpa Data", 2025, 70.0, 9.0))]
+    changes.append((lines[7], "upsert", ("Bak", "Bak", None, 1.0, 1.0)))
+    changes.append((-5000, "upsert", ("Baru", "Tanpa Data", 2025, 70.0, 9.0)))
     changes += [(line, "delete", ()) for line, row in zip(lines, values, strict=True) if row[1] == "Kab.Alfa"]
     for revision_id, (line, kind, row) in enumerate(changes):
         issued = start + timedelta(hours=chance.randrange(0, 120, 6))
-        delay = chance.choice([timedelta(minutes=1), timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(9)])
+        delay = timedelta(seconds=chance.choice([60, 86_400, 86_400.000001, 9 * 86_400]))
         feed.append((revision_id, line, kind, issued, issued + delay, *row))
     return feed + chance.choices(feed, k=20) + feed[:1] * 30
 

@@ -135,7 +135,8 @@ def lloyd(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarr
     labels = None
     for _ in range(300):
         before, labels = labels, squared_gaps(points, centres).argmin(axis=1)
-        centres = np.array([points[labels == at].mean(axis=0) if at in labels else old for at, old in enumerate(centres)])
+        means = {label: points[labels == label].mean(axis=0) for label in np.unique(labels)}
+        centres = np.array([means.get(label, old) for label, old in enumerate(centres)])
         if np.array_equal(before, labels):
             break
     return labels, centres

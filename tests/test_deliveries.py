@@ -75,18 +75,21 @@ def test_extra_cells_become_columns_of_the_panel(spark):
     files = delivery(spark, f"provinsi,{HEADER},Kode Pos,ipm\nUtara,A,A,2015,1,2,70,3", f"{HEADER}\nB,B,2016,4,5")
     first, second = records(csv_delivery.as_panel(csv_delivery.parse_delivery(files)).orderBy("src_order"))
     assert (first["ipm"], first["provinsi"], second["provinsi"], second["other_cells"]) == (1.0, "Utara", None, None)
-    assert [(cell["name"], cell["value"]) for cell in json.loads(first["other_cells"])] == [("Kode Pos", "70"), ("ipm", "3")]
+    others = [(cell["name"], cell["value"]) for cell in json.loads(first["other_cells"])]
+    assert others == [("Kode Pos", "70"), ("ipm", "3")]
 
 
 def test_geojson_ingest(spark, data_dir):
     wanted = []
     for file_id, index, feature in plain.delivered_features(input_rows(data_dir, "boundary_files")):
-        properties, shape = plain.as_object(feature.get("properties")), plain.as_object(feature.get("geometry")).get("type")
+        properties = plain.as_object(feature.get("properties"))
+        shape = plain.as_object(feature.get("geometry")).get("type")
         names = (plain.name_of(properties.get(name)) for name in ("name", "alt_name"))
         shape = shape if isinstance(shape, str) else None
         wanted.append((file_id, index, *names, "alt_name" in properties, shape, plain.canonical(feature)))
     found = records(deliveries.boundary_geojson_ingest(spark, data_dir))
-    assert_same_rows([row | {"feature_json": plain.canonical(json.loads(row["feature_json"]))} for row in found], wanted)
+    parsed = [row | {"feature_json": plain.canonical(json.loads(row["feature_json"]))} for row in found]
+    assert_same_rows(parsed, wanted)
 
 
 def test_envelopes_and_unusable_input_are_kept(spark):
@@ -120,7 +123,8 @@ def test_collections_rewrite(spark, data_dir):
     found = records(deliveries.boundary_collections_rewrite(spark, data_dir))
     assert all(row["usable"] or row["output_text"] is None for row in found)
     assert not any("\\u00e9" in row["output_text"].lower() for row in found if row["usable"])
-    assert_same_rows([row | {"output_text": plain.canonical(plain.parse_json(row["output_text"]))} for row in found], wanted)
+    parsed = [row | {"output_text": plain.canonical(plain.parse_json(row["output_text"]))} for row in found]
+    assert_same_rows(parsed, wanted)
 
 
 def test_rewriting_again_changes_nothing(spark, awkward_dir):

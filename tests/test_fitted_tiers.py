@@ -52,7 +52,8 @@ def assert_centres_describe(tiers, sizes, complete):
     assert np.average(centres, axis=0, weights=sizes) == pytest.approx(features.mean(axis=0))
     labels = plain.squared_gaps(plain.z_scores(features), plain.z_scores(centres, features)).argmin(axis=1)
     assert np.abs(np.bincount(labels) - sizes).max() <= 0.01 * len(complete)
-    assert_good_tiers([{name: row[name] for name in FEATURES} | {"cluster": LABELS[at]} for row, at in zip(complete, labels, strict=True)])
+    tiered = ({"cluster": LABELS[at], "cluster_color": COLORS[LABELS[at]]} for at in labels)
+    assert_good_tiers([row | tier for row, tier in zip(complete, tiered, strict=True)])
 
 
 def test_region_tiers(spark, data_dir):
@@ -155,7 +156,7 @@ def test_warm_start(spark, data_dir, complete, points):
     first, (last, centres) = plain.squared_gaps(points, start).argmin(axis=1), plain.lloyd(points, start)
     best_first = sorted(set(last), key=lambda at: -(features[last == at] @ [1, -1, 0, 0]).mean())
     wanted = [
-        (row[KEY], ids[end], ids[begin], f"Klaster {best_first.index(end) + 1}", float(np.linalg.norm(point - centres[end])))
+        (row[KEY], ids[end], ids[begin], f"Klaster {best_first.index(end) + 1}", np.linalg.norm(point - centres[end]))
         for row, point, begin, end in zip(complete, points, first, last, strict=True)
     ]
     assert_same_rows(clustering.kmeans_warm_start(spark, data_dir), wanted)
@@ -174,7 +175,8 @@ def test_fit_and_apply(spark, data_dir, complete):
 
 def test_silhouettes_equal_those_of_all_pairs(spark, data_dir, complete, points):
     values, next_best = plain.silhouettes(points, np.array([row["cluster"] for row in complete]))
-    wanted = zip((row[KEY] for row in complete), (row["cluster"] for row in complete), next_best.tolist(), values.tolist(), strict=True)
+    results = zip(complete, next_best.tolist(), values.tolist(), strict=True)
+    wanted = [(row[KEY], row["cluster"], tier, value) for row, tier, value in results]
     assert_same_rows(saved_model.tier_silhouette(spark, data_dir), wanted)
 
 

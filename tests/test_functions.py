@@ -87,7 +87,8 @@ def reparse(spark, texts):
 
 
 json_texts = st.text('a.0"\\}],é\n\0😀', max_size=5)
-json_numbers = st.integers(-(10**30), 10**30) | st.floats(allow_nan=False, allow_infinity=False) | st.integers(-9, 9).map(float)
+whole_floats = st.integers(-9, 9).map(float)
+json_numbers = st.integers(-(10**30), 10**30) | st.floats(allow_nan=False, allow_infinity=False) | whole_floats
 json_documents = st.recursive(
     st.none() | st.booleans() | json_numbers | json_texts,
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(json_texts, inner, max_size=3),
@@ -100,7 +101,8 @@ json_documents = st.recursive(
 def test_json_passes_through_unchanged_and_nothing_may_follow_it(spark, values):
     texts = list(map(json.dumps, values))
     assert [plain.canonical(json.loads(text)) for text in reparse(spark, texts)] == list(map(plain.canonical, values))
-    assert set(reparse(spark, [text + tail for text in texts for tail in (" x", "}", "]", ",1", ",1]", " {}")])) == {None}
+    tails = (" x", "}", "]", ",1", ",1]", " {}")
+    assert set(reparse(spark, [text + tail for text in texts for tail in tails])) == {None}
 
 
 @pytest.mark.parametrize(("token", "gap"), [(None, None), ("-", "-")])

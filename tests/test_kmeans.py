@@ -76,14 +76,16 @@ def test_too_few_distinct_points_are_an_error(spark, vectors):
 
 def test_clusters_with_equal_scores_are_ranked_by_their_smallest_key(spark):
     tiered = fit_tiers(regions(spark, (70, 10, 9, 0), (60, 0, 0, 0), (90, 5, 0, 0), (70, 10, 0, 0), (None, 1, 0, 0)))
-    assert [row.cluster for row in tiered.orderBy(KEY).collect()] == [*(f"Klaster {rank}" for rank in "2314"), "No Data"]
+    labels = [row.cluster for row in tiered.orderBy(KEY).collect()]
+    assert labels == ["Klaster 2", "Klaster 3", "Klaster 1", "Klaster 4", "No Data"]
 
 
 def test_groups_give_the_same_tiers_whether_fitted_together_or_in_turns(spark):
     rows = planted(spark, 243, noise=1).selectExpr("*", f"int({KEY}) div 40 AS area")
     wanted = rows.selectExpr(KEY, "if(area < 6, concat('Klaster ', planted), 'No Data') AS cluster")
     for groups_at_once in (100, 2):
-        assert_same_rows(fit_tiers_by(rows, "area", groups_at_once=groups_at_once).select(KEY, "cluster"), records(wanted))
+        tiered = fit_tiers_by(rows, "area", groups_at_once=groups_at_once)
+        assert_same_rows(tiered.select(KEY, "cluster"), records(wanted))
 
 
 def test_cost_never_rises_and_a_lost_cache_changes_nothing(spark):
@@ -115,7 +117,8 @@ def test_constant_features_are_zero_even_if_their_last_bits_differ(spark):
 def test_silhouettes_of_a_lone_region_and_of_a_single_tier(spark):
     model = TierModel((0, 1), np.array([[80.0, 5, 0, 0], [50, 30, 0, 0]]), np.ones((2, 4)))
     close = [(80, 5, 0, 0), (81, 5, 0, 0)]
-    one_tier, two_tiers = (silhouettes(standardize(regions(spark, *close, *more)), model) for more in ([], [(50, 30, 0, 0)]))
+    one_tier = silhouettes(standardize(regions(spark, *close)), model)
+    two_tiers = silhouettes(standardize(regions(spark, *close, (50, 30, 0, 0))), model)
     assert_same_rows(one_tier.drop(KEY), [("Klaster 1", None, None)] * 2)
     assert_same_rows(two_tiers.where("cluster = 'Klaster 2'"), [("R002", "Klaster 2", "Klaster 1", 0.0)])
 

@@ -21,7 +21,7 @@ from panelspark.queries.names_sql import MATCH_COUNTS, UNMATCHED_KEY_SAMPLE
 from panelspark.sources.tables import Tables
 from tests.support import awkward, plain
 from tests.support.checks import assert_same_rows, expected, input_rows, records, run_sql
-from tests.support.tiers import assert_good_tiers
+from tests.support.tiers import COLORS, LABELS, assert_good_tiers
 
 # A made-up panel with unsorted lines, gaps, four spellings of one name, and a city and a regency that share a key.
 PANEL = """wilayah,geo_name,tahun,ipm,kemiskinan
@@ -95,7 +95,8 @@ def command(spark, tmp_path):
 
     def run(name: str, *options: str) -> int:
         panel = [] if name == "segment" else ["--panel", str(tmp_path / "panel.csv")]
-        return main([name, *panel, "--shapes", str(tmp_path / "shapes.geojson"), "--out", str(tmp_path / "out"), *options])
+        places = ["--shapes", str(tmp_path / "shapes.geojson"), "--out", str(tmp_path / "out")]
+        return main([name, *panel, *places, *options])
 
     return run
 
@@ -128,7 +129,7 @@ def test_worked_example_with_gaps_filled(command, tmp_path):
             "kemiskinan_tertinggi": {"nama": "Kotabaru", "nilai": 40.0},
             "cluster_counts": {"Klaster 1": 2, "Klaster 3": 2, "Klaster 2": 1, "Klaster 4": 1},
             "years": [2019, 2020, 2021, 2022, 2023, 2024],
-            "color_map": {"Klaster 1": "#22c55e", "Klaster 2": "#3b82f6", "Klaster 3": "#f59e0b", "Klaster 4": "#ef4444"},
+            "color_map": {label: COLORS[label] for label in LABELS},
         }
     ]
 
@@ -172,7 +173,8 @@ def test_worked_example_with_gaps_kept_in_two_steps(command, tmp_path):
 
 
 def test_a_processed_panel_from_elsewhere_is_bound_by_its_header(command, tmp_path):
-    lines = ["kemiskinan,geo_name_clean,ipm,tahun,wilayah", "9,ALFA,70,2020,Satu", "x,ALFA,75,2020,Dua", "30,GAMA,50,2020,"]
+    header = "kemiskinan,geo_name_clean,ipm,tahun,wilayah"
+    lines = [header, "9,ALFA,70,2020,Satu", "x,ALFA,75,2020,Dua", "30,GAMA,50,2020,"]
     (tmp_path / "processed.csv").write_text("\n".join(lines))
     assert command("segment", "--processed", str(tmp_path / "processed.csv"), "--palette", "green", "red") == 0
     alfa, gama = csv_rows(tmp_path / "out" / "cluster_summary")
@@ -193,7 +195,8 @@ def test_a_refused_run_names_its_stage_and_publishes_no_dataset(command, tmp_pat
     (tmp_path / "panel.csv").write_text(panel)
     assert command("build", *options) == 1
     assert f"error: stage 'segment' failed: {message}" in capsys.readouterr().err
-    assert sorted(path.name for path in (tmp_path / "out").glob("[a-z]*")) == ["boundary_parts", "dataset_processed", "panel_lines"]
+    published = sorted(path.name for path in (tmp_path / "out").glob("[a-z]*"))
+    assert published == ["boundary_parts", "dataset_processed", "panel_lines"]
 
 
 def test_a_strict_refusal_is_recorded_and_leaves_the_first_stage_untouched(spark, awkward_dir, folder):
@@ -232,19 +235,21 @@ def test_a_run_that_breaks_while_writing_the_map_is_finished_by_the_next(spark,
     build_dashboard(release, tables.panel, FeatureTable(tables.features))
     finished = files_in(out)
     assert finished.items() >= before.items()
-    assert [release.attempts(stage) for stage in (Stage.PREPARE, Stage.SEGMENT, Stage.MAP, Stage.SUMMARY)] == [1, 1, 2, 1]
+    assert list(map(release.attempts, [Stage.PREPARE, Stage.SEGMENT, Stage.MAP, Stage.SUMMARY])) == [1, 1, 2, 1]
     build_dashboard(release, tables.panel, FeatureTable(tables.features))
     assert files_in(out) == finished
 
     # Each output is in several parts here. They must be in order, and agree on every region's tier.
-    assert all(len(parts(out / name)) > 1 for name in ("dataset_processed", "cluster_summary", "tier_map", "timeseries"))
+    for name in ("dataset_processed", "cluster_summary", "tier_map", "timeseries"):
+        assert len(parts(out / name)) > 1
     rows = [(row[KEY], int(row["tahun"]), int(row["src_order"])) for row in csv_rows(out / "dataset_processed")]
     tiers = {row[KEY]: row["cluster"] for row in csv_rows(out / "cluster_summary")}
     assert rows == sorted(rows)
     assert list(tiers) == sorted({key for key, _, _ in rows})
     assert {key: entry["cluster"] for part in documents(out / "timeseries") for key, entry in part.items()} == tiers
     features = [feature for part in documents(out / "tier_map") for feature in part["features"]]
-    assert [feature["id"] for feature in features] == [row["feature_pos"] for row in input_rows(awkward_dir, "boundary_features")]
+    positions = [row["feature_pos"] for row in input_rows(awkward_dir, "boundary_features")]
+    assert [feature["id"] for feature in features] == positions
     for properties in (feature["properties"] for feature in features):
         assert properties["cluster"] == tiers.get(properties["name_clean"], "No Data")
     assert documents(out / "stats")[0]["cluster_counts"] == Counter(tiers.values())

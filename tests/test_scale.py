@@ -46,7 +46,8 @@ def test_a_heavy_series_is_spread_and_equals_a_plain_window(lopsided):
     assert busiest_task_share(series) < 0.25
 
     whole = Window.partitionBy(KEY).orderBy(*SERIES_ORDER)
-    plain = with_neighbours(lopsided.withColumn("series_pos", F.row_number().over(whole)), whole, "series_pos", MEASURES)
+    numbered = lopsided.withColumn("series_pos", F.row_number().over(whole))
+    plain = with_neighbours(numbered, whole, "series_pos", MEASURES)
     found, wanted = (rows.select("src_order", "series_pos", *map(estimate, MEASURES)) for rows in (series, plain))
     assert found.count() == 240_000
     assert found.exceptAll(wanted).isEmpty()
@@ -69,14 +70,15 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, lopsided):
 
 
 def test_ranks_and_medians_of_many_distinct_values_are_spread_and_exact(lopsided):
-    values = lopsided.selectExpr("'all' AS measure", "double(src_order) AS value", "ipm", "kemiskinan", "double(NULL) AS no")
+    values = lopsided.selectExpr("'all' AS measure", "double(src_order) AS value", *MEASURES, "double(NULL) AS nothing")
     ranks = tally(values, ["measure"], "value")
     assert busiest_task_share(ranks.where("below >= 0")) < 0.25
     assert ranks.where("pow(below, 3) NOT BETWEEN value - 2 AND value + 2 OR total != 240000").isEmpty()
 
     columns = values.drop("measure").toArrow().to_pydict()
     known = {name: [value for value in column if value is not None] for name, column in columns.items()}
-    assert exact_medians(values, list(known)) == {name: statistics.median(each or [None]) for name, each in known.items()}
+    medians = {name: statistics.median(each or [None]) for name, each in known.items()}
+    assert exact_medians(values, list(known)) == medians
 
 
 @pytest.mark.parametrize(

@@ -61,7 +61,8 @@ def test_merging_backwards_twice_and_through_a_failure_gives_the_same_panel(spar
     store.merge(1, late)
 
     before = records(store.rows())
-    breaking = early.where("change_kind = 'upsert' AND tahun > 0").withColumn("catatan", F.raise_error("lost").cast("string"))
+    upserts = early.where("change_kind = 'upsert' AND tahun > 0")
+    breaking = upserts.withColumn("catatan", F.raise_error("lost the disk").cast("string"))
     with pytest.raises((PySparkException, Py4JJavaError)):
         store.merge(2, breaking)
     assert_same_rows(PanelStore(folder).rows(), before)
@@ -70,7 +71,8 @@ def test_merging_backwards_twice_and_through_a_failure_gives_the_same_panel(spar
     store.merge(3, inputs.revisions)
     assert store.table.changes(3).isEmpty()
     assert_same_rows(store.rows().select(*inputs.panel.columns, "revision_id"), expected(awkward_dir, "FROM merged"))
-    invalid = expected(awkward_dir, "SELECT revision_id FROM panel_revisions EXCEPT SELECT revision_id FROM valid_revisions")
+    rejected = "SELECT revision_id FROM panel_revisions EXCEPT SELECT revision_id FROM valid_revisions"
+    invalid = expected(awkward_dir, rejected)
     assert_same_rows(store.quarantine.read().where("version = 3").select("revision_id"), invalid)
     assert_same_rows(store.quarantine.read().select("reason").distinct(), [("missing_year",), ("unknown_change_kind",)])
 
@@ -97,7 +99,7 @@ def test_a_refresh_writes_only_touched_keys_and_can_follow_a_growing_feed(spark,
 def test_the_processed_panel_reads_back_exactly(spark, tmp_path):
     texts = [None, "", "-", "NA", " a ", "\r", "a\r\nb", "\n", '"', '""', '\\"', "a\\", "#", "\0", "é,😀", "x" * 200_000]
     figures = [None, 0.1 + 0.2, -1e-320, 1.7e308]
-    schema = f"wilayah string, src_order bigint, {KEY} string, series_pos bigint, tahun int, ipm double, kemiskinan double"
+    schema = f"wilayah string, src_order long, {KEY} string, series_pos long, tahun int, ipm double, kemiskinan double"
     rows = [(text, -at, "NA", at, -at, figures[at % 4], None, text) for at, text in enumerate(texts)]
     panel = local_table(spark, rows, f"{schema}, `no. urut` string")
     write_processed_panel(panel, str(tmp_path / "panel"))
