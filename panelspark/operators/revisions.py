@@ -54,8 +54,9 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 def newer_than_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
     """The winners that beat the stored version of their row. Deletes are stored too, so they stay in force."""
     revised = stored.where(F.col("revision_id").isNotNull()).select(LINE, F.struct(*VERSION).alias("_stored"))
-    is_newer = F.col("_stored").isNull() | (F.struct(*VERSION) > F.col("_stored"))
-    return winners.join(revised, LINE, "left").where(is_newer).drop("_stored")
+    # In this form a small batch is the broadcast side, and the stored table is only scanned.
+    outdated = revised.join(winners, LINE).where(F.struct(*VERSION) <= F.col("_stored")).select(LINE)
+    return winners.join(outdated, LINE, "left_anti")
 
 
 def live_rows(versions: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ class PanelStore:
         self.quarantine.append(version, invalid_revisions(revisions))
         winners = winning_revisions(revisions)
         if self.table.exists() and not self.table.has(version):
-            winners = newer_than_stored(winners, self.table.read())
+            winners = newer_than_stored(checkpoint(winners), self.table.read())
         self.table.upsert(version, winners)
 
     def rows(self, version: int | None = None) -> DataFrame:
