@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelspark import queries
 from panelspark.errors import PanelError
-from panelspark.plans.dashboard import build_dashboard, ingest_boundary_files, ingest_panel_csv, ingest_panel_files
+from panelspark.plans.dashboard import build_dashboard
+from panelspark.plans.ingest import ingest_boundary_files, ingest_panel_csv, ingest_panel_files
 from panelspark.plans.prepare import prepare_panel
 from panelspark.plans.release import GAP_TREATMENTS, INCOMPLETE_TREATMENTS, Options, Release
 from panelspark.plans.segment import segment_regions

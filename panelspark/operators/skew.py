@@ -12,6 +12,7 @@ only where a row is processed. Every row is kept, and no result depends on the p
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -94,12 +95,21 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: Se
 
 
 class Lookup:
-    """A table that is unique in ``on`` and likely to be small. It is computed and measured once."""
+    """A table that is unique in ``on`` and likely to be small. It is computed and measured once, on first use."""
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
-        self.table, self.on = checkpoint(table), list(on)
+        self._source, self.on = table, list(on)
+
+    @cached_property
+    def table(self) -> DataFrame:
+        """The table as a checkpoint."""
+        return checkpoint(self._source)
+
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the table, spelled out as text, is within the limit for a broadcast."""
         size = self.table.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
-        self.is_small = size <= _setting(table.sparkSession, BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES)
+        return size <= _setting(self.table.sparkSession, BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES)
 
     def join(self, rows: DataFrame, row_id: Sequence[str], how: str = "inner") -> DataFrame:
         """Join the table to ``rows``: as a broadcast if it proved small, and by ``salted_join`` if not."""

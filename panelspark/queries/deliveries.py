@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelspark.columns import REQUIRED
 from panelspark.operators.boundaries import store_clean_names
-from panelspark.plans.dashboard import ingest_boundary_files, ingest_panel_files
+from panelspark.plans.ingest import ingest_boundary_files, ingest_panel_files
 from panelspark.plans.release import Release
 from panelspark.sources import csv_delivery, geojson
 from panelspark.sources.folders import Folder

@@ -24,15 +24,19 @@ class StreamJob(ABC):
 
         ``trigger`` is that of ``DataStreamWriter``. By default the job ends once it has caught up.
         """
+        self.initialize()
         return (
             self.updates(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.folder.path_of("progress"))
-            .trigger(**trigger or {"availableNow": True})
+            .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._on_batch)
             .start()
         )
 
+    def initialize(self) -> None:
+        """Write what the tables hold before any input as their version 0, unless that is done already."""
+
     def updates(self, stream: DataFrame) -> DataFrame:
         """The stream whose micro-batches go to ``apply``."""
         return stream

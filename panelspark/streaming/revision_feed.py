@@ -43,8 +43,11 @@ class _RevisedPanelStream(RevisionStream):
 
     def __init__(self, folder: Folder, panel: DataFrame, keys: DataFrame):
         super().__init__(folder)
-        self.keys = Lookup(keys, [KEY])
-        self.store.load(keyed(panel).select(*self._KEPT))
+        self.panel, self.keys = panel, Lookup(keys, [KEY])
+
+    def initialize(self) -> None:
+        if not self.store.table.has(0):
+            self.store.load(keyed(self.panel).select(*self._KEPT))
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return keyed(stream).select(*self._KEPT, *VERSION, "change_kind")
@@ -57,7 +60,11 @@ class NationalMeansStream(_RevisedPanelStream):
         super().__init__(folder, panel, keys)
         self.sums = UpsertTable(folder / "sums", [YEAR, "measure", "exponent"])
         self.means = UpsertTable(folder / "means", [YEAR])
-        self._publish(0, self._terms(self.store.rows(0), 1))
+
+    def initialize(self) -> None:
+        super().initialize()
+        if not self.means.has(0):
+            self._publish(0, self._terms(self.store.rows(0), 1))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         super().apply(batch, version)
@@ -88,8 +95,12 @@ class TierScoringStream(_RevisedPanelStream):
         self.model = model
         self.tiers = UpsertTable(folder / "tiers", [KEY])
         self.log = AppendTable(folder / "tier_changes")
-        initial = keep_matched_regions(profile_regions(self.store.rows(0), labels=()), self.keys.table)
-        self.tiers.replace(0, model.score(initial).select(KEY, LABEL, COLOR, "distance"))
+
+    def initialize(self) -> None:
+        super().initialize()
+        if not self.tiers.has(0):
+            initial = keep_matched_regions(profile_regions(self.store.rows(0), labels=()), self.keys.table)
+            self.tiers.replace(0, self.model.score(initial).select(KEY, LABEL, COLOR, "distance"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         super().apply(batch, version)

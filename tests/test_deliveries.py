@@ -136,6 +136,8 @@ def test_rewriting_again_changes_nothing(spark, awkward_dir):
 
 
 def test_a_delivery_can_be_written_as_files_and_read_again(spark, tmp_path):
-    write_delivery_files(delivery(spark, '{"a":1}', None, '{"b":2}'), str(tmp_path / "files"))
+    write_delivery_files(delivery(spark, '{"features":[{}]}', None, '{"b":2}'), str(tmp_path / "files"))
     texts = [row.file_text for row in read_delivery(spark, str(tmp_path / "files" / "*")).orderBy("file_id").collect()]
-    assert list(map(json.loads, texts)) == [{"a": 1}, {"b": 2}]
+    assert list(map(json.loads, texts)) == [{"features": [{}]}, {"b": 2}]
+    parts = geojson.read_geojson(spark, str(tmp_path / "files" / "*"))
+    assert_same_rows(parts.select("part"), [("envelope",), ("feature",), ("quarantined",)])

@@ -102,6 +102,7 @@ def command(spark, tmp_path):
 
 
 def test_worked_example_with_gaps_filled(command, tmp_path):
+    (tmp_path / "panel.csv").write_text(PANEL, encoding="utf-8-sig", newline="\r\n")
     assert command("build") == 0
     out = tmp_path / "out"
 
@@ -147,6 +148,7 @@ def test_worked_example_with_gaps_kept_in_two_steps(command, tmp_path):
     options = ["--gaps", "keep", "--missing-token=-", "--no-data-color", "#000000"]
     assert command("prepare", "--panel-format", "delivery", *options) == 0
     out = tmp_path / "out"
+    assert json.loads((out / "panel_lines" / "_report.json").read_text()) == {"kept": 19, "set_aside": {}}
     assert [row["ipm"] for row in csv_rows(out / "dataset_processed")[:4]] == ["80.0", "-", "-", "86.0"]
     assert json.loads((out / "dataset_processed" / "_report.json").read_text()) == {
         "panel_rows": 19,
