@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelspark.errors import MissingColumnsError, PanelError
+from panelspark.session import parallel_tasks
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
@@ -55,6 +56,14 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
+def deal_out(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Spread rows over all tasks ahead of work that is costly for their size.
+
+    Left to choose the number of tasks, Spark would go by compressed bytes and use too few.
+    """
+    return rows.repartition(parallel_tasks(rows.sparkSession), *by)
+
+
 def stack(rows: DataFrame, keep: Sequence[str], label: str, cases: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     """One row per input row and case, holding the case's name under ``label`` and then its columns."""
     records = (

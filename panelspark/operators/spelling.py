@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.columns import KEY
-from panelspark.operators.frames import union_all
+from panelspark.operators.frames import deal_out, union_all
 from panelspark.operators.skew import Lookup
-from panelspark.session import checkpoint, parallel_tasks
+from panelspark.session import checkpoint
 
 MAX_EDITS = 2
 _SEGMENTS = 5
@@ -78,7 +78,7 @@ def _buckets(names: DataFrame, growths: tuple[int, ...]) -> DataFrame:
         for first_growth, second_growth in product(growths, repeat=2)
     )
     spans = (
-        names.repartition(parallel_tasks(names.sparkSession), "name")
+        deal_out(names, "name")
         .selectExpr("*", f"inline(array({choices})) AS (first, second, first_growth, second_growth)")
         .selectExpr("*", "length(open) - first_growth - second_growth AS size")
         .selectExpr(

@@ -48,18 +48,23 @@ def area_means(rows: DataFrame) -> DataFrame:
     )
 
 
-def gap_runs(yearly: DataFrame) -> DataFrame:
-    """The longest stretches of neighbouring panel years in which a key has no value of a measure."""
-    yearly = checkpoint(yearly)
-    years = panel_years(yearly)
+def coverage(rows: DataFrame) -> DataFrame:
+    """One row per key with the ``years`` in which it has rows, and under each measure those in which it has a value."""
+    with_value = (F.collect_set(F.when(F.col(name).isNotNull(), F.col(YEAR))).alias(name) for name in MEASURES)
+    return rows.groupBy(KEY).agg(F.collect_set(YEAR).alias("years"), *with_value)
+
+
+def gap_runs(covered: DataFrame) -> DataFrame:
+    """From ``coverage``, the longest stretches of neighbouring panel years in which a key lacks a measure."""
+    covered = checkpoint(covered)
+    years = panel_years(covered.select(F.explode("years").alias(YEAR)))
     calendar, end = _calendar(years), len(years) + 1
 
+    def numbered(known: str) -> Column:
+        return F.transform(F.sort_array(known), lambda year: F.array_position(calendar, year).cast("int"))
+
     # Years are numbered from 1. With fences at 0 and past the end, every gap lies between two known numbers.
-    number = F.array_position(calendar, F.col(YEAR)).cast("int")
-    known = yearly.groupBy(KEY).agg(
-        *(F.sort_array(F.collect_list(F.when(F.col(name).isNotNull(), number))).alias(name) for name in MEASURES)
-    )
-    steps = stack(known, [KEY], "measure", {name: {"known": F.col(name)} for name in MEASURES}).select(
+    steps = stack(covered, [KEY], "measure", {name: {"known": numbered(name)} for name in MEASURES}).select(
         KEY,
         "measure",
         F.inline(F.arrays_zip(F.array_prepend("known", 0), F.array_append("known", end))).alias("before", "after"),
@@ -168,29 +173,31 @@ def inequality(yearly: DataFrame) -> DataFrame:
 
 def forecast(yearly: DataFrame) -> DataFrame:
     """Each key's least-squares line per measure, and its value in the year after the panel's last."""
-    yearly = checkpoint(yearly.select(KEY, YEAR, *MEASURES))
-    target = F.lit(yearly.agg(F.max(YEAR)).first()[0]).cast("int") + 1
-
-    # Residuals are taken in a second pass, since deriving them from sums loses half the digits of a close fit.
-    series = Window.partitionBy(KEY, "measure")
-    lines = _figures(yearly).withColumns(
-        {
-            "slope": F.coalesce(F.regr_slope("figure", YEAR).over(series), F.lit(0.0)),
-            "mid_year": F.avg(YEAR).over(series),
-            "level": F.avg("figure").over(series),
-        }
-    )
 
     def line_at(year: Column) -> Column:
         return F.col("level") + F.col("slope") * (year - F.col("mid_year"))
 
-    return lines.groupBy(KEY, "measure").agg(
-        F.count("*").cast("int").alias("years_used"),
-        F.first("slope").alias("slope"),
-        target.alias("forecast_year"),
-        F.first(line_at(target)).alias("forecast"),
-        F.sqrt(F.avg(F.pow(F.col("figure") - line_at(F.col(YEAR)), 2))).alias("fit_error"),
+    # Residuals are taken in a second pass, since deriving them from sums loses half the digits of a close fit.
+    series = Window.partitionBy(KEY, "measure")
+    line = {
+        "slope": F.coalesce(F.regr_slope("figure", YEAR).over(series), F.lit(0.0)),
+        "mid_year": F.avg(F.when(F.col("figure").isNotNull(), F.col(YEAR))).over(series),
+        "level": F.avg("figure").over(series),
+    }
+    fits = checkpoint(
+        stack(yearly, [KEY, YEAR], "measure", {name: {"figure": F.col(name)} for name in MEASURES})
+        .withColumns(line)
+        .groupBy(KEY, "measure")
+        .agg(
+            *(F.first(name).alias(name) for name in line),
+            F.count("figure").cast("int").alias("years_used"),
+            F.sqrt(F.avg(F.pow(F.col("figure") - line_at(F.col(YEAR)), 2))).alias("fit_error"),
+            F.max(YEAR).alias("last_year"),
+        )
     )
+    target = F.lit(fits.agg(F.max("last_year")).first()[0]).cast("int") + 1
+    projected = fits.where("years_used > 0").withColumns({"forecast_year": target, "forecast": line_at(target)})
+    return projected.select(KEY, "measure", "years_used", "slope", "forecast_year", "forecast", "fit_error")
 
 
 def _figures(yearly: DataFrame) -> DataFrame:

@@ -1,13 +1,11 @@
 """Missing figures: where they are, how they are filled and what filling changes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from panelspark.columns import KEY, MEASURES, POSITION
+from panelspark.columns import MEASURES
 from panelspark.operators import imputation, yearly
 from panelspark.operators.frames import local_table
-from panelspark.operators.profiles import profile_regions
-from panelspark.operators.series import neighbour_columns
+from panelspark.operators.matching import keep_matched_regions
 from panelspark.operators.tier_changes import compare_gap_treatments
 from panelspark.plans.prepare import prepare_panel
 from panelspark.plans.release import Options, Release, Stage
@@ -29,12 +27,7 @@ def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How filling gaps instead of keeping them changes each affected region's means and tier."""
     inputs = Inputs(spark, data_dir)
-    reported = (F.col(name).alias(f"{name}_reported") for name in MEASURES)
-    series = inputs.series.select(KEY, POSITION, *MEASURES, *reported, *neighbour_columns(MEASURES))
-    filled = imputation.fill_gaps(series).rows
-    unfilled = filled.withColumns({name: F.col(f"{name}_reported") for name in MEASURES})
-    kept, imputed = (profile_regions(rows, order=[POSITION], labels=[]) for rows in (unfilled, filled))
-    return compare_gap_treatments(kept, imputed, inputs.model)
+    return compare_gap_treatments(*imputation.profiles_before_and_after(inputs.series), inputs.model)
 
 
 def approx_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +47,8 @@ def approx_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of years for which a region has no figure, to request them from the source."""
-    return yearly.gap_runs(Inputs(spark, data_dir).yearly)
+    inputs = Inputs(spark, data_dir)
+    return yearly.gap_runs(keep_matched_regions(yearly.coverage(inputs.rows), inputs.keys))
 
 
 def balanced_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelspark.columns import CLEAN_NAME, GEO_NAME, KEY, LINE, MEASURES, NAME, POSITION, REQUIRED, YEAR
 from panelspark.functions.numbers import GAP_TOKEN, to_number, to_year
-from panelspark.operators.frames import union_all, with_column_once
+from panelspark.operators.frames import deal_out, union_all, with_column_once
 from panelspark.operators.skew import salted_join
 from panelspark.session import checkpoint
 from panelspark.sources.panel_csv import NULL_TOKENS
@@ -125,7 +125,7 @@ def _data_lines(headed: DataFrame) -> DataFrame:
             name.alias("name"), at.alias("at"), (F.array_position("header", name) <= at).alias("repeated")
         ),
     )
-    bound = runs.repartition("file_id", "start").withColumns(
+    bound = deal_out(runs, "file_id", "start").withColumns(
         {
             "width": F.size("header"),
             "places": F.array(*((F.array_position("header", name) - 1).cast("int") for name in REQUIRED)),

@@ -18,6 +18,16 @@ AS_IF_LARGE = {
 }
 
 
+def pytest_addoption(parser):
+    parser.addoption("--full", action="store_true", help="check every job on the sample tables too")
+
+
+def pytest_generate_tests(metafunc):
+    if "data_dir" in metafunc.fixturenames:
+        on_sample = metafunc.config.getoption("full") or metafunc.definition.get_closest_marker("on_sample")
+        metafunc.parametrize("data_dir", ["awkward", "sample"] if on_sample else ["awkward"], indirect=True)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
@@ -51,9 +61,9 @@ def as_if_large(spark):
         yield
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture
 def data_dir(request) -> str:
-    """The sample tables under the default settings, then the awkward ones as if they were large."""
+    """The awkward tables as if they were large, or the sample tables under the default settings."""
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from panelspark.operators.boundaries import store_clean_names
 from panelspark.queries import deliveries, streams
 from panelspark.sources import csv_delivery, geojson
@@ -17,6 +19,7 @@ def delivery(spark, *texts):
     return spark.createDataFrame(rows, "file_id bigint, file_name string, file_text string")
 
 
+@pytest.mark.on_sample
 def test_csv_ingest(spark, data_dir):
     wanted = plain.accepted_lines(input_rows(data_dir, "panel_files"))
     assert_same_rows(deliveries.panel_csv_ingest(spark, data_dir), wanted)
@@ -79,6 +82,7 @@ def test_extra_cells_become_columns_of_the_panel(spark):
     assert others == [("Kode Pos", "70"), ("ipm", "3")]
 
 
+@pytest.mark.on_sample
 def test_geojson_ingest(spark, data_dir):
     wanted = []
     for file_id, index, feature in plain.delivered_features(input_rows(data_dir, "boundary_files")):

@@ -56,6 +56,7 @@ def assert_centres_describe(tiers, sizes, complete):
     assert_good_tiers([row | tier for row, tier in zip(complete, tiered, strict=True)])
 
 
+@pytest.mark.on_sample
 def test_region_tiers(spark, data_dir):
     tiered = clustering.region_tiers(spark, data_dir)
     assert_same_rows(tiered.drop("cluster", "cluster_color"), expected(data_dir, "SELECT * FROM profiles"))
@@ -70,6 +71,7 @@ def test_tier_report(spark, data_dir, complete):
         assert tier["cluster_color"] == COLORS[tier["cluster"]]
 
 
+@pytest.mark.on_sample
 def test_sampled_fit(spark, data_dir, complete):
     rows = with_features(data_dir, records(clustering.approx_tiers_sampled_fit(spark, data_dir)))
     assert_good_tiers(rows, extra_cost=0.10, nearest_share=0.0)
@@ -78,6 +80,7 @@ def test_sampled_fit(spark, data_dir, complete):
     assert "No Data" not in {row["cluster"] for row in sample}
 
 
+@pytest.mark.on_sample
 def test_tiers_per_province(spark, data_dir):
     tiered = clustering.tiers_per_province(spark, data_dir)
     provinces = "SELECT geo_name_clean, coalesce(arg_min(provinsi, series_pos), '') AS provinsi FROM matched GROUP BY 1"
@@ -149,6 +152,7 @@ def test_choose_k(spark, data_dir, points):
         assert fit["silhouette"] == pytest.approx(plain.silhouettes(points, gaps.argmin(axis=1))[0].mean())
 
 
+@pytest.mark.on_sample
 def test_warm_start(spark, data_dir, complete, points):
     model = sorted(input_rows(data_dir, "tier_model"), key=lambda centre: centre["cluster_raw"])
     ids, features = [centre["cluster_raw"] for centre in model], plain.matrix(complete, FEATURES)
