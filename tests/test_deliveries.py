@@ -112,6 +112,11 @@ def test_envelopes_and_unusable_input_are_kept(spark):
     )
 
 
+def test_collections_too_large_to_parse_at_once_give_the_same_parts(spark, awkward_dir):
+    files = Tables(spark, awkward_dir).boundary_files
+    assert_same_rows(geojson.split_collections(files, max_parsed_bytes=1), records(geojson.split_collections(files)))
+
+
 def test_collections_rewrite(spark, data_dir):
     wanted = []
     for file in input_rows(data_dir, "boundary_files"):
