@@ -12,7 +12,7 @@ from panelspark.errors import PanelError
 from panelspark.operators.frames import collect_bounded
 from panelspark.operators.ranking import exact_medians, tally
 from panelspark.operators.series import estimate, in_series, with_neighbours
-from panelspark.operators.skew import BROADCAST_BYTES_SETTING, Lookup, salted_join
+from panelspark.operators.skew import BLOCK, BROADCAST_BYTES_SETTING, Lookup, salted_join, split_groups
 from panelspark.queries import gaps, names, profiles, saved_model, years
 from panelspark.session import shared_folder
 from tests.support.checks import final_plan, settings
@@ -53,6 +53,12 @@ def test_a_heavy_series_is_spread_and_equals_a_plain_window(lopsided):
     assert found.exceptAll(wanted).isEmpty()
 
 
+def test_the_cuts_are_a_constant_of_the_plan_and_not_parsed_for_each_row(lopsided):
+    split = split_groups(lopsided, [KEY], SERIES_ORDER)
+    assert split.last_block > 0
+    assert "from_json" not in final_plan(split.rows.groupBy(BLOCK).count())
+
+
 def test_a_salted_join_spreads_a_heavy_key_even_if_it_is_null(lopsided):
     table = lopsided.groupBy(KEY).count()
     for rows in (lopsided, lopsided.withColumn(KEY, F.nullif(KEY, F.lit("HEAVY")))):
