@@ -1,15 +1,11 @@
-"""Groups of names that chains of alternative and former names tie to one place.
-
-The groups are the connected components of the links, found by alternating the large-star and
-small-star steps of Kiveris et al. (2014). Each pair of steps about halves the length of a chain, and
-the number of links never grows.
-"""
+"""Groups of names that chains of alternative and former names tie to one place."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.columns import KEY
 from panelspark.operators.boundaries import with_feature_names
+from panelspark.operators.components import connected_components
 from panelspark.operators.matching import rows_per_key
 from panelspark.operators.skew import salted_join
 from panelspark.session import checkpoint
@@ -30,41 +26,3 @@ def alias_groups(rows: DataFrame, features: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"), F.sum("panel_rows").alias("group_panel_rows")
     )
     return salted_join(members, totals, ["group_name"], ["name"], "inner").select("name", *totals.columns)
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` that is not the smallest of its component, with that smallest node as its ``root``.
-
-    ``links`` has two columns. Their direction is ignored, as are loops, repeats and links with a null end.
-    """
-    one, other = links.columns
-    proper = links.where(F.col(one) != F.col(other))
-    edges = checkpoint(proper.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).distinct())
-    while not _only_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
-    return edges.toDF("node", "root")
-
-
-def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    """Add ``lowest``, the smallest among one end of each edge and that end's neighbours."""
-    lowest = edges.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
-    joined = salted_join(edges, lowest, [end], ["high", "low"], "left")
-    return joined.withColumn("lowest", F.coalesce("lowest", end))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang every node's larger neighbours onto its smallest neighbour."""
-    return _with_lowest_neighbour(edges, "low").select("high", F.col("lowest").alias("low")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang every node, and its smaller neighbours, onto its smallest neighbour."""
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return _with_lowest_neighbour(edges, "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other neighbour."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    tangled = ends.groupBy("node").agg((F.bool_or("is_high") & (F.count("*") > 1)).alias("tangled"))
-    return tangled.where("tangled").isEmpty()

@@ -1,12 +1,20 @@
 """The Spark session and the shared folder that holds intermediate results."""
 
+import io
 import tempfile
+import uuid
+import zipfile
+from collections.abc import Iterator
+from contextlib import closing
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.errors import PanelError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ARCHIVE = "panelspark-code.zip"
 
 
 def session_builder() -> SparkSession.Builder:
@@ -44,3 +52,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package even where it is not installed. Only the first call does anything."""
+    context = spark.sparkContext
+    if any(path.endswith(_ARCHIVE) for path in context.listFiles):
+        return
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for name, source in _sources(resources.files(__package__), __package__):
+            archive.writestr(name, source)
+    target = f"{shared_folder(spark)}/panelspark/code-{uuid.uuid4().hex}/{_ARCHIVE}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    with closing(path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False)) as stream:
+        stream.write(packed.getvalue())
+    context.addPyFile(target)
+
+
+def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()

@@ -1,8 +1,9 @@
 """Folders whose entries appear whole or not at all.
 
 An entry is written under a hidden name and then renamed. As for Spark's own streaming checkpoints,
-this needs a file system that renames atomically, and one writer at a time. Nothing is ever overwritten
-or deleted: what a stopped job leaves behind starts with ``_unfinished-`` and is ignored by all readers.
+this needs a file system that renames atomically, and one writer at a time. Nothing is ever overwritten,
+and only a job's own scratch folder is deleted. What a stopped job leaves behind starts with
+``_unfinished-`` and is ignored by all readers.
 """
 
 import json
@@ -29,6 +30,16 @@ class Folder:
         """A new, empty folder within the cluster's shared folder."""
         return cls(spark, f"{shared_folder(spark)}/panelspark/{purpose}-{uuid.uuid4().hex}")
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession, purpose: str) -> Iterator["Folder"]:
+        """A fresh folder for intermediate tables, which is removed when the block ends."""
+        folder = cls.fresh(spark, purpose)
+        try:
+            yield folder
+        finally:
+            folder._files.delete(folder._hadoop_path(folder.path), True)
+
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, self.path_of(name))
 
