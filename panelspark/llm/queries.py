@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.corpus import read_table, start_corpus_job
+from panelspark.llm.decontamination import find_contamination
+from panelspark.llm.line_dedup import dedup_lines
+from panelspark.llm.near_dedup import ChosenPaths, find_near_duplicates
 from panelspark.llm.packing import cut_documents, pack_pieces
 from panelspark.llm.token_files import read_token_store, write_token_store
 from panelspark.sources.folders import Folder
@@ -27,5 +30,28 @@ def stored_tokens(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return read_token_store(store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words of each document that lie in ten consecutive words of a benchmark item."""
+    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document without the lines that repeat an earlier line within two edits."""
+    return dedup_lines(_documents(spark, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of word pairs are at least 80% alike, and mark the first of each group."""
+    return find_near_duplicates(_documents(spark, data_dir), ChosenPaths(shingle_words=2))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_corpus_job(read_table(spark, data_dir, "documents"))

@@ -1,6 +1,6 @@
 """Finding and hashing the words of many texts at once, without making a Python object per word."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,7 +45,11 @@ class Texts:
     @classmethod
     def of(cls, column: pa.Array | pa.ChunkedArray) -> "Texts":
         """From a string column without nulls."""
-        texts = column.cast(pa.large_binary()).to_pylist()
+        return cls.join(column.cast(pa.large_binary()).to_pylist())
+
+    @classmethod
+    def join(cls, texts: Sequence[bytes]) -> "Texts":
+        """From encoded texts."""
         return cls(b"\n".join([*texts, _PADDING]), bounds_of([len(text) + 1 for text in texts]))
 
     def lower(self) -> "Texts":
