@@ -69,7 +69,7 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each sequence, 0 for an empty one. It does not depend on the neighbouring sequences."""
     filled = np.diff(bounds) > 0
-    totals = np.zeros(len(filled), values.dtype)
+    totals = np.zeros((len(filled), *values.shape[1:]), values.dtype)
     totals[filled] = np.add.reduceat(values, bounds[:-1][filled])
     return totals
 

@@ -5,15 +5,20 @@ The tables are ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, ``q
 output is bulky, its job reports checksums by which two runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.corpus import read_table, start_corpus_job
 from panelspark.llm.decontamination import find_contamination
+from panelspark.llm.hamming_search import nearest_codes, sign_code
 from panelspark.llm.line_dedup import dedup_lines
 from panelspark.llm.near_dedup import ChosenPaths, find_near_duplicates
 from panelspark.llm.packing import cut_documents, pack_pieces
+from panelspark.llm.quality import score_quality
+from panelspark.llm.secret_scan import PATTERNS, RANDOM, scan_secrets
 from panelspark.llm.token_files import read_token_store, write_token_store
+from panelspark.llm.toxicity import score_toxicity
+from panelspark.llm.training import is_held_out
 from panelspark.sources.folders import Folder
 
 
@@ -53,5 +58,45 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(_documents(spark, data_dir), ChosenPaths(shingle_words=2))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, find the ten others whose signs differ from its own in the fewest places."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codes = vectors.select(F.col("vec_id").alias("id"), sign_code("embedding").alias("code"))
+    return nearest_codes(codes, codes.where(F.col("id") % 100 == 0))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the credentials in each document."""
+    by_pattern = F.filter("secrets", lambda span: span["kind"] != RANDOM)
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(secrets, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in PATTERNS),
+        F.sha2(_spelled_out(by_pattern), 256).alias("base_sha256"),
+        _spelled_out(F.col("secrets")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality. A fifth of the labels is held out, so that the scores can be evaluated."""
+    return _with_fold(score_quality(_documents(spark, data_dir), _training_labels(spark, data_dir), threshold=0.3))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity. A fifth of the labels is held out, so that the scores can be evaluated."""
+    return _with_fold(score_toxicity(_documents(spark, data_dir), _training_labels(spark, data_dir)))
+
+
+def _spelled_out(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def _with_fold(scores: DataFrame) -> DataFrame:
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_corpus_job(read_table(spark, data_dir, "documents"))
