@@ -1,6 +1,6 @@
 """Restoring words that are disguised by leetspeak, spacing or repeated letters, with a noisy-channel model.
 
-The source is a character 4-gram model counted on the whole corpus. The channel may write a letter as a
+The source is a character 4-gram model of the whole corpus. The channel may write a letter as a
 look-alike, repeat it, or put a separator after it. A suspicious stretch of text becomes a lattice of
 everything that the channel could have turned into it, and Viterbi's algorithm finds the likeliest
 source. The stretch as written is always one path of the lattice, and it also stays if it is likelier to be
@@ -10,8 +10,8 @@ an arbitrary code, such as a hash or a part number, than any word.
 import re
 import string
 import unicodedata
-from collections.abc import Iterator
-from functools import cache, lru_cache
+from collections.abc import Callable, Iterator
+from functools import cache, lru_cache, partial
 from itertools import groupby
 
 import numpy as np
@@ -62,30 +62,32 @@ _WORD_START = sum(_GAP << _SYMBOL_BITS * place for place in range(_ORDER - 1))
 
 _SIGNS = re.escape("".join(LOOK_ALIKES))
 _GLYPH = rf"(?:[^\W_]|[{_SIGNS}])"
-_STRETCH = re.compile(rf"{_GLYPH}(?:[{re.escape(SEPARATORS)}]{_GLYPH}(?![^\W_])){{2,}}|{_GLYPH}+")
+_STRETCH = re.compile(rf"({_GLYPH}(?:[{re.escape(SEPARATORS)}]{_GLYPH}(?![^\W_])){{2,}}|{_GLYPH}+)")
 # Exclamation marks and longer runs of one sign decorate the end of a word. They are not part of it.
 _DECORATION = re.compile(r"(?<!!)!+$|(\W)(?<!\1\1)\1{2,}$")
 _WORD_SIGNS = re.escape("".join(LOOK_ALIKES).replace("!", ""))
 _LATIN = [letter for letter in map(chr, range(0x100)) if letter.islower()]
 
 
-def _suspicious(letter: str) -> str:
-    """A pattern for the marks of a disguise, given one for any letter. Python's and Arrow's engines both accept it."""
-    single, double = f"(?:{letter}|[{_WORD_SIGNS}])", "(?:" + "|".join(2 * each for each in _LATIN) + ")"
+def _suspicious(letter: str, double: str, triple: str) -> str:
+    """A pattern for the marks of a disguise, from an engine's own for one, two and three equal letters."""
+    single = f"(?:{letter}|[{_WORD_SIGNS}])"
     return "|".join(
         [
             f"(?i)[{_SIGNS}]{letter}",
-            f"{letter}[{_WORD_SIGNS}]{{1,2}}(?:[^{_WORD_SIGNS}]|$)",
-            f"{letter}[0-9]",
-            f"{single}[ .*_-](?:{single}|!)[ .*_-]{single}(?:[^a-z]|$)",
-            *(3 * each for each in _LATIN),
-            f"{double}{{3}}",
+            f"{letter}(?:[0-9]|[{_WORD_SIGNS}]{{1,2}}(?:[^{_WORD_SIGNS}]|$))",
+            f"(?:^|[^a-z]){single}[ .*_-](?:{single}|!)[ .*_-]{single}(?:[^a-z]|$)",
+            triple,
+            f"(?:{double}){{3}}",
         ]
     )
 
 
-_SUSPICIOUS = re.compile(_suspicious(r"[^\W\d_]"))
-_SUSPICIOUS_IN_ARROW = _suspicious(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]")
+# Arrow's engine, which sifts whole lines many times faster, cannot refer back to a letter that it has matched.
+_SUSPICIOUS = re.compile(_suspicious(r"[^\W\d_]", r"(?P<two>[^\W\d_])(?P=two)", r"(?P<three>[^\W\d_])(?P=three){2}"))
+_SUSPICIOUS_IN_ARROW = _suspicious(
+    r"[^\x00-\x40\x5B-\x60\x7B-\x7F]", *("|".join(copies * letter for letter in _LATIN) for copies in (2, 3))
+)
 
 
 class Deobfuscator:
@@ -96,7 +98,10 @@ class Deobfuscator:
 
     @classmethod
     def from_corpus(cls, docs: DataFrame) -> "Deobfuscator":
-        """Count the model on all documents. Each task adds up its own, and there are 2**20 counts at most."""
+        """Count the model on all documents. Each task adds up its own, and there are 2**20 counts at most.
+
+        Suspicious stretches are not counted, or a popular disguise would come to pass for a word.
+        """
         parts = map_batches(ids_and_texts(docs).select("text"), _count_partition, "gram int, count long")
         grams, totals = parts.groupBy("gram").sum("count").toArrow().columns
         counts = np.zeros(_CONTEXTS * _SYMBOLS, np.int64)
@@ -105,11 +110,7 @@ class Deobfuscator:
 
     def restore(self, texts: list[bytes]) -> list[bytes]:
         """The texts with each disguised stretch replaced by its likeliest source. All else stays as it is."""
-        lines = pc.split_pattern(pa.array([text.decode(errors="replace") for text in texts], pa.string()), "\n")
-        marked = pc.match_substring_regex(lines.values, _SUSPICIOUS_IN_ARROW)
-        restored = [_STRETCH.sub(self._replacement, line) for line in lines.values.filter(marked).to_pylist()]
-        flat = pc.replace_with_mask(lines.values, marked, pa.array(restored, pa.string()))
-        return pc.binary_join(pa.ListArray.from_arrays(lines.offsets, flat), "\n").cast(pa.binary()).to_pylist()
+        return _rewritten(texts, partial(_restored_stretch, self)).cast(pa.binary()).to_pylist()
 
     def decode(self, stretch: str) -> str:
         """The source of a stretch that makes it likeliest, by Viterbi's algorithm over the model's contexts."""
@@ -143,9 +144,6 @@ class Deobfuscator:
             context = _WORD_START if symbol == _GAP else gram % _CONTEXTS
         return context, cost
 
-    def _replacement(self, match: re.Match) -> str:
-        return _restored_stretch(self, match[0])
-
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each run of one character, the sources that it can have and the channel's cost for each."""
@@ -174,18 +172,39 @@ def count_grams(texts: list[str]) -> np.ndarray:
     return np.bincount(grams, minlength=_CONTEXTS * _SYMBOLS)
 
 
+def _rewritten(texts: list[bytes], rewrite: Callable[[str], str]) -> pa.Array:
+    """The texts with ``rewrite`` applied to every stretch of those lines that show any mark of a disguise."""
+    lines = pc.split_pattern(pa.array([text.decode(errors="replace") for text in texts], pa.string()), "\n")
+    marked = pc.match_substring_regex(lines.values, _SUSPICIOUS_IN_ARROW)
+    changed = []
+    for pieces in map(_STRETCH.split, lines.values.filter(marked).to_pylist()):
+        pieces[1::2] = map(rewrite, pieces[1::2])
+        changed.append("".join(pieces))
+    flat = pc.replace_with_mask(lines.values, marked, pa.array(changed, pa.string()))
+    return pc.binary_join(pa.ListArray.from_arrays(lines.offsets, flat), "\n")
+
+
+def _disguised_word(stretch: str) -> str:
+    """A stretch less its decoration if that may be a word in disguise, and else nothing."""
+    word = _DECORATION.sub("", stretch)
+    return word if _SUSPICIOUS.search(word) and any(map(str.isalpha, word)) else ""
+
+
 @lru_cache(maxsize=2**16)
 def _restored_stretch(decoder: Deobfuscator, stretch: str) -> str:
-    word = _DECORATION.sub("", stretch)
-    if not any(map(str.isalpha, word)) or not _SUSPICIOUS.search(word):
-        return stretch
-    return decoder.decode(word) + stretch[len(word) :]
+    word = _disguised_word(stretch)
+    return decoder.decode(word) + stretch[len(word) :] if word else stretch
+
+
+@lru_cache(maxsize=2**16)
+def _unless_disguised(stretch: str) -> str:
+    return "" if _disguised_word(stretch) else stretch
 
 
 def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     counts = np.zeros(_CONTEXTS * _SYMBOLS, np.int64)
     for batch in text_slices(batches):
-        counts += count_grams([text.decode(errors="replace") for text in batch["text"].cast(pa.binary()).to_pylist()])
+        counts += count_grams(_rewritten(batch["text"].cast(pa.binary()).to_pylist(), _unless_disguised).to_pylist())
     grams = np.flatnonzero(counts)
     yield grams, counts[grams]
 
