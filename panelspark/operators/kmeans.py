@@ -2,11 +2,10 @@
 
 MLlib fits one model per call and takes no starting centres from Python. Ten starts for each of thirty
 provinces would be three hundred fits in a row, and a warm start would be impossible. Here an
-iteration is one Spark job: tasks sum their points by nearest centre for all models, a shuffle adds
-up the sums, and only those few numbers come back.
+iteration is one Spark job: tasks sum their points by nearest centre for all models, and only those few
+numbers come back.
 
-Starts are seeded on a lightweight coreset (Bachem, Lucic and Krause, 2018), which keeps rare distant
-points. That only saves iterations: every start is then iterated on all points until it settles.
+Every start is one greedy k-means++ draw from all points, which takes one pass per centre for all starts.
 """
 
 from collections import defaultdict
@@ -15,7 +14,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +27,8 @@ from panelspark.operators.scaling import Standardized, group_column
 
 cloudpickle.register_pickle_by_value(kmeans_tasks)
 
-_CORESET_POINTS = 4096
-# Small groups have many local optima and cheap draws, so a start tries up to this many draws on them.
-_MAX_DRAWS = 8
+# The results of more tasks than this are first merged by a shuffle, so that no more than this many come back.
+_MAX_RESULTS = 64
 # Standardised points whose squared distance is below this count as one point.
 _SAME_POINT = 1e-20
 
@@ -108,15 +105,17 @@ class Clustering:
 class PointBlocks:
     """Standardised points, packed into matrices and cached for as long as the ``with`` block lasts.
 
-    The cache rests on the checkpointed points, so a lost executor costs one re-read.
+    The cache rests on the checkpointed points, so a lost executor costs one re-read. Random draws
+    depend on the points' keys and the ``seed``, and not on how the points are partitioned.
     """
 
-    def __init__(self, scaled: Standardized):
+    def __init__(self, scaled: Standardized, seed: int = KMeans.seed):
         self.scaled = scaled
-        points = scaled.points.select(group_column(scaled.by), *scaled.axes)
-        self.group_type = points.schema["group"].dataType.simpleString()
+        points = scaled.points.select(group_column(scaled.by), F.xxhash64(KEY, F.lit(seed)), *scaled.axes)
+        group_type = points.schema["group"].dataType.simpleString()
         together = points.sortWithinPartitions("group") if scaled.by else points
-        self._blocks = together.mapInArrow(kmeans_tasks.pack, f"group {self.group_type}, matrix binary")
+        self._blocks = together.mapInArrow(kmeans_tasks.pack, f"group {group_type}, tickets binary, matrix binary")
+        self._tasks = together.rdd.getNumPartitions()
 
     def __enter__(self) -> "PointBlocks":
         self._blocks.persist()
@@ -125,23 +124,28 @@ class PointBlocks:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
-    def totals(self, measure: Callable[..., np.ndarray], jobs: Sequence[tuple[Hashable, tuple]]) -> list[np.ndarray]:
-        """For each job of a group and arguments, the flat sum of ``measure(points, *arguments)`` over the group."""
+    def totals(
+        self,
+        measure: Callable[..., np.ndarray],
+        jobs: Sequence[tuple[Hashable, tuple]],
+        combine: kmeans_tasks.Combine = np.add,
+    ) -> list[np.ndarray]:
+        """For each job of a group and arguments, ``measure(block, *arguments)`` combined over the group's blocks."""
         by_group = defaultdict(list)
         for job, (group, arguments) in enumerate(jobs):
             by_group[group].append((job, arguments))
-        add_up = partial(kmeans_tasks.add_up, measure=measure, jobs=dict(by_group), axes=len(self.scaled.axes))
-        parts = self._blocks.mapInArrow(add_up, "job bigint, slot bigint, value double")
-
-        totals = [[] for _ in jobs]
-        for job, _, value in sorted(parts.groupBy("job", "slot").sum("value").collect()):
-            totals[job].append(value)
-        return [np.array(values) for values in totals]
+        work = partial(kmeans_tasks.measure_blocks, measure=measure, combine=combine, jobs=dict(by_group))
+        results = self._blocks.mapInArrow(work, kmeans_tasks.RESULTS)
+        if self._tasks > _MAX_RESULTS:
+            lanes = results.repartition(_MAX_RESULTS, F.spark_partition_id())
+            results = lanes.mapInArrow(partial(kmeans_tasks.merge_results, combine=combine), kmeans_tasks.RESULTS)
+        totals = kmeans_tasks.read_results(results.collect(), combine)
+        return [totals[job] for job in range(len(jobs))]
 
 
 def fit(scaled: Standardized, settings: KMeans) -> dict[Hashable, Clustering]:
     """The cheapest start of each group. A group with fewer than k distinct points has no entry."""
-    with PointBlocks(scaled) as blocks:
+    with PointBlocks(scaled, settings.seed) as blocks:
         return cheapest(refine(blocks, seed_starts(blocks, settings), settings))
 
 
@@ -164,39 +168,26 @@ def cheapest(clusterings: Iterable[Clustering]) -> dict[Hashable, Clustering]:
 def seed_starts(blocks: PointBlocks, settings: KMeans, ks: Sequence[int] = ()) -> list[Start]:
     """Random starts, numbered from 1, for each group and each of ``ks`` (by default the settings' k).
 
-    They depend on the points' keys and the seed, and not on how the points are partitioned.
+    Centres are drawn one after another, so the start for a smaller k is the beginning of that for the largest.
+    They repeat once a group's distinct points run out.
     """
-    scaled, ks = blocks.scaled, list(ks) or [settings.k]
-    axes, starts, seed = scaled.axes, settings.starts, settings.seed
-
-    def seed_group(coreset: pa.Table) -> pa.Table:
-        coreset = coreset.sort_by("draw")
-        points = np.stack([coreset[axis].to_numpy() for axis in axes])
-        draws = min(_MAX_DRAWS, max(1, 2 * _CORESET_POINTS // len(coreset)))
-        weights, k = 1 / coreset["chance"].to_numpy(), coreset["k"][0].as_py()
-        centres = kmeans_tasks.seed_centres(points, weights, k, starts, draws, seed)
-        return pa.table({"group": coreset["group"][:1], "centres": [centres.tolist()]})
-
-    # Half of a point's chance is even and half follows its squared length, which averages 1 per axis.
-    sizes = {group: moments.count for group, moments in scaled.moments.items()}
-    remoteness = F.expr(" + ".join(f"pow(`{axis}`, 2)" for axis in axes)) / len(axes)
-    chance = F.least(F.lit(1.0), (1 + remoteness) * (_CORESET_POINTS / 2) / F.col("_size"))
-    coresets = (
-        with_constants(scaled.points, "_size", "bigint", sizes, scaled.by)
-        .select(group_column(scaled.by), *axes, chance.alias("chance"), uniform_draw(seed, "coreset").alias("draw"))
-        .where("draw < chance")
-        .withColumn("k", F.explode(F.lit(ks)))
-    )
-    tasks = max(1, min(len(sizes) * len(ks), 2 * coresets.sparkSession.sparkContext.defaultParallelism))
-    seeded = (
-        coresets.repartition(tasks, "group", "k")
-        .groupBy("group", "k")
-        .applyInArrow(seed_group, f"group {blocks.group_type}, centres array<array<array<double>>>")
-    )
+    ks, groups = list(ks) or [settings.k], list(blocks.scaled.moments)
+    trials, starts = 2 + int(np.log(max(ks))), np.arange(settings.starts)
+    nothing = np.zeros((settings.starts, 0, len(blocks.scaled.axes)))
+    chosen, options = dict.fromkeys(groups, nothing), dict.fromkeys(groups, nothing)
+    for _ in range(max(ks) + 1 if groups else 0):
+        jobs = [(group, (chosen[group], options[group], trials)) for group in groups]
+        drawn = blocks.totals(kmeans_tasks.draw_candidates, jobs, kmeans_tasks.better_candidates)
+        for group, races in zip(groups, drawn, strict=True):
+            best = races[:, :, 0, 0].argmin(axis=1)
+            if options[group].size:
+                chosen[group] = np.concatenate([chosen[group], options[group][starts, best, None]], axis=1)
+            options[group] = races[starts, best, :, 2:]
     return [
-        Start(group, number, np.array(centres))
-        for group, stacked in seeded.collect()
-        for number, centres in enumerate(stacked, start=1)
+        Start(group, number, centres[:k])
+        for group in groups
+        for k in ks
+        for number, centres in enumerate(chosen[group], start=1)
     ]
 
 
@@ -233,8 +224,8 @@ def evaluate(blocks: PointBlocks, starts: Sequence[Start]) -> list[Clustering]:
     totals = blocks.totals(kmeans_tasks.cluster_sums, jobs)
     return [
         Clustering.from_sums(start, sums)
-        for ((_, k), stacked), total in zip(stacks.items(), totals, strict=True)
-        for start, sums in zip(stacked, total.reshape(len(stacked), k, -1), strict=True)
+        for stacked, total in zip(stacks.values(), totals, strict=True)
+        for start, sums in zip(stacked, total, strict=True)
     ]
 
 

@@ -5,40 +5,63 @@ matrix product serves all starts. This module is sent to the executors along wit
 therefore import nothing else of the library.
 """
 
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# For each group, the jobs to do on its points: an id and the arguments that follow the points.
+# For each group, the jobs to do on its points: an id and the arguments that follow the block.
 Jobs = Mapping[Hashable, Sequence[tuple[int, tuple]]]
+Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-_SEEDING_ITERATIONS = 100
-_SETTLED_SHIFT = 1e-6
+RESULTS = "job bigint, shape array<bigint>, values binary"
+
+# The increment and the two multipliers of the SplitMix64 generator.
+_INCREMENT = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+
+class Block(NamedTuple):
+    """Some points of one group, each with a random number that is fixed by its key."""
+
+    points: np.ndarray
+    tickets: np.ndarray
 
 
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of a group and its coordinates into one matrix per batch and group."""
+    """Turn rows of a group, a random ``ticket`` and coordinates into one block per batch and group."""
     for batch in batches:
-        matrix = np.stack([column.to_numpy() for column in batch.columns[1:]])
+        matrix, tickets = np.stack([column.to_numpy() for column in batch.columns[2:]]), batch.column(1).to_numpy()
         groups = batch.column(0).dictionary_encode(null_encoding="encode")
-        codes = groups.indices.to_numpy()
-        matrices = [matrix[:, codes == code].tobytes() for code in range(len(groups.dictionary))]
-        yield pa.record_batch([groups.dictionary, pa.array(matrices, pa.binary())], ["group", "matrix"])
+        members = [groups.indices.to_numpy() == code for code in range(len(groups.dictionary))]
+        packed = (pa.array([each[..., own].tobytes() for own in members], pa.binary()) for each in (tickets, matrix))
+        yield pa.record_batch([groups.dictionary, *packed], ["group", "tickets", "matrix"])
 
 
-def add_up(
-    batches: Iterator[pa.RecordBatch], measure: Callable[..., np.ndarray], jobs: Jobs, axes: int
+def measure_blocks(
+    batches: Iterator[pa.RecordBatch], measure: Callable[..., np.ndarray], combine: Combine, jobs: Jobs
 ) -> Iterator[pa.RecordBatch]:
-    """Sum ``measure`` over the task's blocks, giving a row per job and element of its result."""
-    totals = {}
-    for batch in batches:
-        for group, matrix in zip(batch.column("group").to_pylist(), batch.column("matrix"), strict=True):
-            points = np.frombuffer(matrix.as_buffer()).reshape(axes, -1)
-            for job, arguments in jobs.get(group, ()):
-                totals[job] = totals.get(job, 0.0) + measure(points, *arguments).ravel()
-    for job, values in totals.items():
-        yield pa.record_batch([np.full(len(values), job), np.arange(len(values)), values], ["job", "slot", "value"])
+    """Apply ``measure`` to the task's blocks for each of their group's jobs, and give one combined result per job."""
+
+    def results() -> Iterator[tuple[int, np.ndarray]]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            tickets = np.frombuffer(row["tickets"].as_buffer(), np.uint64)
+            block = Block(np.frombuffer(row["matrix"].as_buffer()).reshape(-1, len(tickets)), tickets)
+            for job, arguments in jobs.get(row["group"].as_py(), ()):
+                yield job, measure(block, *arguments)
+
+    yield _as_batch(_combined(results(), combine))
+
+
+def merge_results(batches: Iterator[pa.RecordBatch], combine: Combine) -> Iterator[pa.RecordBatch]:
+    """Combine the results of many tasks into one per job."""
+    yield _as_batch(read_results((row for batch in batches for row in batch.to_pylist()), combine))
+
+
+def read_results(rows: Iterable[Mapping], combine: Combine) -> dict[int, np.ndarray]:
+    """The combined result of each job."""
+    return _combined(((row["job"], np.frombuffer(row["values"]).reshape(row["shape"])) for row in rows), combine)
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -53,8 +76,9 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return labels
 
 
-def cluster_sums(points: np.ndarray, centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
+def cluster_sums(block: Block, centres: np.ndarray, previous: np.ndarray) -> np.ndarray:
     """Per model and cluster: its points, those new to it since ``previous``, their squared lengths and coordinates."""
+    points = block.points
     labels = nearest(points, centres)
     members = _membership(labels, centres.shape[1])
     newcomers = (members & (labels != nearest(points, previous))[:, None]).sum(axis=2)
@@ -62,16 +86,17 @@ def cluster_sums(points: np.ndarray, centres: np.ndarray, previous: np.ndarray)
     return np.insert(sums, 1, newcomers, axis=2)
 
 
-def shared_members(points: np.ndarray, centres: np.ndarray, others: np.ndarray) -> np.ndarray:
+def shared_members(block: Block, centres: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The table of how many points each cluster of one model shares with each cluster of another."""
-    cells = nearest(points, centres[None])[0].astype(int) * len(others) + nearest(points, others[None])[0]
+    cells = nearest(block.points, centres[None])[0].astype(int) * len(others) + nearest(block.points, others[None])[0]
     return np.bincount(cells, minlength=len(centres) * len(others))
 
 
 def silhouette_sum(
-    points: np.ndarray, centres: np.ndarray, sizes: np.ndarray, means: np.ndarray, variances: np.ndarray
+    block: Block, centres: np.ndarray, sizes: np.ndarray, means: np.ndarray, variances: np.ndarray
 ) -> np.ndarray:
     """The sum of the points' silhouettes under squared distance, given what is known of the whole clusters."""
+    points = block.points
     own, index = nearest(points, centres[None])[0], np.arange(points.shape[1])
     to_members = ((points[None] - means[:, :, None]) ** 2).sum(axis=1) + variances[:, None]
     inside = to_members[own, index] * sizes[own] / np.maximum(sizes[own] - 1, 1)
@@ -82,36 +107,55 @@ def silhouette_sum(
     return ((outside - inside)[counted] / wider[counted]).sum(keepdims=True)
 
 
-def seed_centres(points: np.ndarray, weights: np.ndarray, k: int, starts: int, draws: int, seed: int) -> np.ndarray:
-    """Starting centres from a weighted coreset. Each start is the cheapest of ``draws`` settled k-means++ draws."""
-    random = np.random.default_rng([seed, k])
-    centres = np.stack([_draw_centres(points, weights, k, random) for _ in range(starts * draws)])
-    weighted = np.vstack([weights, points * weights])
-    explained, moving = np.zeros(len(centres)), np.arange(len(centres))
-    for _ in range(_SEEDING_ITERATIONS):
-        before = centres[moving]
-        sums = _sum_by_cluster(_membership(nearest(points, before), k), weighted)
-        mass = sums[:, :, :1]
-        centres[moving] = after = np.divide(sums[:, :, 1:], mass, out=before.copy(), where=mass > 0)
-        explained[moving] = (mass * after**2).sum(axis=(1, 2))
-        moving = moving[np.abs(after - before).max(axis=(1, 2)) > _SETTLED_SHIFT]
-        if not len(moving):
-            break
-    return centres[np.arange(starts) * draws + explained.reshape(starts, draws).argmax(axis=1)]
-
-
-def _draw_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007). Centres repeat once the distinct points run out."""
-    chosen, gaps, chances = [], np.full(len(weights), np.inf), weights
-    for _ in range(k):
-        ladder = chances.cumsum()
-        trials = ladder.searchsorted(random.random(2 + int(np.log(k)) if chosen else 1) * ladder[-1])
-        options = np.minimum(gaps, ((points[:, None] - points[:, trials, None]) ** 2).sum(axis=0))
-        best = (options @ weights).argmin()
-        chosen.append(trials[best])
-        gaps = options[best]
-        chances = gaps * weights
-    return points[:, chosen].T
+def draw_candidates(block: Block, chosen: np.ndarray, options: np.ndarray, trials: int) -> np.ndarray:
+    """One step of greedy k-means++ (Arthur and Vassilvitskii, 2007) for all starts.
+
+    Each start has its ``chosen`` centres and some ``options`` for the next one; at first it has neither. Supposing
+    each option taken, ``trials`` points are drawn with chances in proportion to their squared distance from
+    the nearest centre. A draw is a race in which that distance is a point's speed, so that the winners of all
+    blocks can race again. The result is by start, option and trial: the cost, the winner's lead, and the winner.
+    """
+    points, starts = block.points, len(chosen)
+    gaps = _squared_gaps(points, options) if options.size else np.ones((starts, 1, points.shape[1]))
+    if chosen.size:
+        gaps = np.minimum(gaps, _squared_gaps(points, chosen).min(axis=1, keepdims=True))
+    first_race = (chosen.shape[1] + bool(options.size)) * starts * trials
+    times = _waiting_times(block.tickets, first_race + np.arange(starts * trials)).reshape(starts, 1, trials, -1)
+    leads = gaps[:, :, None] / times
+    costs = np.broadcast_to(gaps.sum(axis=2)[:, :, None, None], (*leads.shape[:3], 1))
+    return np.concatenate([costs, leads.max(axis=3, keepdims=True), points.T[leads.argmax(axis=3)]], axis=3)
+
+
+def better_candidates(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Combine two results of ``draw_candidates``: costs add up, and the greater lead wins."""
+    winners = np.where(one[..., 1:2] >= other[..., 1:2], one, other)
+    winners[..., 0] = one[..., 0] + other[..., 0]
+    return winners
+
+
+def _squared_gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum((axis - centres[:, :, at, None]) ** 2 for at, axis in enumerate(points))
+
+
+def _waiting_times(tickets: np.ndarray, races: np.ndarray) -> np.ndarray:
+    """An exponentially distributed number for each race and ticket."""
+    bits = tickets + races[:, None].astype(np.uint64) * _INCREMENT
+    for shift, multiplier in zip((30, 27), _MULTIPLIERS, strict=True):
+        bits = (bits ^ bits >> shift) * multiplier
+    return -np.log(((bits >> 12) + 0.5) / 2**52)
+
+
+def _combined(results: Iterable[tuple[int, np.ndarray]], combine: Combine) -> dict[int, np.ndarray]:
+    totals = {}
+    for job, result in results:
+        totals[job] = combine(totals[job], result) if job in totals else result.astype(float)
+    return totals
+
+
+def _as_batch(results: dict[int, np.ndarray]) -> pa.RecordBatch:
+    rows = [{"job": job, "shape": result.shape, "values": result.tobytes()} for job, result in results.items()]
+    schema = pa.schema({"job": pa.int64(), "shape": pa.list_(pa.int64()), "values": pa.binary()})
+    return pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _membership(labels: np.ndarray, k: int) -> np.ndarray:

@@ -14,7 +14,7 @@ from panelspark.operators import kmeans
 from panelspark.operators.frames import collect_bounded, local_table, require_columns, with_constants
 from panelspark.operators.kmeans import PointBlocks, Start
 from panelspark.operators.scaling import Moments, Standardized
-from panelspark.operators.tiers import DEFAULT_TIERING, Tiering, label_tiers
+from panelspark.operators.tiers import DEFAULT_TIERING, Tiering, label_tiers, rank_clusters
 
 SCALES = tuple(f"{name}_scale" for name in FEATURES)
 MAX_CENTRES = 256
@@ -101,8 +101,7 @@ class TierModel:
 def train_model(scaled: Standardized, tiering: Tiering = DEFAULT_TIERING) -> tuple[TierModel, list[int]]:
     """Fit a model whose ids count from 0, best tier first. Also gives each centre's number of members."""
     best = kmeans.only_fit(kmeans.fit(scaled, tiering.kmeans), tiering.kmeans.k)
-    moments = scaled.moments[None]
-    best_first = np.argsort(TierModel.from_standardized(best.means, moments).ranks)
+    moments, best_first = scaled.moments[None], rank_clusters(scaled, {None: best.centres}, tiering)[None]
     return TierModel.from_standardized(best.means[best_first], moments), best.sizes[best_first].astype(int).tolist()
 
 

@@ -1,7 +1,6 @@
 """How good the tiers are: drift, outliers, silhouettes, dependence on luck and the number of clusters."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -16,9 +15,6 @@ from panelspark.operators.ranking import top_per_group
 from panelspark.operators.scaling import Standardized, is_complete
 from panelspark.operators.tier_model import TierModel
 
-# Costs and silhouettes settle long before the last points do, so a sweep over k stops at this share moving.
-_SWEEP_TOLERANCE = 0.01
-
 
 def model_drift(profiles: DataFrame, model: TierModel) -> DataFrame:
     """For each centre: its present members' means, how far these lie from it, and their ``present_rank``."""
@@ -92,7 +88,7 @@ def silhouettes(scaled: Standardized, model: TierModel) -> DataFrame:
 
 def compare_starts(scaled: Standardized, settings: KMeans) -> DataFrame:
     """Each start's centres and cost, whether it is the one ``kept``, and its ``agreement`` with that one."""
-    with PointBlocks(scaled) as blocks:
+    with PointBlocks(scaled, settings.seed) as blocks:
         starts = kmeans.refine(blocks, kmeans.seed_starts(blocks, settings), settings)
         kept = kmeans.only_fit(kmeans.cheapest(starts), settings.k)
         tables = blocks.totals(kmeans_tasks.shared_members, [(None, (each.centres, kept.centres)) for each in starts])
@@ -106,8 +102,7 @@ def compare_starts(scaled: Standardized, settings: KMeans) -> DataFrame:
 
 def compare_cluster_counts(scaled: Standardized, ks: Sequence[int], settings: KMeans) -> DataFrame:
     """The best fit for each of ``ks`` that has enough distinct points. The highest silhouette is ``suggested``."""
-    settings = replace(settings, tolerance=max(settings.tolerance, _SWEEP_TOLERANCE))
-    with PointBlocks(scaled) as blocks:
+    with PointBlocks(scaled, settings.seed) as blocks:
         starts = kmeans.refine(blocks, kmeans.seed_starts(blocks, settings, ks), settings)
         fits = [
             best

@@ -102,8 +102,10 @@ def fit_trajectory_tiers(balanced: DataFrame, years: Sequence[int], tiering: Tie
     return fit_tiers(paths, replace(tiering, features=tuple(steps or means))).drop(*steps)
 
 
-def label_tiers(scaled: Standardized, centres: Mapping[Hashable, np.ndarray], tiering: Tiering) -> DataFrame:
-    """Give each row its group's nearest centre, rank the clusters that have members, and label the rows."""
+def rank_clusters(
+    scaled: Standardized, centres: Mapping[Hashable, np.ndarray], tiering: Tiering
+) -> dict[Hashable, list[int]]:
+    """For each group, the numbers of the centres that have members, from the best cluster to the worst."""
     assigned = kmeans.assign(scaled.rows, scaled.axes, centres, scaled.by)
     clusters = assigned.groupBy(group_column(scaled.by), CLUSTER_ID).agg(-tiering.score, F.min(KEY))
 
@@ -111,9 +113,13 @@ def label_tiers(scaled: Standardized, centres: Mapping[Hashable, np.ndarray], ti
     for group, cluster, *standing in clusters.collect():
         if cluster is not None:
             standings[group].append((standing, cluster))
-    best_first = {group: [cluster for _, cluster in sorted(found)] for group, found in standings.items()}
+    return {group: [cluster for _, cluster in sorted(found)] for group, found in standings.items()}
+
 
-    ranked = with_constants(assigned, "_best_first", "array<int>", best_first, scaled.by)
+def label_tiers(scaled: Standardized, centres: Mapping[Hashable, np.ndarray], tiering: Tiering) -> DataFrame:
+    """Give each row its group's nearest centre, rank the clusters that have members, and label the rows."""
+    assigned = kmeans.assign(scaled.rows, scaled.axes, centres, scaled.by)
+    ranked = with_constants(assigned, "_best_first", "array<int>", rank_clusters(scaled, centres, tiering), scaled.by)
     rank = F.array_position("_best_first", F.col(CLUSTER_ID))
     return ranked.withColumns(tiering.legend.columns(rank)).drop("_best_first")
 

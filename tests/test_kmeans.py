@@ -13,8 +13,8 @@ from panelspark.operators import kmeans
 from panelspark.operators.frames import local_table
 from panelspark.operators.kmeans import KMeans, PointBlocks, Start
 from panelspark.operators.scaling import principal_components, standardize
-from panelspark.operators.tier_model import TierModel
-from panelspark.operators.tier_quality import compare_cluster_counts, silhouettes
+from panelspark.operators.tier_model import TierModel, train_model
+from panelspark.operators.tier_quality import compare_cluster_counts, compare_starts, silhouettes
 from panelspark.operators.tiers import fit_tiers, fit_tiers_by
 from tests.support.checks import assert_same_rows, records
 from tests.support.tiers import assert_good_tiers
@@ -80,6 +80,28 @@ def test_clusters_with_equal_scores_are_ranked_by_their_smallest_key(spark):
     assert labels == ["Klaster 2", "Klaster 3", "Klaster 1", "Klaster 4", "No Data"]
 
 
+def test_a_trained_model_ranks_tied_clusters_as_the_tiers_do(spark):
+    rows = regions(spark, (70, 10, 9, 0), (60, 0, 0, 0), (65, 5, 0, 9), (80, 20, 9, 9))
+    model, _ = train_model(standardize(rows))
+    wanted = [(f"R00{at}", f"Klaster {at + 1}") for at in range(4)]
+    for tiered in (model.score(rows), fit_tiers(rows)):
+        assert_same_rows(tiered.select(KEY, "cluster"), wanted)
+
+
+def test_starts_that_end_in_different_optima_are_reported_as_different(spark):
+    angles = np.repeat(np.arange(9) * 2 * np.pi / 9, 3)
+    ring = regions(spark, *((np.cos(angle), np.sin(angle), 0, 0) for angle in angles))
+    assert min(start.agreement for start in compare_starts(standardize(ring), KMeans()).collect()) < 0.8
+
+
+def test_seeds_are_the_same_however_many_tasks_hold_the_points(spark):
+    def seeds(tasks: int) -> np.ndarray:
+        with PointBlocks(standardize(planted(spark, 500, noise=25).repartition(tasks, KEY))) as blocks:
+            return np.array([start.centres for start in kmeans.seed_starts(blocks, KMeans(k=2))])
+
+    np.testing.assert_allclose(seeds(70), seeds(1))
+
+
 def test_groups_give_the_same_tiers_whether_fitted_together_or_in_turns(spark):
     rows = planted(spark, 243, noise=1).selectExpr("*", f"int({KEY}) div 40 AS area")
     wanted = rows.selectExpr(KEY, "if(area < 6, concat('Klaster ', planted), 'No Data') AS cluster")
