@@ -1,15 +1,14 @@
 """Suggestions for mistyped region names, from an exact join on edit distance.
 
-Cut a name into five segments. Two edits touch two of them at the most, so a near name repeats the
-other three, shifted by no more than the edits allow. Names meet in buckets keyed by three such
-segments, and only names of one bucket are compared. The idea of partitioning follows Pass-Join
-(Li, Deng, Wang and Feng, 2011).
+Cut a name into five segments. Each edit touches one of them, so a near name repeats all the others,
+shifted by no more than the edits allow. Names meet in buckets keyed by such segments, and only names of
+one bucket are compared. The idea of partitioning follows Pass-Join (Li, Deng, Wang and Feng, 2011).
 
-Names with a long common part crowd a bucket. As they agree outside the two open segments, a crowded
+Names with a long common part crowd a bucket. As they agree outside the open segments, a crowded
 bucket is divided again, in the same way, by the text of those segments. No pair is ever given up.
 """
 
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from panelspark.columns import KEY
 from panelspark.operators.frames import deal_out, union_all
 from panelspark.operators.skew import Lookup
-from panelspark.session import checkpoint
+from panelspark.session import checkpoint, parallel_tasks
 
 MAX_EDITS = 2
 _SEGMENTS = 5
@@ -30,84 +29,95 @@ def suggest_names(ledger: DataFrame) -> DataFrame:
     """
     keys = checkpoint(ledger.select(KEY, "panel_rows", "features")).where(F.col(KEY) != "")
     unmatched = keys.where("features = 0")
-    pairs = near_pairs(unmatched.select(KEY), keys.where("features > 0").select(KEY))
     nearest = (
-        pairs.groupBy("probe", "edits")
+        nearest_pairs(unmatched.select(KEY), keys.where("features > 0").select(KEY))
+        .groupBy(F.col("probe").alias(KEY), "edits")
         .agg(F.min("target").alias("suggestion"), F.count("*").alias("equally_near"))
-        .groupBy(F.col("probe").alias(KEY))
-        .agg(F.min(F.struct("edits", "suggestion", "equally_near")).alias("nearest"))
     )
     return unmatched.join(nearest, KEY, "left").select(
-        KEY,
-        "panel_rows",
-        "nearest.suggestion",
-        "nearest.edits",
-        F.zeroifnull("nearest.equally_near").alias("equally_near"),
+        KEY, "panel_rows", "suggestion", "edits", F.zeroifnull("equally_near").alias("equally_near")
     )
 
 
-def near_pairs(probes: DataFrame, targets: DataFrame, crowded_pairs: int = 4096) -> DataFrame:
-    """Every ``probe`` and ``target`` within two ``edits``, from two one-column tables of distinct names.
+def nearest_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Of the ``near_pairs`` of two tables that share no name, those at each probe's least distance.
 
-    A bucket that would yield more than ``crowded_pairs`` comparisons is divided instead.
+    Far more names are two edits away than one, so only probes without a nearer target are searched that far.
     """
-    probes, targets = (
-        names.toDF("name").selectExpr("name", "name AS open", "0L AS bucket") for names in (probes, targets)
+    found, waiting = [], probes.toDF("probe")
+    for edits in range(1, MAX_EDITS + 1):
+        found.append(checkpoint(near_pairs(waiting, targets, max_edits=edits)))
+        waiting = waiting.join(found[-1], "probe", "left_anti")
+    return union_all(found)
+
+
+def near_pairs(
+    probes: DataFrame, targets: DataFrame, crowded_pairs: int = 4096, max_edits: int = MAX_EDITS
+) -> DataFrame:
+    """Every ``probe`` and ``target`` within ``max_edits``, with their ``edits``, from two tables of distinct names.
+
+    A bucket that would yield more than ``crowded_pairs`` comparisons is divided instead. If too few open
+    characters are left for that, its names truly are near, and its probes are spread over tasks.
+    """
+    names = union_all(
+        side.toDF("name").selectExpr("name", "name AS open", "0L AS bucket", f"{is_probe} AS is_probe")
+        for side, is_probe in ((probes, True), (targets, False))
     )
     candidates = []
     while True:
-        probes, targets = _buckets(probes, growths=(-1, 0, 1)), _buckets(targets, growths=(0,))
-        shared = Lookup(_shared_buckets(probes, targets, crowded_pairs), ["bucket"])
-        probes, targets = (checkpoint(shared.join(side, ["name"])) for side in (probes, targets))
-        left = probes.where("NOT crowded").select("bucket", F.col("name").alias("probe"))
-        right = targets.where("NOT crowded").select("bucket", F.col("name").alias("target"))
-        candidates.append(left.join(right, "bucket"))
+        names = checkpoint(_buckets(names, max_edits))
+        shared = Lookup(_shared_buckets(names, crowded_pairs, max_edits), ["bucket"])
+        names = checkpoint(shared.join(names, ["name"]))
+        settled = names.where("NOT crowded")
+        left = settled.where("is_probe").selectExpr("bucket", "pmod(xxhash64(name), salts) AS salt", "name AS probe")
+        every_salt = "explode(sequence(0L, salts - 1)) AS salt"
+        right = settled.where("NOT is_probe").selectExpr("bucket", every_salt, "name AS target")
+        candidates.append(left.join(right, ["bucket", "salt"]))
         if shared.table.where("crowded").isEmpty():
             break
-        probes, targets = (side.where("crowded").distinct() for side in (probes, targets))
+        names = names.where("crowded").distinct()
 
-    edits = F.levenshtein("probe", "target", MAX_EDITS).alias("edits")
+    edits = F.levenshtein("probe", "target", max_edits).alias("edits")
     return union_all(candidates).select("probe", "target", edits).where("edits >= 0").distinct()
 
 
-def _buckets(names: DataFrame, growths: tuple[int, ...]) -> DataFrame:
-    """A row for each choice of two open segments, each longer than the target's by one of ``growths``."""
-    choices = ", ".join(
-        f"({first}, {second}, {first_growth}, {second_growth})"
-        for first, second in combinations(range(_SEGMENTS), 2)
-        for first_growth, second_growth in product(growths, repeat=2)
-    )
+def _buckets(names: DataFrame, edits: int) -> DataFrame:
+    """A row for each choice of one open segment per edit. A probe's may each be a character longer or shorter."""
+
+    def choices(*growths: int) -> str:
+        both = product(combinations(range(_SEGMENTS), edits), product(growths, repeat=edits))
+        return f"array({', '.join(str(segments + grown) for segments, grown in both)})"
+
+    segments, growths = ([f"{kind}{number}" for number in range(edits)] for kind in ("segment", "growth"))
+    cuts = {}
+    for number, segment in enumerate(segments):
+        for side, edge in (("start", 0), ("end", 1)):
+            in_target = f"int(({segment} + {edge}) * size div {_SEGMENTS})"
+            cuts[f"{side}{number}"] = " + ".join([in_target, *growths[: number + edge]])
     spans = (
         deal_out(names, "name")
-        .selectExpr("*", f"inline(array({choices})) AS (first, second, first_growth, second_growth)")
-        .selectExpr("*", "length(open) - first_growth - second_growth AS size")
-        .selectExpr(
-            "*",
-            f"int(first * size div {_SEGMENTS}) AS first_start",
-            f"int((first + 1) * size div {_SEGMENTS}) + first_growth AS first_end",
-            f"int(second * size div {_SEGMENTS}) + first_growth AS second_start",
-            f"int((second + 1) * size div {_SEGMENTS}) + first_growth + second_growth AS second_end",
-        )
-        .where("size >= 0 AND first_start <= first_end AND second_start <= second_end")
+        .select("*", F.inline(F.expr(f"if(is_probe, {choices(-1, 0, 1)}, {choices(0)})")).alias(*segments, *growths))
+        .selectExpr("*", f"length(open) - {' - '.join(growths)} AS size")
+        .selectExpr("*", *(f"{place} AS {name}" for name, place in cuts.items()))
+        .where(" AND ".join(["size >= 0", *(f"start{number} <= end{number}" for number in range(edits))]))
     )
-
-    def text(start: str, end: str) -> str:
-        return f"substr(open, {start} + 1, {end} - {start})"
-
-    fixed = ", ".join([text("0", "first_start"), text("first_end", "second_start"), text("second_end", "length(open)")])
+    texts = [f"substr(open, {start} + 1, {end} - {start})" for start, end in pairwise(["0", *cuts, "length(open)"])]
     return spans.selectExpr(
         "name",
-        f"concat({text('first_start', 'first_end')}, {text('second_start', 'second_end')}) AS open",
-        f"xxhash64(bucket, size, first, second, {fixed}) AS bucket",
+        "is_probe",
+        f"concat({', '.join(texts[1::2])}) AS open",
+        f"xxhash64(bucket, size, {', '.join(segments + texts[::2])}) AS bucket",
     )
 
 
-def _shared_buckets(probes: DataFrame, targets: DataFrame, crowded_pairs: int) -> DataFrame:
-    """The buckets that hold names of both sides. With two open characters left, their names truly are near."""
-    sides = union_all([probes.select("bucket"), targets.select("bucket", F.length("open").alias("open_length"))])
-    sizes = sides.groupBy("bucket").agg(
-        (F.count_if(F.col("open_length").isNull()).cast("double") * F.count("open_length")).alias("pairs"),
-        F.max("open_length").alias("open_length"),
+def _shared_buckets(names: DataFrame, crowded_pairs: int, edits: int) -> DataFrame:
+    """The buckets with names of both sides: whether each is ``crowded``, and else in how many ``salts`` to join."""
+    sizes = names.groupBy("bucket").agg(
+        F.expr("double(count_if(is_probe)) * count_if(NOT is_probe) AS pairs"),
+        F.expr("max(length(open)) FILTER (WHERE NOT is_probe) AS open_length"),
+    )
+    return sizes.where("pairs > 0").selectExpr(
+        "bucket",
+        f"pairs > {crowded_pairs} AND open_length > {edits} AS crowded",
+        f"least(ceil(pairs / {crowded_pairs}), {parallel_tasks(names.sparkSession)}) AS salts",
     )
-    crowded = (F.col("pairs") > crowded_pairs) & (F.col("open_length") > MAX_EDITS)
-    return sizes.where("pairs > 0").select("bucket", crowded.alias("crowded"))
