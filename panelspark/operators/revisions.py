@@ -4,6 +4,8 @@ A revision replaces or deletes the whole row with its ``src_order``. The one iss
 go to the greater ``revision_id``, so the order of arrival never matters.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,9 +56,8 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 def newer_than_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
     """The winners that beat the stored version of their row. Deletes are stored too, so they stay in force."""
     revised = stored.where(F.col("revision_id").isNotNull()).select(LINE, F.struct(*VERSION).alias("_stored"))
-    # In this form a small batch is the broadcast side, and the stored table is only scanned.
-    outdated = revised.join(winners, LINE).where(F.struct(*VERSION) <= F.col("_stored")).select(LINE)
-    return winners.join(outdated, LINE, "left_anti")
+    is_newer = F.col("_stored").isNull() | (F.struct(*VERSION) > F.col("_stored"))
+    return winners.join(revised, LINE, "left").where(is_newer).drop("_stored")
 
 
 def live_rows(versions: DataFrame) -> DataFrame:
@@ -90,9 +91,9 @@ def revision_sizes(panel: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def version_history(panel: DataFrame, revisions: DataFrame) -> DataFrame:
+def version_history(panel: DataFrame, revisions: DataFrame, values: Sequence[str] = REQUIRED) -> DataFrame:
     """Every version of every row, valid from its issue until the next event. A delete only ends a version."""
-    columns = [LINE, *VERSION, "deleted", *REQUIRED]
+    columns = [LINE, *VERSION, "deleted", *values]
     changes = checkpoint(_valid_versions(revisions).select(*columns).distinct())
     events = original_versions(panel).select(*columns).unionByName(changes)
 
@@ -117,7 +118,7 @@ def version_history(panel: DataFrame, revisions: DataFrame) -> DataFrame:
     )
     is_current = F.col("valid_to").isNull().alias("is_current")
     versions = live_rows(timeline)
-    return versions.select(LINE, "version_no", "revision_id", *REQUIRED, "valid_from", "valid_to", is_current)
+    return versions.select(LINE, "version_no", "revision_id", *values, "valid_from", "valid_to", is_current)
 
 
 def as_of(history: DataFrame, moment: Column) -> DataFrame:

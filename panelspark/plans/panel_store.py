@@ -1,11 +1,9 @@
 """The stored panel, and the stored profiles that follow it, kept current from batches of revisions."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.columns import KEY, LINE, NAME, PROFILE
+from panelspark.columns import KEY, LINE, PROFILE
 from panelspark.operators.frames import union_all
 from panelspark.operators.matching import keep_matched_regions, keyed
 from panelspark.operators.profiles import profile_regions
@@ -20,7 +18,7 @@ from panelspark.operators.revisions import (
 from panelspark.operators.skew import Lookup
 from panelspark.session import checkpoint
 from panelspark.sources.folders import Folder
-from panelspark.sources.stored_tables import AppendTable, UpsertTable
+from panelspark.sources.stored_tables import AppendTable, Touched, UpsertTable
 
 
 class PanelStore:
@@ -32,17 +30,26 @@ class PanelStore:
     def __init__(self, folder: Folder):
         self.table = UpsertTable(folder / "panel", [LINE])
         self.quarantine = AppendTable(folder / "invalid_revisions")
+        self._withdrawn = AppendTable(folder / "withdrawn")
 
     def load(self, panel: DataFrame) -> None:
         """Store the panel as it was before any revision, unless that is done already."""
         self.table.replace(0, original_versions(panel))
 
     def merge(self, version: int, revisions: DataFrame) -> None:
-        """Apply a batch as the given version, writing only the rows it changes. Invalid revisions are set aside."""
+        """Apply a batch as the given version, writing only the rows it changes. Invalid revisions are set aside.
+
+        The stored rows that the batch names are fetched once, and those that it replaces are kept beside it.
+        """
         self.quarantine.append(version, invalid_revisions(revisions))
+        if self.table.has(version):
+            return
         winners = winning_revisions(revisions)
-        if self.table.exists() and not self.table.has(version):
-            winners = newer_than_stored(checkpoint(winners), self.table.read())
+        if self.table.exists():
+            winners = checkpoint(winners)
+            stored = checkpoint(self.table.read(touched=Touched(winners.select(LINE))))
+            winners = newer_than_stored(winners, stored)
+            self._withdrawn.append(version, live_rows(stored).join(winners, LINE, "left_semi"))
         self.table.upsert(version, winners)
 
     def rows(self, version: int | None = None) -> DataFrame:
@@ -55,7 +62,7 @@ class PanelStore:
 
     def withdrawn(self, version: int) -> DataFrame:
         """The rows that a version has deleted or replaced, as they were before."""
-        return self.rows(version - 1).join(self.table.changes(version), LINE, "left_semi")
+        return self._withdrawn.read(version)
 
 
 class RevisedRegions:
@@ -67,27 +74,21 @@ class RevisedRegions:
     def __init__(self, panel: DataFrame, revisions: DataFrame, keys: DataFrame, *also: DataFrame):
         self._panel, self._winners = panel, checkpoint(winning_revisions(revisions))
         withdrawn = panel.join(self._winners, LINE, "left_semi")
-        self._touched = touched_keys(keys, keyed(withdrawn), keyed(live_rows(self._winners)), *also)
+        changed = union_all(rows.select(KEY) for rows in (keyed(withdrawn), keyed(live_rows(self._winners)), *also))
+        self._touched = Lookup(keep_matched_regions(changed.distinct(), keys), [KEY])
 
     @property
     def before(self) -> DataFrame:
         """A row per touched key with its profile before the revisions, or nulls if it had no rows."""
-        return profile_keys(keyed(self._panel), self._touched)
+        return self._profiles(self._panel)
 
     @property
     def after(self) -> DataFrame:
         """A row per touched key with its profile after the revisions, or nulls if it has no rows left."""
-        return profile_keys(keyed(apply_revisions(self._panel, self._winners)), self._touched)
-
-
-def touched_keys(keys: DataFrame, *changed_rows: DataFrame) -> Lookup:
-    """Those of ``keys`` that occur in any of the tables of withdrawn and added rows."""
-    return Lookup(keep_matched_regions(union_all(rows.select(KEY) for rows in changed_rows).distinct(), keys), [KEY])
-
+        return self._profiles(apply_revisions(self._panel, self._winners))
 
-def profile_keys(rows: DataFrame, keys: Lookup, labels: Sequence[str] = (NAME,)) -> DataFrame:
-    """One row per key with its profile. For a key without rows, ``panel_rows`` is null like all else."""
-    return keys.table.join(profile_regions(keys.join(rows, [LINE]), labels=labels), KEY, "left")
+    def _profiles(self, panel: DataFrame) -> DataFrame:
+        return self._touched.table.join(profile_regions(self._touched.join(keyed(panel), [LINE])), KEY, "left")
 
 
 def refresh_profiles(

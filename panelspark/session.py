@@ -4,8 +4,8 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -16,11 +16,15 @@ from panelspark.errors import PanelError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ARCHIVE = "panelspark-code.zip"
 
+# Without this, Spark takes a JSON object that repeats a name for unreadable instead of letting the last one count.
+_REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. Master and sizing are left to the caller."""
     return (
         SparkSession.builder.appName("panelspark")
+        .config(map=_REQUIRED_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
@@ -29,6 +33,26 @@ def session_builder() -> SparkSession.Builder:
     )
 
 
+def start_job(spark: SparkSession) -> SparkSession:
+    """Give a session that did not come from ``session_builder`` the settings on which results depend."""
+    for name, value in _REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of some settings that the session leaves unset."""
+    unset = [name for name in values if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, values[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def parallel_tasks(spark: SparkSession) -> int:
     """How many tasks a stage should have to occupy the cluster."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

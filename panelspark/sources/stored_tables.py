@@ -5,20 +5,24 @@ nothing, so a batch can be replayed after any failure.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelspark.errors import PanelError
-from panelspark.operators.frames import union_all
+from panelspark.operators.frames import quoted, union_all
+from panelspark.operators.skew import Lookup
 from panelspark.sources.folders import Folder
 
 _REMOVED = "_removed"
+_BUCKET = "_bucket"
+_BUCKETS = 1024
 
 
 class AppendTable:
-    """A table to which each version adds rows. Any Parquet reader sees it as partitioned by ``version``."""
+    """A log to which each version adds rows. Any Parquet reader sees it as partitioned by ``version``."""
 
     def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
         self.folder, self.partition_by = folder, partition_by
@@ -30,17 +34,32 @@ class AppendTable:
         if not self.folder.has(f"version={version}"):
             self.folder.publish_table(f"version={version}", rows, *self.partition_by)
 
-    def read(self) -> DataFrame:
-        """All rows, with their ``version``."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of one version, or by default all rows with their ``version``."""
         reader = self.folder.spark.read
-        return (reader.schema(self._schema) if self._schema else reader).parquet(self.folder.path)
+        path = self.folder.path if version is None else self.folder.path_of(f"version={version}")
+        return (reader.schema(self._schema) if self._schema else reader).parquet(path)
+
+
+class Touched(Lookup):
+    """The distinct values of one column that a batch concerns, for reading just their part of an ``UpsertTable``."""
+
+    def __init__(self, values: DataFrame):
+        super().__init__(values.distinct(), values.columns)
+
+    @cached_property
+    def in_buckets(self) -> Column:
+        """A filter by which Parquet skips the stretches of a file that hold none of the values."""
+        buckets = [str(bucket) for (bucket,) in self.table.select(_bucket(*self.on)).distinct().collect()]
+        return F.expr(f"{_BUCKET} IN ({', '.join(['-1', *buckets])})") if len(buckets) < _BUCKETS / 2 else F.lit(True)
 
 
 class UpsertTable:
     """A table with one row per key, to which each version writes only the rows that it changes.
 
-    It is read as its latest snapshot overlaid with the changes since. After ``max_changes`` of those
-    a new snapshot is written, which keeps reading cheap. Earlier versions stay readable.
+    It is read as its latest snapshot overlaid with the changes since. After ``max_changes`` of those they
+    are merged into one layer, and only when they have as many rows as the snapshot is that rewritten too.
+    Files are sorted by a hash bucket of the first key column. Earlier versions stay readable.
     """
 
     def __init__(self, folder: Folder, key: Sequence[str], max_changes: int = 16):
@@ -59,55 +78,88 @@ class UpsertTable:
         """Write a version that consists of exactly these rows."""
         self._schema = rows.schema
         if not self.has(version):
-            self.folder.publish_table(_name("snapshot", version), rows)
+            self._write(_name("snapshot", version), rows)
 
     def upsert(self, version: int, rows: DataFrame, removed: Column | None = None) -> None:
         """Write a version that sets these rows, one per key, and deletes the keys of those that are ``removed``."""
         self._schema = rows.schema
         if self.has(version):
             return
-        marked = rows.withColumn(_REMOVED, F.lit(False) if removed is None else removed)
-        self.folder.publish_table(_name("changes", version), marked)
-        if len(self._layers(version)[1]) >= self.max_changes:
-            self.folder.publish_table(_name("snapshot", version), self.read(version))
+        self._write(_name("changes", version), rows.withColumn(_REMOVED, F.lit(False) if removed is None else removed))
+        snapshot, layers = self._layers(version)
+        if len(layers) < self.max_changes:
+            return
+        if snapshot and self._read(snapshot).count() > union_all(map(self._read, layers)).count():
+            self._write(_name("merged", version), self._latest(list(map(self._read, layers))))
+        else:
+            self._write(_name("snapshot", version), self.read(version))
 
     def changes(self, version: int) -> DataFrame:
         """The rows that an upsert has set."""
-        return self._read("changes", version).where(~F.col(_REMOVED)).drop(_REMOVED)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a version, by default the latest."""
-        snapshot, numbers = self._layers(version)
-        if not numbers:
-            if snapshot is None:
-                raise PanelError(f"{self.folder.path} holds no table yet")
-            return self._read("snapshot", snapshot).drop(_REMOVED)
-
-        changes = union_all(self._read("changes", number).withColumn("_version", F.lit(number)) for number in numbers)
-        if len(numbers) > 1:
-            changes = changes.groupBy(*self.key).agg(F.max_by(F.struct("*"), "_version").alias("row")).select("row.*")
-        rows = changes.where(~F.col(_REMOVED)).drop(_REMOVED, "_version")
-        if snapshot is None:
-            return rows
-        unchanged = self._read("snapshot", snapshot).join(changes.select(*self.key), self.key, "left_anti")
-        return rows.unionByName(unchanged.drop(_REMOVED))
-
-    def _layers(self, version: int | None) -> tuple[int | None, list[int]]:
-        """The latest snapshot up to a version, if there is one, and the changes that follow it."""
-        numbers = {"snapshot": [], "changes": []}
-        for name in self.folder.names():
-            kind, number = name.split("-")
-            if version is None or int(number) <= version:
-                numbers[kind].append(int(number))
-        snapshot = max(numbers["snapshot"], default=None)
-        return snapshot, [number for number in numbers["changes"] if snapshot is None or number > snapshot]
-
-    def _read(self, kind: str, version: int) -> DataFrame:
-        path, spark = self.folder.path_of(_name(kind, version)), self.folder.spark
+        return self._read(_name("changes", version)).where(~F.col(_REMOVED)).drop(_REMOVED)
+
+    def read(self, version: int | None = None, touched: Touched | None = None) -> DataFrame:
+        """The table as of a version, by default the latest.
+
+        With ``touched`` values of the first key column, each layer is narrowed to them as it is scanned.
+        """
+
+        def scan(name: str) -> DataFrame:
+            return touched.join(self._read(name, touched.in_buckets), self.key) if touched else self._read(name)
+
+        snapshot, layers = self._layers(version)
+        if not layers and not snapshot:
+            raise PanelError(f"{self.folder.path} holds no table yet")
+        rows = [scan(snapshot)] if snapshot else []
+        if layers:
+            changes = self._latest(list(map(scan, layers)))
+            unchanged = (old.join(changes.select(*self.key), self.key, "left_anti") for old in rows)
+            rows = [changes.where(~F.col(_REMOVED)), *unchanged]
+        return union_all(rows).select(*map(quoted, self._schema.names))
+
+    def superseded(self, version: int) -> list[str]:
+        """The paths that only versions before ``version`` need. Removing them expires those versions."""
+        snapshot, layers = self._layers(version)
+        old = (name for name in self.folder.names() if _version(name) < version and name not in (snapshot, *layers))
+        return list(map(self.folder.path_of, old))
+
+    def _latest(self, layers: list[DataFrame]) -> DataFrame:
+        if len(layers) == 1:
+            return layers[0]
+        stacked = union_all(rows.withColumn("_age", F.lit(-number)) for number, rows in enumerate(layers))
+        return stacked.groupBy(*self.key).agg(F.min_by(F.struct("*"), "_age").alias("row")).select("row.*").drop("_age")
+
+    def _layers(self, version: int | None) -> tuple[str | None, list[str]]:
+        """The latest snapshot up to a version, if there is one, and the fewest layers that hold all changes since."""
+        names = [name for name in self.folder.names() if version is None or _version(name) <= version]
+
+        def after(kind: str, *others: str) -> list[str]:
+            since = max(map(_version, others), default=-1)
+            return [name for name in names if name.startswith(kind) and _version(name) > since]
+
+        snapshot = after("snapshot")[-1:]
+        merged = after("merged", *snapshot)[-1:]
+        return next(iter(snapshot), None), merged + after("changes", *snapshot, *merged)
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        self.folder.publish_table(name, rows.withColumn(_BUCKET, _bucket(self.key[0])).sortWithinPartitions(_BUCKET))
+
+    def _read(self, name: str, in_buckets: Column | None = None) -> DataFrame:
+        path, spark = self.folder.path_of(name), self.folder.spark
         if self._schema is None:
-            self._schema = spark.read.parquet(path).drop(_REMOVED).schema
-        return spark.read.schema(StructType(list(self._schema)).add(_REMOVED, "boolean")).parquet(path)
+            self._schema = spark.read.parquet(path).drop(_REMOVED, _BUCKET).schema
+        stored = StructType(list(self._schema)).add(_REMOVED, "boolean").add(_BUCKET, "integer")
+        rows = spark.read.schema(stored).parquet(path)
+        return (rows if in_buckets is None else rows.where(in_buckets)).drop(_BUCKET)
+
+
+def _bucket(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(_BUCKETS)).cast("int")
 
 
 def _name(kind: str, version: int) -> str:
     return f"{kind}-{version:010d}"
+
+
+def _version(name: str) -> int:
+    return int(name.partition("-")[2])

@@ -5,9 +5,17 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from panelspark.session import checkpoint
+from panelspark.session import checkpoint, default_settings, start_job
 from panelspark.sources.folders import Folder
 
+# State grows with the data, so it is kept off the heap, and a batch uploads only its changes to it.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job that turns each micro-batch into the next version of its stored tables.
@@ -17,7 +25,7 @@ class StreamJob(ABC):
     """
 
     def __init__(self, folder: Folder):
-        self.folder, self.spark = folder, folder.spark
+        self.folder, self.spark = folder, start_job(folder.spark)
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start on a streaming DataFrame, or resume where the last run in the folder stopped.
@@ -25,14 +33,15 @@ class StreamJob(ABC):
         ``trigger`` is that of ``DataStreamWriter``. By default the job ends once it has caught up.
         """
         self.initialize()
-        return (
+        writer = (
             self.updates(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.folder.path_of("progress"))
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self._on_batch)
-            .start()
         )
+        with default_settings(self.spark, _STATE_SETTINGS):
+            return writer.start()
 
     def initialize(self) -> None:
         """Write what the tables hold before any input as their version 0, unless that is done already."""
@@ -54,7 +63,7 @@ class StreamJob(ABC):
 
 
 class StatefulJob(StreamJob):
-    """A job whose ``updates`` are a streaming aggregation, so that ``apply`` sees only the groups that changed."""
+    """A job whose ``updates`` keep state, so that ``apply`` sees only what is new or has changed."""
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The state advances as the batch is read, which must happen in full even if ``apply`` has nothing to do.

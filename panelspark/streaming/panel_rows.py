@@ -1,25 +1,30 @@
 """Jobs on a stream of panel rows that arrive in any order. ``keys`` are the distinct keys that have a shape."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.columns import KEY, LINE, MEASURES, PROFILE, YEAR
+from panelspark.columns import CLUSTER_ID, FEATURES, KEY, LINE, MEASURES, PROFILE, YEAR
 from panelspark.errors import TooFewPointsError
 from panelspark.operators import kmeans
+from panelspark.operators.frames import with_constants
 from panelspark.operators.imputation import gap_estimates
 from panelspark.operators.kmeans import PointBlocks, Start
 from panelspark.operators.matching import keyed
 from panelspark.operators.profiles import profile_regions
-from panelspark.operators.scaling import standardize
+from panelspark.operators.scaling import is_complete, standardize
 from panelspark.operators.series import in_series
 from panelspark.operators.skew import Lookup
 from panelspark.operators.tier_model import TierModel
 from panelspark.operators.tiers import DEFAULT_TIERING, Tiering, label_tiers
 from panelspark.session import checkpoint
 from panelspark.sources.folders import Folder
-from panelspark.sources.stored_tables import AppendTable, UpsertTable
+from panelspark.sources.stored_tables import Touched, UpsertTable
 from panelspark.streaming.job import StatefulJob, StreamJob
 
+# A deviation that is taken from sums of squares is noise below this share of the mean.
+_NOISE = 1e-6
+
 
 class ProfileStream(StatefulJob):
     """Keeps each region's profile current. The state is one fixed-size aggregate per key."""
@@ -42,37 +47,23 @@ class ProfileStream(StatefulJob):
 class OnlineTierStream(ProfileStream):
     """Keeps the tier centres learning, and saves them with their scaling after each batch.
 
-    A batch moves the saved centres on from where they were. Centres that only ever move a little
-    can stay stuck in a pattern of the early data. So each time the changed profiles add up to the
-    share ``upheaval`` of all, fresh starts compete with them in the same passes.
+    Each cluster is kept as the count, sums and sums of squares of its members, from which centres and
+    scales follow. A batch takes its changed profiles out of their old clusters and adds them to the nearest,
+    and reads no others. Centres that only ever move a little can stay stuck in a pattern of the early data.
+    So when the changed profiles add up to the share ``upheaval`` of all, or a scale jumps by as much, all
+    profiles are fitted again, from the saved centres and from fresh starts.
     """
 
     def __init__(self, folder: Folder, keys: DataFrame, tiering: Tiering = DEFAULT_TIERING, upheaval: float = 0.1):
         super().__init__(folder, keys)
         self.tiering, self.upheaval = tiering, upheaval
-        self.models = UpsertTable(folder / "model", ["cluster_raw"])
+        self.members = UpsertTable(folder / "members", [KEY])
+        self.models = UpsertTable(folder / "model", [CLUSTER_ID])
 
     def apply(self, batch: DataFrame, version: int) -> None:
         super().apply(batch, version)
-        if self.models.has(version):
-            return
-        scaled = standardize(checkpoint(self.profiles.read(version)))
-        if not scaled.moments:
-            return
-        moments, settings = scaled.moments[None], self.tiering.kmeans
-
-        starts, unchallenged = [], self.profiles.changes(version).count()
-        if self.models.exists():
-            saved = self.models.read()
-            starts.append(Start(None, 0, moments.standardize(TierModel.from_table(saved).centres)))
-            unchallenged += saved.first()["unchallenged_changes"]
-        with PointBlocks(scaled) as blocks:
-            if not starts or unchallenged >= self.upheaval * moments.count:
-                starts, unchallenged = starts + kmeans.seed_starts(blocks, settings), 0
-            best = kmeans.cheapest(kmeans.refine(blocks, starts, settings)).get(None)
-        if best:
-            model = TierModel.from_standardized(best.centres, moments).to_table(self.spark)
-            self.models.replace(version, model.withColumn("unchallenged_changes", F.lit(unchallenged).cast("bigint")))
+        if not self.models.has(version) and not (self.models.has(version - 1) and self._follow(version)):
+            self._refit(version)
 
     def result(self) -> DataFrame:
         if not self.models.exists():
@@ -81,6 +72,55 @@ class OnlineTierStream(ProfileStream):
         centres = scaled.moments[None].standardize(TierModel.from_table(self.models.read()).centres)
         return label_tiers(scaled, {None: centres}, self.tiering).drop(*scaled.axes)
 
+    def _follow(self, version: int) -> bool:
+        """Update the clusters from the batch's profiles alone, unless it is time for a new fit."""
+        saved, changed = self.models.read(version - 1), self.profiles.changes(version)
+        clusters = sorted(saved.select(CLUSTER_ID, "sums", "unchallenged_changes").collect())
+        before = np.array([cluster.sums for cluster in clusters])
+        unchallenged = clusters[0].unchallenged_changes + changed.count()
+        if unchallenged >= self.upheaval * before[:, 0].sum():
+            return False
+
+        joining = TierModel.from_table(saved).score(changed.where(is_complete())).select(KEY, *FEATURES, CLUSTER_ID)
+        leaving = self.members.read(version - 1, Touched(changed.select(KEY)))
+        after = before + self._sums(joining) - self._sums(leaving)
+        if not after[:, 0].all() or np.abs(_scales(after) / _scales(before) - 1).max() > self.upheaval:
+            return False
+        self.members.upsert(version, joining)
+        self._save(version, after, unchallenged)
+        return True
+
+    def _refit(self, version: int) -> None:
+        scaled = standardize(checkpoint(self.profiles.read(version).select(KEY, *FEATURES)))
+        settings = self.tiering.kmeans
+        if not scaled.moments:
+            return
+        with PointBlocks(scaled, settings.seed) as blocks:
+            starts = kmeans.seed_starts(blocks, settings)
+            if self.models.exists():
+                centres = TierModel.from_table(self.models.read()).centres
+                starts.append(Start(None, 0, scaled.moments[None].standardize(centres)))
+            best = kmeans.cheapest(kmeans.refine(blocks, starts, settings)).get(None)
+        if best:
+            assigned = kmeans.assign(scaled.points, scaled.axes, {None: best.centres})
+            self.members.replace(version, assigned.select(KEY, *FEATURES, F.col(CLUSTER_ID).cast("bigint")))
+            self._save(version, self._sums(self.members.read(version)), unchallenged=0)
+
+    def _sums(self, members: DataFrame) -> np.ndarray:
+        """A row per cluster: its count, the sums of the features, and the sums of their squares."""
+        terms = (F.sum(F.col(name) ** power) for power in (1, 2) for name in FEATURES)
+        sums = np.zeros((self.tiering.kmeans.k, 1 + 2 * len(FEATURES)))
+        for cluster, *values in members.groupBy(CLUSTER_ID).agg(F.count("*"), *terms).collect():
+            sums[cluster] = values
+        return sums
+
+    def _save(self, version: int, sums: np.ndarray, unchallenged: int) -> None:
+        centres, _ = np.hsplit(sums[:, 1:] / sums[:, :1], 2)
+        model = TierModel(tuple(range(len(sums))), centres, np.tile(_scales(sums), (len(sums), 1)))
+        by_cluster = dict(enumerate(sums.tolist()))
+        rows = with_constants(model.to_table(self.spark), "sums", "array<double>", by_cluster, CLUSTER_ID)
+        self.models.replace(version, rows.withColumn("unchallenged_changes", F.lit(unchallenged).cast("bigint")))
+
 
 class GapFillStream(StreamJob):
     """Estimates missing values as rows arrive.
@@ -93,14 +133,21 @@ class GapFillStream(StreamJob):
     def __init__(self, folder: Folder, keys: DataFrame):
         super().__init__(folder)
         self.keys = Lookup(keys, [KEY])
-        self.rows = AppendTable(folder / "rows")
+        self.rows = UpsertTable(folder / "rows", [KEY, LINE])
         self.estimates = UpsertTable(folder / "estimates", [LINE, "measure"])
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.rows.append(version, self.keys.join(keyed(batch).select(KEY, LINE, YEAR, *MEASURES), [LINE]))
-        rows = self.rows.read()
-        touched = rows.where(F.col("version") == version).select(KEY).distinct()
-        self.estimates.upsert(version, gap_estimates(in_series(rows, touched, MEASURES)))
+        self.rows.upsert(version, self.keys.join(keyed(batch).select(KEY, LINE, YEAR, *MEASURES), [LINE]))
+        touched = Touched(self.rows.changes(version).select(KEY))
+        series = in_series(checkpoint(self.rows.read(version, touched)), touched.table, MEASURES)
+        self.estimates.upsert(version, gap_estimates(series))
 
     def result(self) -> DataFrame:
         return self.estimates.read()
+
+
+def _scales(sums: np.ndarray) -> np.ndarray:
+    """The features' population deviations over all clusters, with 1 for a constant feature."""
+    means, squares = np.split(sums[:, 1:].sum(axis=0) / sums[:, 0].sum(), 2)
+    deviations = np.sqrt((squares - means**2).clip(0))
+    return np.where(deviations > _NOISE * np.abs(means), deviations, 1.0)

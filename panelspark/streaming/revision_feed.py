@@ -13,10 +13,10 @@ from panelspark.operators.profiles import profile_regions
 from panelspark.operators.revisions import VERSION, is_delete, is_upsert
 from panelspark.operators.skew import Lookup
 from panelspark.operators.tier_model import TierModel
-from panelspark.plans.panel_store import PanelStore, profile_keys, touched_keys
+from panelspark.plans.panel_store import PanelStore
 from panelspark.session import checkpoint
 from panelspark.sources.folders import Folder
-from panelspark.sources.stored_tables import AppendTable, UpsertTable
+from panelspark.sources.stored_tables import AppendTable, Touched, UpsertTable
 from panelspark.streaming.job import StatefulJob, StreamJob
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -88,26 +88,34 @@ class TierScoringStream(_RevisedPanelStream):
     """Keeps every region's tier under a saved model current, and logs each change of tier.
 
     In the log a null ``previous_cluster`` is a new region, and a null ``cluster`` one that has no rows left.
+    Revisions find their rows by line and profiles by key, so the rows are kept a second time, by key.
     """
 
     def __init__(self, folder: Folder, panel: DataFrame, keys: DataFrame, model: TierModel):
         super().__init__(folder, panel, keys)
         self.model = model
+        self.series = UpsertTable(folder / "series", [KEY, LINE])
         self.tiers = UpsertTable(folder / "tiers", [KEY])
         self.log = AppendTable(folder / "tier_changes")
 
     def initialize(self) -> None:
         super().initialize()
         if not self.tiers.has(0):
+            self.series.replace(0, self.store.rows(0).select(*self._KEPT))
             initial = keep_matched_regions(profile_regions(self.store.rows(0), labels=()), self.keys.table)
             self.tiers.replace(0, self.model.score(initial).select(KEY, LABEL, COLOR, "distance"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         super().apply(batch, version)
-        touched = touched_keys(self.keys.table, self.store.withdrawn(version), self.store.added(version))
-        scored = self.model.score(profile_keys(self.store.rows(version), touched, labels=()))
+        added, withdrawn = (rows(version).select(*self._KEPT) for rows in (self.store.added, self.store.withdrawn))
+        gone = withdrawn.select(KEY, LINE).join(added, [KEY, LINE], "left_anti")
+        self.series.upsert(version, added.unionByName(gone, allowMissingColumns=True), removed=F.col(YEAR).isNull())
+
+        touched = Touched(self.keys.join(added.union(withdrawn), [LINE]).select(KEY))
+        profiles = profile_regions(self.series.read(version, touched), labels=())
+        scored = self.model.score(touched.table.join(profiles, KEY, "left"))
         tier = F.when(F.col("panel_rows").isNotNull(), F.col(LABEL)).alias(LABEL)
-        previous = touched.join(self.tiers.read(version - 1), [KEY]).select(KEY, F.col(LABEL).alias("previous_cluster"))
+        previous = self.tiers.read(version - 1, touched).select(KEY, F.col(LABEL).alias("previous_cluster"))
         compared = checkpoint(scored.select(KEY, tier, COLOR, "distance").join(previous, KEY, "left"))
 
         self.tiers.upsert(version, compared.drop("previous_cluster"), removed=F.col(LABEL).isNull())
@@ -128,11 +136,8 @@ class FeedQualityStream(StatefulJob):
         self.days = UpsertTable(folder / "days", ["issue_day"])
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        # A revision is new in the one batch that is both the first and the last to hold it. Unlike
-        # dropDuplicates this merges copies before the shuffle, however many there are of one revision.
         facts = keyed(stream).select("revision_id", "change_kind", "issued_at", "received_at", KEY, YEAR, *MEASURES)
-        copies = facts.withColumn("batch_time", F.current_timestamp()).groupBy(*facts.columns)
-        return copies.agg(F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new")
+        return facts.dropDuplicates(["revision_id"])
 
     def apply(self, batch: DataFrame, version: int) -> None:
         issued = F.unix_micros("issued_at")
