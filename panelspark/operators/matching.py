@@ -14,6 +14,8 @@ from panelspark.operators.boundaries import feature_keys, with_feature_names
 from panelspark.operators.frames import side_by_side, with_column_once
 from panelspark.operators.skew import salted_join
 
+_COUNTS = ("panel_rows", "null_names", *(f"{name}_missing" for name in MEASURES))
+
 
 def with_clean_names(panel: DataFrame) -> DataFrame:
     """Add both names in cleaned form. Null stays null."""
@@ -56,15 +58,19 @@ def key_ledger(rows: DataFrame, features: DataFrame) -> DataFrame:
     Beside ``panel_rows``, ``features`` and ``matched`` it holds ``null_names``, the rows under the
     empty key whose name is null rather than blank, and ``<measure>_missing``.
     """
-    marks = {
-        "panel_rows": F.lit(True),
-        "null_names": F.col(GEO_NAME).isNull(),
-        **{f"{name}_missing": F.col(name).isNull() for name in MEASURES},
-    }
-    sides = rows.select(KEY, *(mark.alias(name) for name, mark in marks.items())).unionByName(
-        feature_keys(features).withColumn("features", F.lit(True)), allowMissingColumns=True
-    )
-    counts = sides.groupBy(KEY).agg(*(F.count_if(name).alias(name) for name in [*marks, "features"]))
+    return ledger_from_tallies(_marks(rows), features)
+
+
+def name_tallies(rows: DataFrame) -> DataFrame:
+    """The panel reduced to counts by key and display name, from which ledger and ``match_counts`` both follow."""
+    return _marks(rows).groupBy(KEY, NAME).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
+def ledger_from_tallies(tallies: DataFrame, features: DataFrame) -> DataFrame:
+    """The ``key_ledger`` of the rows whose ``name_tallies`` are given."""
+    shapes = feature_keys(features).withColumn("features", F.lit(1))
+    sides = tallies.drop(NAME).unionByName(shapes, allowMissingColumns=True)
+    counts = sides.groupBy(KEY).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in [*_COUNTS, "features"]))
     return with_column_once(counts, "matched", F.expr(f"panel_rows > 0 AND features > 0 AND {KEY} != ''"))
 
 
@@ -147,3 +153,8 @@ def match_by_alt_name(rows: DataFrame, features: DataFrame) -> DataFrame:
         status.alias("status"),
         F.when(candidates == 1, F.col("candidate")).alias("boundary_key"),
     )
+
+
+def _marks(rows: DataFrame) -> DataFrame:
+    marks = (F.lit(True), *(F.col(name).isNull() for name in (GEO_NAME, *MEASURES)))
+    return rows.select(KEY, NAME, *(mark.cast("int").alias(name) for name, mark in zip(_COUNTS, marks, strict=True)))

@@ -14,6 +14,7 @@ from panelspark.functions.names import CITY_PREFIXES, has_prefix
 from panelspark.functions.numbers import round_scaled
 from panelspark.operators.frames import stack
 from panelspark.operators.ranking import top_per_group
+from panelspark.operators.series import year_or_last
 
 
 def first_known(column: str, order: Sequence[str]) -> Column:
@@ -101,6 +102,7 @@ def top_movers(profiles: DataFrame, size: int = 10) -> DataFrame:
 
 
 def _place_if_known(column: str, order: Sequence[str]) -> Column:
+    parts = [year_or_last() if name == YEAR else F.col(name) for name in order]
     # A bare number instead of a struct lets Spark aggregate by hashing instead of sorting.
-    place = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    place = parts[0] if len(parts) == 1 else F.struct(*parts)
     return F.when(F.col(column).isNotNull(), place)

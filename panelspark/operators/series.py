@@ -5,21 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from panelspark.columns import KEY, POSITION, SERIES_ORDER
-from panelspark.operators.skew import BLOCK, Split, split_groups
+from panelspark.columns import KEY, LINE, POSITION, YEAR
+from panelspark.operators.skew import BLOCK, Split, split_counted_groups, split_groups
 
 
 def in_series(rows: DataFrame, keys: DataFrame, neighbours_of: Sequence[str] = ()) -> DataFrame:
     """The rows of the distinct ``keys``, numbered from 1 in ``series_pos`` by year and then source order.
 
-    For each measure in ``neighbours_of``, a row also gets the nearest other known value on either
-    side, for ``estimate`` and ``placement`` to read. Long series are worked on in blocks, and
-    selecting the keys shares its shuffle with the windows.
+    Rows without a year come last. For each measure in ``neighbours_of``, a row also gets the nearest other
+    known value on either side, for ``estimate`` and ``placement`` to read. Long series are worked on in
+    blocks, and selecting the keys shares its shuffle with the windows. If ``keys`` has each key's
+    ``panel_rows``, the rows need not be counted and probed to find the long series.
     """
-    split = split_groups(rows, [KEY], SERIES_ORDER)
+    rows, order = rows.withColumn("_year", year_or_last()), ["_year", LINE]
+    if "panel_rows" in keys.columns:
+        split = split_counted_groups(rows, [KEY], order, keys.select(KEY, "panel_rows"), neighbours_of)
+    else:
+        split = split_groups(rows, [KEY], order)
     edges = _block_edges(split, neighbours_of)
     numbered = (
-        split.join(keys)
+        split.join(keys.select(KEY))
         .join(edges, split.unit, "left")
         .withColumn(POSITION, F.row_number().over(split.within_block) + F.zeroifnull("_offset"))
     )
@@ -27,10 +32,15 @@ def in_series(rows: DataFrame, keys: DataFrame, neighbours_of: Sequence[str] = (
     return (
         with_neighbours(numbered, split.within_block, POSITION, neighbours_of)
         .withColumns({side: F.coalesce(side, f"{side}_block") for side in sides})
-        .drop(BLOCK, "_offset", *(f"{side}_block" for side in sides))
+        .drop(BLOCK, "_year", "_offset", *(f"{side}_block" for side in sides))
     )
 
 
+def year_or_last() -> Column:
+    """The year for ordering rows, which is beyond all years if there is none."""
+    return F.coalesce(F.col(YEAR).cast("long"), F.lit(2**63 - 1))
+
+
 def with_neighbours(rows: DataFrame, window: WindowSpec, at: str, measures: Sequence[str]) -> DataFrame:
     """Add each measure's nearest known point before and after the row within ``window``, located by ``at``."""
     points = {f"_{name}_point": _point(F.col(at), F.col(name)) for name in measures}

@@ -9,18 +9,20 @@ As in Spark's range partitioning, the cuts come from a small random probe of the
 only where a row is processed. Every row is kept, and no result depends on the probe.
 """
 
+import math
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from panelspark.session import checkpoint, parallel_tasks
 
 BLOCK = "_block"
+RANGE = "_range"
 
 # Session settings: groups up to this many rows are never split, and lookups up to this size are broadcast.
 HEAVY_ROWS_SETTING = "spark.panelspark.minHeavyGroupRows"
@@ -33,28 +35,29 @@ _DEFAULT_BROADCAST_BYTES = 16 * 2**20
 _MAX_SHARES = 8192
 _PROBES_PER_SHARE = 64
 _BLOCKS_PER_SHARE = 16
+# A sorted output gets a further part for each fifth of the rows at which a group may be heavy.
+_RANGES_PER_HEAVY_GROUP = 5
 
 
 @dataclass(frozen=True)
 class Split:
-    """Rows with a ``BLOCK`` number that never falls along the order of their group."""
+    """Rows with a ``BLOCK`` number that never falls along the order of their group.
+
+    ``heavy_rows`` are those of the groups that are split. If there are any, ``blocks_of_group`` gives the
+    numbers of a group's own blocks from its columns.
+    """
 
     rows: DataFrame
     group: tuple[str, ...]
     order: tuple[str, ...]
-    is_heavy: Column
-    last_block: int
+    heavy_rows: DataFrame
+    blocks_of_group: Column | None
 
     @property
     def unit(self) -> list[str]:
         """The columns that identify one block of one group."""
         return [*self.group, BLOCK]
 
-    @property
-    def heavy_rows(self) -> DataFrame:
-        """The rows of the groups that are split."""
-        return self.rows.where(self.is_heavy)
-
     @property
     def within_block(self) -> WindowSpec:
         """The window over the rows of one block."""
@@ -67,10 +70,9 @@ class Split:
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with at most one row per group. ``within_block`` can reuse the join's shuffle."""
-        if self.last_block == 0:
+        if self.blocks_of_group is None:
             return self.rows.join(table, list(self.group), how)
-        blocks = F.sequence(F.lit(0), F.when(self.is_heavy, self.last_block).otherwise(0))
-        return self.rows.join(table.withColumn(BLOCK, F.explode(blocks)), self.unit, how)
+        return self.rows.join(table.withColumn(BLOCK, F.explode(self.blocks_of_group)), self.unit, how)
 
 
 def split_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Split:
@@ -78,15 +80,71 @@ def split_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
 
     This counts and probes ``rows``, which should therefore be a plain scan or a checkpoint.
     """
-    heavy, cuts = _probe(rows, group, order)
-    if not cuts:
-        return Split(rows.withColumn(BLOCK, F.lit(0)), tuple(group), tuple(order), F.lit(False), 0)
+    total = rows.count()
+    share = _share(rows.sparkSession, total)
+    probes = _probe(_places(rows, group, order), _PROBES_PER_SHARE / share) if total > share else []
+    hits = Counter(place[0] for place, _ in probes)
+    heavy = {digest for digest, count in hits.items() if count > min(share, _PROBES_PER_SHARE)}
+    return _split(rows, group, order, heavy, _cuts([probe for probe in probes if probe[0][0] in heavy], share))
 
-    quoted = ", ".join(f"`{name}`" for name in group)
-    is_heavy = F.expr(f"xxhash64({quoted}) IN ({', '.join(f'{digest}L' for digest in sorted(heavy))})")
-    bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.select(*order).schema)))
-    block = F.coalesce(F.when(is_heavy, _bounds_passed(F.struct(*order), bounds, len(cuts))), F.lit(0))
-    return Split(rows.withColumn(BLOCK, block), tuple(group), tuple(order), is_heavy, len(cuts))
+
+def split_counted_groups(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], sizes: DataFrame, carried: Sequence[str]
+) -> Split:
+    """The same for the groups in ``sizes``, whose last column is their exact number of rows. No other is split.
+
+    This reads ``rows`` once if a group is heavy, and else not at all. ``heavy_rows`` are then stored, with
+    only the ``carried`` columns beside those of group and order.
+    """
+    size = F.col(sizes.columns[-1])
+    total, largest = sizes.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
+    share = _share(rows.sparkSession, total)
+    if largest <= share:
+        return _split(rows, group, order, (), [])
+    heavy = [digest for (digest,) in sizes.where(size > share).select(F.xxhash64(*group)).collect()]
+    narrow = checkpoint(rows.select(*group, *order, *carried).where(_is_among(group, heavy)))
+    cuts = _cuts(_probe(_places(narrow, group, order), _PROBES_PER_SHARE / share), share)
+    return replace(_split(rows, group, order, heavy, cuts), heavy_rows=_split(narrow, group, order, heavy, cuts).rows)
+
+
+def in_ranges(rows: DataFrame, order: Sequence[str], probed: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to tasks by even, ascending ranges of ``order``, whose numbers are added as ``RANGE``.
+
+    Spark's own range partitioning computes whole rows to sample them. This reads only the ``order`` columns,
+    of the rows or of a cheaper table that is ``probed`` in their place.
+    """
+    spark, places = rows.sparkSession, (rows if probed is None else probed).select(*order)
+    total = places.count()
+    wanted = math.ceil(total * _RANGES_PER_HEAVY_GROUP / _setting(spark, HEAVY_ROWS_SETTING, _DEFAULT_HEAVY_ROWS))
+    count = min(wanted, parallel_tasks(spark), _MAX_SHARES)
+    probes = _probe(places, _PROBES_PER_SHARE * count / total) if count > 1 else []
+    cuts = [probes[len(probes) * number // count][1] for number in range(1, count)] if probes else []
+    number = _bounds_passed(F.struct(*order), _bounds(cuts, places.schema), max(len(cuts), 1))
+    return rows.withColumn(RANGE, number).repartitionById(len(cuts) + 1, RANGE)
+
+
+def reunite(
+    labels: DataFrame, bulk: DataFrame, row_id: Sequence[str], deal: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Give each row of ``bulk`` the columns of its row in ``labels``, within the one shuffle that ``deal`` makes.
+
+    A join would shuffle the bulk by hash, and the output's own partitioning would then move it again.
+    ``deal`` must partition by some of the ``row_id`` columns.
+    """
+    added = [name for name in labels.columns if name not in row_id]
+    marked = labels.select(*labels.drop(*added).columns, F.struct(*added).alias("_labels"))
+    dealt = deal(bulk.withColumn("_is_bulk", F.lit(True)).unionByName(marked, allowMissingColumns=True))
+    filled = dealt.withColumn("_labels", F.lag("_labels").over(Window.partitionBy(*row_id).orderBy("_is_bulk")))
+    return filled.where("_is_bulk").select("*", "_labels.*").drop("_is_bulk", "_labels")
+
+
+def reunite_in_order(
+    labels: DataFrame, bulk: DataFrame, row_id: Sequence[str], probed: DataFrame | None = None
+) -> DataFrame:
+    """``reunite``, sorted by ``row_id`` within and across tasks. By default the ``labels`` are ``probed``."""
+    probed = labels if probed is None else probed
+    united = reunite(labels, bulk, [*row_id, RANGE], lambda rows: in_ranges(rows, row_id, probed))
+    return united.sortWithinPartitions(*row_id)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: Sequence[str], how: str) -> DataFrame:
@@ -118,23 +176,49 @@ class Lookup:
         return salted_join(rows, self.table, self.on, row_id, how)
 
 
-def _probe(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> tuple[set[int], list[str]]:
-    """The hashes of the heavy groups, and as JSON the order values that cut their rows into even blocks."""
-    spark = rows.sparkSession
-    total = rows.count()
+def _split(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], heavy: Collection[int], cuts: list[str]
+) -> Split:
+    """Blocks are numbered through all heavy groups, in the order of the groups' hashes. Other groups have block 0."""
+    if not cuts:
+        whole = rows.withColumn(BLOCK, F.lit(0))
+        return Split(whole, tuple(group), tuple(order), whole.where(F.lit(False)), None)
+    digest, is_heavy = F.xxhash64(*group), _is_among(group, heavy)
+    bounds = _bounds(cuts, _places(rows, group, order).schema)
+    passed = _bounds_passed(F.struct(digest.alias("_digest"), *order), bounds, len(cuts))
+    blocked = rows.withColumn(BLOCK, F.coalesce(F.when(is_heavy, passed), F.lit(0)))
+    first, last = (_bounds_passed(end, bounds["_digest"], len(cuts)) for end in (F.try_add(digest, F.lit(-1)), digest))
+    blocks = F.when(is_heavy, F.sequence(first, last)).otherwise(F.array(F.lit(0)))
+    return Split(blocked, tuple(group), tuple(order), blocked.where(is_heavy), blocks)
+
+
+def _share(spark: SparkSession, total: int) -> float:
     shares = min(2 * parallel_tasks(spark), _MAX_SHARES)
-    share = max(total / shares, _setting(spark, HEAVY_ROWS_SETTING, _DEFAULT_HEAVY_ROWS))
-    if total <= share:
-        return set(), []
-
-    fraction = min(1.0, _PROBES_PER_SHARE / share)
-    place = F.struct(*order)
-    probes = rows.sample(fraction, seed=0).select(place, F.xxhash64(*group), F.to_json(place)).collect()
-    hits = Counter(digest for _, digest, _ in probes)
-    heavy = {digest for digest, count in hits.items() if count > share * fraction}
-    places = [text for _, digest, text in sorted(probes, key=_nulls_first) if digest in heavy]
-    step = max(1, round(share * fraction / _BLOCKS_PER_SHARE))
-    return heavy, places[step::step]
+    return max(total / shares, _setting(spark, HEAVY_ROWS_SETTING, _DEFAULT_HEAVY_ROWS))
+
+
+def _is_among(group: Sequence[str], digests: Collection[int]) -> Column:
+    quoted = ", ".join(f"`{name}`" for name in group)
+    return F.expr(f"xxhash64({quoted}) IN ({', '.join(f'{digest}L' for digest in sorted(digests))})")
+
+
+def _places(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return rows.select(F.xxhash64(*group).alias("_digest"), *order)
+
+
+def _probe(places: DataFrame, fraction: float) -> list[tuple[tuple, str]]:
+    """A sorted sample of the rows, each also as JSON."""
+    place = F.struct("*")
+    return sorted(places.sample(min(1.0, fraction), seed=0).select(place, F.to_json(place)).collect(), key=_nulls_first)
+
+
+def _cuts(probes: list[tuple[tuple, str]], share: float) -> list[str]:
+    step = max(1, round(min(share, _PROBES_PER_SHARE) / _BLOCKS_PER_SHARE))
+    return [text for _, text in probes[step::step]]
+
+
+def _bounds(cuts: list[str], schema: StructType) -> Column:
+    return F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(schema)))
 
 
 def _nulls_first(value: object) -> tuple:
