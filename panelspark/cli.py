@@ -66,7 +66,10 @@ def _segment(arguments: argparse.Namespace) -> None:
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    result = ready_made_jobs()[arguments.name](session_builder().getOrCreate(), arguments.data)
+    job, folder = ready_made_jobs()[arguments.name], {"out": arguments.files} if arguments.files else {}
+    if folder and "out" not in inspect.signature(job).parameters:
+        raise PanelError(f"{arguments.name} writes no files of its own")
+    result = job(session_builder().getOrCreate(), arguments.data, **folder)
     if arguments.out:
         result.write.parquet(arguments.out)
     else:
@@ -87,7 +90,10 @@ def _release(arguments: argparse.Namespace) -> Release:
         palette=tuple(arguments.palette),
         seed=arguments.seed,
     )
-    return Release(Folder(session_builder().getOrCreate(), arguments.out), options)
+    release = Release(Folder(session_builder().getOrCreate(), arguments.out), options)
+    if arguments.rebuild:
+        release.start_over()
+    return release
 
 
 def _panel(release: Release, arguments: argparse.Namespace) -> DataFrame:
@@ -96,7 +102,7 @@ def _panel(release: Release, arguments: argparse.Namespace) -> DataFrame:
         return spark.read.parquet(path)
     if arguments.panel_format == "delivery":
         return as_panel(ingest_panel_files(release, read_delivery(spark, path)))
-    return ingest_panel_csv(release, path, multiline=arguments.panel_format == "csv")
+    return ingest_panel_csv(release, path)
 
 
 def _shapes(release: Release, arguments: argparse.Namespace) -> Shapes:
@@ -110,10 +116,11 @@ def _parser() -> argparse.ArgumentParser:
     panel.add_argument("--panel", required=True, help="file, folder or glob of the raw panel")
     panel.add_argument(
         "--panel-format",
-        choices=["csv", "csv-lines", "delivery", "parquet"],
+        choices=["csv", "delivery", "parquet"],
         default="csv",
-        help="csv-lines has no line breaks in cells and is read in parallel; a delivery has files of differing layout",
+        help="with csv a broken file stops the run; of a delivery, bad files and lines are set aside",
     )
+    panel.add_argument("--rebuild", action="store_true", help="set the folder's outputs aside and make them anew")
 
     defaults = Options()
     release = argparse.ArgumentParser(add_help=False)
@@ -139,9 +146,11 @@ def _parser() -> argparse.ArgumentParser:
     add("prepare", _prepare, "clean, match and treat gaps, and write the processed panel", panel, release)
     segment = add("segment", _segment, "tier a processed panel and write the four dashboard datasets", release)
     segment.add_argument("--processed", help="processed panel CSV, if not that of the release folder")
+    segment.set_defaults(rebuild=False)
     add("jobs", _list_jobs, "list the ready-made jobs")
     job = add("run", _run_job, "run a ready-made job on a folder of tables")
     job.add_argument("name", choices=ready_made_jobs(), metavar="name")
     job.add_argument("--data", required=True, help="folder of the input tables")
     job.add_argument("--out", help="new folder for the result as Parquet; without it the first rows are shown")
+    job.add_argument("--files", help="folder for the files that the job itself writes, such as a map or a model")
     return parser

@@ -23,6 +23,10 @@ class IncompleteProfilesError(PanelError):
         self.report = report
 
 
+class StaleReleaseError(PanelError):
+    """A release folder holds outputs that were made from other input or under other options."""
+
+
 class StageError(PanelError):
     """A stage of a release failed. The original error is the ``__cause__``."""
 

@@ -15,22 +15,21 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_WHOLE_FLOAT = rf'\G((?:{_STRING}|[^".]++|(?!{_WHOLE_FLOAT_END})\.)*+{_WHOLE_FLOAT_END})'
 
 
-def with_parsed_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
+def with_parsed_json(rows: DataFrame, name: str, text: Column, keep_whole_floats: bool = True) -> DataFrame:
     """Add ``text`` parsed as a variant, or null unless it is exactly one JSON value.
 
-    Three habits of Spark's parser are undone. It refuses an object that repeats a name, unless a
-    session setting, which is switched on here, lets the last one count. It turns 7.0 into the integer
-    7, so such numbers are spelled 7.0e0. And it ignores whatever follows the first value, so the text
-    goes into an array whose second element, the text's own hash, must come out right.
+    Two habits of Spark's parser are undone. It turns 7.0 into the integer 7, so with ``keep_whole_floats``
+    such numbers are spelled 7.0e0. And it ignores whatever follows the first value, so the text goes into
+    an array whose second element, the text's own hash, must come out right.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spelled, is_whole, parsed = F.col("_spelled"), F.col("_is_whole"), F.col(name)
     seal = F.xxhash64(spelled)
     sealed = F.concat(F.lit("["), spelled, F.lit(","), seal.cast("string"), F.lit("]"))
     unsealed = F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, F.try_variant_get(parsed, "$[0]", "variant"))
-    floats_kept = F.regexp_replace(text, _UP_TO_WHOLE_FLOAT, "$1e0")
+    if keep_whole_floats:
+        text = F.when(text.rlike(_WHOLE_FLOAT_END), F.regexp_replace(text, _UP_TO_WHOLE_FLOAT, "$1e0")).otherwise(text)
     return (
-        rows.withColumn("_spelled", F.when(text.rlike(_WHOLE_FLOAT_END), floats_kept).otherwise(text))
+        rows.withColumn("_spelled", text)
         .withColumn("_is_whole", is_flat_object(spelled))
         .withColumn(name, F.try_parse_json(F.when(is_whole, spelled).otherwise(sealed)))
         .withColumn(name, F.when(is_whole, parsed).otherwise(unsealed))
@@ -75,11 +74,6 @@ def object_text(*fragments: Column) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", F.array_remove(F.array(*fragments), "")), F.lit("}"))
 
 
-def array_text(element_texts: Column) -> Column:
-    """The text of an array, from the texts of its elements."""
-    return F.concat(F.lit("["), F.array_join(element_texts, ",", "null"), F.lit("]"))
-
-
 def fragment(value: Column) -> Column:
     """The fragment of a struct or map, with nulls written out."""
     # Compact JSON holds no line break, so one marks the end. Cutting by length would build the text twice.

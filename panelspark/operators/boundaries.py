@@ -4,6 +4,9 @@ A table of features has the JSON text of each feature's properties in ``properti
 top-level members count, and anything but a JSON object counts as empty.
 """
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +26,14 @@ from panelspark.operators.frames import require_columns
 
 # The properties that publishing the map takes from a region's profile.
 PUBLISHED_PROPERTIES = (LABEL, COLOR, *FIGURES, NAME)
+_NAME_PROPERTIES = ("name", "alt_name", "name_clean")
 
 
 def with_properties(features: DataFrame) -> DataFrame:
-    """Add the parsed ``properties``."""
+    """Add the parsed ``properties``. If they come member by member, only the names need parsing."""
     require_columns(features, ["properties_json"], "the table of features")
+    if "property_texts" in features.columns:
+        return with_parsed_json(features, "properties", object_text(_delivered(_NAME_PROPERTIES, among=True)))
     return with_parsed_json(features, "properties", F.col("properties_json"))
 
 
@@ -53,10 +59,17 @@ def with_feature_names(features: DataFrame) -> DataFrame:
     )
 
 
+def other_properties(features: DataFrame, names: Iterable[str]) -> Column:
+    """The fragment of all properties but ``names``: as they were delivered if that is known, or else as parsed."""
+    if "property_texts" in features.columns:
+        return _delivered(names, among=False)
+    return other_members(F.col("properties"), names)
+
+
 def store_clean_names(features: DataFrame) -> DataFrame:
     """Set ``name_clean`` and ``alt_name_clean`` in each feature's ``properties_json``, overwriting stored values."""
     names = {name: F.col(name) for name in ("name_clean", "alt_name_clean")}
-    renewed = object_text(other_members(F.col("properties"), names), fields(names))
+    renewed = object_text(other_properties(features, names), fields(names))
     return with_feature_names(features).withColumn("properties_json", renewed).select(features.columns)
 
 
@@ -82,3 +95,8 @@ def property_inventory(features: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("features"), F.min("feature_pos").alias("first_feature"))
         .withColumn("overwritten", F.col("property").isin(*PUBLISHED_PROPERTIES))
     )
+
+
+def _delivered(names: Iterable[str], among: bool) -> Column:
+    chosen = F.map_filter("property_texts", lambda name, _: name.isin(*map(json.dumps, names)) == among)
+    return F.array_join(F.transform(F.map_entries(chosen), lambda each: F.concat_ws(":", each.key, each.value)), ",")

@@ -1,30 +1,46 @@
 """Taking in text files. Each is parsed once, into a Parquet table of the release that later stages read."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from panelspark.columns import REQUIRED
+from panelspark.operators.skew import Lookup
 from panelspark.plans.release import Release, Stage
-from panelspark.sources.csv_delivery import parse_delivery
+from panelspark.session import checkpoint
+from panelspark.sources.csv_delivery import parse_delivery, with_extra_columns
+from panelspark.sources.folders import Folder
 from panelspark.sources.geojson import split_collections
-from panelspark.sources.panel_csv import read_panel_csv
+from panelspark.sources.raw_csv import parse_raw_files, read_panel_csv, refusals
 
 
-def ingest_panel_csv(release: Release, path: str, multiline: bool = True) -> DataFrame:
-    """Store ``read_panel_csv`` as a typed table."""
-    release.run(Stage.INGEST_PANEL, lambda table: read_panel_csv(release.spark, path, multiline).write.parquet(table))
+def ingest_panel_csv(release: Release, path: str) -> DataFrame:
+    """Store ``read_panel_csv`` as a typed table. One broken file fails the stage."""
+    release.run(Stage.INGEST_PANEL, lambda table: read_panel_csv(release.spark, path).write.parquet(table), path)
     return release.spark.read.parquet(release.path_of(Stage.INGEST_PANEL))
 
 
+def ingest_whole_files(folder: Folder, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store all ``records`` of the faultless files of a delivery, and the ``refusals`` of the others."""
+    records = checkpoint(parse_raw_files(files))
+    refused = folder.publish_table("refusals", refusals(records))
+    judged = Lookup(refused.select("file_id", "status"), ["file_id"]).join(records, ["line_no"], "left")
+    loaded = judged.where("status IS NULL").select("file_id", F.expr("line_no - 1 AS record_no"), *REQUIRED, "extra")
+    return folder.publish_table("records", with_extra_columns(loaded, reserved=())), refused
+
+
 def ingest_panel_files(release: Release, files: DataFrame) -> DataFrame:
     """Store ``parse_delivery``. The folder ``outcome=accepted`` is the typed table, beside the quarantine."""
-    return _store_with_quarantine(release, Stage.INGEST_PANEL, parse_delivery(files), "outcome")
+    return _store_with_quarantine(release, Stage.INGEST_PANEL, files, parse_delivery(files), "outcome")
 
 
 def ingest_boundary_files(release: Release, files: DataFrame) -> DataFrame:
     """Store ``split_collections``, with a folder each for features, envelopes and the quarantine."""
-    return _store_with_quarantine(release, Stage.INGEST_BOUNDARIES, split_collections(files), "part")
+    return _store_with_quarantine(release, Stage.INGEST_BOUNDARIES, files, split_collections(files), "part")
 
 
-def _store_with_quarantine(release: Release, stage: Stage, rows: DataFrame, partition_by: str) -> DataFrame:
+def _store_with_quarantine(
+    release: Release, stage: Stage, files: DataFrame, rows: DataFrame, partition_by: str
+) -> DataFrame:
     reader = release.spark.read.schema(rows.schema)
 
     def write(path: str) -> dict:
@@ -32,5 +48,5 @@ def _store_with_quarantine(release: Release, stage: Stage, rows: DataFrame, part
         by_reason = dict(reader.parquet(path).groupBy("reason").count().collect())
         return {"kept": by_reason.pop(None, 0), "set_aside": by_reason}
 
-    release.run(stage, write)
+    release.run(stage, write, files)
     return reader.parquet(release.path_of(stage))

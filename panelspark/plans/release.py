@@ -1,8 +1,9 @@
 """A release: the folder that one dashboard run fills, stage by stage.
 
 Each stage publishes one output atomically, so an output that is there is complete. A run on a folder
-skips the stages that are done, which makes a restart the same call as a first start. New data calls
-for a new folder.
+skips the stages that are done, which makes a restart the same call as a first start. Each output records
+a fingerprint of its inputs, and a run on other inputs is refused unless it asks to start over. The
+manifest is written last, and only a folder that has one is a complete release.
 """
 
 import logging
@@ -11,11 +12,16 @@ from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from enum import Enum
 
-from panelspark.errors import PanelError, StageError
+from pyspark.sql import DataFrame
+
+from panelspark.errors import StageError, StaleReleaseError
 from panelspark.functions.labels import GREY, TIER_COLORS, Legend
 from panelspark.operators.kmeans import KMeans
 from panelspark.operators.tiers import Tiering
+from panelspark.session import start_job
 from panelspark.sources.folders import Folder
+from panelspark.sources.manifest import MANIFEST, write_manifest
+from panelspark.sources.tables import fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +30,8 @@ INCOMPLETE_TREATMENTS = ("label", "error")
 
 _OPTIONS_FILE = "_options.json"
 _REPORT_FILE = "_report.json"
+_INPUTS_FILE = "_inputs.json"
+_ADVICE = "rebuild the release, or choose a new folder"
 
 
 @dataclass(frozen=True)
@@ -62,8 +70,9 @@ class Stage(Enum):
     INGEST_PANEL = "panel_lines"
     INGEST_BOUNDARIES = "boundary_parts"
     PREPARE = "dataset_processed"
+    MODEL = "tier_model"
     SEGMENT = "cluster_summary"
-    MAP = "tier_map"
+    MAP = "all_kabkota_clustered"
     TIMESERIES = "timeseries"
     SUMMARY = "stats"
 
@@ -71,6 +80,10 @@ class Stage(Enum):
         return self.name.lower()
 
 
+# The stages whose outputs are for the dashboard, and not only for later stages.
+_PUBLIC = (Stage.PREPARE, Stage.SEGMENT, Stage.MAP, Stage.TIMESERIES, Stage.SUMMARY, Stage.MODEL)
+
+
 class Release:
     """A release folder with its options.
 
@@ -81,7 +94,7 @@ class Release:
     def __init__(
         self, folder: Folder, options: Options | None = None, before_publish: Callable[[Stage], None] | None = None
     ):
-        self.folder, self.spark = folder, folder.spark
+        self.folder, self.spark = folder, start_job(folder.spark)
         self.options, self.before_publish = options or Options(), before_publish
         self._journal = folder / "_journal"
 
@@ -93,16 +106,24 @@ class Release:
         """Whether the stage's output is published."""
         return self.folder.has(stage.value)
 
-    def run(self, stage: Stage, write: Callable[[str], dict | None]) -> None:
-        """Unless the stage is done, let ``write`` fill a path and publish it, with the report it may return."""
+    def run(self, stage: Stage, write: Callable[[str], dict | None], *inputs: DataFrame | str) -> None:
+        """Unless the stage is done, let ``write`` fill a path and publish it, with the report it may return.
+
+        ``inputs`` are the tables, or the paths of files, that the stage reads from outside the release. It is
+        an error if the stage is done and they have changed since.
+        """
         self._hold_to_options()
         if self.is_done(stage):
+            if (self.folder / stage.value).read_json(_INPUTS_FILE) != self._fingerprints(inputs):
+                raise StaleReleaseError(f"{self.path_of(stage)} was made from other input; {_ADVICE}")
             log.info("%s: done already", stage)
             return
         self._record(stage, "started")
         try:
             with self.folder.publishing(stage.value) as path:
+                fingerprints = self._fingerprints(inputs)
                 report = write(path)
+                Folder(self.spark, path).publish_json(_INPUTS_FILE, fingerprints)
                 if report is not None:
                     log.info("%s: %s", stage, report)
                     Folder(self.spark, path).publish_json(_REPORT_FILE, report)
@@ -113,6 +134,25 @@ class Release:
             raise StageError(str(stage), error) from error
         self._record(stage, "finished")
 
+    def finish(self) -> str:
+        """Mark the release as complete by listing its outputs in the manifest, and give the manifest's path."""
+        if not self.folder.has(MANIFEST):
+            write_manifest(self.folder, [stage.value for stage in _PUBLIC if self.is_done(stage)])
+        log.info("complete: %s", self.folder.path_of(MANIFEST))
+        return self.folder.path_of(MANIFEST)
+
+    def start_over(self) -> None:
+        """Withdraw all outputs into a new folder under ``_superseded``, so that the next run makes them anew.
+
+        The manifest goes first and the stages follow last to first. What a stop leaves in place is thus an
+        unfinished release of the old input, never a mix.
+        """
+        entries = [MANIFEST, *(stage.value for stage in reversed(Stage)), _OPTIONS_FILE]
+        earlier = self.folder / "_superseded"
+        target = earlier / f"{len(earlier.names()):06d}"
+        for name in filter(self.folder.has, entries):
+            self.folder.move(name, target)
+
     def report(self, stage: Stage) -> dict:
         """The report that a finished stage has left beside its output."""
         return (self.folder / stage.value).read_json(_REPORT_FILE)
@@ -130,9 +170,12 @@ class Release:
         entry = {"stage": str(stage), "status": status, "at": datetime.now(UTC).isoformat(), **details}
         self._journal.publish_json(f"{len(self._journal.names()):06d}.json", entry)
 
+    def _fingerprints(self, inputs: tuple[DataFrame | str, ...]) -> list[str]:
+        return [fingerprint(self.spark.read.text(each) if isinstance(each, str) else each) for each in inputs]
+
     def _hold_to_options(self) -> None:
         wanted = asdict(self.options) | {"palette": list(self.options.palette)}
         if not self.folder.has(_OPTIONS_FILE):
             self.folder.publish_json(_OPTIONS_FILE, wanted)
         elif (begun := self.folder.read_json(_OPTIONS_FILE)) != wanted:
-            raise PanelError(f"{self.folder.path} was begun with other options: {begun}")
+            raise StaleReleaseError(f"{self.folder.path} was begun with other options, {begun}; {_ADVICE}")

@@ -1,8 +1,7 @@
 """Ready-made jobs over one folder of input tables.
 
-Each takes a session and that folder and returns a DataFrame. A job that stores something writes to a
-new folder under ``spark.checkpoint.dir``; ``panelspark.plans`` and ``panelspark.streaming`` take a
-folder of your choice.
+Each takes a session and that folder and returns a DataFrame. A job that stores something writes to the
+folder ``out``, or else to a new one under ``spark.checkpoint.dir``, and logs which it is.
 
 The ``*_sql`` module beside a module states the same results in DuckDB's SQL, for the tests.
 """

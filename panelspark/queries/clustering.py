@@ -74,17 +74,17 @@ def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return tier_quality.compare_cluster_counts(Inputs(spark, data_dir).scaled, range(2, 11), KMeans())
 
 
-def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_warm_start(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Refit from the saved centres and store the new model, so that clusters keep their identity between releases."""
     inputs = Inputs(spark, data_dir)
     model, assignments = refit_model(inputs.scaled, inputs.model)
-    Folder.fresh(spark, "warm-start").publish_table("tier_model", model.to_table(spark))
+    Folder.for_output(spark, out, "warm-start").publish_table("tier_model", model.to_table(spark))
     return assignments.select(KEY, CLUSTER_ID, "start_cluster_raw", LABEL, "distance")
 
 
-def tier_model_fit_and_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_model_fit_and_apply(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fit and save a model on the panel, then load it to tier the revised panel. One row per tier, with both sizes."""
-    inputs, folder = Inputs(spark, data_dir), Folder.fresh(spark, "tier-model")
+    inputs, folder = Inputs(spark, data_dir), Folder.for_output(spark, out, "tier-model")
     trained, sizes = train_model(inputs.scaled)
     model = TierModel.from_table(folder.publish_table("tier_model", trained.to_table(spark)))
 

@@ -1,20 +1,23 @@
 """Files as suppliers deliver them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.columns import REQUIRED
+from panelspark.columns import GEO_NAME, KEY, POSITION, REQUIRED, YEAR
+from panelspark.functions.names import clean_name
 from panelspark.operators.boundaries import store_clean_names
-from panelspark.plans.ingest import ingest_boundary_files, ingest_panel_files
+from panelspark.operators.frames import union_all
+from panelspark.plans.ingest import ingest_boundary_files, ingest_panel_files, ingest_whole_files
 from panelspark.plans.release import Release
 from panelspark.sources import csv_delivery, geojson
 from panelspark.sources.folders import Folder
+from panelspark.sources.manifest import write_manifest
 from panelspark.sources.tables import Tables
 
 
-def panel_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_csv_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store CSV files of differing column order as one typed table, setting bad files and lines aside."""
-    lines = ingest_panel_files(Release(Folder.fresh(spark, "ingest")), Tables(spark, data_dir).panel_files)
+    lines = ingest_panel_files(Release(Folder.for_output(spark, out, "ingest")), Tables(spark, data_dir).panel_files)
     return csv_delivery.accepted(lines).select(*csv_delivery.LINE_ID, *REQUIRED)
 
 
@@ -23,9 +26,21 @@ def panel_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_delivery.validate_delivery(Tables(spark, data_dir).panel_files)
 
 
-def boundary_geojson_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_csv_gate(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load each raw CSV file completely or refuse it whole, so that none loses lines or shifts figures unnoticed."""
+    loaded, refused = ingest_whole_files(Folder.for_output(spark, out, "gate"), Tables(spark, data_dir).panel_files)
+    # A series lies within one file here, and a file was a single row.
+    series = Window.partitionBy("file_id", KEY).orderBy(F.asc_nulls_last(YEAR), "record_no")
+    records = loaded.select("file_id", "record_no", F.lit("ok").alias("status"), *REQUIRED)
+    placed = records.withColumn(KEY, clean_name(F.col(GEO_NAME))).withColumn(POSITION, F.row_number().over(series))
+    notices = refused.select("file_id", F.lit(0).alias("record_no"), "status")
+    return union_all([placed.withColumn(POSITION, F.col(POSITION).cast("bigint")), notices])
+
+
+def boundary_geojson_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store GeoJSON collections as one table of features, losing no member and setting unusable input aside."""
-    parts = ingest_boundary_files(Release(Folder.fresh(spark, "ingest")), Tables(spark, data_dir).boundary_files)
+    release = Release(Folder.for_output(spark, out, "ingest"))
+    parts = ingest_boundary_files(release, Tables(spark, data_dir).boundary_files)
     return parts.where("part = 'feature'").select(
         *geojson.FEATURE_ID,
         "name",
@@ -36,11 +51,24 @@ def boundary_geojson_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def boundary_collections_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each GeoJSON collection again as a whole document, with cleaned names added and all else intact."""
-    parts = geojson.split_collections(Tables(spark, data_dir).boundary_files)
-    rewritten = geojson.assemble_collections(store_clean_names(parts))
-    stored = Folder.fresh(spark, "collections").publish_table("boundary_files", rewritten)
-    return geojson.count_features(stored).select(
-        "file_id", "usable", "features", "named_features", F.col("file_text").alias("output_text")
+def boundary_collections_rewrite(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write each GeoJSON collection again as a whole document, with cleaned names added and all else intact."""
+    files, folder = Tables(spark, data_dir).boundary_files, Folder.for_output(spark, out, "collections")
+    with folder.publishing("collections") as draft:
+        geojson.write_collections(store_clean_names(geojson.split_collections(files)), draft)
+    write_manifest(folder, ["collections"])
+
+    path = folder.path_of("collections")
+    is_named = F.get_json_object("properties_json", "$.name_clean") != ""
+    counts = (
+        geojson.read_collection_features(spark, path)
+        .groupBy("collection")
+        .agg(F.count("*").alias("features"), F.count_if(is_named).alias("named_features"))
+    )
+    delivered = files.select("file_id", geojson.collection_name()).join(counts, "collection", "left")
+    return delivered.join(geojson.read_collections(spark, path).hint("merge"), "collection", "left").select(
+        "file_id",
+        F.col("file_text").isNotNull().alias("usable"),
+        *(F.zeroifnull(name).alias(name) for name in counts.columns[1:]),
+        F.col("file_text").alias("output_text"),
     )

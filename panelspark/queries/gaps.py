@@ -30,10 +30,10 @@ def imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_gap_treatments(*imputation.profiles_before_and_after(inputs.series), inputs.model)
 
 
-def approx_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_median_fill(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the filled panel with an estimated median, and tell for each measure what it rests on and fills."""
     inputs = Inputs(spark, data_dir)
-    release = Release(Folder.fresh(spark, "release"), Options(gaps="impute_approximately"))
+    release = Release(Folder.for_output(spark, out, "release"), Options(gaps="impute_approximately"))
     prepare_panel(release, inputs.panel, inputs.features)
     report = release.report(Stage.PREPARE)
 

@@ -15,53 +15,55 @@ from panelspark.streaming.replay import replay
 from panelspark.streaming.revision_feed import FeedQualityStream, NationalMeansStream, RevisionStream, TierScoringStream
 
 
-def stream_csv_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_prepare(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Parse, clean and match CSV files as they are delivered, appending the good rows to a table."""
     inputs = Inputs(spark, data_dir)
     keys = boundary_keys(Collections(split_collections(inputs.boundary_files)).features)
-    rows = replay(DeliveryStream(Folder.fresh(spark, "deliveries"), keys), inputs.panel_files, "file_id")
+    rows = replay(DeliveryStream(Folder.for_output(spark, out, "deliveries"), keys), inputs.panel_files, "file_id")
     return rows.select(*LINE_ID, *REQUIRED, CLEAN_NAME, KEY)
 
 
-def stream_region_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_region_profiles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep each region's profile current as panel rows arrive in any order."""
     inputs = Inputs(spark, data_dir)
-    return replay(ProfileStream(Folder.fresh(spark, "profiles"), inputs.keys), inputs.panel, LINE)
+    return replay(ProfileStream(Folder.for_output(spark, out, "profiles"), inputs.keys), inputs.panel, LINE)
 
 
-def stream_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gap_fill(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fill gaps as panel rows arrive, and correct earlier estimates when a late row changes their neighbours."""
     inputs = Inputs(spark, data_dir)
-    return replay(GapFillStream(Folder.fresh(spark, "gap-fill"), inputs.keys), inputs.panel, LINE)
+    return replay(GapFillStream(Folder.for_output(spark, out, "gap-fill"), inputs.keys), inputs.panel, LINE)
 
 
-def stream_online_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_tiers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the four tier centres learning as panel rows arrive, and tier all regions by the last ones."""
     inputs = Inputs(spark, data_dir)
-    tiered = replay(OnlineTierStream(Folder.fresh(spark, "online-tiers"), inputs.keys), inputs.panel, LINE)
+    tiered = replay(OnlineTierStream(Folder.for_output(spark, out, "online-tiers"), inputs.keys), inputs.panel, LINE)
     return tiered.select(KEY, *FEATURES, LABEL, COLOR)
 
 
-def stream_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revision_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the current state of every revised panel row, from a feed with late, repeated and withdrawn reports."""
-    return replay(RevisionStream(Folder.fresh(spark, "revisions")), Inputs(spark, data_dir).revisions, "received_at")
+    job = RevisionStream(Folder.for_output(spark, out, "revisions"))
+    return replay(job, Inputs(spark, data_dir).revisions, "received_at")
 
 
-def stream_national_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_national_means(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the national means of every year current as figures are added, corrected and withdrawn."""
     inputs = Inputs(spark, data_dir)
-    job = NationalMeansStream(Folder.fresh(spark, "national-means"), inputs.panel, inputs.keys)
+    job = NationalMeansStream(Folder.for_output(spark, out, "national-means"), inputs.panel, inputs.keys)
     return replay(job, inputs.revisions, "received_at")
 
 
-def stream_tier_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tier_scoring(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep every region's tier under the saved model current as revisions arrive, and log the changes."""
     inputs = Inputs(spark, data_dir)
-    job = TierScoringStream(Folder.fresh(spark, "tier-scoring"), inputs.panel, inputs.keys, inputs.model)
+    job = TierScoringStream(Folder.for_output(spark, out, "tier-scoring"), inputs.panel, inputs.keys, inputs.model)
     return replay(job, inputs.revisions, "received_at")
 
 
-def stream_daily_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_feed_quality(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Watch the revision feed by day of issue: volume, lateness, invalid reports, unmatched names and gaps."""
     inputs = Inputs(spark, data_dir)
-    return replay(FeedQualityStream(Folder.fresh(spark, "feed-quality"), inputs.keys), inputs.revisions, "received_at")
+    job = FeedQualityStream(Folder.for_output(spark, out, "feed-quality"), inputs.keys)
+    return replay(job, inputs.revisions, "received_at")

@@ -5,23 +5,28 @@ byte order mark. Spark's CSV reader would bind all files to one header and quiet
 Here each line is bound by its own file's header, and is either accepted or set aside with a reason.
 """
 
+from collections.abc import Iterable
+from itertools import chain, count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.columns import CLEAN_NAME, GEO_NAME, KEY, LINE, MEASURES, NAME, POSITION, REQUIRED, YEAR
 from panelspark.functions.numbers import GAP_TOKEN, to_number, to_year
-from panelspark.operators.frames import deal_out, union_all, with_column_once
+from panelspark.operators.frames import collect_bounded, deal_out, union_all, with_column_once
 from panelspark.operators.skew import salted_join
 from panelspark.session import checkpoint
-from panelspark.sources.panel_csv import NULL_TOKENS
 
 LINE_ID = ("file_id", "line_no")
 
+# Cell texts by which suppliers mean that there is no value.
+NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "null", "NULL", "None")
+# More extra columns than this, in all files together, are an error.
+MAX_EXTRA_COLUMNS = 4096
+
 _CELL = r'"(?:[^"]++|"")*+"|[^,"][^,]*+|'
 # Files are dealt out in runs of this many lines, so that a huge file is parsed by many tasks.
 _RUN_LINES = 2000
-# At most this many of the suppliers' extra columns become columns of the panel. The rest share one.
-_MAX_EXTRA_COLUMNS = 64
 
 
 def parse_delivery(files: DataFrame) -> DataFrame:
@@ -31,9 +36,9 @@ def parse_delivery(files: DataFrame) -> DataFrame:
     row has its ``text`` and a ``reason``: ``empty`` or ``bad_header`` for a file, whose ``line_no`` is
     null, and ``broken_quoting``, ``too_many_cells`` or ``bad_year`` for a line.
     """
-    headed = _with_headers(files)
+    headed = with_headers(files, _first_line())
     rejected = headed.where("status != 'ok'").selectExpr("file_id", "status AS reason", "file_text AS text")
-    return with_outcome(union_all([_parse_lines(headed), rejected]))
+    return with_outcome(union_all([parse_lines(data_lines(headed, _all_lines())), rejected]))
 
 
 def with_outcome(lines: DataFrame) -> DataFrame:
@@ -52,29 +57,32 @@ def quarantined(lines: DataFrame) -> DataFrame:
 
 
 def as_panel(lines: DataFrame) -> DataFrame:
-    """The accepted lines of a stored delivery as one raw panel, ordered by file and line.
+    """The accepted lines of a stored delivery as one raw panel, ordered by file and line, with all extra columns."""
+    return with_extra_columns(accepted(lines).withColumn(LINE, F.struct(*LINE_ID)))
 
-    The commonest extra columns with plain names become columns of the panel. Any other extra cells
-    are kept as JSON in ``other_cells``.
-    """
-    panel = accepted(lines).withColumn(LINE, F.struct(*LINE_ID))
-    taken = [*panel.columns, CLEAN_NAME, KEY, POSITION, "other_cells"]
-    is_plain = F.col("name").rlike(r"^[a-z][a-z0-9_]*\z") & ~F.col("name").isin(taken) & ~F.col("repeated")
-    names = panel.select(F.inline("extra")).groupBy(F.when(is_plain, F.col("name")).alias("name")).count()
-    commonest = [row.name for row in names.orderBy(F.desc("count"), "name").take(_MAX_EXTRA_COLUMNS + 1)]
-    own = [name for name in commonest[:_MAX_EXTRA_COLUMNS] if name]
 
-    columns = {name: F.get("extra.value", (F.array_position("extra.name", name) - 1).cast("int")) for name in own}
-    if len(own) < len(commonest):
-        others = F.filter("extra", lambda cell: cell["repeated"] | ~cell["name"].isin(own))
-        columns["other_cells"] = F.when(F.size(others) > 0, F.to_json(others))
-    return panel.withColumns(columns).drop("extra")
+def with_extra_columns(lines: DataFrame, reserved: Iterable[str] = (CLEAN_NAME, KEY, POSITION)) -> DataFrame:
+    """Turn the ``extra`` cells into columns under their own names, null where a file lacks the column.
+
+    Spark cannot tell apart names that differ only in case. A name that is taken or ``reserved`` in that
+    sense, or is empty, gets the first free ending of ``.1``, ``.2`` and so on. Commoner names go first.
+    """
+    cells = lines.select(F.inline("extra"))
+    seen = cells.groupBy("name", "label").agg(F.min("at").alias("at"), F.count("*").alias("cells"))
+    found = collect_bounded(seen, MAX_EXTRA_COLUMNS, "extra columns")
+    taken, columns = {name.casefold() for name in ["", *lines.drop("extra").columns, *reserved]}, {}
+    for name, label, at, _ in sorted(found, key=lambda column: (-column.cells, column.label)):
+        free = next(own for own in chain([name], (f"{name}.{n}" for n in count(1))) if own.casefold() not in taken)
+        taken.add(free.casefold())
+        columns[at, label] = F.col("extra")[label].alias(free)
+    by_label = lines.withColumn("extra", F.map_from_arrays("extra.label", "extra.value"))
+    return by_label.select(*lines.drop("extra").columns, *map(columns.get, sorted(columns)))
 
 
 def validate_delivery(files: DataFrame) -> DataFrame:
     """One row per file with its ``status``, its line counts, and the earlier file that it is a ``copy_of``."""
-    headed = _with_headers(files)
-    counts = _parse_lines(headed).groupBy("file_id").agg(
+    headed = with_headers(files, _first_line())
+    counts = parse_lines(data_lines(headed, _all_lines())).groupBy("file_id").agg(
         F.count("*").alias("data_lines"),
         F.count_if(F.col("reason").isNull()).alias("accepted_lines"),
         F.count_if(F.col("reason") != "bad_year").alias("malformed_lines"),
@@ -97,20 +105,36 @@ def validate_delivery(files: DataFrame) -> DataFrame:
     )
 
 
-def _with_headers(files: DataFrame) -> DataFrame:
+def with_headers(files: DataFrame, first_line: Column) -> DataFrame:
     """Add each file's ``header`` cells and its ``status``: ``empty``, ``bad_header`` or ``ok``."""
-    first_line = F.regexp_extract("file_text", r"^\x{FEFF}?([^\n]*?)(?:\r?\n|\z)", 1)
-    headed = with_column_once(files.withColumn("header", first_line), "header", _cells(F.col("header")))
+    headed = with_column_once(files.withColumn("header", first_line), "header", split_cells(F.col("header")))
     is_complete = F.size(F.array_intersect("header", F.lit(list(REQUIRED)))) == len(REQUIRED)
     status = F.when(is_complete, "ok").when(F.octet_length("file_text") > 0, "bad_header").otherwise("empty")
     return headed.withColumn("status", status)
 
 
-def _data_lines(headed: DataFrame) -> DataFrame:
-    """The non-empty lines after each good header, with the places of the file's columns."""
+def with_column_places(headed: DataFrame) -> DataFrame:
+    """Add the ``width`` of the header, the ``places`` of the required columns in it, and the ``others``."""
+
+    def describe(name: Column, at: Column) -> Column:
+        namesakes_before = at - F.size(F.array_remove(F.slice("header", 1, at), name))
+        return F.struct(name.alias("name"), F.concat_ws(":", namesakes_before, name).alias("label"), at.alias("at"))
+
+    required = [f"0:{name}" for name in REQUIRED]
+    return headed.withColumns(
+        {
+            "width": F.size("header"),
+            "places": F.array(*((F.array_position("header", name) - 1).cast("int") for name in REQUIRED)),
+            "others": F.filter(F.transform("header", describe), lambda column: ~column["label"].isin(required)),
+        }
+    )
+
+
+def data_lines(headed: DataFrame, lines: Column) -> DataFrame:
+    """Those of a file's ``lines`` that follow a good header and are not empty, with the places of its columns."""
     runs = (
         headed.where("status = 'ok'")
-        .select("file_id", "header", F.split("file_text", r"\r?\n").alias("lines"))
+        .select("file_id", "header", lines.alias("lines"))
         .selectExpr(
             "file_id",
             "header",
@@ -119,19 +143,7 @@ def _data_lines(headed: DataFrame) -> DataFrame:
                 )) AS (start, run)""",
         )
     )
-    named = F.transform(
-        "header",
-        lambda name, at: F.struct(
-            name.alias("name"), at.alias("at"), (F.array_position("header", name) <= at).alias("repeated")
-        ),
-    )
-    bound = deal_out(runs, "file_id", "start").withColumns(
-        {
-            "width": F.size("header"),
-            "places": F.array(*((F.array_position("header", name) - 1).cast("int") for name in REQUIRED)),
-            "others": F.filter(named, lambda column: column["repeated"] | ~column["name"].isin(*REQUIRED)),
-        }
-    )
+    bound = with_column_places(deal_out(runs, "file_id", "start"))
     return (
         bound.select("file_id", "start", "width", "places", "others", F.posexplode("run").alias("index", "line"))
         .withColumn("line_no", (F.col("start") + F.col("index")).cast("bigint"))
@@ -139,7 +151,9 @@ def _data_lines(headed: DataFrame) -> DataFrame:
     )
 
 
-def _parse_lines(headed: DataFrame) -> DataFrame:
+def parse_lines(bound: DataFrame) -> DataFrame:
+    """The typed values and ``extra`` cells of ``data_lines``, and the ``reason`` and ``text`` of a faulty one."""
+
     def cell(at: Column) -> Column:
         text = F.get("cells", at)
         return F.when(~text.isin(*NULL_TOKENS), text)
@@ -152,8 +166,8 @@ def _parse_lines(headed: DataFrame) -> DataFrame:
         .when(F.col(YEAR).isNull(), "bad_year")
     )
     unreadable = " + ".join(f"int(({name} IS NULL AND {name}_text != '{GAP_TOKEN}') IS TRUE)" for name in MEASURES)
-    extra = F.transform("others", lambda column: column.withField("value", cell(column["at"])).dropFields("at"))
-    lines = _data_lines(headed).withColumn("cells", _cells(F.col("line"))).withColumns(texts).withColumns(values)
+    extra = F.transform("others", lambda column: column.withField("value", cell(column["at"])))
+    lines = bound.withColumn("cells", split_cells(F.col("line"))).withColumns(texts).withColumns(values)
     return lines.select(
         *LINE_ID,
         *(F.col(f"{name}_text").alias(name) for name in (NAME, GEO_NAME)),
@@ -165,7 +179,7 @@ def _parse_lines(headed: DataFrame) -> DataFrame:
     )
 
 
-def _cells(line: Column) -> Column:
+def split_cells(line: Column) -> Column:
     """The unquoted cells of a line, or null if a quote is left open or is followed by more text."""
 
     def unquote(cell: Column) -> Column:
@@ -175,3 +189,11 @@ def _cells(line: Column) -> Column:
     closed = F.concat(line, F.lit(","))
     quoted = F.transform(F.regexp_extract_all(closed, F.lit(rf"\G({_CELL}),")), unquote)
     return F.when(~line.contains('"'), F.split(line, ",")).when(closed.rlike(rf"^(?:(?:{_CELL}),)*+\z"), quoted)
+
+
+def _first_line() -> Column:
+    return F.regexp_extract("file_text", r"^\x{FEFF}?([^\n]*?)(?:\r?\n|\z)", 1)
+
+
+def _all_lines() -> Column:
+    return F.split("file_text", r"\r?\n")

@@ -7,6 +7,8 @@ and only a job's own scratch folder is deleted. What a stopped job leaves behind
 """
 
 import json
+import logging
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from panelspark.errors import PanelError
 from panelspark.session import shared_folder
 
+log = logging.getLogger(__name__)
+
 
 class Folder:
     """A folder on any file system that Spark can reach. It need not exist yet."""
@@ -30,6 +34,13 @@ class Folder:
         """A new, empty folder within the cluster's shared folder."""
         return cls(spark, f"{shared_folder(spark)}/panelspark/{purpose}-{uuid.uuid4().hex}")
 
+    @classmethod
+    def for_output(cls, spark: SparkSession, path: str | None, purpose: str) -> "Folder":
+        """The folder that the caller chose for a job's files, or else a fresh one. Its path is logged."""
+        folder = cls(spark, path) if path else cls.fresh(spark, purpose)
+        log.info("writing to %s", folder.path)
+        return folder
+
     @classmethod
     @contextmanager
     def scratch(cls, spark: SparkSession, purpose: str) -> Iterator["Folder"]:
@@ -58,6 +69,26 @@ class Folder:
         found = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def files_of(self, name: str) -> list[str]:
+        """The paths from this folder to the data files of an entry, in reading order."""
+
+        def by_numbers(path: str) -> list:
+            return [int(piece) if at % 2 else piece for at, piece in enumerate(re.split(r"([0-9]+)", path))]
+
+        found = []
+        for entry in self._files.listStatus(self._hadoop_path(self.path_of(name))):
+            own = entry.getPath().getName()
+            if not own.startswith(("_", ".")):
+                found += self.files_of(f"{name}/{own}") if entry.isDirectory() else [f"{name}/{own}"]
+        return sorted(found, key=by_numbers)
+
+    def move(self, name: str, target: "Folder") -> None:
+        """Move an entry, whole, into another folder of the same file system."""
+        self._files.mkdirs(self._hadoop_path(target.path))
+        source, destination = (self._hadoop_path(folder.path_of(name)) for folder in (self, target))
+        if target.has(name) or not self._files.rename(source, destination):
+            raise PanelError(f"could not move {self.path_of(name)} to {target.path}")
+
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
         """Give a path to write to, which becomes the new entry ``name`` if the block ends without an error."""

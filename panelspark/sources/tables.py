@@ -1,16 +1,20 @@
-"""The input tables, and deliveries of whole files."""
+"""The input tables, deliveries of whole files, and telling whether an input has changed."""
 
+import hashlib
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.session import start_job
+
 
 class Tables:
     """The Parquet tables of one data folder. Each is opened when it is first used."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark, self.data_dir = spark, str(data_dir).rstrip("/")
+        self.spark, self.data_dir = start_job(spark), str(data_dir).rstrip("/")
 
     @cached_property
     def panel(self) -> DataFrame:
@@ -22,6 +26,11 @@ class Tables:
         """The map shapes: ``feature_pos``, ``properties_json`` and ``geometry_json``."""
         return self._read("boundary_features")
 
+    @cached_property
+    def mosaic(self) -> DataFrame:
+        """A second map in the same layout, whose adjoining shapes list the same positions along their border."""
+        return self._read("boundary_mosaic")
+
     @cached_property
     def revisions(self) -> DataFrame:
         """The feed of changes to the panel."""
@@ -50,11 +59,37 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, folder or glob of UTF-8 files as a delivery. A file's path serves as its ``file_id``."""
     return spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
         F.col("value").alias("file_text"),
     )
 
 
-def write_delivery_files(files: DataFrame, path: str) -> None:
-    """Write each text of a delivery as a file of its own, in a folder ``file_id=<id>``."""
-    files.where("file_text IS NOT NULL").select("file_id", "file_text").write.partitionBy("file_id").text(path)
+class InputFile(NamedTuple):
+    """A file as its file system lists it."""
+
+    path: str
+    size: int
+    modified: int
+
+
+def input_files(scan: DataFrame) -> list[InputFile]:
+    """The files that a DataFrame reads, by path."""
+    spark = scan.sparkSession
+    make_path, make_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    settings = spark._jsc.hadoopConfiguration()
+    paths = {name: make_path(make_uri(name)) for name in sorted(scan.inputFiles())}
+    statuses = {name: path.getFileSystem(settings).getFileStatus(path) for name, path in paths.items()}
+    return [InputFile(name, status.getLen(), status.getModificationTime()) for name, status in statuses.items()]
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A digest that changes when the rows do.
+
+    A plain scan goes by its files' paths, sizes and times, and is not read. Anything else is read and hashed.
+    """
+    if rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation" and (files := input_files(rows)):
+        evidence = list(map(tuple, files))
+    else:
+        hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)")
+        evidence = tuple(rows.agg(F.count("*"), F.sum(hashes)).first())
+    return hashlib.sha256(repr((rows.dtypes, evidence)).encode()).hexdigest()
