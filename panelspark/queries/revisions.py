@@ -2,28 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.columns import PROFILE
+from panelspark.columns import LINE, PROFILE
 from panelspark.operators.revisions import revision_sizes, version_history, winning_revisions
 from panelspark.operators.tier_changes import compare_releases
+from panelspark.operators.weekly_panels import revision_weeks, weekly_figures
 from panelspark.plans.panel_store import PanelStore, RevisedRegions, refresh_profiles
 from panelspark.queries.inputs import Inputs
 from panelspark.sources.folders import Folder
 from panelspark.streaming.replay import split_by_arrival
 
 
-def panel_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_revision_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the panel, merge the revisions into it batch by batch as they were received, and give the table."""
-    inputs, store = Inputs(spark, data_dir), PanelStore(Folder.fresh(spark, "panel"))
+    inputs, store = Inputs(spark, data_dir), PanelStore(Folder.for_output(spark, out, "panel"))
     store.load(inputs.panel)
     for version, batch in enumerate(split_by_arrival(inputs.revisions, "received_at"), start=1):
         store.merge(version, batch)
     return store.rows().select(*inputs.panel.columns, "revision_id")
 
 
-def panel_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_revision_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store every version of every panel row with its period of validity, from which past releases can be rebuilt."""
     inputs = Inputs(spark, data_dir)
-    return Folder.fresh(spark, "history").publish_table("versions", version_history(inputs.panel, inputs.revisions))
+    history = version_history(inputs.panel, inputs.revisions)
+    return Folder.for_output(spark, out, "history").publish_table("versions", history)
+
+
+def panel_as_of(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the panel as it stood at the end of each week of the feed, and give each week's counts and means."""
+    inputs = Inputs(spark, data_dir)
+    history = version_history(inputs.panel, inputs.revisions, inputs.panel.drop(LINE).columns)
+    stored = Folder.for_output(spark, out, "weekly-panels").publish_table("versions", history)
+    return weekly_figures(stored, inputs.keys, revision_weeks(inputs.revisions))
 
 
 def revision_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +42,10 @@ def revision_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return revision_sizes(inputs.panel, winning_revisions(inputs.revisions))
 
 
-def profile_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_incremental_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the profiles and bring them up to date with the revisions, rewriting only the regions they touch."""
     inputs = Inputs(spark, data_dir)
-    stored = refresh_profiles(Folder.fresh(spark, "profiles"), inputs.panel, inputs.revisions, inputs.keys)
+    stored = refresh_profiles(Folder.for_output(spark, out, "profiles"), inputs.panel, inputs.revisions, inputs.keys)
     return stored.select(*PROFILE, "refreshed")
 
 

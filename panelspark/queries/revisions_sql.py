@@ -15,6 +15,24 @@ SELECT src_order, row_number() OVER (PARTITION BY src_order ORDER BY issued_at N
 FROM events WHERE change_kind IS DISTINCT FROM 'delete'
 """
 
+PANEL_AS_OF = f"""{COMMON},
+weeks AS (SELECT DISTINCT date_trunc('week', issued_at)::DATE AS week_start FROM valid_revisions),
+weekly AS (
+    SELECT week_start, e.*, {clean("geo_name")} AS key
+    FROM weeks JOIN (FROM keyed UNION ALL BY NAME FROM valid_revisions) e
+        ON issued_at IS NULL OR issued_at < week_start + 7
+    QUALIFY row_number() OVER (
+        PARTITION BY week_start, src_order ORDER BY issued_at DESC NULLS LAST, revision_id DESC
+    ) = 1
+)
+SELECT week_start, tahun, count(*) AS panel_rows, count(revision_id) AS revised_rows,
+       count(name_clean) AS matched_rows, count(DISTINCT name_clean) AS regions,
+       avg(ipm) FILTER (name_clean IS NOT NULL) AS ipm_nasional,
+       avg(kemiskinan) FILTER (name_clean IS NOT NULL) AS kemiskinan_nasional
+FROM weekly LEFT JOIN shape_keys ON name_clean = key
+WHERE change_kind IS DISTINCT FROM 'delete' GROUP BY 1, 2
+"""
+
 REVISION_SIZE_REPORT = f"""{COMMON}
 SELECT tahun, measure, count(*) AS revised_rows,
        count(later) FILTER (earlier IS NULL) AS supplied, count(earlier) FILTER (later IS NULL) AS withdrawn,
