@@ -27,9 +27,11 @@ _VALUES = {
 }
 _FEED = {"revision_id": _LONG, "src_order": _LONG, "change_kind": _TEXT, "issued_at": _TIME, "received_at": _TIME}
 _DELIVERY = {"file_id": _LONG, "file_name": _TEXT, "file_text": _TEXT}
+_SHAPES = {"feature_pos": _LONG, "properties_json": _TEXT, "geometry_json": _TEXT}
 SCHEMAS = {
     "region_panel": {"src_order": _LONG, **_VALUES},
-    "boundary_features": {"feature_pos": _LONG, "properties_json": _TEXT, "geometry_json": _TEXT},
+    "boundary_features": _SHAPES,
+    "boundary_mosaic": _SHAPES,
     "panel_revisions": _FEED | _VALUES,
     "panel_files": _DELIVERY,
     "boundary_files": _DELIVERY,
@@ -155,6 +157,7 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
     return {
         "region_panel": [(line, *row) for line, row in zip(lines, values[:-10] + values[:10], strict=True)],
         "boundary_features": [(3 * at - 5, text, chance.choice(GEOMETRIES)) for at, text in enumerate(properties)],
+        "boundary_mosaic": _mosaic(random.Random(seed), properties),
         "panel_revisions": _revisions(chance, lines, values),
         "panel_files": _delivery(ODD_CSV_FILES + [_csv(values[at::4]) for at in (0, 1, 2, 3, 3, 3)]),
         "boundary_files": _delivery(ODD_COLLECTIONS + [_collection(properties[at::3]) for at in (0, 1, 2, 2)]),
@@ -201,6 +204,21 @@ def _properties(chance: random.Random) -> list[str | None]:
     return chance.sample(texts, len(texts))
 
 
+def _mosaic(chance: random.Random, properties: list[str | None]) -> list[tuple]:
+    """Squares of a grid in varying spellings, some of them twice, and a few shapes that touch nothing."""
+
+    def square(at: int) -> str:
+        x, y = divmod(at, 12)
+        ring = [[x - 1, y], [float(x), y, 7], [x, y + 1], [-(1.0 - x), y + 1], [x - 1, y]]
+        shapes = [{"type": "Polygon", "coordinates": [ring]}, {"coordinates": [[], [ring]], "type": "MultiPolygon"}]
+        return json.dumps(chance.choice(shapes), indent=chance.choice([None, 1]))
+
+    useless = [None, square(3)[:-1], square(4) + "x", '{"type":"Point","coordinates":[1,1]}', '{"type":"Polygon"}']
+    shapes = [(text, square(at)) for at, text in enumerate(properties)]
+    shapes += shapes[:20] + [(json.dumps({"name": PLAIN_NAMES[at]}), text) for at, text in enumerate(useless)]
+    return [(2 * at, *shape) for at, shape in enumerate(shapes)]
+
+
 def _revisions(chance: random.Random, lines: list[int], values: list[tuple]) -> list[tuple]:
     start, feed = datetime(2026, 1, 5, tzinfo=UTC), []
     targets = lines[:60] + list(range(2 * 10**6, 2 * 10**6 + 20))

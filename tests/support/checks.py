@@ -1,9 +1,14 @@
 """Comparing results, and looking at plans."""
 
+import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence, ValuesView
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -65,6 +70,53 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@dataclass
+class Execution:
+    """A query that Spark has run, with the last form of its plan."""
+
+    plan: str = ""
+    rows_shuffled: int = 0
+    rows_written: int = 0
+
+    def scans(self, table: str) -> list[str]:
+        """The columns that each scan of a table has read."""
+        tree, *steps = self.plan.split("\n\n")
+        as_run = re.findall(r"Scan parquet +\((\d+)\)", tree.split("== Initial Plan ==")[0])
+        scans = (step for number in as_run for step in steps if step.lstrip().startswith(f"({number})"))
+        return [step.partition("ReadSchema:")[2] for step in scans if table in step]
+
+
+@contextmanager
+def executions(spark: SparkSession) -> Iterator[ValuesView[Execution]]:
+    """Write an event log during a block. Afterwards, what is given holds every query that was run."""
+    jvm, context, found, execution_of = spark._jvm, spark._jsc.sc(), defaultdict(Execution), {}
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        listen = jvm.org.apache.spark.scheduler.EventLoggingListener
+        listener = listen("events", jvm.scala.Option.empty(), place, conf, context.hadoopConfiguration())
+        listener.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(listener)
+        try:
+            yield found.values()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(listener)
+            listener.stop()
+        events = list(map(json.loads, Path(folder, "events").read_bytes().splitlines()))
+
+    for event in events:
+        if "physicalPlanDescription" in event:
+            found[str(event["executionId"])].plan = event["physicalPlanDescription"]
+        elif "Stage IDs" in event:
+            execution_of |= dict.fromkeys(event["Stage IDs"], event["Properties"].get("spark.sql.execution.id"))
+        elif metrics := event.get("Task Metrics"):
+            run = found[execution_of.get(event["Stage ID"])]
+            run.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            run.rows_written += metrics["Output Metrics"]["Records Written"]
+
+
 def _values(row: dict | Sequence) -> tuple:
     return tuple(row.values() if isinstance(row, dict) else row)
 

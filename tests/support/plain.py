@@ -60,6 +60,38 @@ def read_csv_file(text: str | None) -> tuple[str, list[dict]]:
     return "ok", [{"line_no": at, **_read_line(header, line)} for at, line in enumerate(rest, start=2) if line]
 
 
+def read_raw_csv(text: str | None) -> tuple[str, list[dict]]:
+    """A file's status under the strict rules, and its records if it has no fault."""
+    if not text:
+        return "empty", []
+    header, rows, pending = None, [], ""
+    for line, ending in re.findall("(?s)(.*?)(\r?\n|\\Z)", text.removeprefix("\N{BYTE ORDER MARK}")):
+        pending += line
+        cells = split_cells(pending)
+        if cells is None and ending and split_cells(pending + '"') is not None:
+            pending += ending
+            continue
+        if cells is None:
+            return "bad_quote", []
+        if header is None:
+            header = cells
+            if not set(REQUIRED) <= set(header):
+                return "bad_header", []
+        elif len(cells) > len(header):
+            return "too_wide", []
+        elif pending:
+            rows.append(_values(header, cells))
+        pending = ""
+    return "ok", rows
+
+
+def positions(geometry_json: str | None) -> list[tuple[float, float]]:
+    geometry = as_object(parse_json(geometry_json))
+    coordinates = geometry.get("coordinates") or []
+    polygons = {"Polygon": [coordinates], "MultiPolygon": coordinates}.get(geometry.get("type"), [])
+    return [(float(lon), float(lat)) for rings in polygons for ring in rings for lon, lat, *_ in ring]
+
+
 def accepted_lines(files: list[dict]) -> list[dict]:
     return [
         {"file_id": file["file_id"], **{name: line[name] for name in ("line_no", *REQUIRED)}}
@@ -181,3 +213,11 @@ def _read_line(header: list[str], line: str) -> dict:
     unreadable = sum(texts[name] not in (None, "-") and number(texts[name]) is None for name in MEASURES)
     values = {name: number(texts[name]) for name in MEASURES}
     return {"fault": None, "unreadable": unreadable, **texts, "tahun": int(year), **values}
+
+
+def _values(header: list[str], cells: list[str]) -> dict:
+    cells = [None if cell in NULLS else cell for cell in cells] + [None] * len(header)
+    texts = {name: cells[header.index(name)] for name in REQUIRED}
+    year = number(texts["tahun"])
+    year = int(year) if year is not None and year.is_integer() and -(2**31) <= year < 2**31 else None
+    return texts | {"tahun": year} | {name: number(texts[name]) for name in MEASURES}

@@ -1,16 +1,19 @@
 """Listing and running the ready-made jobs. Whole runs from the command line are in ``test_releases``."""
 
+import json
+
 import pyarrow.parquet as pq
 
 from panelspark.cli import main, ready_made_jobs
 from panelspark.queries.names_sql import MATCH_COUNTS
 from tests.support.checks import assert_same_rows, run_sql
+from tests.support.layouts import LAYOUTS
 
 
 def test_every_job_is_listed_with_a_description(capsys):
     assert main(["jobs"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert listed.keys() == ready_made_jobs().keys()
+    assert listed.keys() == ready_made_jobs().keys() == LAYOUTS.keys()
     assert "dashboard_build" in listed
 
 
@@ -20,6 +23,13 @@ def test_a_job_writes_its_result_and_never_over_an_earlier_one(spark, awkward_di
     assert_same_rows(pq.read_table(tmp_path / "counts").to_pylist(), run_sql(awkward_dir, MATCH_COUNTS).to_pylist())
 
 
+def test_a_job_writes_its_own_files_where_it_is_told_to(spark, awkward_dir, tmp_path):
+    places = ["--data", awkward_dir, "--files", str(tmp_path)]
+    assert [main(["run", "publish_summary_stats", *places]), main(["run", "match_counts", *places])] == [0, 1]
+    (part,) = json.loads((tmp_path / "manifest.json").read_text())["outputs"]["stats"]
+    assert json.loads((tmp_path / part).read_bytes())["latest_year"] == 2024
+
+
 def test_a_missing_input_fails_its_stage(spark, tmp_path, capsys):
     absent = str(tmp_path / "absent")
     assert main(["build", "--panel", absent, "--shapes", absent, "--out", str(tmp_path / "out")]) == 1

@@ -1,15 +1,16 @@
 """Delivered CSV and GeoJSON files, against plain Python readers."""
 
 import json
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from panelspark.operators.boundaries import store_clean_names
 from panelspark.queries import deliveries, streams
 from panelspark.sources import csv_delivery, geojson
-from panelspark.sources.tables import Tables, read_delivery, write_delivery_files
-from tests.support import plain
+from tests.support import awkward, plain
 from tests.support.checks import assert_same_rows, input_rows, records
+from tests.support.layouts import run_job
 
 HEADER = "wilayah,geo_name,tahun,ipm,kemiskinan"
 
@@ -22,7 +23,7 @@ def delivery(spark, *texts):
 @pytest.mark.on_sample
 def test_csv_ingest(spark, data_dir):
     wanted = plain.accepted_lines(input_rows(data_dir, "panel_files"))
-    assert_same_rows(deliveries.panel_csv_ingest(spark, data_dir), wanted)
+    assert_same_rows(run_job(deliveries.panel_csv_ingest, spark, data_dir), wanted)
 
 
 def test_file_validation(spark, data_dir):
@@ -35,7 +36,7 @@ def test_file_validation(spark, data_dir):
         unreadable = sum(line.get("unreadable", 0) for line in lines)
         copy_of = first if file["file_text"] and first < file["file_id"] else None
         wanted.append((file["file_id"], file["file_name"], status, *counts, unreadable, copy_of))
-    assert_same_rows(deliveries.panel_file_validation(spark, data_dir), wanted)
+    assert_same_rows(run_job(deliveries.panel_file_validation, spark, data_dir), wanted)
 
 
 def test_streamed_files_give_the_matched_lines(spark, data_dir):
@@ -47,7 +48,7 @@ def test_streamed_files_give_the_matched_lines(spark, data_dir):
         for line in plain.accepted_lines(input_rows(data_dir, "panel_files"))
         if plain.clean(line["geo_name"]) in keys
     ]
-    assert_same_rows(streams.stream_csv_prepare(spark, data_dir), wanted)
+    assert_same_rows(run_job(streams.stream_csv_prepare, spark, data_dir), wanted)
 
 
 def test_quarantine_keeps_text_and_reason(spark):
@@ -75,11 +76,16 @@ def test_a_long_file_is_parsed_by_several_tasks_and_keeps_its_line_numbers(spark
 
 
 def test_extra_cells_become_columns_of_the_panel(spark):
-    files = delivery(spark, f"provinsi,{HEADER},Kode Pos,ipm\nUtara,A,A,2015,1,2,70,3", f"{HEADER}\nB,B,2016,4,5")
+    wide = ",".join(f"k{number}" for number in range(70))
+    files = delivery(
+        spark,
+        f"Provinsi,{HEADER},Kode Pos,ipm,,a.`b\nUtara,A,A,2015,1,2,70,3,x,y",
+        f"{HEADER},provinsi,{wide}\nB,B,2016,4,5,Barat,{wide.upper()}",
+    )
     first, second = records(csv_delivery.as_panel(csv_delivery.parse_delivery(files)).orderBy("src_order"))
-    assert (first["ipm"], first["provinsi"], second["provinsi"], second["other_cells"]) == (1.0, "Utara", None, None)
-    others = [(cell["name"], cell["value"]) for cell in json.loads(first["other_cells"])]
-    assert others == [("Kode Pos", "70"), ("ipm", "3")]
+    cells = {"ipm": 1.0, "Provinsi": "Utara", "Kode Pos": "70", "ipm.1": "3", ".1": "x", "a.`b": "y", "k69": None}
+    assert first.items() >= cells.items()
+    assert second.items() >= {"Provinsi": None, "provinsi.1": "Barat", "k0": "K0", "k69": "K69"}.items()
 
 
 @pytest.mark.on_sample
@@ -91,7 +97,7 @@ def test_geojson_ingest(spark, data_dir):
         names = (plain.name_of(properties.get(name)) for name in ("name", "alt_name"))
         shape = shape if isinstance(shape, str) else None
         wanted.append((file_id, index, *names, "alt_name" in properties, shape, plain.canonical(feature)))
-    found = records(deliveries.boundary_geojson_ingest(spark, data_dir))
+    found = records(run_job(deliveries.boundary_geojson_ingest, spark, data_dir))
     parsed = [row | {"feature_json": plain.canonical(json.loads(row["feature_json"]))} for row in found]
     assert_same_rows(parsed, wanted)
 
@@ -102,7 +108,7 @@ def test_envelopes_and_unusable_input_are_kept(spark):
     assert_same_rows(
         geojson.split_collections(files).select("file_id", "feature_index", "part", "reason", geojson.part_text()),
         [
-            (1, 0, "envelope", None, '{"crs":null,"name":"peta"}'),
+            (1, 0, "envelope", None, '{"name":"peta","crs":null}'),
             (1, 1, "quarantined", "not_an_object", "null"),
             (1, 2, "feature", None, '{"id":1}'),
             (2, 0, "quarantined", "unreadable_json", '{"features":['),
@@ -112,12 +118,24 @@ def test_envelopes_and_unusable_input_are_kept(spark):
     )
 
 
-def test_collections_too_large_to_parse_at_once_give_the_same_parts(spark, awkward_dir):
-    files = Tables(spark, awkward_dir).boundary_files
-    assert_same_rows(geojson.split_collections(files, max_parsed_bytes=1), records(geojson.split_collections(files)))
+def test_a_huge_collection_loses_no_element_and_respells_no_number(spark, tmp_path):
+    numbers = f"[1e999, 0.{'1234567890' * 5}, -0.0, 7.0, {'9' * 5000}]"
+    feature = f'{{"properties": {{"name": "Alfa", "luas": {numbers}}}, "geometry": {numbers}, "x": "{"x" * 10**5}"}}'
+    text = f'{{"bbox": {numbers}, "features": [{", ".join([feature, "1e999", "null"] * 320)}]}}'
+    assert len(text) > 32 * 2**20
+    data_dir = awkward.write_tables(tmp_path, boundary_files=[(7, "peta.geojson", text)])
+    parts = geojson.split_collections(spark.read.parquet(f"{data_dir}/boundary_files.parquet"))
+    assert dict(parts.groupBy("part").count().collect()) == {"envelope": 1, "feature": 320, "quarantined": 640}
+
+    run_job(deliveries.boundary_collections_rewrite, spark, data_dir, out=str(tmp_path / "out"))
+    (written,) = (tmp_path / "out" / "collections" / "collection=7").glob("part-*")
+    found, wanted = (json.loads(each, parse_float=str, parse_int=Decimal) for each in (written.read_text(), text))
+    for element in wanted["features"][::3]:
+        element["properties"] |= {"name_clean": "ALFA", "alt_name_clean": "ALFA"}
+    assert found == wanted
 
 
-def test_collections_rewrite(spark, data_dir):
+def test_collections_rewrite(spark, data_dir, folder):
     wanted = []
     for file in input_rows(data_dir, "boundary_files"):
         document = plain.read_collection(file["file_text"])
@@ -129,24 +147,28 @@ def test_collections_rewrite(spark, data_dir):
         named = sum(bool(feature["properties"]["name_clean"]) for feature in features)
         wanted.append((file["file_id"], document is not None, len(features), named, plain.canonical(document)))
 
-    found = records(deliveries.boundary_collections_rewrite(spark, data_dir))
+    found = records(run_job(deliveries.boundary_collections_rewrite, spark, data_dir, out=folder.path))
+    written = map(Path, map(folder.path_of, folder.read_json("manifest.json")["outputs"]["collections"]))
+    assert [(path.parent.name, path.read_text(encoding="utf-8")) for path in written] == sorted(
+        (f"collection={row['file_id']}", row["output_text"]) for row in found if row["usable"]
+    )
     assert all(row["usable"] or row["output_text"] is None for row in found)
     assert not any("\\u00e9" in row["output_text"].lower() for row in found if row["usable"])
     parsed = [row | {"output_text": plain.canonical(plain.parse_json(row["output_text"]))} for row in found]
     assert_same_rows(parsed, wanted)
 
 
-def test_rewriting_again_changes_nothing(spark, awkward_dir):
-    def rewrite(files):
-        return geojson.assemble_collections(store_clean_names(geojson.split_collections(files)))
-
-    once = rewrite(Tables(spark, awkward_dir).boundary_files)
-    assert_same_rows(rewrite(once), records(once))
+def test_rewriting_again_changes_nothing(spark, awkward_dir, tmp_path):
+    once = records(run_job(deliveries.boundary_collections_rewrite, spark, awkward_dir))
+    files = [(row["file_id"], "peta.geojson", row["output_text"]) for row in once]
+    rewritten = awkward.write_tables(tmp_path, boundary_files=files)
+    assert_same_rows(run_job(deliveries.boundary_collections_rewrite, spark, rewritten), once)
 
 
-def test_a_delivery_can_be_written_as_files_and_read_again(spark, tmp_path):
-    write_delivery_files(delivery(spark, '{"features":[{}]}', None, '{"b":2}'), str(tmp_path / "files"))
-    texts = [row.file_text for row in read_delivery(spark, str(tmp_path / "files" / "*")).orderBy("file_id").collect()]
-    assert list(map(json.loads, texts)) == [{"features": [{}]}, {"b": 2}]
-    parts = geojson.read_geojson(spark, str(tmp_path / "files" / "*"))
-    assert_same_rows(parts.select("part"), [("envelope",), ("feature",), ("quarantined",)])
+def test_collections_from_disk_are_written_under_their_names(spark, tmp_path):
+    (tmp_path / "peta utara.json").write_text('{"features":[{}]}')
+    (tmp_path / "lain.json").write_text('{"b":2}')
+    geojson.write_collections(geojson.read_geojson(spark, str(tmp_path / "*.json")), str(tmp_path / "out"))
+    (written,) = (tmp_path / "out").glob("*/part-*")
+    assert written.parent.name.startswith("collection=peta_utara.json-")
+    assert json.loads(written.read_text()) == {"features": [{}]}

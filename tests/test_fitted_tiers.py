@@ -11,6 +11,7 @@ from panelspark.queries import clustering, profiles, saved_model, streams
 from panelspark.queries.gaps_sql import BALANCED_PANEL
 from tests.support import plain
 from tests.support.checks import assert_same_rows, expected, input_rows, records, run_sql
+from tests.support.layouts import run_job
 from tests.support.tiers import COLORS, LABELS, assert_good_tiers
 
 COMPLETE = "WHERE ipm_mean IS NOT NULL AND kemiskinan_mean IS NOT NULL ORDER BY geo_name_clean"
@@ -58,13 +59,13 @@ def assert_centres_describe(tiers, sizes, complete):
 
 @pytest.mark.on_sample
 def test_region_tiers(spark, data_dir):
-    tiered = clustering.region_tiers(spark, data_dir)
+    tiered = run_job(clustering.region_tiers, spark, data_dir)
     assert_same_rows(tiered.drop("cluster", "cluster_color"), expected(data_dir, "SELECT * FROM profiles"))
     assert_good_tiers(records(tiered))
 
 
 def test_tier_report(spark, data_dir, complete):
-    tiers = records(clustering.tier_report(spark, data_dir).orderBy("cluster"))
+    tiers = records(run_job(clustering.tier_report, spark, data_dir).orderBy("cluster"))
     assert_centres_describe(tiers, [tier["regions"] for tier in tiers], complete)
     for tier in tiers:
         assert tier["score"] == pytest.approx(tier["ipm_mean"] - tier["kemiskinan_mean"])
@@ -73,7 +74,7 @@ def test_tier_report(spark, data_dir, complete):
 
 @pytest.mark.on_sample
 def test_sampled_fit(spark, data_dir, complete):
-    rows = with_features(data_dir, records(clustering.approx_tiers_sampled_fit(spark, data_dir)))
+    rows = with_features(data_dir, records(run_job(clustering.approx_tiers_sampled_fit, spark, data_dir)))
     assert_good_tiers(rows, extra_cost=0.10, nearest_share=0.0)
     sample = [row for row in rows if row["in_sample"]]
     assert len(sample) == pytest.approx(min(len(complete), max(len(complete) / 10, 1000)), rel=0.15)
@@ -82,7 +83,7 @@ def test_sampled_fit(spark, data_dir, complete):
 
 @pytest.mark.on_sample
 def test_tiers_per_province(spark, data_dir):
-    tiered = clustering.tiers_per_province(spark, data_dir)
+    tiered = run_job(clustering.tiers_per_province, spark, data_dir)
     provinces = "SELECT geo_name_clean, coalesce(arg_min(provinsi, series_pos), '') AS provinsi FROM matched GROUP BY 1"
     assert_same_rows(tiered.select(KEY, "provinsi"), expected(data_dir, provinces))
     rows = with_features(data_dir, records(tiered))
@@ -91,7 +92,7 @@ def test_tiers_per_province(spark, data_dir):
 
 
 def test_tiers_per_year(spark, data_dir):
-    tiered = clustering.tiers_per_year(spark, data_dir)
+    tiered = run_job(clustering.tiers_per_year, spark, data_dir)
     assert_same_rows(tiered.drop("cluster"), expected(data_dir, "SELECT * EXCLUDE (reports, conflicting) FROM yearly"))
     assert_good_tiers_by(records(tiered), "tahun", MEASURES, ranked_by=MEASURES)
 
@@ -100,7 +101,7 @@ def test_trajectory_clusters(spark, data_dir):
     paths = defaultdict(dict)
     for row in run_sql(data_dir, BALANCED_PANEL).to_pylist():
         paths[row[KEY]].update({(name, row["tahun"]): row[name] for name in MEASURES})
-    rows = [row | paths.pop(row[KEY]) for row in records(clustering.trajectory_clusters(spark, data_dir))]
+    rows = [row | paths.pop(row[KEY]) for row in records(run_job(clustering.trajectory_clusters, spark, data_dir))]
     assert not paths
     steps = tuple(step for step in rows[0] if isinstance(step, tuple))
     assert_good_tiers(rows, steps)
@@ -110,14 +111,14 @@ def test_trajectory_clusters(spark, data_dir):
 
 
 def test_online_tiers(spark, data_dir):
-    tiered = streams.stream_online_tiers(spark, data_dir)
+    tiered = run_job(streams.stream_online_tiers, spark, data_dir)
     features = expected(data_dir, f"SELECT geo_name_clean, {', '.join(FEATURES)} FROM profiles")
     assert_same_rows(tiered.select(KEY, *FEATURES), features)
     assert_good_tiers(records(tiered))
 
 
 def test_restart_stability(spark, data_dir, points):
-    starts = records(clustering.kmeans_restart_stability(spark, data_dir).orderBy("start_no"))
+    starts = records(run_job(clustering.kmeans_restart_stability, spark, data_dir).orderBy("start_no"))
     assert [start["start_no"] for start in starts] == list(range(1, 11))
     (kept,) = (start for start in starts if start["kept"])
     assert kept is min(starts, key=lambda start: start["cost"])
@@ -140,7 +141,7 @@ def test_restart_stability(spark, data_dir, points):
 
 
 def test_choose_k(spark, data_dir, points):
-    fits = records(clustering.kmeans_choose_k(spark, data_dir).orderBy("k"))
+    fits = records(run_job(clustering.kmeans_choose_k, spark, data_dir).orderBy("k"))
     assert [fit["k"] for fit in fits] == list(range(2, 11))
     assert [fit for fit in fits if fit["suggested"]] == [max(fits, key=lambda fit: fit["silhouette"])]
     for fit in fits:
@@ -163,11 +164,11 @@ def test_warm_start(spark, data_dir, complete, points):
         (row[KEY], ids[end], ids[begin], f"Klaster {best_first.index(end) + 1}", np.linalg.norm(point - centres[end]))
         for row, point, begin, end in zip(complete, points, first, last, strict=True)
     ]
-    assert_same_rows(clustering.kmeans_warm_start(spark, data_dir), wanted)
+    assert_same_rows(run_job(clustering.kmeans_warm_start, spark, data_dir), wanted)
 
 
 def test_fit_and_apply(spark, data_dir, complete):
-    tiers = records(clustering.tier_model_fit_and_apply(spark, data_dir).orderBy("cluster"))
+    tiers = records(run_job(clustering.tier_model_fit_and_apply, spark, data_dir).orderBy("cluster"))
     assert_centres_describe(tiers, [tier["trained_regions"] for tier in tiers], complete)
     scales = plain.matrix(complete, FEATURES).std(axis=0)
     np.testing.assert_allclose(plain.matrix(tiers, SCALES), [scales] * 4)
@@ -181,7 +182,7 @@ def test_silhouettes_equal_those_of_all_pairs(spark, data_dir, complete, points)
     values, next_best = plain.silhouettes(points, np.array([row["cluster"] for row in complete]))
     results = zip(complete, next_best.tolist(), values.tolist(), strict=True)
     wanted = [(row[KEY], row["cluster"], tier, value) for row, tier, value in results]
-    assert_same_rows(saved_model.tier_silhouette(spark, data_dir), wanted)
+    assert_same_rows(run_job(saved_model.tier_silhouette, spark, data_dir), wanted)
 
 
 def test_principal_components_equal_the_singular_vectors(spark, data_dir, complete, points):
@@ -189,4 +190,4 @@ def test_principal_components_equal_the_singular_vectors(spark, data_dir, comple
     projected = points @ (axes[:2] * np.sign(axes[:2, :1])).T
     shares = (spreads**2 / (spreads**2).sum())[:2].tolist()
     wanted = [(row[KEY], *place, *shares) for row, place in zip(complete, projected.tolist(), strict=True)]
-    assert_same_rows(profiles.profile_principal_components(spark, data_dir), wanted)
+    assert_same_rows(run_job(profiles.profile_principal_components, spark, data_dir), wanted)

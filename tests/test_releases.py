@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -14,15 +15,20 @@ from panelspark.errors import IncompleteProfilesError, MissingColumnsError, Pane
 from panelspark.plans.dashboard import build_dashboard
 from panelspark.plans.prepare import prepare_panel
 from panelspark.plans.release import Options, Release, Stage
+from panelspark.plans.scored_release import inventory
 from panelspark.plans.shapes import FeatureTable
-from panelspark.queries import releases
+from panelspark.queries import publishing, releases
 from panelspark.queries.inputs_sql import profiles_of, two_decimals
 from panelspark.queries.names_sql import MATCH_COUNTS, UNMATCHED_KEY_SAMPLE
+from panelspark.sources.folders import Folder
 from panelspark.sources.tables import Tables
 from tests.support import awkward, plain
 from tests.support.checks import assert_same_rows, expected, input_rows, records, run_sql
+from tests.support.layouts import run_job
 from tests.support.tiers import COLORS, LABELS, assert_good_tiers
 
+MAP = Stage.MAP.value
+
 # A made-up panel with unsorted lines, gaps, four spellings of one name, and a city and a regency that share a key.
 PANEL = """wilayah,geo_name,tahun,ipm,kemiskinan
 Kota Alfa,Kota Alfa,2024,86,3
@@ -69,7 +75,7 @@ SHAPES = {
 
 
 def parts(folder: Path) -> list[Path]:
-    return sorted(folder.glob("part-*"))
+    return sorted(folder.rglob("part-*"))
 
 
 def csv_rows(folder: Path) -> list[dict]:
@@ -134,8 +140,8 @@ def test_worked_example_with_gaps_filled(command, tmp_path):
         }
     ]
 
-    (tier_map,) = documents(out / "tier_map")
-    assert "Alfé" in parts(out / "tier_map")[0].read_text(encoding="utf-8")
+    (tier_map,) = documents(out / MAP)
+    assert "Alfé" in parts(out / MAP)[0].read_text(encoding="utf-8")
     properties = [feature.pop("properties") for feature in tier_map["features"]]
     bare = [{name: value for name, value in feature.items() if name != "properties"} for feature in SHAPES["features"]]
     assert plain.canonical(tier_map) == plain.canonical(SHAPES | {"features": bare})
@@ -168,12 +174,41 @@ def test_worked_example_with_gaps_kept_in_two_steps(command, tmp_path):
     assert [row["cluster"] for row in summary] == [f"Klaster {rank}" for rank in (1, 3, 2, 3, 4)] + ["No Data"]
     assert list(summary[-1].values()) == ["ZETA", "Zeta", "", "", "29.0", "28.0", "0.0", "-2.0", "No Data", "#000000"]
     assert documents(out / "timeseries")[0]["ALFA"]["ipm"] == [80, "-", "-", 86]
-    theta = documents(out / "tier_map")[0]["features"][7]["properties"]
+    theta = documents(out / MAP)[0]["features"][7]["properties"]
     assert (theta["ipm_trend"], theta["cluster_color"]) == ("-", "#000000")
     (stats,) = documents(out / "stats")
     assert (stats["ipm_nasional"], stats["kemiskinan_nasional"], stats["cluster_counts"]["No Data"]) == (67.0, 18.17, 1)
 
 
+def test_a_rerun_on_changed_input_is_refused_unless_it_rebuilds(command, tmp_path, capsys):
+    def first_figure() -> str:
+        return csv_rows(tmp_path / "out" / "dataset_processed")[0]["ipm"]
+
+    assert [command("prepare"), command("prepare")] == [0, 0]
+    (tmp_path / "panel.csv").write_text(PANEL.replace("2021,80,", "2021,81,"))
+    assert command("prepare") == 1
+    assert "was made from other input" in capsys.readouterr().err
+    assert first_figure() == "80.0"
+    assert command("prepare", "--rebuild") == 0
+    assert first_figure() == "81.0"
+
+
+def test_a_broken_raw_file_stops_the_run_until_it_is_mended(command, tmp_path, capsys):
+    # The broken line is made up for the test.
+    (tmp_path / "panel.csv").write_text(PANEL + "Gama,Gama,2015,70,5,12,3\n")
+    assert command("prepare") == 1
+    assert "panel.csv: too_wide at 'Gama,Gama,2015,70,5,12,3'" in capsys.readouterr().err
+
+    wide = ",".join(f"Kolom {number}" for number in range(70))
+    header = f"{','.join(REQUIRED)},Provinsi,{wide}"
+    lines = [header, "Gama,Gama,,90,1", f"Gama,Gama,2015,,1,Utara,{wide}", "Gama,Gama,2016,60"]
+    (tmp_path / "panel.csv").write_text("\n".join(lines))
+    assert command("prepare") == 0
+    rows = csv_rows(tmp_path / "out" / "dataset_processed")
+    assert [(row["tahun"], row["ipm"]) for row in rows] == [("2015", "60.0"), ("2016", "60.0"), ("", "90.0")]
+    assert (rows[0]["Provinsi"], rows[0]["Kolom 69"]) == ("Utara", "Kolom 69")
+
+
 def test_a_processed_panel_from_elsewhere_is_bound_by_its_header(command, tmp_path):
     header = "kemiskinan,geo_name_clean,ipm,tahun,wilayah"
     lines = [header, "9,ALFA,70,2020,Satu", "x,ALFA,75,2020,Dua", "30,GAMA,50,2020,"]
@@ -229,8 +264,13 @@ def test_missing_columns_are_named(spark, awkward_dir, folder):
 def test_a_run_that_breaks_while_writing_the_map_is_finished_by_the_next(spark, awkward_dir, folder):
     tables, release, out = Tables(spark, awkward_dir), Release(folder), Path(folder.path)
     breaking = F.when(F.col("feature_pos") < 100, F.col("geometry_json")).otherwise(F.raise_error("lost the disk"))
+
+    class FailingDisk(FeatureTable):
+        def write_map(self, *arguments) -> None:
+            FeatureTable(self.table.withColumn("geometry_json", breaking)).write_map(*arguments)
+
     with pytest.raises(StageError, match="'map' failed"):
-        build_dashboard(release, tables.panel, FeatureTable(tables.features.withColumn("geometry_json", breaking)))
+        build_dashboard(release, tables.panel, FailingDisk(tables.features))
     assert folder.names() == ["cluster_summary", "dataset_processed"]
 
     before = files_in(out)
@@ -242,14 +282,14 @@ def test_a_run_that_breaks_while_writing_the_map_is_finished_by_the_next(spark,
     assert files_in(out) == finished
 
     # Each output is in several parts here. They must be in order, and agree on every region's tier.
-    for name in ("dataset_processed", "cluster_summary", "tier_map", "timeseries"):
+    for name in ("dataset_processed", "cluster_summary", MAP, "timeseries"):
         assert len(parts(out / name)) > 1
     rows = [(row[KEY], int(row["tahun"]), int(row["src_order"])) for row in csv_rows(out / "dataset_processed")]
     tiers = {row[KEY]: row["cluster"] for row in csv_rows(out / "cluster_summary")}
     assert rows == sorted(rows)
     assert list(tiers) == sorted({key for key, _, _ in rows})
     assert {key: entry["cluster"] for part in documents(out / "timeseries") for key, entry in part.items()} == tiers
-    features = [feature for part in documents(out / "tier_map") for feature in part["features"]]
+    features = [feature for part in documents(out / MAP) for feature in part["features"]]
     positions = [row["feature_pos"] for row in input_rows(awkward_dir, "boundary_features")]
     assert [feature["id"] for feature in features] == positions
     for properties in (feature["properties"] for feature in features):
@@ -273,11 +313,11 @@ def assert_run_describes(result, data_dir: str, rows: str) -> None:
 
 
 def test_dashboard_build(spark, sample_dir):
-    assert_run_describes(releases.dashboard_build(spark, sample_dir), sample_dir, "imputed")
+    assert_run_describes(run_job(releases.dashboard_build, spark, sample_dir), sample_dir, "imputed")
 
 
 def test_dashboard_build_restart(spark, awkward_dir):
-    result = releases.dashboard_build_restart(spark, awkward_dir)
+    result = run_job(releases.dashboard_build_restart, spark, awkward_dir)
     assert_same_rows(result.select("prepare_runs").distinct(), [(1,)])
     assert_run_describes(result.drop("prepare_runs"), awkward_dir, "matched")
 
@@ -290,14 +330,74 @@ def test_dashboard_build_from_files_equals_a_build_from_their_good_rows(spark, d
         region_panel=[(at, *(line[name] for name in REQUIRED)) for at, line in enumerate(lines)],
         boundary_features=[(at, json.dumps(feature.get("properties"))) for at, (_, _, feature) in enumerate(features)],
     )
-    assert_run_describes(releases.dashboard_build_from_files(spark, data_dir), as_tables, "imputed")
+    out = tmp_path / "out"
+    assert_run_describes(run_job(releases.dashboard_build_from_files, spark, data_dir, str(out)), as_tables, "imputed")
+
+    def without_properties(collection: dict) -> str:
+        bare = [each | {"properties": None} if isinstance(each, dict) else each for each in collection["features"]]
+        return plain.canonical(collection | {"features": bare})
+
+    listed = json.loads((out / "manifest.json").read_text())["outputs"][MAP]
+    written = [(Path(part).parent.name, without_properties(json.loads((out / part).read_bytes()))) for part in listed]
+    delivered = ((file["file_id"], file["file_text"]) for file in input_rows(data_dir, "boundary_files"))
+    assert written == [
+        (f"collection={file_id}", without_properties(collection))
+        for file_id, text in sorted(delivered)
+        if (collection := plain.read_collection(text)) is not None
+    ]
+    assert "provinsi" in csv_rows(out / "dataset_processed")[0]
+
+
+def test_a_rebuild_after_a_correction_keeps_nothing_of_the_old_release(spark, awkward_dir, tmp_path):
+    result = run_job(releases.dashboard_rerun_corrected, spark, awkward_dir)
+    corrected = awkward.write_tables(
+        tmp_path,
+        region_panel=[tuple(row.values()) for row in expected(awkward_dir, "FROM merged")],
+        boundary_features=[tuple(row.values()) for row in input_rows(awkward_dir, "boundary_features")],
+    )
+    assert_run_describes(result.drop("ipm_latest_before"), corrected, "imputed")
+    before = {row[KEY]: row["ipm_latest"] for row in expected(awkward_dir, profiles_of("imputed"))}
+    found = dict(result.select(KEY, "ipm_latest_before").collect())
+    assert found == pytest.approx({key: before.get(key) for key in found})
+    assert found.keys() - before.keys() and before.keys() - found.keys()
+
+
+def test_a_release_reads_the_same_through_its_manifest_from_any_copy(spark, data_dir, tmp_path):
+    found = sorted(run_job(publishing.publish_release_manifest, spark, data_dir, str(tmp_path / "out")).collect())
+    ((rows, regions, unknown, shapes, blank, centres),) = map(
+        dict.values,
+        expected(
+            data_dir,
+            """SELECT (SELECT count(*) FROM matched), count(*), count(*) FILTER (cluster = 'No Data'),
+                (SELECT count(*) FROM shapes),
+                (SELECT count(*) FROM shapes ANTI JOIN scored ON lookup_key = geo_name_clean AND cluster != 'No Data'),
+                (SELECT count(*) FROM tier_model)
+            FROM scored""",
+        ),
+    )
+    assert [row[:3] for row in found] == [
+        (MAP, shapes, blank),
+        ("cluster_summary", regions, unknown),
+        ("dataset_processed", rows, None),
+        ("stats", 1, unknown),
+        ("tier_model", centres, None),
+        ("timeseries", regions, unknown),
+    ]
+
+    copy = shutil.copytree(tmp_path / "out", tmp_path / "copy")
+    (copy / MAP / "part-99999-stray.txt").write_text(' {"id":1}')
+    assert sorted(inventory(Folder(spark, str(copy))).collect()) == found
+    assert sum(len(json.loads((copy / part).read_bytes())["features"]) for part in found[0].parts) == shapes
+    (copy / found[0].parts[-1]).unlink()
+    with pytest.raises(PanelError, match=f"missing from the output {MAP}"):
+        inventory(Folder(spark, str(copy)))
 
 
 @pytest.mark.parametrize(
     ("job", "rows"), [(releases.segment_regions_strict, "imputed"), (releases.segment_regions_no_data, "matched")]
 )
 def test_second_stage(spark, awkward_dir, job, rows):
-    tiered = job(spark, awkward_dir)
+    tiered = run_job(job, spark, awkward_dir)
     assert_same_rows(tiered.select(*PROFILE), expected(awkward_dir, profiles_of(rows)))
     assert_good_tiers(records(tiered))
 
@@ -307,4 +407,4 @@ def test_the_gate_lets_complete_profiles_through(spark, tmp_path):
     panel = [(at, name, name, 2020, 60.0 + at, 9.0 * at) for at, name in enumerate(names)] + [(9, "X", "X", 2020)]
     features = [(at, json.dumps({"name": name})) for at, name in enumerate(names)]
     data_dir = awkward.write_tables(tmp_path, region_panel=panel, boundary_features=features)
-    assert releases.incomplete_profile_gate(spark, data_dir).collect() == []
+    assert run_job(releases.incomplete_profile_gate, spark, data_dir).collect() == []

@@ -1,5 +1,6 @@
 """What keeps the jobs workable on a cluster: heavy groups are spread, broadcasts are checked, scans are pruned."""
 
+import re
 import statistics
 from types import SimpleNamespace
 
@@ -13,9 +14,13 @@ from panelspark.operators.frames import collect_bounded
 from panelspark.operators.ranking import exact_medians, tally
 from panelspark.operators.series import estimate, in_series, with_neighbours
 from panelspark.operators.skew import BLOCK, BROADCAST_BYTES_SETTING, Lookup, salted_join, split_groups
+from panelspark.plans.prepare import prepare_panel
+from panelspark.plans.release import Options, Release
+from panelspark.plans.shapes import FeatureTable
 from panelspark.queries import gaps, names, profiles, saved_model, years
-from panelspark.session import shared_folder
-from tests.support.checks import final_plan, settings
+from panelspark.queries.inputs import Inputs
+from panelspark.session import checkpoint, shared_folder
+from tests.support.checks import executions, final_plan, settings
 
 SHUFFLES_AS_PLANNED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -55,7 +60,7 @@ def test_a_heavy_series_is_spread_and_equals_a_plain_window(lopsided):
 
 def test_the_cuts_are_a_constant_of_the_plan_and_not_parsed_for_each_row(lopsided):
     split = split_groups(lopsided, [KEY], SERIES_ORDER)
-    assert split.last_block > 0
+    assert split.blocks_of_group is not None
     assert "from_json" not in final_plan(split.rows.groupBy(BLOCK).count())
 
 
@@ -68,6 +73,37 @@ def test_a_salted_join_spreads_a_heavy_key_even_if_it_is_null(lopsided):
         assert joined.count() == 240_000
 
 
+def test_a_heavy_key_gets_its_lookup_row_only_for_its_own_blocks(lopsided):
+    rows = lopsided.withColumn(KEY, F.expr("string(pmod(src_order, 3))"))
+    split = split_groups(rows, [KEY], ["src_order"])
+    used = dict(split.rows.groupBy(KEY).agg(F.collect_set(BLOCK)).collect())
+    for key, copies in rows.select(KEY).distinct().select(KEY, split.blocks_of_group).collect():
+        assert set(used[key]) <= set(copies)
+        assert 1 < len(copies) <= len(used[key]) + 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_first_stage_scans_the_panel_three_times_and_reads_notes_only_to_pass_them_on(spark, awkward_dir, folder):
+    inputs = Inputs(spark, awkward_dir)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), executions(spark) as runs:
+        prepare_panel(Release(folder), inputs.panel, inputs.features)
+    raw, staged = ([columns for run in runs for columns in run.scans(name)] for name in ("region_panel", "/series"))
+    assert len(raw) == 3
+    assert [sum("catatan" in columns for columns in scans) for scans in (raw, staged)] == [1, 1]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_map_reads_and_shuffles_its_geometry_once(spark, awkward_dir, folder):
+    inputs = Inputs(spark, awkward_dir)
+    scored = checkpoint(inputs.scored)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), executions(spark) as runs:
+        FeatureTable(inputs.features).write_map(scored, Options(), folder.path)
+    (run,) = (run for run in runs if "geometry_json" in "".join(run.scans("boundary_features")))
+    assert sum("geometry_json" in columns for columns in run.scans("boundary_features")) == 1
+    moves = re.findall(r"\) Exchange\nInput [^\n]*geometry_json[^\n]*\nArguments: (\w+)", run.plan)
+    assert set(moves) == {"shufflepartitionidpassthrough"}
+
+
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, lopsided):
     table = lopsided.groupBy(KEY).count()
     assert "BroadcastHashJoin" in final_plan(Lookup(table, [KEY]).join(lopsided, ["src_order"]).groupBy().count())

@@ -1,6 +1,6 @@
 """Folders, stored tables, the stored panel and the processed CSV."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,14 +11,16 @@ from panelspark.columns import KEY, PROFILE, REQUIRED
 from panelspark.errors import PanelError
 from panelspark.operators.frames import local_table
 from panelspark.operators.revisions import apply_revisions, as_of, version_history, winning_revisions
+from panelspark.operators.weekly_panels import panel_of_week
 from panelspark.plans.panel_store import PanelStore, refresh_profiles
 from panelspark.queries.inputs import Inputs
+from panelspark.queries.revisions import panel_as_of
 from panelspark.queries.revisions_sql import PROFILE_INCREMENTAL_REFRESH
-from panelspark.session import checkpoint
-from panelspark.sources.panel_csv import read_panel_csv, read_processed_panel, write_processed_panel
-from panelspark.sources.stored_tables import UpsertTable
+from panelspark.sources.folders import Folder
+from panelspark.sources.panel_csv import read_processed_panel, write_processed_panel
+from panelspark.sources.stored_tables import Touched, UpsertTable
 from panelspark.streaming.replay import split_by_arrival
-from tests.support.checks import assert_same_rows, expected, records, run_sql, settings
+from tests.support.checks import assert_same_rows, expected, records, run_sql
 
 
 def test_an_entry_appears_whole_or_not_at_all_and_is_never_overwritten(spark, folder):
@@ -54,6 +56,27 @@ def test_upserts_removals_replays_and_snapshots(spark, folder):
     assert folder.has("snapshot-0000000003")
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_snapshot(spark, folder):
+    table = UpsertTable(folder, ["id"], max_changes=2)
+    table.replace(0, spark.range(100).withColumn("value", F.lit(0)))
+    for version in (1, 2, 3):
+        table.upsert(version, spark.range(version, 5).withColumn("value", F.lit(version)), removed=F.col("id") == 2)
+    assert [name for name in folder.names() if name.startswith("snapshot")] == ["snapshot-0000000000"]
+
+    expired = [path.rpartition("/")[2] for path in table.superseded(3)]
+    assert expired == ["changes-0000000001", "changes-0000000002", "merged-0000000002"]
+    assert not any(name in path for name in expired for path in table.read().inputFiles())
+    assert table.read().count() == 99
+    assert dict(table.read(touched=Touched(spark.range(6))).collect()) == {0: 0, 1: 1, 3: 3, 4: 3, 5: 0}
+
+
+def test_a_scratch_folder_goes_even_if_its_job_fails(spark):
+    with pytest.raises(InterruptedError), Folder.scratch(spark, "trial") as scratch:
+        scratch.publish_json("note.json", 1)
+        raise InterruptedError
+    assert not scratch.has("note.json")
+
+
 def test_merging_backwards_twice_and_through_a_failure_gives_the_same_panel(spark, awkward_dir, folder):
     inputs, store = Inputs(spark, awkward_dir), PanelStore(folder)
     early, late = split_by_arrival(inputs.revisions, "issued_at", 2)
@@ -85,6 +108,13 @@ def test_the_history_rebuilds_the_panel_of_any_moment(spark, awkward_dir):
     assert_same_rows(rebuilt.select(columns), records(then.select(columns)))
 
 
+def test_the_stored_weeks_give_whole_panels(spark, awkward_dir, folder):
+    panel_as_of(spark, awkward_dir, folder.path)
+    versions = spark.read.parquet(folder.path_of("versions"))
+    assert_same_rows(panel_of_week(versions, date(2026, 1, 5)), expected(awkward_dir, "FROM merged"))
+    assert panel_of_week(versions, date(2025, 12, 29)).where("revision_id IS NULL").count() == 600
+
+
 def test_a_refresh_writes_only_touched_keys_and_can_follow_a_growing_feed(spark, awkward_dir, folder):
     inputs, wanted = Inputs(spark, awkward_dir), run_sql(awkward_dir, PROFILE_INCREMENTAL_REFRESH)
     early = inputs.revisions.where("issued_at < timestamp '2026-01-06 00:00:00Z'")
@@ -104,14 +134,3 @@ def test_the_processed_panel_reads_back_exactly(spark, tmp_path):
     panel = local_table(spark, rows, f"{schema}, `no. urut` string")
     write_processed_panel(panel, str(tmp_path / "panel"))
     assert records(read_processed_panel(spark, str(tmp_path / "panel")).orderBy("series_pos")) == records(panel)
-
-
-def test_a_csv_that_is_read_in_parallel_keeps_its_line_order(spark, tmp_path):
-    for name, years in (("b.csv", range(500, 3000)), ("a.csv", range(500))):
-        lines = ["tahun,kemiskinan,ipm,geo_name,wilayah", *(f"{year},-,n/a,NULL, Alfa" for year in years)]
-        (tmp_path / name).write_text("\n".join(lines))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        panel = read_panel_csv(spark, str(tmp_path), multiline=False)
-        assert panel.rdd.getNumPartitions() > 10
-        found = checkpoint(panel).orderBy("src_order").select(*REQUIRED).collect()
-    assert found == [(" Alfa", None, year, None, None) for year in range(3000)]
