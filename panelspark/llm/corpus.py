@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelspark.llm.arrays import portions
+from panelspark.operators.frames import quoted
 from panelspark.operators.skew import Lookup
 from panelspark.session import ship_library
 
@@ -63,11 +64,6 @@ def measured_side(lookup: Lookup) -> DataFrame:
     return F.broadcast(lookup.table) if lookup.is_small else lookup.table
 
 
-def quoted(name: str) -> str:
-    """A column name that is taken literally, dots and all."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:

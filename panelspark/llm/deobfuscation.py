@@ -126,7 +126,8 @@ class Deobfuscator:
             paths = longer
         totals = {context: cost + self.follow(context, " ")[1] for context, (cost, _) in paths.items()}
         best = min(totals, key=totals.get)
-        if totals[best] > _CODE_COST + sum(_CODE_DIGIT_COST if each.isdigit() else _CODE_CHARACTER_COST for each in stretch):
+        as_code = _CODE_COST + sum(_CODE_DIGIT_COST if each.isdigit() else _CODE_CHARACTER_COST for each in stretch)
+        if as_code < totals[best]:
             return stretch
         trail, sources = paths[best][1], []
         while trail:
@@ -152,7 +153,8 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
         choices = {written: 0.0}
         if written in SEPARATORS:
             choices[""] = _SPACING_COST
-        letters = {written[0]: 0.0} if written.isalpha() else dict.fromkeys(LOOK_ALIKES.get(written[0], ""), _LOOK_ALIKE_COST)
+        meant = dict.fromkeys(LOOK_ALIKES.get(written[0], ""), _LOOK_ALIKE_COST)
+        letters = {written[0]: 0.0} if written.isalpha() else meant
         for letter, cost in letters.items():
             for copies in range(1, min(len(written), 2) + 1):
                 choices.setdefault(letter * copies, cost + _REPEAT_COST * (copies < len(written)))

@@ -31,7 +31,8 @@ def sign_code(vector: Column | str) -> Column:
     """A vector's binary code: one bit per element, set if it is positive. Null and NaN elements give a clear bit."""
     bits = F.transform(vector, lambda value: F.when((value > 0) & ~F.isnan(value), "1").otherwise("0"))
     octets = F.regexp_extract_all(F.array_join(bits, ""), F.lit(".{1,8}"), 0)
-    return F.unhex(F.array_join(F.transform(octets, lambda octet: F.lpad(F.conv(F.rpad(octet, 8, "0"), 2, 16), 2, "0")), ""))
+    in_hex = F.transform(octets, lambda octet: F.lpad(F.conv(F.rpad(octet, 8, "0"), 2, 16), 2, "0"))
+    return F.unhex(F.array_join(in_hex, ""))
 
 
 def nearest_codes(
@@ -50,7 +51,7 @@ def nearest_codes(
     blocks = max(1, math.ceil(queries.count() / block_rows))
 
     def tiled(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
-        rows = rows.withColumn(own, F.pmod(F.hash("id", F.lit(own)), F.lit(parts))).withColumn("width", F.length("code"))
+        rows = rows.withColumns({own: F.pmod(F.hash("id", F.lit(own)), F.lit(parts)), "width": F.length("code")})
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         return deal_out(rows, "width", "shard", "block").groupBy("width", "shard", "block")
 
@@ -108,7 +109,8 @@ class MultiIndex:
             probes = np.flatnonzero(sizes.take(buckets))
             firsts, counts = bounds[buckets[probes]], sizes[buckets[probes]]
             for some in portions(counts * len(self._tables), _AT_ONCE):
-                yield np.repeat(group[probes[some] // len(masks)], counts[some]), rows[ranges(firsts[some], counts[some])]
+                asker = np.repeat(group[probes[some] // len(masks)], counts[some])
+                yield asker, rows[ranges(firsts[some], counts[some])]
 
     def _top(self, found: np.ndarray) -> np.ndarray:
         found = found[np.lexsort(found.T[::-1])]

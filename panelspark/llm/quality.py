@@ -81,7 +81,7 @@ class SubwordClassifier:
         words = Texts.join(texts).words(NOT_WHITE_SPACE)
         before = np.append(np.uint64(0), words.hashes)
         before[words.bounds] = 0
-        # A pair is hashed by its difference, so that all repetitions of a word, seen in training or not, are one feature.
+        # A pair is hashed by its difference, so that any word's repetition, seen in training or not, is one feature.
         pairs = gram_hashes(words.hashes - before[:-1] + GOLDEN, 1)
         kinds = [(top_bits(hashes, bits), words.bounds, 1.0) for hashes in (words.hashes, pairs)]
 

@@ -48,7 +48,8 @@ def write_token_store(
     """
     tokenizer_path = tokenizer_file(tokenizer_path)
     shards = parallel_tasks(store.spark)
-    ordered = ids_and_texts(docs).repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    ranged = ids_and_texts(docs).repartitionByRange(shards, "doc_id")
+    ordered = ranged.sortWithinPartitions("doc_id", F.xxhash64("text"))
     blocks = map_batches(ordered, partial(_encode_shard, tokenizer_path, end_id, block_ids), _BLOCK_SCHEMA)
     with store.publishing(_BLOCKS) as draft:
         blocks.write.options(**_WRITE_OPTIONS).parquet(draft)

@@ -58,7 +58,8 @@ class CachingTokenizer:
             not (isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex)
             or splitter.add_prefix_space
             or self._library.normalizer is not None
-            or any(token.lstrip or token.rstrip or not all(token.content.encode().translate(_VISIBLE)) for token in special)
+            or any(token.lstrip or token.rstrip for token in special)
+            or not all("".join(token.content for token in special).encode().translate(_VISIBLE))
         ):
             raise PanelError(f"{path} is not a plain byte-level tokenizer")
         self._marks = byte_class(map(ord, set(string.punctuation).difference(*(token.content for token in special))))

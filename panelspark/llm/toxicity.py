@@ -39,7 +39,8 @@ class Lexicon:
     @classmethod
     def from_counts(cls, terms: np.ndarray, in_clean: np.ndarray, in_toxic: np.ndarray, share: float) -> "Lexicon":
         """From each term's uses by kind of document. ``share`` of an ordinary term's uses are in toxic ones."""
-        evidence = in_toxic * np.log(_MARKER_PRECISION / share) + in_clean * np.log((1 - _MARKER_PRECISION) / (1 - share))
+        for_use, against_use = np.log(_MARKER_PRECISION / share), np.log((1 - share) / (1 - _MARKER_PRECISION))
+        evidence = in_toxic * for_use - in_clean * against_use
         weights = _sigmoid(_PRIOR_LOG_ODDS + evidence)
         return cls(terms[weights >= _LEAST_WEIGHT], weights[weights >= _LEAST_WEIGHT])
 
