@@ -7,8 +7,8 @@ trees as the wanted recall needs, and every link is confirmed on the full sets.
 
 A large group of near copies never thins out by branching. So each document is first compared with a
 pivot of its nodes, which merges such a group into one class with work in proportion to its size. A node
-that holds only one class has nothing left to find. Where other documents stay with a class to the last
-level, they are compared with all of its members there, in tiles, once for all trees.
+that holds only one class has nothing left to find. A large class then leaves the trees: documents that met it
+at enough roots are compared with all of its members, in tiles, once for all trees.
 """
 
 import math
@@ -21,7 +21,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.errors import PanelError
@@ -32,7 +32,7 @@ from panelspark.llm.texts import Texts
 from panelspark.llm.tiles import compare_in_tiles, cut_into_tiles, left, right, seats
 from panelspark.operators.components import connected_components
 from panelspark.operators.frames import deal_out, union_all
-from panelspark.operators.skew import Lookup
+from panelspark.operators.skew import Lookup, split_groups
 from panelspark.session import checkpoint
 
 # A root branches by five tokens. A crowded node branches twice over by three more, so that a pair with a
@@ -40,6 +40,8 @@ from panelspark.session import checkpoint
 _ROOT_TOKENS = 5
 _BRANCH_TOKENS = 3
 _BRANCHES = 2
+_LARGE_CLASS = 4
+_AGREEMENTS = np.arange(SKETCH_SIZE + 1) / SKETCH_SIZE
 
 
 @dataclass(frozen=True)
@@ -63,15 +65,23 @@ class ChosenPaths:
 
     @property
     def trees(self) -> int:
-        """The fewest trees that reach the recall, allowing for sketches that agree less than their sets do."""
-        agreement = np.arange(SKETCH_SIZE + 1)
-        ways = np.array([math.comb(SKETCH_SIZE, equal) for equal in agreement], float)
-        chance = ways * self.threshold**agreement * (1 - self.threshold) ** (SKETCH_SIZE - agreement)
-        share, survival = agreement / SKETCH_SIZE, 1.0
+        """The fewest trees that reach the recall."""
+        survival = 1.0
         for _ in range(self.depth):
-            survival = 1 - (1 - share**_BRANCH_TOKENS * survival) ** _BRANCHES
-        missed = 1 - share**_ROOT_TOKENS * survival
-        return next(trees for trees in count(1) if chance @ missed**trees <= 1 - self.recall)
+            survival = 1 - (1 - _AGREEMENTS**_BRANCH_TOKENS * survival) ** _BRANCHES
+        missed = 1 - _AGREEMENTS**_ROOT_TOKENS * survival
+        return next(trees for trees in count(1) if self._expected(missed**trees) <= 1 - self.recall)
+
+    @property
+    def least_meetings(self) -> int:
+        """At how many roots two linked documents meet, with ten times the certainty that the recall asks for."""
+        trees = self.trees
+        exactly = [self._expected(_binomial(trees, met, _AGREEMENTS**_ROOT_TOKENS)) for met in range(min(trees, 64))]
+        return max(1, int(np.searchsorted(np.cumsum(exactly), (1 - self.recall) / 10, "right")))
+
+    def _expected(self, by_agreement: np.ndarray) -> float:
+        """An average over how far the sketches of two sets at the threshold happen to agree."""
+        return np.dot([_binomial(SKETCH_SIZE, equal, self.threshold) for equal in range(SKETCH_SIZE + 1)], by_agreement)
 
 
 def find_near_duplicates(docs: DataFrame, search: ChosenPaths = ChosenPaths()) -> DataFrame:
@@ -111,12 +121,7 @@ def drop_near_duplicates(docs: DataFrame, search: ChosenPaths = ChosenPaths()) -
 
 def _components(docs: DataFrame, sketches: DataFrame, search: ChosenPaths) -> DataFrame:
     """The components of the sketched documents, as ``connected_components`` gives them."""
-    planted = deal_out(sketches, "doc_id").withColumn("node", F.lit(0).cast("long"))
-    members = _branch(planted, search.trees, _ROOT_TOKENS).drop("sketch")
-    nodes = members.groupBy("node").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("size")
-    )
-    members = checkpoint(Lookup(nodes.where("size > 1"), ["node"]).join(members, ["doc_id"]))
+    members = checkpoint(_shared_roots(sketches, search))
     involved = measured_side(Lookup(members.select("doc_id").distinct(), ["doc_id"]))
     texts = checkpoint(docs.join(involved, "doc_id", "left_semi").distinct())
 
@@ -126,12 +131,28 @@ def _components(docs: DataFrame, sketches: DataFrame, search: ChosenPaths) -> Da
         return compare_in_tiles(tiles, payload, partial(_link, search), "node long, root long")
 
     classes = connected_components(links(_pivot_seats(members, search)))
-    classed = members.join(classes.toDF("doc_id", "root"), "doc_id", "left").selectExpr(
-        "node", "doc_id", "coalesce(root, doc_id) AS class"
+    sizes = classes.groupBy("root").agg((F.count("*") + 1 >= _LARGE_CLASS).alias("large"))
+    everyone = classes.union(sizes.select("root", "root")).withColumnRenamed("node", "doc_id")
+    classed = members.join(Lookup(sizes, ["root"]).join(everyone, ["doc_id"]), "doc_id", "left").selectExpr(
+        "node", "doc_id", "coalesce(root, doc_id) AS class", "large IS TRUE AS large"
     )
     return connected_components(classes.union(links(union_all(_descend(classed, sketches, search)))))
 
 
+def _shared_roots(sketches: DataFrame, search: ChosenPaths) -> DataFrame:
+    """The members of all first nodes that hold several, with each node's ``size``, ``first`` and ``last`` member."""
+    planted = deal_out(sketches, "doc_id").withColumn("node", F.lit(0).cast("long"))
+    split = split_groups(_branch(checkpoint(planted), search.trees, _ROOT_TOKENS).drop("sketch"), ["node"], ["doc_id"])
+    figures = {"first": F.min("doc_id"), "last": F.max("doc_id"), "size": F.count("*")}
+    together = F.struct(*(figure.alias(name) for name, figure in figures.items()))
+    heavy = split.heavy_rows.groupBy("node").agg(together.alias("all_blocks"))
+    counted = split.rows.withColumns({name: figures[name].over(Window.partitionBy(*split.unit)) for name in figures})
+    # At most a few thousand nodes are split, whatever the size of the corpus.
+    whole = counted.join(F.broadcast(heavy), "node", "left")
+    totals = (F.coalesce(f"all_blocks.{name}", name).alias(name) for name in figures)
+    return whole.select("node", "doc_id", *totals).where("size > 1")
+
+
 def _branch(members: DataFrame, branches: int, tokens: int) -> DataFrame:
     """Send each member to one child of its ``node`` per branch, by minwise tokens that node and branch select."""
     selected = (f"sketch[int(pmod(xxhash64(node, branch, {token}), {SKETCH_SIZE}))]" for token in range(tokens))
@@ -160,38 +181,37 @@ def _descend(members: DataFrame, sketches: DataFrame, search: ChosenPaths) -> It
     """Branch the crowded nodes level by level, and yield the seats of whatever must be compared."""
     for level in range(search.depth + 1):
         members = checkpoint(members)
-        mixed = (
-            members.groupBy("node")
-            .agg(
-                (F.min("class") < F.max("class")).alias("mixed"),
-                (F.count("*") > search.leaf_size).alias("crowded"),
-                # Leaves of the same documents share this name, and are compared once for all trees.
-                F.bit_xor(F.xxhash64("doc_id")).alias("leaf"),
-            )
-            .where("mixed")
+        small = F.when(~F.col("large"), F.col("class"))
+        nodes = members.groupBy("node").agg(
+            (F.min("class") < F.max("class")).alias("mixed"),
+            F.collect_set(F.when(F.col("large"), F.col("class"))).alias("hosts"),
+            (F.min(small) < F.max(small)).alias("open"),
+            ((F.count(small) > search.leaf_size) & (level < search.depth)).alias("crowded"),
+            # Leaves of the same documents share this name, and are compared once for all trees.
+            F.bit_xor(F.when(~F.col("large"), F.xxhash64("doc_id"))).alias("leaf"),
         )
-        members = checkpoint(Lookup(mixed, ["node"]).join(members, ["doc_id"]))
+        members = checkpoint(Lookup(nodes.where("mixed"), ["node"]).join(members, ["doc_id"]))
+        if level == 0:
+            yield _visits(members, search)
+        members = members.where("open AND NOT large")
         yield seats(members.where("NOT crowded"), left("leaf", "doc_id"), right("leaf", "doc_id"))
-        members = members.where("crowded").select("node", "doc_id", "class")
+        members = members.where("crowded").select("node", "doc_id", "class", "large")
         if members.isEmpty():
             return
-        if level < search.depth:
-            members = _branch(members.join(sketches, "doc_id"), _BRANCHES, _BRANCH_TOKENS).drop("sketch")
-    yield _crowd_seats(members, search)
-
-
-def _crowd_seats(members: DataFrame, search: ChosenPaths) -> DataFrame:
-    """Seat all documents of the last crowded nodes so that they meet, unless they belong to one large class."""
-    large = checkpoint(members.groupBy("node", "class").count().where(F.col("count") > search.leaf_size))
-    is_large = F.col("count").isNotNull()
-    marked = Lookup(large, ["node", "class"]).join(members, ["doc_id"], "left")
-    at_home = seats(
-        marked,
-        F.when(is_large, left("class", "doc_id")).otherwise(left("node", "doc_id")),
-        F.when(~is_large, right("node", "doc_id")),
-    )
-    visits = marked.join(large.selectExpr("node", "class AS host"), "node").where(~is_large | F.expr("host < class"))
-    return at_home.union(seats(visits, right("host", "doc_id")))
+        members = _branch(members.join(sketches, "doc_id"), _BRANCHES, _BRANCH_TOKENS).drop("sketch")
+
+
+def _visits(members: DataFrame, search: ChosenPaths) -> DataFrame:
+    """Seat each large class opposite the documents that meet it often enough. Of two such classes the first is host."""
+    met = members.select("doc_id", F.expr("explode(filter(hosts, host -> NOT large OR host < class)) AS host"))
+    visitors = met.groupBy("host", "doc_id").count().where(F.col("count") >= search.least_meetings)
+    at_home = members.where("large").selectExpr("class AS host", "doc_id").distinct()
+    visited = Lookup(visitors.select("host").distinct(), ["host"]).join(at_home, ["doc_id"])
+    return seats(visited, left("host", "doc_id")).union(seats(visitors, right("host", "doc_id")))
+
+
+def _binomial(trials: int, hits: int, chance: float | np.ndarray) -> float | np.ndarray:
+    return float(math.comb(trials, hits)) * chance**hits * (1 - chance) ** (trials - hits)
 
 
 def _sketch(shingle_words: int, batch: pa.RecordBatch) -> Columns:
