@@ -7,7 +7,7 @@ steps about halves the length of a chain, and the number of links never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.operators.skew import salted_join
+from panelspark.operators.skew import Lookup
 from panelspark.session import checkpoint
 
 
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
     """Add ``lowest``, the smallest among one end of each edge and that end's neighbours."""
     lowest = edges.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
-    joined = salted_join(edges, lowest, [end], ["high", "low"], "left")
+    joined = Lookup(lowest, [end]).join(edges, ["high", "low"], "left")
     return joined.withColumn("lowest", F.coalesce("lowest", end))
 
 

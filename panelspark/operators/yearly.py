@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelspark.columns import DIRECTION, KEY, LINE, MEASURES, PROVINCE, YEAR
 from panelspark.operators.frames import collect_bounded, stack
+from panelspark.operators.matching import keep_matched_regions
 from panelspark.operators.profiles import last_known
 from panelspark.operators.ranking import tally
 from panelspark.operators.series import estimate, with_neighbours
@@ -33,13 +34,25 @@ def panel_years(rows: DataFrame) -> list[int]:
     return sorted(year for (year,) in collect_bounded(rows.select(YEAR).distinct(), MAX_YEARS, "distinct years"))
 
 
-def area_means(rows: DataFrame) -> DataFrame:
-    """Unweighted means over each year's rows, for the nation and for each province."""
-    placed = rows.withColumn(PROVINCE, F.coalesce(PROVINCE, F.lit("")))
-    means = placed.groupingSets([[YEAR], [YEAR, PROVINCE]], YEAR, PROVINCE).agg(
-        F.count("*").alias("panel_rows"),
+def totals(rows: DataFrame, *by: str) -> DataFrame:
+    """Per group, its ``panel_rows`` and each measure's sum and number of values, from which ``pooled_mean`` follows."""
+    parts = (part for name in MEASURES for part in (f"sum({name}) AS {name}_sum", f"count({name}) AS {name}_values"))
+    return rows.groupBy(*by).agg(F.count("*").alias("panel_rows"), *map(F.expr, parts))
+
+
+def pooled_mean(measure: str) -> Column:
+    """Aggregate over ``totals``: the unweighted mean of all their rows."""
+    return F.try_divide(F.sum(f"{measure}_sum"), F.sum(f"{measure}_values"))
+
+
+def area_means(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Unweighted means over each year's rows of the given ``keys``, for the nation and for each province."""
+    placed = totals(rows.withColumn(PROVINCE, F.coalesce(PROVINCE, F.lit(""))), KEY, YEAR, PROVINCE)
+    areas = keep_matched_regions(placed, keys).groupingSets([[YEAR], [YEAR, PROVINCE]], YEAR, PROVINCE)
+    means = areas.agg(
+        F.sum("panel_rows").alias("panel_rows"),
         F.count_distinct(KEY).alias("regions"),
-        *(F.avg(name).alias(f"{name}_mean") for name in MEASURES),
+        *(pooled_mean(name).alias(f"{name}_mean") for name in MEASURES),
     )
     return means.select(
         F.when(F.col(PROVINCE).isNull(), "national").otherwise("province").alias("area_level"),

@@ -13,7 +13,8 @@ def one_row_per_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_means_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national and provincial means of both measures for every year."""
-    return yearly.area_means(Inputs(spark, data_dir).matched_rows)
+    inputs = Inputs(spark, data_dir)
+    return yearly.area_means(inputs.rows, inputs.keys)
 
 
 def yearly_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
