@@ -1,4 +1,4 @@
-"""Regions in space: which touch, whether their tiers cluster, the zones they form, and yearly hot spots.
+"""Regions in space: which touch, whether their tiers cluster, the zones they form, and what neighbours tell.
 
 Shapes touch if they list a common position, so neighbours come from an equi-join on positions and no
 two shapes are ever compared. ``neighbours`` arguments are the result of ``neighbour_pairs``. A key with very
@@ -15,9 +15,10 @@ from panelspark.functions.geometry import with_positions
 from panelspark.functions.labels import NO_DATA
 from panelspark.operators.boundaries import with_feature_names
 from panelspark.operators.components import connected_components
-from panelspark.operators.frames import collect_bounded, local_table, stack
-from panelspark.operators.skew import Lookup, salted_join
+from panelspark.operators.frames import collect_bounded, local_table, stack, union_all
+from panelspark.operators.skew import salted_join
 from panelspark.operators.tier_model import MAX_CENTRES
+from panelspark.operators.yearly import MAX_YEARS
 from panelspark.session import checkpoint
 
 NEIGHBOUR = "neighbour"
@@ -69,37 +70,71 @@ def tier_zones(tiered: DataFrame, neighbours: DataFrame) -> DataFrame:
 
 def hot_spots(yearly: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The Getis-Ord statistic of each key, year and measure with a value: is it high or low all around the key?"""
-    measures = {name: {"value": F.col(name)} for name in MEASURES}
-    values = checkpoint(stack(yearly, [KEY, YEAR], "measure", measures).dropna())
-    overall = values.groupBy(YEAR, "measure").agg(
-        F.count("*").alias("n"),
-        F.avg("value").alias("mean"),
-        F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).alias("deviation"),
+    local = _with_overall(yearly, neighbours).withColumn("w", F.col("neighbours") + 1)
+    local = local.withColumn("local_mean", F.expr("(value + coalesce(around * neighbours, 0)) / w"))
+    score = "if(w > 1 AND w < n, try_divide(local_mean - mean, deviation) * sqrt(w / (n - w) * (n - 1)), NULL)"
+    scored = local.withColumn("hotspot_score", F.expr(score))
+    spot = F.when(F.col("hotspot_score") > _SIGNIFICANT, "high").when(F.col("hotspot_score") < -_SIGNIFICANT, "low")
+    shown = [KEY, YEAR, "measure", "neighbours", "local_mean", "hotspot_score"]
+    return scored.select(*shown, spot.otherwise("none").alias("spot"))
+
+
+def autocorrelation(yearly: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Moran's I per year and measure, beside what chance would give. It is null without links or without variation."""
+    alike = "sum((value - mean) * (around - mean) * neighbours)"
+    return (
+        _with_overall(yearly, neighbours)
+        .groupBy(YEAR, "measure")
+        .agg(
+            F.count("*").alias("regions"),
+            F.sum("neighbours").alias("links"),
+            F.expr(f"try_divide({alike}, sum(neighbours * deviation * deviation)) AS morans_i"),
+            F.expr("try_divide(-1, count(*) - 1) AS by_chance"),
+        )
     )
+
+
+def estimates_from_neighbours(yearly: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """For each key that reports a year but lacks a measure in it, the mean of its neighbours' values, if any."""
+    gaps = _surroundings(_cells(yearly), neighbours).where(F.col("value").isNull())
+    return gaps.select(KEY, YEAR, "measure", "neighbours", F.col("around").alias("estimate"))
+
+
+def _cells(yearly: DataFrame) -> DataFrame:
+    return checkpoint(stack(yearly, [KEY, YEAR], "measure", {name: {"value": F.col(name)} for name in MEASURES}))
+
+
+def _surroundings(cells: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Each cell with the number of ``neighbours`` with a value in its year and measure, and the mean ``around``."""
     # A key has one value per year and measure, so that its whole history can cross each border as one row.
-    histories = values.groupBy(F.col(KEY).alias(NEIGHBOUR)).agg(
-        F.collect_list(F.struct(YEAR, "measure", "value")).alias("history")
-    )
-    around = salted_join(neighbours, histories, [NEIGHBOUR], [KEY], "inner").select(KEY, F.inline("history"))
-    local = (
-        values.withColumn("own", F.lit(True))
-        .unionByName(around.withColumn("own", F.lit(False)))
+    history = F.collect_list(F.struct(YEAR, "measure", F.col("value").alias("nearby"))).alias("history")
+    histories = cells.dropna().groupBy(F.col(KEY).alias(NEIGHBOUR)).agg(history)
+    nearby = salted_join(neighbours, histories, [NEIGHBOUR], [KEY], "inner").select(KEY, F.inline("history"))
+    return (
+        union_all([cells, nearby])
         .groupBy(KEY, YEAR, "measure")
-        .agg(F.bool_or("own").alias("own"), F.count("*").alias("w"), F.avg("value").alias("local_mean"))
-        .where("own")
+        .agg(
+            F.bool_or(F.col("nearby").isNull()).alias("is_cell"),
+            F.max("value").alias("value"),
+            F.count("nearby").alias("neighbours"),
+            F.avg("nearby").alias("around"),
+        )
+        .where("is_cell")
     )
-    score = "if(w > 1 AND w < n, try_divide(local_mean - mean, deviation) * sqrt(w / (n - w) * (n - 1)), NULL)"
-    scored = Lookup(overall, [YEAR, "measure"]).join(local, [KEY]).withColumn("hotspot_score", F.expr(score))
-    spot = F.when(F.col("hotspot_score") > _SIGNIFICANT, "high").when(F.col("hotspot_score") < -_SIGNIFICANT, "low")
-    return scored.select(
-        KEY,
-        YEAR,
-        "measure",
-        (F.col("w") - 1).alias("neighbours"),
-        "local_mean",
-        "hotspot_score",
-        spot.otherwise("none").alias("spot"),
+
+
+def _with_overall(yearly: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The surroundings of each value, with the number ``n``, ``mean`` and ``deviation`` of its year and measure."""
+    values = _cells(yearly).dropna()
+    overall = values.groupBy(YEAR, "measure").agg(
+        F.count("*").alias("n"),
+        F.avg("value").alias("mean"),
+        F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).alias("deviation"),
     )
+    # With one row per year and measure this is small, as ``collect_bounded`` makes sure.
+    known = collect_bounded(overall, MAX_YEARS * len(MEASURES), "years and measures")
+    table = local_table(yearly.sparkSession, known, overall.schema.simpleString())
+    return _surroundings(values, neighbours).join(F.broadcast(table), [YEAR, "measure"])
 
 
 def _classified(tiered: DataFrame, *columns: str) -> DataFrame:

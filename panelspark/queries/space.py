@@ -22,3 +22,15 @@ def yearly_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year by year, where a measure is unusually high or low across a region and its neighbours."""
     inputs = Inputs(spark, data_dir)
     return neighbours.hot_spots(inputs.yearly, neighbours.neighbour_pairs(inputs.mosaic))
+
+
+def spatial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much neighbouring regions resemble each other in each year, to see whether poverty is concentrating."""
+    inputs = Inputs(spark, data_dir)
+    return neighbours.autocorrelation(inputs.yearly, neighbours.neighbour_pairs(inputs.mosaic))
+
+
+def neighbour_gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each missing figure from the regions around, as a second opinion beside interpolation and median."""
+    inputs = Inputs(spark, data_dir)
+    return neighbours.estimates_from_neighbours(inputs.yearly, neighbours.neighbour_pairs(inputs.mosaic))

@@ -32,6 +32,14 @@ def regions(data_dir) -> dict[str, dict]:
     return {row[KEY]: row for row in expected(data_dir, "FROM scored WHERE cluster != 'No Data'")}
 
 
+@pytest.fixture
+def figures(data_dir) -> dict[tuple, dict[str, float]]:
+    found = defaultdict(dict)
+    for row in expected(data_dir, "FROM figures"):
+        found[row["tahun"], row["measure"]][row[KEY]] = row["figure"]
+    return found
+
+
 def test_tier_neighbourhoods(spark, data_dir, neighbours, regions):
     tier = {key: region["cluster"] for key, region in regions.items()}
     links = Counter((tier[key], tier[other]) for key in tier for other in neighbours[key] if other in tier)
@@ -59,10 +67,8 @@ def test_tier_zones(spark, data_dir, neighbours, regions):
     assert_same_rows(run_job(space.tier_zones, spark, data_dir), wanted)
 
 
-def test_yearly_hotspots(spark, data_dir, neighbours):
-    figures, wanted = defaultdict(dict), []
-    for row in expected(data_dir, "FROM figures"):
-        figures[row["tahun"], row["measure"]][row[KEY]] = row["figure"]
+def test_yearly_hotspots(spark, data_dir, neighbours, figures):
+    wanted = []
     for group, values in figures.items():
         n, mean, deviation = len(values), fmean(values.values()), pstdev(values.values())
         for key in values:
@@ -73,3 +79,23 @@ def test_yearly_hotspots(spark, data_dir, neighbours):
             spot = "none" if score is None or abs(score) <= 1.96 else "high" if score > 0 else "low"
             wanted.append((key, *group, w - 1, fmean(local), score, spot))
     assert_same_rows(run_job(space.yearly_hotspots, spark, data_dir), wanted)
+
+
+def test_spatial_autocorrelation(spark, data_dir, neighbours, figures):
+    wanted = []
+    for group, values in figures.items():
+        mean, deviation = fmean(values.values()), pstdev(values.values())
+        scores = {key: (value - mean) / deviation for key, value in values.items()}
+        products = [scores[key] * scores[other] for key in scores for other in neighbours[key] if other in scores]
+        wanted.append((*group, len(scores), len(products), fmean(products), -1 / (len(scores) - 1)))
+    assert_same_rows(run_job(space.spatial_autocorrelation, spark, data_dir), wanted)
+
+
+def test_neighbour_gap_estimates(spark, data_dir, neighbours, figures):
+    wanted = []
+    for row, name in product(expected(data_dir, "FROM yearly"), MEASURES):
+        values = figures[row["tahun"], name]
+        nearby = [values[other] for other in neighbours[row[KEY]] if other in values]
+        if row[name] is None:
+            wanted.append((row[KEY], row["tahun"], name, len(nearby), fmean(nearby) if nearby else None))
+    assert_same_rows(run_job(space.neighbour_gap_estimates, spark, data_dir), wanted)
