@@ -51,6 +51,8 @@ _SPACING_COST = 0.3
 _CODE_COST = 10.0
 _CODE_DIGIT_COST = 1.3
 _CODE_CHARACTER_COST = 3.6
+# Decoding ends once every path is this far behind the code, so that a long blob of data costs little.
+_HOPELESS = 20.0
 
 # The model's symbols: a to z with or without accents, and then four classes of other characters.
 _LETTER, _DIGIT, _SIGN, _GAP = range(26, 30)
@@ -115,6 +117,7 @@ class Deobfuscator:
     def decode(self, stretch: str) -> str:
         """The source of a stretch that makes it likeliest, by Viterbi's algorithm over the model's contexts."""
         paths: dict[int, tuple[float, tuple]] = {_WORD_START: (0.0, ())}
+        as_code = _CODE_COST
         for choices in lattice(stretch):
             longer: dict[int, tuple[float, tuple]] = {}
             for context, (so_far, trail) in paths.items():
@@ -124,9 +127,11 @@ class Deobfuscator:
                     if reached not in longer or total < longer[reached][0]:
                         longer[reached] = total, (trail, source)
             paths = longer
+            as_code += sum(_CODE_DIGIT_COST if each.isdigit() else _CODE_CHARACTER_COST for each in choices[0][0])
+            if as_code + _HOPELESS < min(cost for cost, _ in paths.values()):
+                return stretch
         totals = {context: cost + self.follow(context, " ")[1] for context, (cost, _) in paths.items()}
         best = min(totals, key=totals.get)
-        as_code = _CODE_COST + sum(_CODE_DIGIT_COST if each.isdigit() else _CODE_CHARACTER_COST for each in stretch)
         if as_code < totals[best]:
             return stretch
         trail, sources = paths[best][1], []
@@ -147,7 +152,7 @@ class Deobfuscator:
 
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
-    """For each run of one character, the sources that it can have and the channel's cost for each."""
+    """For each run of one character, the sources that it can have, itself first, and the channel's cost for each."""
     for _, run in groupby(stretch, str.lower):
         written = "".join(run)
         choices = {written: 0.0}

@@ -36,7 +36,7 @@ def sign_code(vector: Column | str) -> Column:
 
 
 def nearest_codes(
-    codes: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = 2**20, block_rows: int = 2**14
+    codes: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = 2**20, block_rows: int = 2**17
 ) -> DataFrame:
     """For each query, the ``k`` codes with other ids that differ from it in the fewest bits.
 
@@ -48,7 +48,8 @@ def nearest_codes(
     ship_library(codes.sparkSession)
     codes, queries = checkpoint(_usable(codes)), checkpoint(_usable(queries))
     shards = max(_MIN_SHARDS, math.ceil(codes.count() / shard_rows))
-    blocks = max(1, math.ceil(queries.count() / block_rows))
+    cores = codes.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(cores / shards, queries.count() / block_rows))
 
     def tiled(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
         rows = rows.withColumns({own: F.pmod(F.hash("id", F.lit(own)), F.lit(parts)), "width": F.length("code")})
