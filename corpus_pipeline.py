@@ -4,6 +4,11 @@
 
 ``DATA_DIR`` holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage's result is written
 to ``OUT_DIR`` under the stage's name and read back as the input of the next.
+
+In every stage, a row without ``doc_id`` is dropped. Null and empty texts are kept as they are, and are packed
+as the end id alone. Texts of any length are processed whole. Among equals the smallest ``doc_id`` stays, and
+the copies of a repeated row stay or go together. Other columns, whatever their names and nulls, pass through
+the first four stages, except that ``n_chars`` is counted anew once lines are removed. An empty table stays empty.
 """
 
 import argparse
