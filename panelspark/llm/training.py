@@ -1,7 +1,9 @@
 """The labelled texts on which a classifier is fitted, and scoring a corpus with the result."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 from typing import Protocol
 
 import numpy as np
@@ -10,12 +12,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.llm.corpus import Columns, ids_and_texts, map_texts
+from panelspark.llm.arrays import portions
+from panelspark.llm.corpus import SLICE_BYTES, Columns, ids_and_texts, map_texts
+from panelspark.llm.shingles import minwise_sketches, shingle_sets
+from panelspark.llm.texts import Texts
 from panelspark.operators.frames import local_table
 from panelspark.session import checkpoint
 
 FOLDS = 5
 
+# With this many bands, texts that are 85% alike nearly always share one, and those half alike seldom do.
+_BANDS = 16
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -48,8 +56,8 @@ def is_held_out() -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound = SampleBound()) -> Sample:
     """Draw documents whose ``label`` is 0 or 1, in the order of a hash of their ids, up to the ``bound``.
 
-    Ids with any other label, or with both, are passed over, as is a text that no longer fits. Equal texts
-    count once, with the label of the first, so that a large group of copies cannot dominate.
+    Ids with any other label, or with both, are passed over, as is a text that no longer fits. Equal and
+    nearly equal texts count once, with the label of the first, so that a large group of copies cannot dominate.
     """
     known = (
         labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("double").alias("label"))
@@ -71,7 +79,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     chosen = F.broadcast(local_table(docs.sparkSession, zip(label_of), "text_hash long"))
     found = rows.join(chosen, "text_hash").select("text_hash", F.col("text").cast("binary")).distinct().toArrow()
     text_of = dict(zip(*found.to_pydict().values(), strict=True))
-    return Sample([text_of[text_hash] for text_hash in label_of], np.array(list(label_of.values()), np.int64))
+    texts = [text_of[text_hash] for text_hash in label_of]
+    is_new = np.fromiter(_unlike_earlier(texts), bool)
+    return Sample(list(compress(texts, is_new)), np.fromiter(label_of.values(), np.int64)[is_new])
 
 
 def score_documents(docs: DataFrame, model: Scorer, threshold: float) -> DataFrame:
@@ -85,5 +95,15 @@ def score_documents(docs: DataFrame, model: Scorer, threshold: float) -> DataFra
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _unlike_earlier(texts: list[bytes]) -> Iterator[bool]:
+    """For each text, whether it shares no band of its minwise sketch with a text before it."""
+    seen = set()
+    for some in portions([len(text) for text in texts], SLICE_BYTES):
+        for sketch in minwise_sketches(shingle_sets(Texts.join(texts[some]), shingle_words=2)):
+            bands = set(enumerate(map(bytes, sketch.reshape(_BANDS, -1))))
+            yield seen.isdisjoint(bands)
+            seen |= bands
+
+
 def _score(model: Broadcast, batch: pa.RecordBatch) -> Columns:
     return batch["doc_id"], model.value.scores(batch["text"].cast(pa.binary()).to_pylist())
