@@ -20,7 +20,7 @@ from panelspark.operators.kmeans import KMeans
 from panelspark.operators.tiers import Tiering
 from panelspark.session import start_job
 from panelspark.sources.folders import Folder
-from panelspark.sources.manifest import MANIFEST, write_manifest
+from panelspark.sources.manifest import MANIFEST, read_manifest, write_manifest
 from panelspark.sources.tables import fingerprint
 
 log = logging.getLogger(__name__)
@@ -136,8 +136,10 @@ class Release:
 
     def finish(self) -> str:
         """Mark the release as complete by listing its outputs in the manifest, and give the manifest's path."""
-        if not self.folder.has(MANIFEST):
-            write_manifest(self.folder, [stage.value for stage in _PUBLIC if self.is_done(stage)])
+        outputs = [stage.value for stage in _PUBLIC if self.is_done(stage)]
+        if not self.folder.has(MANIFEST) or list(read_manifest(self.folder)) != outputs:
+            self._withdraw(MANIFEST)
+            write_manifest(self.folder, outputs)
         log.info("complete: %s", self.folder.path_of(MANIFEST))
         return self.folder.path_of(MANIFEST)
 
@@ -147,11 +149,7 @@ class Release:
         The manifest goes first and the stages follow last to first. What a stop leaves in place is thus an
         unfinished release of the old input, never a mix.
         """
-        entries = [MANIFEST, *(stage.value for stage in reversed(Stage)), _OPTIONS_FILE]
-        earlier = self.folder / "_superseded"
-        target = earlier / f"{len(earlier.names()):06d}"
-        for name in filter(self.folder.has, entries):
-            self.folder.move(name, target)
+        self._withdraw(MANIFEST, *(stage.value for stage in reversed(Stage)), _OPTIONS_FILE)
 
     def report(self, stage: Stage) -> dict:
         """The report that a finished stage has left beside its output."""
@@ -170,6 +168,12 @@ class Release:
         entry = {"stage": str(stage), "status": status, "at": datetime.now(UTC).isoformat(), **details}
         self._journal.publish_json(f"{len(self._journal.names()):06d}.json", entry)
 
+    def _withdraw(self, *names: str) -> None:
+        earlier = self.folder / "_superseded"
+        target = earlier / f"{len(earlier.names()):06d}"
+        for name in filter(self.folder.has, names):
+            self.folder.move(name, target)
+
     def _fingerprints(self, inputs: tuple[DataFrame | str, ...]) -> list[str]:
         return [fingerprint(self.spark.read.text(each) if isinstance(each, str) else each) for each in inputs]
 
