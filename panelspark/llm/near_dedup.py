@@ -40,7 +40,9 @@ from panelspark.session import checkpoint
 _ROOT_TOKENS = 5
 _BRANCH_TOKENS = 3
 _BRANCHES = 2
+# A class of this many documents is large.
 _LARGE_CLASS = 4
+# The shares of their tokens in which two sketches can agree.
 _AGREEMENTS = np.arange(SKETCH_SIZE + 1) / SKETCH_SIZE
 
 

@@ -19,7 +19,10 @@ from panelspark.llm.tokenizing import CachingTokenizer, tokenizer_file
 from tests.llm.support import ODD_ROWS, corpus, identified, prose
 from tests.support.checks import assert_same_rows, input_rows
 
-PIECES = [*"aZ7 \n\t\r.,'!|<\0\x1céß×中😀\x85\xa0  　", "'s", "'ll", "the", " word", "<|endoftext|>", "x" * 50]
+PIECES = [
+    *"aZ7 \n\t\r.,'!|<\0\x1céß×中😀\x85\xa0\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}",
+    *("'s", "'ll", "the", " word", "<|endoftext|>", "x" * 50),
+]
 
 
 @pytest.fixture(scope="module")
