@@ -5,17 +5,19 @@ Document frequencies come from all files, so that a corpus's everyday words weig
 match of its own takes the licence of the closest directory above it that has a licence file.
 """
 
+import json
 import math
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.corpus import identified
+from panelspark.llm.expressions import let, value_counts
 from panelspark.llm.license_templates import PROPRIETARY, TEMPLATES
-from panelspark.operators.frames import local_table
+from panelspark.operators.frames import local_table, with_column_once
 from panelspark.operators.skew import Lookup
 from panelspark.session import checkpoint
 
@@ -65,34 +67,23 @@ def _best_matches(files: DataFrame, min_similarity: float, templates: Sequence[t
     for number, ((name, _), terms) in enumerate(zip(templates, counts, strict=True)):
         vector = {term: (1 + math.log(count)) * idf[term] for term, count in terms.items()}
         postings += [(term, number, name, value / math.hypot(*vector.values())) for term, value in vector.items()]
-    # Both tables are as large as the templates, whatever the corpus.
+    # This is as large as the templates, whatever the corpus.
     postings = F.broadcast(local_table(spark, postings, "term string, template int, license string, unit double"))
-    weights = F.broadcast(local_table(spark, idf.items(), "term string, idf double"))
 
     pieces = F.array_distinct(F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _BREAKS)))
+    cued = files.where(_has_cue(F.col("text"))).select("text_hash", F.explode(F.filter(pieces, _has_cue)).alias("text"))
+    weighed = with_column_once(cued, "vector", _unit_vector(_terms("text"), idf))
+    # No cosine exceeds the length of what a vector has in the templates' terms. Text is never shuffled.
+    reach = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, entry: total + entry.weight**2))
     passages = checkpoint(
-        files.where(_has_cue(F.col("text")))
-        .select("text_hash", F.explode(F.filter(pieces, _has_cue)).alias("wording"))
-        .withColumn("passage", F.xxhash64("wording"))
+        weighed.where(F.round(reach, 6) >= min_similarity).selectExpr("text_hash", "xxhash64(text) passage", "vector")
     )
-    terms = (
-        passages.select("passage", "wording")
-        .distinct()
-        .select("passage", F.explode(_terms("wording")).alias("term"))
-        .groupBy("passage", "term")
-        .agg((1 + F.log(F.count("*"))).alias("tf"))
-        .join(weights, "term", "left")
-    )
-    # A term that no template has, such as a holder's name, weighs as much as the passage's average known term.
-    norm = "sqrt(sum(pow(tf * idf, 2)) + sum(if(idf IS NULL, tf * tf, 0)) * pow(avg(idf), 2)) AS norm"
-    vector = "collect_list(if(idf IS NULL, NULL, struct(term, tf * idf AS weight))) AS vector"
     cosines = (
-        terms.groupBy("passage")
-        .agg(F.expr(norm), F.expr(vector))
-        .select("passage", "norm", F.inline("vector"))
+        passages.select("passage", F.inline("vector"))
+        .distinct()
         .join(postings, "term")
         .groupBy("passage", "template", "license")
-        .agg(F.expr("round(sum(weight * unit / norm), 6) AS similarity"))
+        .agg(F.expr("round(sum(weight * unit), 6) AS similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
     best = cosines.groupBy("passage").agg(F.min(_match(F.col("license"), F.col("similarity"))).alias("match"))
@@ -100,6 +91,33 @@ def _best_matches(files: DataFrame, min_similarity: float, templates: Sequence[t
     return matched.groupBy("text_hash").agg(F.min("match").alias("match"))
 
 
+def _unit_vector(terms: Column, idf: dict[str, float]) -> Column:
+    """The ``term`` and ``weight`` of each entry that a passage's TF-IDF vector of length 1 has for a term in ``idf``.
+
+    A term that no template has, such as a holder's name, counts as much as the passage's average known term.
+    """
+    idf_of = F.from_json(F.lit(json.dumps(idf)), "map<string, double>")
+
+    def total(entries: Column, part: Callable[[Column], Column]) -> Column:
+        return F.aggregate(entries, F.lit(0.0), lambda so_far, entry: so_far + part(entry))
+
+    def weigh(counted: Column) -> Column:
+        known_idf = F.when(counted.value.isin(*idf), idf_of[counted.value])
+        return F.struct(counted.value.alias("term"), (1 + F.log(counted["count"])).alias("tf"), known_idf.alias("idf"))
+
+    def normalise(entries: Column) -> Column:
+        def scale(norm: Column) -> Column:
+            return F.transform(known, lambda each: F.struct(each.term, (each.tf * each.idf / norm).alias("weight")))
+
+        def length(average: Column) -> Column:
+            return F.sqrt(total(entries, lambda each: (each.tf * F.coalesce(each.idf, average)) ** 2))
+
+        known = F.filter(entries, lambda each: each.idf.isNotNull())
+        return let(let(F.try_divide(total(known, lambda each: each.idf), F.size(known)), length), scale)
+
+    return let(F.transform(value_counts(terms), weigh), normalise).cast("array<struct<term: string, weight: double>>")
+
+
 def _inverse_frequencies(files: DataFrame, templates: list[Counter]) -> dict[str, float]:
     """The smoothed inverse document frequency of each term of the templates, among all files and templates."""
     frequencies = Counter(term for terms in templates for term in terms)
@@ -130,7 +148,8 @@ def _inherited(files: DataFrame) -> DataFrame:
 def _match(name: Column, similarity: Column) -> Column:
     """A struct that sorts better matches first."""
     standing = F.when(name == UNKNOWN, 2).when(name == PROPRIETARY, 1).otherwise(0)
-    return F.struct(standing.alias("standing"), (-similarity).alias("gap"), name.alias("license"), similarity.alias("similarity"))
+    fields = {"standing": standing, "gap": -similarity, "license": name, "similarity": similarity}
+    return F.struct(*(value.alias(field) for field, value in fields.items()))
 
 
 def _directory(path: str) -> Column:
