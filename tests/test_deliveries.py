@@ -147,11 +147,12 @@ def test_collections_rewrite(spark, data_dir, folder):
         named = sum(bool(feature["properties"]["name_clean"]) for feature in features)
         wanted.append((file["file_id"], document is not None, len(features), named, plain.canonical(document)))
 
-    found = records(run_job(deliveries.boundary_collections_rewrite, spark, data_dir, out=folder.path))
+    rewritten = run_job(deliveries.boundary_collections_rewrite, spark, data_dir, out=folder.path)
+    found = records(rewritten.orderBy("file_id"))
     written = map(Path, map(folder.path_of, folder.read_json("manifest.json")["outputs"]["collections"]))
-    assert [(path.parent.name, path.read_text(encoding="utf-8")) for path in written] == sorted(
+    assert [(path.parent.name, path.read_text(encoding="utf-8")) for path in written] == [
         (f"collection={row['file_id']}", row["output_text"]) for row in found if row["usable"]
-    )
+    ]
     assert all(row["usable"] or row["output_text"] is None for row in found)
     assert not any("\\u00e9" in row["output_text"].lower() for row in found if row["usable"])
     parsed = [row | {"output_text": plain.canonical(plain.parse_json(row["output_text"]))} for row in found]
