@@ -11,7 +11,7 @@ import re
 import string
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import cache, lru_cache, partial
+from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -71,25 +71,25 @@ _WORD_SIGNS = re.escape("".join(LOOK_ALIKES).replace("!", ""))
 _LATIN = [letter for letter in map(chr, range(0x100)) if letter.islower()]
 
 
-def _suspicious(letter: str, double: str, triple: str) -> str:
-    """A pattern for the marks of a disguise, from an engine's own for one, two and three equal letters."""
+def _suspicious(letter: str, repeats: str) -> str:
+    """A pattern for the marks of a disguise, from an engine's own patterns for a letter and for repeated letters."""
     single = f"(?:{letter}|[{_WORD_SIGNS}])"
     return "|".join(
         [
             f"(?i)[{_SIGNS}]{letter}",
             f"{letter}(?:[0-9]|[{_WORD_SIGNS}]{{1,2}}(?:[^{_WORD_SIGNS}]|$))",
             f"(?:^|[^a-z]){single}[ .*_-](?:{single}|!)[ .*_-]{single}(?:[^a-z]|$)",
-            triple,
-            f"(?:{double}){{3}}",
+            repeats,
         ]
     )
 
 
+# A letter three times, or three doubled letters in a row.
+_REPEATS = re.compile(r"([^\W\d_])\1(?:\1|([^\W\d_])\2([^\W\d_])\3)", re.IGNORECASE)
+_SUSPICIOUS = re.compile(_suspicious(r"[^\W\d_]", _REPEATS.pattern))
 # Arrow's engine, which sifts whole lines many times faster, cannot refer back to a letter that it has matched.
-_SUSPICIOUS = re.compile(_suspicious(r"[^\W\d_]", r"(?P<two>[^\W\d_])(?P=two)", r"(?P<three>[^\W\d_])(?P=three){2}"))
-_SUSPICIOUS_IN_ARROW = _suspicious(
-    r"[^\x00-\x40\x5B-\x60\x7B-\x7F]", *("|".join(copies * letter for letter in _LATIN) for copies in (2, 3))
-)
+_DOUBLES, _TRIPLES = ("|".join(copies * letter for letter in _LATIN) for copies in (2, 3))
+_SUSPICIOUS_IN_ARROW = _suspicious(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]", f"{_TRIPLES}|(?:{_DOUBLES}){{3}}")
 
 
 class Deobfuscator:
@@ -112,7 +112,7 @@ class Deobfuscator:
 
     def restore(self, texts: list[bytes]) -> list[bytes]:
         """The texts with each disguised stretch replaced by its likeliest source. All else stays as it is."""
-        return _rewritten(texts, partial(_restored_stretch, self)).cast(pa.binary()).to_pylist()
+        return _rewritten(texts, self._restored).cast(pa.binary()).to_pylist()
 
     def decode(self, stretch: str) -> str:
         """The source of a stretch that makes it likeliest, by Viterbi's algorithm over the model's contexts."""
@@ -150,6 +150,10 @@ class Deobfuscator:
             context = _WORD_START if symbol == _GAP else gram % _CONTEXTS
         return context, cost
 
+    def _restored(self, stretch: str) -> str:
+        word = _disguised_word(stretch)
+        return self.decode(word) + stretch[len(word) :] if word else stretch
+
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each run of one character, the sources that it can have, itself first, and the channel's cost for each."""
@@ -183,7 +187,7 @@ def _rewritten(texts: list[bytes], rewrite: Callable[[str], str]) -> pa.Array:
     """The texts with ``rewrite`` applied to every stretch of those lines that show any mark of a disguise."""
     lines = pc.split_pattern(pa.array([text.decode(errors="replace") for text in texts], pa.string()), "\n")
     marked = pc.match_substring_regex(lines.values, _SUSPICIOUS_IN_ARROW)
-    changed = []
+    changed, rewrite = [], cache(rewrite)
     for pieces in map(_STRETCH.split, lines.values.filter(marked).to_pylist()):
         pieces[1::2] = map(rewrite, pieces[1::2])
         changed.append("".join(pieces))
@@ -193,17 +197,12 @@ def _rewritten(texts: list[bytes], rewrite: Callable[[str], str]) -> pa.Array:
 
 def _disguised_word(stretch: str) -> str:
     """A stretch less its decoration if that may be a word in disguise, and else nothing."""
+    if stretch.isalpha():
+        return stretch if _REPEATS.search(stretch) else ""
     word = _DECORATION.sub("", stretch)
     return word if _SUSPICIOUS.search(word) and any(map(str.isalpha, word)) else ""
 
 
-@lru_cache(maxsize=2**16)
-def _restored_stretch(decoder: Deobfuscator, stretch: str) -> str:
-    word = _disguised_word(stretch)
-    return decoder.decode(word) + stretch[len(word) :] if word else stretch
-
-
-@lru_cache(maxsize=2**16)
 def _unless_disguised(stretch: str) -> str:
     return "" if _disguised_word(stretch) else stretch
 

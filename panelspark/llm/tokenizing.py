@@ -20,7 +20,9 @@ from panelspark.llm.texts import Texts, byte_class
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _SLOT_BITS = 22
-_CACHED_IDS = 2**23
+_COUNT_BITS = 9
+_CACHED_IDS = 2 ** (32 - _COUNT_BITS)
+_PIECES_PER_CALL = 256
 
 _LETTER = byte_class(string.ascii_letters.encode())
 _VISIBLE = byte_class(range(0x21, 0x7F))
@@ -46,7 +48,7 @@ def load_tokenizer(path: str) -> "CachingTokenizer":
 
 
 class CachingTokenizer:
-    """A tokenizer with a cache of fixed size, about 100 MB, from pieces of text to their ids."""
+    """A tokenizer with a cache of fixed size, 64 MiB for 16-bit ids, from pieces of text to their ids."""
 
     def __init__(self, path: str, cached_ids: int = _CACHED_IDS):
         self._library = Tokenizer.from_file(path)
@@ -70,33 +72,34 @@ class CachingTokenizer:
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
         # A slot holds a piece's hash, and where its ids lie in the pool: the start above the count.
-        self._slots = np.zeros((2**_SLOT_BITS, 2), np.int64)
-        self._pool, self._used = np.zeros(cached_ids, "<u4"), 0
+        self._keys, self._places = np.zeros(2**_SLOT_BITS, np.uint64), np.zeros(2**_SLOT_BITS, np.uint32)
+        self._pool, self._used = np.zeros(cached_ids, np.min_scalar_type(self.vocabulary_size - 1)), 0
         self._pool_limit = cached_ids * 7 // 8
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as unsigned 32-bit integers, each text closed by ``end_id``, and their bounds."""
         if self._used > self._pool_limit:
-            self._slots[:], self._used = 0, 0
+            self._keys[:], self._used = 0, 0
         texts = Texts.of(column)
         cuts = self._cuts(texts)
         starts, lengths = cuts[:-1], np.diff(cuts)
         heads = texts.heads(starts, lengths)
         hashes = texts.hashes(starts, lengths, heads)
         # As the slot also depends on the leading bytes, equal hashes alone do not confuse two pieces.
-        slots, keys = top_bits(hashes + heads * GOLDEN, _SLOT_BITS), hashes.view(np.int64)
+        slots = top_bits(hashes + heads * GOLDEN, _SLOT_BITS)
 
-        stored_keys, places = self._slots.take(slots, axis=0).T
-        missed = np.flatnonzero(stored_keys != keys)
+        places = self._places.take(slots).astype(np.int64)
+        firsts, counts = places >> _COUNT_BITS, places & 2**_COUNT_BITS - 1
+        missed = np.flatnonzero(self._keys.take(slots) != hashes)
         if missed.size:
-            _, first, copy_of = np.unique(keys[missed], return_index=True, return_inverse=True)
+            _, first, copy_of = np.unique(hashes[missed], return_index=True, return_inverse=True)
             new = missed[first]
-            new_places = self._tokenize(texts.raw, starts[new], lengths[new])
-            self._slots[slots[new]] = np.stack([keys[new], new_places], axis=1)
-            places[missed] = new_places[copy_of]
+            pooled = self._tokenize(texts.raw, starts[new], lengths[new])
+            firsts[missed], counts[missed] = pooled[copy_of], np.diff(pooled)[copy_of]
+            new = new[(firsts[new] < _CACHED_IDS) & (counts[new] < 2**_COUNT_BITS)]
+            self._keys[slots[new]], self._places[slots[new]] = hashes[new], firsts[new] << _COUNT_BITS | counts[new]
 
-        counts = places & 0xFFFFFFFF
-        ids = self._pool.take(ranges(places >> 32, counts))
+        ids = self._pool.take(ranges(firsts, counts)).astype("<u4")
         bounds = bounds_of(np.add.reduceat(counts, np.searchsorted(cuts, texts.bounds[:-1])))
         ids[bounds[1:] - 1] = end_id  # in place of the line break that closes each text
         return ids, bounds
@@ -111,13 +114,16 @@ class CachingTokenizer:
         return np.flatnonzero(cut)
 
     def _tokenize(self, raw: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Add the library's ids for these pieces to the pool, and tell their places."""
+        """Add the library's ids for these pieces to the pool, and tell their bounds there."""
         pieces = [raw[start:end].decode() for start, end in zip(starts.tolist(), (starts + lengths).tolist())]
-        (encoding,) = self._library.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids)
+        ids = []
+        for first in range(0, len(pieces), _PIECES_PER_CALL):
+            some = pieces[first : first + _PIECES_PER_CALL]
+            ids += self._library.encode(some, is_pretokenized=True, add_special_tokens=False).ids
+        ids = np.array(ids)
         bounds = self._used + np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(lengths))
         if bounds[-1] > len(self._pool):
             self._pool = np.resize(self._pool, bounds[-1])
         self._pool[self._used : bounds[-1]] = ids
         self._used = bounds[-1]
-        return bounds[:-1] << 32 | np.diff(bounds)
+        return bounds
