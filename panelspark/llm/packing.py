@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from panelspark.errors import PanelError
 from panelspark.llm.arrays import binary_column, bounds_of, owners, ranges
 from panelspark.llm.corpus import Columns, ids_and_texts, map_texts
-from panelspark.llm.tokenizing import load_tokenizer, tokenizer_file
+from panelspark.llm.tokenizing import MAX_CACHED_IDS, load_tokenizer, tokenizer_file
 from panelspark.operators.frames import collect_bounded, local_table
 from panelspark.session import checkpoint, parallel_tasks
 
@@ -32,15 +32,20 @@ Pattern = tuple[tuple[int, int], ...]
 
 
 def cut_documents(
-    docs: DataFrame, end_id: int, tokenizer_path: str | None = None, sequence_length: int = SEQUENCE_LENGTH
+    docs: DataFrame,
+    end_id: int,
+    tokenizer_path: str | None = None,
+    sequence_length: int = SEQUENCE_LENGTH,
+    cached_ids: int = MAX_CACHED_IDS,
 ) -> DataFrame:
     """Tokenize each document, close it with ``end_id`` and cut it into full sequences and one remainder.
 
     The result has a row per piece: ``doc_id``, ``start`` within the document, ``length``, ``doc_tokens`` and
     ``ids``, the bytes of little-endian unsigned 32-bit integers. A null or empty text is the end id alone,
     and every copy of a repeated row gives pieces. Rows without an id and further columns are left out.
+    Fewer ``cached_ids`` save memory in each worker and cost time.
     """
-    cut = partial(_cut, tokenizer_file(tokenizer_path), end_id, sequence_length)
+    cut = partial(_cut, tokenizer_file(tokenizer_path), cached_ids, end_id, sequence_length)
     return map_texts(ids_and_texts(docs), cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
@@ -142,8 +147,8 @@ def _slots(plan: list[tuple[Pattern, int]]) -> Iterator[tuple[int, ...]]:
         sequence += count
 
 
-def _cut(tokenizer_path: str, end_id: int, sequence_length: int, batch: pa.RecordBatch) -> Columns:
-    ids, bounds = load_tokenizer(tokenizer_path).encode(batch["text"], end_id)
+def _cut(tokenizer_path: str, cached_ids: int, end_id: int, sequence_length: int, batch: pa.RecordBatch) -> Columns:
+    ids, bounds = load_tokenizer(tokenizer_path, cached_ids).encode(batch["text"], end_id)
     doc_tokens = np.diff(bounds)
     counts = -(-doc_tokens // sequence_length)
     document = owners(bounds_of(counts))

@@ -8,10 +8,11 @@ that the worker has not met lately are handed to the library. The ids equal thos
 import os
 import string
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from panelspark.errors import PanelError
 from panelspark.llm.arrays import GOLDEN, bounds_of, ranges, top_bits
@@ -19,10 +20,10 @@ from panelspark.llm.texts import Texts, byte_class
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SLOT_BITS = 22
 _COUNT_BITS = 9
-_CACHED_IDS = 2 ** (32 - _COUNT_BITS)
-_PIECES_PER_CALL = 256
+# The most ids that a cache can hold. With the slots that point to them they take about eight bytes each.
+MAX_CACHED_IDS = 2 ** (32 - _COUNT_BITS)
+_WORDS_IN_A_ROW = 32
 
 _LETTER = byte_class(string.ascii_letters.encode())
 _VISIBLE = byte_class(range(0x21, 0x7F))
@@ -42,15 +43,16 @@ def tokenizer_file(path: str | None = None) -> str:
 
 
 @lru_cache(maxsize=1)
-def load_tokenizer(path: str) -> "CachingTokenizer":
+def load_tokenizer(path: str, cached_ids: int = MAX_CACHED_IDS) -> "CachingTokenizer":
     """The tokenizer of this process, which keeps what it has learnt from task to task."""
-    return CachingTokenizer(path)
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already.
+    return CachingTokenizer(path, cached_ids)
 
 
 class CachingTokenizer:
-    """A tokenizer with a cache of fixed size, 64 MiB for 16-bit ids, from pieces of text to their ids."""
+    """A tokenizer with a cache from pieces of text to their ids. Its size has no influence on the ids."""
 
-    def __init__(self, path: str, cached_ids: int = _CACHED_IDS):
+    def __init__(self, path: str, cached_ids: int = MAX_CACHED_IDS):
         self._library = Tokenizer.from_file(path)
         self._library.no_truncation()
         self._library.no_padding()
@@ -71,8 +73,18 @@ class CachingTokenizer:
         self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
+        # A space and letters are one unit of the split pattern. If only blank tokens have a space inside, such
+        # words can be merged in a row without the pattern, which takes half the time.
+        self._unsplit = Tokenizer(self._library.model)
+        self._unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        ((space, _),) = self._unsplit.pre_tokenizer.pre_tokenize_str(" ")
+        spaced = (decoders.ByteLevel().decode([token]) for token in vocabulary if space in token[1:])
+        spanning = not all(map(str.isspace, spaced))
+        self._joins_words = not spanning and not any(token.content.isalpha() for token in special)
+
         # A slot holds a piece's hash, and where its ids lie in the pool: the start above the count.
-        self._keys, self._places = np.zeros(2**_SLOT_BITS, np.uint64), np.zeros(2**_SLOT_BITS, np.uint32)
+        self._slot_bits = (cached_ids // 4).bit_length()
+        self._keys, self._places = np.zeros(2**self._slot_bits, np.uint64), np.zeros(2**self._slot_bits, np.uint32)
         self._pool, self._used = np.zeros(cached_ids, np.min_scalar_type(self.vocabulary_size - 1)), 0
         self._pool_limit = cached_ids * 7 // 8
 
@@ -86,7 +98,7 @@ class CachingTokenizer:
         heads = texts.heads(starts, lengths)
         hashes = texts.hashes(starts, lengths, heads)
         # As the slot also depends on the leading bytes, equal hashes alone do not confuse two pieces.
-        slots = top_bits(hashes + heads * GOLDEN, _SLOT_BITS)
+        slots = top_bits(hashes + heads * GOLDEN, self._slot_bits)
 
         places = self._places.take(slots).astype(np.int64)
         firsts, counts = places >> _COUNT_BITS, places & 2**_COUNT_BITS - 1
@@ -94,9 +106,8 @@ class CachingTokenizer:
         if missed.size:
             _, first, copy_of = np.unique(hashes[missed], return_index=True, return_inverse=True)
             new = missed[first]
-            pooled = self._tokenize(texts.raw, starts[new], lengths[new])
-            firsts[missed], counts[missed] = pooled[copy_of], np.diff(pooled)[copy_of]
-            new = new[(firsts[new] < _CACHED_IDS) & (counts[new] < 2**_COUNT_BITS)]
+            firsts[missed], counts[missed] = self._tokenize(texts.raw, starts[new], lengths[new])[:, copy_of]
+            new = new[(firsts[new] < MAX_CACHED_IDS) & (counts[new] < 2**_COUNT_BITS)]
             self._keys[slots[new]], self._places[slots[new]] = hashes[new], firsts[new] << _COUNT_BITS | counts[new]
 
         ids = self._pool.take(ranges(firsts, counts)).astype("<u4")
@@ -114,16 +125,19 @@ class CachingTokenizer:
         return np.flatnonzero(cut)
 
     def _tokenize(self, raw: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Add the library's ids for these pieces to the pool, and tell their bounds there."""
+        """Add the library's ids for these pieces to the pool, and give a row of their starts and one of counts."""
         pieces = [raw[start:end].decode() for start, end in zip(starts.tolist(), (starts + lengths).tolist())]
-        ids = []
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[first : first + _PIECES_PER_CALL]
-            ids += self._library.encode(some, is_pretokenized=True, add_special_tokens=False).ids
-        ids = np.array(ids)
-        bounds = self._used + np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(lengths))
+        is_word = np.array([self._joins_words and piece[0] == " " and piece[1:].isalpha() for piece in pieces])
+        words, others = list(compress(pieces, is_word)), list(compress(pieces, ~is_word))
+        rows = ["".join(words[at : at + _WORDS_IN_A_ROW]) for at in range(0, len(words), _WORDS_IN_A_ROW)]
+        encodings = self._unsplit.encode_batch_fast(rows, add_special_tokens=False)
+        encodings += self._library.encode_batch_fast([others], is_pretokenized=True, add_special_tokens=False)
+
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int64)
+        order = np.argsort(~is_word, kind="stable")
+        bounds = self._used + np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(lengths[order]))
         if bounds[-1] > len(self._pool):
             self._pool = np.resize(self._pool, bounds[-1])
         self._pool[self._used : bounds[-1]] = ids
         self._used = bounds[-1]
-        return bounds
+        return np.stack([bounds[:-1], np.diff(bounds)])[:, np.argsort(order)]

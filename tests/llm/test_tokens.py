@@ -21,7 +21,7 @@ from tests.support.checks import assert_same_rows, input_rows
 
 PIECES = [
     *"aZ7 \n\t\r.,'!|<\0\x1céß×中😀\x85\xa0\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}",
-    *("'s", "'ll", "the", " word", "<|endoftext|>", "x" * 50, "中" * 300),
+    *("'s", "'ll", "the", " word", " à", " 中文", "<|endoftext|>", "x" * 50, "中" * 300),
 ]
 
 
