@@ -49,7 +49,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' token ids into pieces, and give each its place in a sequence of 1,024 tokens."""
-    return pack_pieces(cut_documents(start_corpus_job(docs), end_id=0))
+    # After the shuffles of the earlier stages the executors have little memory to spare for a cache.
+    return pack_pieces(cut_documents(start_corpus_job(docs), end_id=0, cached_ids=2**20))
 
 
 STAGES = [
