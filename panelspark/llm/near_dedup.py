@@ -133,10 +133,10 @@ def _components(docs: DataFrame, sketches: DataFrame, search: ChosenPaths) -> Da
         return compare_in_tiles(tiles, payload, partial(_link, search), "node long, root long")
 
     classes = connected_components(links(_pivot_seats(members, search)))
-    sizes = classes.groupBy("root").agg((F.count("*") + 1 >= _LARGE_CLASS).alias("large"))
+    sizes = classes.groupBy("root").agg((F.count("*") + 1).alias("class_size"))
     everyone = classes.union(sizes.select("root", "root")).withColumnRenamed("node", "doc_id")
     classed = members.join(Lookup(sizes, ["root"]).join(everyone, ["doc_id"]), "doc_id", "left").selectExpr(
-        "node", "doc_id", "coalesce(root, doc_id) AS class", "large IS TRUE AS large"
+        "node", "doc_id", "coalesce(root, doc_id) AS class", "coalesce(class_size, 1) AS class_size"
     )
     return connected_components(classes.union(links(union_all(_descend(classed, sketches, search)))))
 
@@ -182,11 +182,11 @@ def _pivot_seats(members: DataFrame, search: ChosenPaths) -> DataFrame:
 def _descend(members: DataFrame, sketches: DataFrame, search: ChosenPaths) -> Iterator[DataFrame]:
     """Branch the crowded nodes level by level, and yield the seats of whatever must be compared."""
     for level in range(search.depth + 1):
-        members = checkpoint(members)
+        members = checkpoint(members).withColumn("large", F.col("class_size") >= _LARGE_CLASS)
         small = F.when(~F.col("large"), F.col("class"))
         nodes = members.groupBy("node").agg(
             (F.min("class") < F.max("class")).alias("mixed"),
-            F.collect_set(F.when(F.col("large"), F.col("class"))).alias("hosts"),
+            F.collect_set(F.when(F.col("large"), F.struct("class_size", "class"))).alias("hosts"),
             (F.min(small) < F.max(small)).alias("open"),
             ((F.count(small) > search.leaf_size) & (level < search.depth)).alias("crowded"),
             # Leaves of the same documents share this name, and are compared once for all trees.
@@ -197,15 +197,16 @@ def _descend(members: DataFrame, sketches: DataFrame, search: ChosenPaths) -> It
             yield _visits(members, search)
         members = members.where("open AND NOT large")
         yield seats(members.where("NOT crowded"), left("leaf", "doc_id"), right("leaf", "doc_id"))
-        members = members.where("crowded").select("node", "doc_id", "class", "large")
+        members = members.where("crowded").select("node", "doc_id", "class", "class_size")
         if members.isEmpty():
             return
         members = _branch(members.join(sketches, "doc_id"), _BRANCHES, _BRANCH_TOKENS).drop("sketch")
 
 
 def _visits(members: DataFrame, search: ChosenPaths) -> DataFrame:
-    """Seat each large class opposite the documents that meet it often enough. Of two such classes the first is host."""
-    met = members.select("doc_id", F.expr("explode(filter(hosts, host -> NOT large OR host < class)) AS host"))
+    """Seat each large class opposite the documents of smaller classes that meet it often enough."""
+    larger = F.filter("hosts", lambda host: host > F.struct("class_size", "class"))
+    met = members.select("doc_id", F.explode(larger["class"]).alias("host"))
     visitors = met.groupBy("host", "doc_id").count().where(F.col("count") >= search.least_meetings)
     at_home = members.where("large").selectExpr("class AS host", "doc_id").distinct()
     visited = Lookup(visitors.select("host").distinct(), ["host"]).join(at_home, ["doc_id"])
