@@ -5,7 +5,9 @@ turn, at a radius that grows by one with every round. After ``s`` such steps eve
 fewer than ``s`` bits has been met, so the search ends as soon as its k-th verified distance is below ``s``.
 
 The codes are hashed into shards of bounded size and the queries into blocks. A task indexes one shard and
-searches it for one block, and the shards' answers are merged.
+searches it for one block. Shards are taken in ever larger waves, and each query carries its k-th best answer
+so far into the next wave. There the search ends at that distance and reports only what beats it, so the rows
+to merge per query grow with the logarithm of the number of shards.
 """
 
 import math
@@ -24,7 +26,9 @@ from panelspark.session import checkpoint, ship_library
 _SEGMENT_BITS = 16
 _MASKS = [np.flatnonzero(np.bitwise_count(np.arange(2**_SEGMENT_BITS)) == bits) for bits in range(_SEGMENT_BITS + 1)]
 _AT_ONCE = 2**19
-_MIN_SHARDS = 4
+_FIRST_WAVE = 4
+_WAVE_GROWTH = 4
+_NO_LIMIT = np.iinfo(np.int64).max
 
 
 def sign_code(vector: Column | str) -> Column:
@@ -47,22 +51,27 @@ def nearest_codes(
     """
     ship_library(codes.sparkSession)
     codes, queries = checkpoint(_usable(codes)), checkpoint(_usable(queries))
-    shards = max(_MIN_SHARDS, math.ceil(codes.count() / shard_rows))
+    shards = max(_FIRST_WAVE, math.ceil(codes.count() / shard_rows))
     cores = codes.sparkSession.sparkContext.defaultParallelism
     blocks = math.ceil(max(cores / shards, queries.count() / block_rows))
-
-    def tiled(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
-        rows = rows.withColumns({own: F.pmod(F.hash("id", F.lit(own)), F.lit(parts)), "width": F.length("code")})
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        return deal_out(rows, "width", "shard", "block").groupBy("width", "shard", "block")
-
-    found = (
-        tiled(codes, "shard", shards, "block", blocks)
-        .cogroup(tiled(queries, "block", blocks, "shard", shards))
-        .applyInArrow(partial(_search_shard, k), "query_id long, neighbor_id long, distance long")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))
-    return found.select("query_id", rank.alias("rank"), "neighbor_id", "distance").where(F.col("rank") <= k)
+    codes, queries = _hashed(codes, "shard", shards), _hashed(queries, "block", blocks)
+
+    def search(wave: range, askers: DataFrame) -> DataFrame:
+        return (
+            _tiled(codes.where(F.col("shard").between(wave[0], wave[-1])), "block", range(blocks))
+            .cogroup(_tiled(askers, "shard", wave))
+            .applyInArrow(partial(_search_shard, k), "query_id long, neighbor_id long, distance long")
+        )
+
+    first, *later = _waves(shards)
+    unanswered = queries.withColumns(dict.fromkeys(["kth_distance", "kth_id"], F.lit(None).cast("long")))
+    best = _ranked(search(first, unanswered), k)
+    for wave in later:
+        best = checkpoint(best)
+        kth = best.where(F.col("rank") == k).select("query_id", "distance", "neighbor_id")
+        askers = queries.join(kth.toDF("id", "kth_distance", "kth_id"), "id", "left")
+        best = _ranked(search(wave, askers).unionByName(best.drop("rank")), k)
+    return best
 
 
 class MultiIndex:
@@ -78,11 +87,11 @@ class MultiIndex:
             for segment in self._codes.T
         ]
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        """Rows of a query's number, a distance and a neighbour's id, sorted, with ``k`` rows per query if there are."""
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, within: np.ndarray | int = _NO_LIMIT) -> np.ndarray:
+        """Sorted rows of a query's number, a distance and a neighbour's id: its ``k`` best ``within`` a distance."""
         best = np.zeros((0, 3), np.int64)
         longest = len(self._tables) * _SEGMENT_BITS
-        kth_distance = np.full(len(queries), longest)
+        kth_distance = np.minimum(np.full(len(queries), longest), within)
         for step in range(longest + 1):
             unsettled = np.flatnonzero(kth_distance >= step)
             if not unsettled.size:
@@ -123,6 +132,28 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(F.min("code").alias("code"))
 
 
+def _hashed(rows: DataFrame, part: str, parts: int) -> DataFrame:
+    return rows.withColumns({part: F.pmod(F.hash("id", F.lit(part)), F.lit(parts)), "width": F.length("code")})
+
+
+def _waves(shards: int) -> Iterator[range]:
+    first, end = 0, _FIRST_WAVE
+    while first < shards:
+        yield range(first, min(end, shards))
+        first, end = end, end * _WAVE_GROWTH
+
+
+def _tiled(rows: DataFrame, other: str, copies: range) -> GroupedData:
+    """Copy the rows to some parts of the other side, and group them by the tile that they land in."""
+    rows = rows.withColumn(other, F.explode(F.sequence(F.lit(copies[0]), F.lit(copies[-1]))))
+    return deal_out(rows, "width", "shard", "block").groupBy("width", "shard", "block")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))
+    return found.select("query_id", rank.alias("rank"), "neighbor_id", "distance").where(F.col("rank") <= k)
+
+
 def _places_in_runs(*keys: np.ndarray) -> np.ndarray:
     bounds = run_bounds(*keys)
     return np.arange(bounds[-1]) - bounds[owners(bounds)]
@@ -134,7 +165,11 @@ def _segments(rows: pa.Table) -> np.ndarray:
 
 
 def _search_shard(k: int, codes: pa.Table, queries: pa.Table) -> pa.Table:
+    """Each query's ``k`` best among the codes that beat its ``kth_distance`` and ``kth_id``, which may be null."""
     query_ids, found = queries["id"].to_numpy(), np.zeros((0, 3), np.int64)
+    within, last_id = (queries[name].fill_null(_NO_LIMIT).to_numpy() for name in ("kth_distance", "kth_id"))
     if len(codes) and len(queries):
-        found = MultiIndex(codes["id"].to_numpy(), _segments(codes), k).search(query_ids, _segments(queries))
-    return pa.table({"query_id": query_ids[found[:, 0]], "neighbor_id": found[:, 2], "distance": found[:, 1]})
+        found = MultiIndex(codes["id"].to_numpy(), _segments(codes), k).search(query_ids, _segments(queries), within)
+    asker, distances, ids = found.T
+    better = (distances < within[asker]) | (ids < last_id[asker])
+    return pa.table({"query_id": query_ids[asker], "neighbor_id": ids, "distance": distances}).filter(pa.array(better))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from panelspark.llm import hamming_search
 from panelspark.llm.hamming_search import MultiIndex, nearest_codes, sign_code
 from panelspark.llm.queries import nearest_embeddings
 from panelspark.operators.frames import local_table
@@ -44,6 +45,21 @@ def test_a_search_ends_as_soon_as_its_answer_is_certain(monkeypatch):
     monkeypatch.setattr(index, "_probe", lambda *args: steps.append(args[-1]) or MultiIndex._probe(index, *args))
     assert index.search(np.array([0]), codes[:1]).tolist() == [[0, 1, 1], [0, 3, 2]]
     assert steps == [0, 1, 2, 3]
+    steps.clear()
+    assert index.search(np.array([0]), codes[:1], within=1).tolist() == [[0, 1, 1]]
+    assert steps == [0, 1]
+
+
+def test_later_waves_report_only_what_beats_the_answers_so_far(spark, monkeypatch):
+    chance, k, shards = random.Random(5), 4, 64
+    codes = {at: bytes(2) if at % 3 == 0 else chance.randbytes(2) for at in range(50 * shards)}
+    queries = {at: code for at, code in codes.items() if at % 100 == 0}
+    merged, ranked = [], hamming_search._ranked
+    monkeypatch.setattr(hamming_search, "_ranked", lambda found, k: merged.append(found.count()) or ranked(found, k))
+    found = nearest_codes(table(spark, codes.items()), table(spark, queries.items()), k, shard_rows=50)
+    assert_same_rows(found, nearest(codes, queries, k))
+    assert len(merged) == 3
+    assert sum(merged) < len(queries) * k * shards / 4
 
 
 def test_sign_codes(spark):
