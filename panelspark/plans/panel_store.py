@@ -52,6 +52,15 @@ class PanelStore:
             self._withdrawn.append(version, live_rows(stored).join(winners, LINE, "left_semi"))
         self.table.upsert(version, winners)
 
+    def backfill(self, version: int, revisions: DataFrame) -> None:
+        """``merge`` a batch that reaches all over the panel, without keeping the rows that are ``withdrawn``.
+
+        It is a single plan, which reads of the stored rows only the columns that tell which is newer.
+        """
+        self.quarantine.append(version, invalid_revisions(revisions))
+        winners = winning_revisions(revisions)
+        self.table.upsert(version, newer_than_stored(winners, self.table.read()) if self.table.exists() else winners)
+
     def rows(self, version: int | None = None) -> DataFrame:
         """The panel as of a version, by default the latest."""
         return live_rows(self.table.read(version))
@@ -61,7 +70,7 @@ class PanelStore:
         return live_rows(self.table.changes(version))
 
     def withdrawn(self, version: int) -> DataFrame:
-        """The rows that a version has deleted or replaced, as they were before."""
+        """The rows that a version made by ``merge`` has deleted or replaced, as they were before."""
         return self._withdrawn.read(version)
 
 

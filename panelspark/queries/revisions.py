@@ -17,7 +17,7 @@ def panel_revision_merge(spark: SparkSession, data_dir: str, out: str | None = N
     inputs, store = Inputs(spark, data_dir), PanelStore(Folder.for_output(spark, out, "panel"))
     store.load(inputs.panel)
     for version, batch in enumerate(split_by_arrival(inputs.revisions, "received_at"), start=1):
-        store.merge(version, batch)
+        store.backfill(version, batch)
     return store.rows().select(*inputs.panel.columns, "revision_id")
 
 

@@ -77,21 +77,22 @@ def test_a_scratch_folder_goes_even_if_its_job_fails(spark):
     assert not scratch.has("note.json")
 
 
-def test_merging_backwards_twice_and_through_a_failure_gives_the_same_panel(spark, awkward_dir, folder):
+@pytest.mark.parametrize("apply", [PanelStore.merge, PanelStore.backfill])
+def test_merging_backwards_twice_and_through_a_failure_gives_the_same_panel(spark, awkward_dir, folder, apply):
     inputs, store = Inputs(spark, awkward_dir), PanelStore(folder)
     early, late = split_by_arrival(inputs.revisions, "issued_at", 2)
     store.load(inputs.panel)
-    store.merge(1, late)
+    apply(store, 1, late)
 
     before = records(store.rows())
     upserts = early.where("change_kind = 'upsert' AND tahun > 0")
     breaking = upserts.withColumn("catatan", F.raise_error("lost the disk").cast("string"))
     with pytest.raises((PySparkException, Py4JJavaError)):
-        store.merge(2, breaking)
+        apply(store, 2, breaking)
     assert_same_rows(PanelStore(folder).rows(), before)
 
-    store.merge(2, early)
-    store.merge(3, inputs.revisions)
+    apply(store, 2, early)
+    apply(store, 3, inputs.revisions)
     assert store.table.changes(3).isEmpty()
     assert_same_rows(store.rows().select(*inputs.panel.columns, "revision_id"), expected(awkward_dir, "FROM merged"))
     rejected = "SELECT revision_id FROM panel_revisions EXCEPT SELECT revision_id FROM valid_revisions"
