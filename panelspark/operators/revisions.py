@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelspark.columns import LINE, MEASURES, REQUIRED, YEAR
 from panelspark.functions.numbers import finite
 from panelspark.operators.frames import stack
-from panelspark.operators.skew import split_groups
+from panelspark.operators.skew import Sieve, split_groups
 from panelspark.session import checkpoint
 
 VERSION = ("issued_at", "revision_id")
@@ -67,7 +67,7 @@ def live_rows(versions: DataFrame) -> DataFrame:
 
 def apply_revisions(panel: DataFrame, winners: DataFrame) -> DataFrame:
     """The panel after its ``winning_revisions``. Untouched rows have a null ``revision_id``."""
-    untouched = original_versions(panel).join(winners.select(LINE), LINE, "left_anti")
+    untouched = Sieve(winners, [LINE]).without_partner(original_versions(panel))
     return live_rows(untouched.unionByName(winners, allowMissingColumns=True))
 
 

@@ -37,6 +37,8 @@ _PROBES_PER_SHARE = 64
 _BLOCKS_PER_SHARE = 16
 # A sorted output gets a further part for each fifth of the rows at which a group may be heavy.
 _RANGES_PER_HEAVY_GROUP = 5
+# A row of a sieve's bitmap: the number of a word, and its 64 bits.
+_WORD_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -176,6 +178,39 @@ class Lookup:
         return salted_join(rows, self.table, self.on, row_id, how)
 
 
+class Sieve:
+    """A bitmap of the hashes of a table's ``on`` values, which keeps rows without a partner out of a join's shuffle.
+
+    It stays within the limit for a broadcast however large the table is. Rows that pass it by chance only
+    cost their shuffle, as the join still decides. A limit of 0 lets all rows pass.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str]):
+        self.values, self.on = table.select(*on), list(on)
+        self._words = _setting(table.sparkSession, BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES) // _WORD_BYTES
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have a partner in the table."""
+        return self._sifted(rows, True) if self._suits(rows) else rows
+
+    def without_partner(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that have no partner. They are read twice, and should therefore be a plain scan."""
+        checked = self.passed(rows).join(self.values, self.on, "left_anti")
+        return checked.unionByName(self._sifted(rows, False)) if self._suits(rows) else checked
+
+    def _suits(self, rows: DataFrame) -> bool:
+        # Equal values of different types have different hashes.
+        return self._words > 0 and rows.select(*self.on).dtypes == self.values.dtypes
+
+    def _sifted(self, rows: DataFrame, passing: bool) -> DataFrame:
+        digest = F.xxhash64(*self.on)
+        word, bit = F.shiftrightunsigned(digest, 6) % self._words, digest.bitwiseAND(63).cast("int")
+        bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+        bitmap = self.values.groupBy(word.alias("_word")).agg(bits.alias("_bits"))
+        marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+        return marked.where(F.getbit(F.zeroifnull("_bits"), bit) == int(passing)).drop("_word", "_bits")
+
+
 def _split(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], heavy: Collection[int], cuts: list[str]
 ) -> Split:
