@@ -15,8 +15,8 @@ from panelspark.functions.geometry import with_positions
 from panelspark.functions.labels import NO_DATA
 from panelspark.operators.boundaries import with_feature_names
 from panelspark.operators.components import connected_components
-from panelspark.operators.frames import collect_bounded, local_table, stack, union_all
-from panelspark.operators.skew import salted_join
+from panelspark.operators.frames import collect_bounded, deal_out, local_table, stack, union_all
+from panelspark.operators.skew import salted_join, split_groups
 from panelspark.operators.tier_model import MAX_CENTRES
 from panelspark.operators.yearly import MAX_YEARS
 from panelspark.session import checkpoint
@@ -96,36 +96,49 @@ def autocorrelation(yearly: DataFrame, neighbours: DataFrame) -> DataFrame:
 
 def estimates_from_neighbours(yearly: DataFrame, neighbours: DataFrame) -> DataFrame:
     """For each key that reports a year but lacks a measure in it, the mean of its neighbours' values, if any."""
-    gaps = _surroundings(_cells(yearly), neighbours).where(F.col("value").isNull())
+    gaps = _surroundings(_histories(yearly), neighbours).where(F.col("value").isNull())
     return gaps.select(KEY, YEAR, "measure", "neighbours", F.col("around").alias("estimate"))
 
 
-def _cells(yearly: DataFrame) -> DataFrame:
-    return checkpoint(stack(yearly, [KEY, YEAR], "measure", {name: {"value": F.col(name)} for name in MEASURES}))
+def _histories(yearly: DataFrame) -> DataFrame:
+    """One row per key, with aligned arrays of its years and of each measure."""
+    nested = yearly.groupBy(KEY).agg(F.collect_list(F.struct(YEAR, *MEASURES)).alias("history"))
+    in_order = nested.withColumn("history", F.sort_array("history"))
+    return checkpoint(in_order.select(KEY, *(f"history.{name}" for name in (YEAR, *MEASURES))))
 
 
-def _surroundings(cells: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Each cell with the number of ``neighbours`` with a value in its year and measure, and the mean ``around``."""
-    # A key has one value per year and measure, so that its whole history can cross each border as one row.
-    history = F.collect_list(F.struct(YEAR, "measure", F.col("value").alias("nearby"))).alias("history")
-    histories = cells.dropna().groupBy(F.col(KEY).alias(NEIGHBOUR)).agg(history)
-    nearby = salted_join(neighbours, histories, [NEIGHBOUR], [KEY], "inner").select(KEY, F.inline("history"))
-    return (
-        union_all([cells, nearby])
-        .groupBy(KEY, YEAR, "measure")
-        .agg(
-            F.bool_or(F.col("nearby").isNull()).alias("is_cell"),
-            F.max("value").alias("value"),
-            F.count("nearby").alias("neighbours"),
-            F.avg("nearby").alias("around"),
-        )
-        .where("is_cell")
+def _year_by_year(histories: DataFrame) -> DataFrame:
+    return histories.select(*histories.drop(YEAR, *MEASURES).columns, F.inline(F.arrays_zip(YEAR, *MEASURES)))
+
+
+def _surroundings(histories: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Per key, year and measure: its ``value``, the number of ``neighbours`` with one, and their mean ``around``.
+
+    A history crosses each border as one row, and is taken apart only in the task that sums it up. Those bound
+    for a key with very many neighbours are instead summed where they lie, so that no task gets them all.
+    """
+    sent = salted_join(neighbours, histories.withColumnRenamed(KEY, NEIGHBOUR), [NEIGHBOUR], [KEY], "inner")
+    met = union_all([histories.withColumn("own", F.lit(True)), sent.drop(NEIGHBOUR).withColumn("own", F.lit(False))])
+
+    own, figures, cases = F.col("own"), [], {}
+    for name in MEASURES:
+        nearby = F.when(~own & F.col(YEAR).isNotNull(), F.col(name))
+        parts = {"value": F.max(F.when(own, F.col(name))), "neighbours": F.count(nearby), "around": F.avg(nearby)}
+        figures += [figure.alias(f"{name}_{part}") for part, figure in parts.items()]
+        cases[name] = {part: F.col(f"{name}_{part}") for part in parts}
+
+    is_heavy = split_groups(neighbours, [KEY], [NEIGHBOUR]).is_heavy
+    summed = union_all(
+        _year_by_year(some).groupBy(KEY, YEAR).agg(F.bool_or(own).alias("reported"), *figures)
+        for some in (deal_out(met.where(~is_heavy), KEY), met.where(is_heavy))
     )
+    return stack(summed.where("reported"), [KEY, YEAR], "measure", cases)
 
 
 def _with_overall(yearly: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The surroundings of each value, with the number ``n``, ``mean`` and ``deviation`` of its year and measure."""
-    values = _cells(yearly).dropna()
+    histories, cases = _histories(yearly), {name: {"value": F.col(name)} for name in MEASURES}
+    values = stack(_year_by_year(histories), [YEAR], "measure", cases).dropna()
     overall = values.groupBy(YEAR, "measure").agg(
         F.count("*").alias("n"),
         F.avg("value").alias("mean"),
@@ -134,7 +147,7 @@ def _with_overall(yearly: DataFrame, neighbours: DataFrame) -> DataFrame:
     # With one row per year and measure this is small, as ``collect_bounded`` makes sure.
     known = collect_bounded(overall, MAX_YEARS * len(MEASURES), "years and measures")
     table = local_table(yearly.sparkSession, known, overall.schema.simpleString())
-    return _surroundings(values, neighbours).join(F.broadcast(table), [YEAR, "measure"])
+    return _surroundings(histories, neighbours).dropna(subset="value").join(F.broadcast(table), [YEAR, "measure"])
 
 
 def _classified(tiered: DataFrame, *columns: str) -> DataFrame:
