@@ -5,7 +5,7 @@ from statistics import fmean
 import pytest
 
 from panelspark.columns import KEY
-from panelspark.operators.neighbours import NEIGHBOUR, estimates_from_neighbours, hot_spots
+from panelspark.operators.neighbours import NEIGHBOUR, autocorrelation, estimates_from_neighbours, hot_spots
 from tests.support.checks import assert_same_rows, executions
 
 REGIONS, YEARS = 200, 20
@@ -28,7 +28,7 @@ def test_a_region_with_very_many_neighbours_gets_the_mean_of_all(star):
     assert_same_rows(found, [hub, *((str(key), 1, key * YEARS / 2) for key in range(1, REGIONS))])
 
 
-@pytest.mark.parametrize("operator", [hot_spots, estimates_from_neighbours])
+@pytest.mark.parametrize("operator", [hot_spots, estimates_from_neighbours, autocorrelation])
 def test_histories_are_shuffled_whole(spark, star, operator):
     with executions(spark) as runs:
         assert operator(*star).collect()
