@@ -1,21 +1,22 @@
 """The stored panel, and the stored profiles that follow it, kept current from batches of revisions."""
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.columns import KEY, LINE, PROFILE
+from panelspark.columns import KEY, LINE, MEASURES, NAME, PROFILE, REQUIRED, YEAR
 from panelspark.operators.frames import union_all
 from panelspark.operators.matching import keep_matched_regions, keyed
 from panelspark.operators.profiles import profile_regions
 from panelspark.operators.revisions import (
-    apply_revisions,
     invalid_revisions,
     live_rows,
     newer_than_stored,
     original_versions,
     winning_revisions,
 )
-from panelspark.operators.skew import Lookup
+from panelspark.operators.skew import Sieve, split_groups
 from panelspark.session import checkpoint
 from panelspark.sources.folders import Folder
 from panelspark.sources.stored_tables import AppendTable, Touched, UpsertTable
@@ -81,23 +82,38 @@ class RevisedRegions:
     """
 
     def __init__(self, panel: DataFrame, revisions: DataFrame, keys: DataFrame, *also: DataFrame):
-        self._panel, self._winners = panel, checkpoint(winning_revisions(revisions))
-        withdrawn = panel.join(self._winners, LINE, "left_semi")
-        changed = union_all(rows.select(KEY) for rows in (keyed(withdrawn), keyed(live_rows(self._winners)), *also))
-        self._touched = Lookup(keep_matched_regions(changed.distinct(), keys), [KEY])
+        winners = checkpoint(winning_revisions(revisions).select(LINE, "deleted", *REQUIRED))
+        withdrawn = Sieve(winners, [LINE]).passed(panel).join(winners, LINE, "left_semi")
+        self._original, self._added = keyed(panel), keyed(live_rows(winners))
+        self._withdrawn = checkpoint(keyed(withdrawn).select(KEY, LINE))
+        changed = union_all(rows.select(KEY) for rows in (self._withdrawn, self._added, *also))
+        self._touched = checkpoint(keep_matched_regions(changed.distinct(), keys))
 
     @property
     def before(self) -> DataFrame:
         """A row per touched key with its profile before the revisions, or nulls if it had no rows."""
-        return self._profiles(self._panel)
+        return self._profiles("original", "withdrawn")
 
     @property
     def after(self) -> DataFrame:
         """A row per touched key with its profile after the revisions, or nulls if it has no rows left."""
-        return self._profiles(apply_revisions(self._panel, self._winners))
+        return self._profiles("original", "added")
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        """The touched keys' rows, each with its ``state``. One shuffle by key serves both sides.
 
-    def _profiles(self, panel: DataFrame) -> DataFrame:
-        return self._touched.table.join(profile_regions(self._touched.join(keyed(panel), [LINE])), KEY, "left")
+        A notice is sent to the key of each withdrawn row, so the panel need not be shuffled by line as well.
+        """
+        sources = {"original": self._original, "added": self._added, "notice": self._withdrawn}
+        rows = union_all(source.withColumn("state", F.lit(state)) for state, source in sources.items())
+        split = split_groups(rows.select(KEY, LINE, NAME, YEAR, *MEASURES, "state"), [KEY], [LINE])
+        state, same_line = F.col("state"), split.within_block.rangeBetween(Window.currentRow, Window.currentRow)
+        is_withdrawn = (state == "original") & F.bool_or(state == "notice").over(same_line)
+        return split.join(self._touched).withColumn("state", F.when(is_withdrawn, "withdrawn").otherwise(state))
+
+    def _profiles(self, *states: str) -> DataFrame:
+        return self._touched.join(profile_regions(self._rows.where(F.col("state").isin(*states))), KEY, "left")
 
 
 def refresh_profiles(
