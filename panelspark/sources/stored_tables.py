@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from panelspark.errors import PanelError
 from panelspark.operators.frames import quoted, union_all
-from panelspark.operators.skew import Lookup
+from panelspark.operators.skew import Lookup, Sieve
 from panelspark.sources.folders import Folder
 
 _REMOVED = "_removed"
@@ -53,6 +53,10 @@ class Touched(Lookup):
         buckets = [str(bucket) for (bucket,) in self.table.select(_bucket(*self.on)).distinct().collect()]
         return F.expr(f"{_BUCKET} IN ({', '.join(['-1', *buckets])})") if len(buckets) < _BUCKETS / 2 else F.lit(True)
 
+    def narrow(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
+        """The rows that have one of the values. If those are too many to broadcast, the rows are sifted first."""
+        return self.join(rows if self.is_small else Sieve(self.table, self.on).passed(rows), row_id)
+
 
 class UpsertTable:
     """A table with one row per key, to which each version writes only the rows that it changes.
@@ -105,7 +109,7 @@ class UpsertTable:
         """
 
         def scan(name: str) -> DataFrame:
-            return touched.join(self._read(name, touched.in_buckets), self.key) if touched else self._read(name)
+            return touched.narrow(self._read(name, touched.in_buckets), self.key) if touched else self._read(name)
 
         snapshot, layers = self._layers(version)
         if not layers and not snapshot:
