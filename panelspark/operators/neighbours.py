@@ -1,13 +1,13 @@
 """Regions in space: which touch, whether their tiers cluster, the zones they form, and what neighbours tell.
 
-Shapes touch if they list a common position, so neighbours come from an equi-join on positions and no
+Shapes touch if they list a common position, so neighbours come from grouping by position and no
 two shapes are ever compared. ``neighbours`` arguments are the result of ``neighbour_pairs``. A key with very
 many neighbours is spread over tasks wherever it is joined.
 """
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.columns import KEY, LABEL, MEASURES, YEAR
@@ -31,9 +31,14 @@ def neighbour_pairs(shapes: DataFrame) -> DataFrame:
     """Each key with each different ``neighbour`` whose shapes touch its own, in both directions."""
     outlines = with_positions(with_feature_names(shapes))
     corners = outlines.select(F.col("lookup_key").alias(KEY), F.inline(F.array_distinct("positions")))
-    corners = checkpoint(corners.distinct())
-    touching = corners.join(corners.withColumnRenamed(KEY, NEIGHBOUR), ["lon", "lat"])
-    return checkpoint(touching.where(F.col(KEY) != F.col(NEIGHBOUR)).select(KEY, NEIGHBOUR).distinct())
+    # Adding zero turns -0.0 into 0.0, which is the same place.
+    corners = corners.withColumns({axis: F.col(axis) + 0.0 for axis in ("lon", "lat")})
+    at_position = Window.partitionBy("lon", "lat").orderBy(KEY)
+    once = corners.withColumn("is_new", ~F.col(KEY).eqNullSafe(F.lag(KEY).over(at_position))).where("is_new")
+    later = F.collect_list(KEY).over(at_position.rowsBetween(1, Window.unboundedFollowing))
+    touching = once.select(KEY, later.alias("later")).select(KEY, F.explode("later").alias(NEIGHBOUR))
+    borders = checkpoint(touching.distinct())
+    return borders.selectExpr(f"stack(2, {KEY}, {NEIGHBOUR}, {NEIGHBOUR}, {KEY}) AS ({KEY}, {NEIGHBOUR})")
 
 
 def tier_adjacency(tiered: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -56,16 +61,18 @@ def tier_adjacency(tiered: DataFrame, neighbours: DataFrame) -> DataFrame:
 def tier_zones(tiered: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Each region with its zone, the largest set of its tier that neighbours connect it to, named by the first key."""
     means = [f"{name}_mean" for name in MEASURES]
-    regions = _classified(tiered, LABEL, *means)
-    alike = _with_both_tiers(neighbours.where(F.col(KEY) < F.col(NEIGHBOUR)), regions)
-    roots = connected_components(alike.where(F.col(LABEL) == F.col("neighbour_cluster")).select(KEY, NEIGHBOUR))
-    members = checkpoint(
-        regions.join(roots.toDF(KEY, "root"), KEY, "left").withColumn("zone_name", F.coalesce("root", KEY))
+    # The search for zones moves every link many times, so it works on numbers instead of names.
+    regions = _classified(tiered.withColumn("node", F.monotonically_increasing_id()), LABEL, "node", *means)
+    ends = _with_both_tiers(neighbours.where(F.col(KEY) < F.col(NEIGHBOUR)), regions, "node")
+    alike = ends.where(F.col(LABEL) == F.col("neighbour_cluster"))
+    roots = connected_components(alike.select("node", "neighbour_node"))
+    members = checkpoint(regions.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    zones = members.groupBy("root").agg(
+        F.min(KEY).alias("zone_name"),
+        F.count("*").alias("zone_regions"),
+        *(F.avg(name).alias(f"zone_{name}") for name in means),
     )
-    zones = members.groupBy("zone_name").agg(
-        F.count("*").alias("zone_regions"), *(F.avg(name).alias(f"zone_{name}") for name in means)
-    )
-    return salted_join(members, zones, ["zone_name"], [KEY], "inner").select(KEY, LABEL, *zones.columns)
+    return salted_join(members, zones, ["root"], ["node"], "inner").select(KEY, LABEL, *zones.drop("root").columns)
 
 
 def hot_spots(yearly: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -154,7 +161,8 @@ def _classified(tiered: DataFrame, *columns: str) -> DataFrame:
     return checkpoint(tiered.select(KEY, *columns)).where(F.col(LABEL) != NO_DATA)
 
 
-def _with_both_tiers(neighbours: DataFrame, regions: DataFrame) -> DataFrame:
-    tiers = regions.select(KEY, LABEL)
+def _with_both_tiers(neighbours: DataFrame, regions: DataFrame, *also: str) -> DataFrame:
+    tiers = regions.select(KEY, LABEL, *also)
     own = checkpoint(salted_join(neighbours, tiers, [KEY], [NEIGHBOUR], "inner"))
-    return salted_join(own, tiers.toDF(NEIGHBOUR, "neighbour_cluster"), [NEIGHBOUR], [KEY], "inner")
+    others = tiers.toDF(NEIGHBOUR, *(f"neighbour_{name}" for name in (LABEL, *also)))
+    return salted_join(own, others, [NEIGHBOUR], [KEY], "inner")
