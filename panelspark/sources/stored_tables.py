@@ -117,7 +117,10 @@ class UpsertTable:
         rows = [scan(snapshot)] if snapshot else []
         if layers:
             changes = self._latest(list(map(scan, layers)))
-            unchanged = (old.join(changes.select(*self.key), self.key, "left_anti") for old in rows)
+            if touched:
+                unchanged = (old.join(changes.select(*self.key), self.key, "left_anti") for old in rows)
+            else:
+                unchanged = map(Sieve(changes, self.key).without_partner, rows)
             rows = [changes.where(~F.col(_REMOVED)), *unchanged]
         return union_all(rows).select(*map(quoted, self._schema.names))
 

@@ -18,6 +18,12 @@ def table(spark, folder):
         yield stored
 
 
+def test_unchanged_rows_are_not_shuffled(spark, table):
+    with executions(spark) as runs:
+        assert_same_rows(table.read(), [(key, key % 100 == 0) for key in range(ROWS)])
+    assert sum(run.rows_shuffled for run in runs) < ROWS / 4
+
+
 def test_untouched_rows_are_not_shuffled_if_too_many_are_touched_to_broadcast(spark, table):
     touched = stored_tables.Touched(spark.range(0, ROWS, 50))
     assert not touched.is_small
