@@ -5,9 +5,13 @@ two shapes are ever compared. ``neighbours`` arguments are the result of ``neigh
 many neighbours is spread over tasks wherever it is joined.
 """
 
+from collections.abc import Callable
+from dataclasses import replace
+from functools import reduce
 from itertools import product
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.columns import KEY, LABEL, MEASURES, YEAR
@@ -16,10 +20,10 @@ from panelspark.functions.labels import NO_DATA
 from panelspark.operators.boundaries import with_feature_names
 from panelspark.operators.components import connected_components
 from panelspark.operators.frames import collect_bounded, deal_out, local_table, stack, union_all
-from panelspark.operators.skew import salted_join, split_groups
+from panelspark.operators.skew import BLOCK, salted_join, split_groups
 from panelspark.operators.tier_model import MAX_CENTRES
 from panelspark.operators.yearly import MAX_YEARS
-from panelspark.session import checkpoint
+from panelspark.session import checkpoint, scanning_in_small_splits
 
 NEIGHBOUR = "neighbour"
 
@@ -102,8 +106,19 @@ def autocorrelation(yearly: DataFrame, neighbours: DataFrame) -> DataFrame:
 
 
 def estimates_from_neighbours(yearly: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """For each key that reports a year but lacks a measure in it, the mean of its neighbours' values, if any."""
-    gaps = _surroundings(_histories(yearly), neighbours).where(F.col("value").isNull())
+    """For each key that reports a year but lacks a measure in it, the mean of its neighbours' values, if any.
+
+    Only keys with gaps ask their neighbours, and only the years they ask for come back.
+    """
+    histories = _histories(yearly)
+    lacking = _only_years(histories, lambda year: reduce(or_, (year[name].isNull() for name in MEASURES)))
+    by_neighbour = split_groups(neighbours, [NEIGHBOUR], [KEY])
+    by_key = split_groups(by_neighbour.rows.withColumnRenamed(BLOCK, "_neighbour_block"), [KEY], [NEIGHBOUR])
+    asking = by_key.join(lacking.select(KEY, F.col(YEAR).alias("asked")))
+    requests = replace(by_neighbour, rows=asking.drop(BLOCK).withColumnRenamed("_neighbour_block", BLOCK))
+    reached = requests.join(histories.withColumnRenamed(KEY, NEIGHBOUR))
+    sent = _only_years(reached, lambda year: F.array_contains("asked", year[YEAR]))
+    gaps = _summed_up(lacking, sent, by_key.is_heavy).where(F.col("value").isNull())
     return gaps.select(KEY, YEAR, "measure", "neighbours", F.col("around").alias("estimate"))
 
 
@@ -111,7 +126,14 @@ def _histories(yearly: DataFrame) -> DataFrame:
     """One row per key, with aligned arrays of its years and of each measure."""
     nested = yearly.groupBy(KEY).agg(F.collect_list(F.struct(YEAR, *MEASURES)).alias("history"))
     in_order = nested.withColumn("history", F.sort_array("history"))
-    return checkpoint(in_order.select(KEY, *(f"history.{name}" for name in (YEAR, *MEASURES))))
+    with scanning_in_small_splits(yearly.sparkSession):
+        return checkpoint(in_order.select(KEY, *(f"history.{name}" for name in (YEAR, *MEASURES))))
+
+
+def _only_years(histories: DataFrame, is_wanted: Callable[[Column], Column]) -> DataFrame:
+    """The histories that have a wanted year, without their other years."""
+    kept = histories.select(KEY, F.filter(F.arrays_zip(YEAR, *MEASURES), is_wanted).alias("history"))
+    return kept.where(F.size("history") > 0).select(KEY, *(f"history.{name}" for name in (YEAR, *MEASURES)))
 
 
 def _year_by_year(histories: DataFrame) -> DataFrame:
@@ -119,13 +141,18 @@ def _year_by_year(histories: DataFrame) -> DataFrame:
 
 
 def _surroundings(histories: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Per key, year and measure: its ``value``, the number of ``neighbours`` with one, and their mean ``around``.
+    """Per key, year and measure: its ``value``, the number of ``neighbours`` with one, and their mean ``around``."""
+    sent = salted_join(neighbours, histories.withColumnRenamed(KEY, NEIGHBOUR), [NEIGHBOUR], [KEY], "inner")
+    return _summed_up(histories, sent.drop(NEIGHBOUR), split_groups(neighbours, [KEY], [NEIGHBOUR]).is_heavy)
+
+
+def _summed_up(histories: DataFrame, sent: DataFrame, is_heavy: Column) -> DataFrame:
+    """The ``_surroundings`` of some histories, from those that their neighbours have ``sent`` to their key.
 
     A history crosses each border as one row, and is taken apart only in the task that sums it up. Those bound
     for a key with very many neighbours are instead summed where they lie, so that no task gets them all.
     """
-    sent = salted_join(neighbours, histories.withColumnRenamed(KEY, NEIGHBOUR), [NEIGHBOUR], [KEY], "inner")
-    met = union_all([histories.withColumn("own", F.lit(True)), sent.drop(NEIGHBOUR).withColumn("own", F.lit(False))])
+    met = union_all([histories.withColumn("own", F.lit(True)), sent.withColumn("own", F.lit(False))])
 
     own, figures, cases = F.col("own"), [], {}
     for name in MEASURES:
@@ -134,7 +161,6 @@ def _surroundings(histories: DataFrame, neighbours: DataFrame) -> DataFrame:
         figures += [figure.alias(f"{name}_{part}") for part, figure in parts.items()]
         cases[name] = {part: F.col(f"{name}_{part}") for part in parts}
 
-    is_heavy = split_groups(neighbours, [KEY], [NEIGHBOUR]).is_heavy
     summed = union_all(
         _year_by_year(some).groupBy(KEY, YEAR).agg(F.bool_or(own).alias("reported"), *figures)
         for some in (deal_out(met.where(~is_heavy), KEY), met.where(is_heavy))

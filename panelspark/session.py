@@ -64,6 +64,14 @@ def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
+def scanning_in_small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a task reads few enough rows to sort or aggregate them in memory.
+
+    Panel rows are over ten times larger in memory than in Parquet, so a split of Spark's default size can spill.
+    """
+    return default_settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
 

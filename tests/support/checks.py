@@ -76,6 +76,7 @@ class Execution:
 
     plan: str = ""
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
     rows_written: int = 0
 
     def scans(self, table: str) -> list[str]:
@@ -114,6 +115,7 @@ def executions(spark: SparkSession) -> Iterator[ValuesView[Execution]]:
         elif metrics := event.get("Task Metrics"):
             run = found[execution_of.get(event["Stage ID"])]
             run.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            run.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             run.rows_written += metrics["Output Metrics"]["Records Written"]
 
 

@@ -6,9 +6,10 @@ import pytest
 
 from panelspark.columns import KEY
 from panelspark.operators.neighbours import NEIGHBOUR, autocorrelation, estimates_from_neighbours, hot_spots
-from tests.support.checks import assert_same_rows, executions
+from tests.support.checks import assert_same_rows, executions, settings
 
 REGIONS, YEARS = 200, 20
+REACH = 10
 
 
 @pytest.fixture
@@ -33,3 +34,24 @@ def test_histories_are_shuffled_whole(spark, star, operator):
     with executions(spark) as runs:
         assert operator(*star).collect()
     assert sum(run.rows_shuffled for run in runs) < REGIONS * YEARS
+
+
+@pytest.fixture
+def ring(spark):
+    """Random yearly values with one gap, of regions that touch those within ``REACH`` on a ring, and the neighbours."""
+    yearly = spark.range(REGIONS * YEARS, numPartitions=4).selectExpr(
+        f"string(id div {YEARS}) AS {KEY}",
+        f"int(id % {YEARS}) AS tahun",
+        f"CASE WHEN id = 0 THEN NULL WHEN id % {YEARS} = 0 THEN 7D ELSE rand(1) END AS ipm",
+        "rand(2) AS kemiskinan",
+    )
+    steps = spark.range(REGIONS).selectExpr("id", f"explode(sequence(-{REACH}, {REACH})) AS step").where("step != 0")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield yearly, steps.selectExpr(f"string(id) AS {KEY}", f"string(pmod(id + step, {REGIONS})) AS {NEIGHBOUR}")
+
+
+def test_only_the_years_of_gaps_cross_a_border(spark, ring):
+    with executions(spark) as runs:
+        assert_same_rows(estimates_from_neighbours(*ring), [("0", 0, "ipm", 2 * REACH, 7.0)])
+    all_figures_sent = REGIONS * 2 * REACH * YEARS * 16
+    assert sum(run.bytes_shuffled for run in runs) < all_figures_sent / 2
