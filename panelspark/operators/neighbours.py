@@ -93,12 +93,13 @@ def hot_spots(yearly: DataFrame, neighbours: DataFrame) -> DataFrame:
 def autocorrelation(yearly: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Moran's I per year and measure, beside what chance would give. It is null without links or without variation."""
     alike = "sum((value - mean) * (around - mean) * neighbours)"
+    # Both directions of a border give the same product, so one stands for the two.
     return (
-        _with_overall(yearly, neighbours)
+        _with_overall(yearly, neighbours.where(F.col(KEY) < F.col(NEIGHBOUR)))
         .groupBy(YEAR, "measure")
         .agg(
             F.count("*").alias("regions"),
-            F.sum("neighbours").alias("links"),
+            (2 * F.sum("neighbours")).alias("links"),
             F.expr(f"try_divide({alike}, sum(neighbours * deviation * deviation)) AS morans_i"),
             F.expr("try_divide(-1, count(*) - 1) AS by_chance"),
         )

@@ -55,3 +55,11 @@ def test_only_the_years_of_gaps_cross_a_border(spark, ring):
         assert_same_rows(estimates_from_neighbours(*ring), [("0", 0, "ipm", 2 * REACH, 7.0)])
     all_figures_sent = REGIONS * 2 * REACH * YEARS * 16
     assert sum(run.bytes_shuffled for run in runs) < all_figures_sent / 2
+
+
+def test_autocorrelation_crosses_each_border_in_one_direction(spark, ring):
+    links = REGIONS * 2 * REACH
+    with executions(spark) as runs:
+        found = autocorrelation(*ring).collect()
+    assert sorted(row["links"] for row in found) == [links - 4 * REACH] + [links] * (2 * YEARS - 1)
+    assert sum(run.rows_shuffled for run in runs) < 1.5 * links
