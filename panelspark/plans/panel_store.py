@@ -1,5 +1,6 @@
 """The stored panel, and the stored profiles that follow it, kept current from batches of revisions."""
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -17,7 +18,7 @@ from panelspark.operators.revisions import (
     winning_revisions,
 )
 from panelspark.operators.skew import Sieve, split_groups
-from panelspark.session import checkpoint
+from panelspark.session import checkpoint, scanning_in_small_splits
 from panelspark.sources.folders import Folder
 from panelspark.sources.stored_tables import AppendTable, Touched, UpsertTable
 
@@ -110,7 +111,8 @@ class RevisedRegions:
         split = split_groups(rows.select(KEY, LINE, NAME, YEAR, *MEASURES, "state"), [KEY], [LINE])
         state, same_line = F.col("state"), split.within_block.rangeBetween(Window.currentRow, Window.currentRow)
         is_withdrawn = (state == "original") & F.bool_or(state == "notice").over(same_line)
-        return split.join(self._touched).withColumn("state", F.when(is_withdrawn, "withdrawn").otherwise(state))
+        sifted = replace(split, rows=Sieve(self._touched, [KEY]).passed(split.rows))
+        return sifted.join(self._touched).withColumn("state", F.when(is_withdrawn, "withdrawn").otherwise(state))
 
     def _profiles(self, *states: str) -> DataFrame:
         return self._touched.join(profile_regions(self._rows.where(F.col("state").isin(*states))), KEY, "left")
@@ -129,9 +131,9 @@ def refresh_profiles(
         return profiles.select(*PROFILE, "panel_rows", F.lit(refreshed).alias("refreshed"))
 
     table, keys = UpsertTable(folder, [KEY]), checkpoint(keys)
-    table.replace(0, stored(keep_matched_regions(profile_regions(keyed(panel)), keys), refreshed=False))
-
-    # An upsert that won in an earlier version may have lost since, and its key must then lose the row again.
-    revised = RevisedRegions(panel, revisions, keys, table.read(version - 1).where("refreshed"))
+    with scanning_in_small_splits(folder.spark):
+        table.replace(0, stored(keep_matched_regions(profile_regions(keyed(panel)), keys), refreshed=False))
+        # An upsert that won in an earlier version may have lost since, and its key must then lose the row again.
+        revised = RevisedRegions(panel, revisions, keys, table.read(version - 1).where("refreshed"))
     table.upsert(version, stored(revised.after, refreshed=True), removed=F.col("panel_rows").isNull())
     return table.read()
